@@ -37,6 +37,15 @@ def double_or_nan(value: float | None) -> str:
     return literal(math.nan if value is None else float(value))
 
 
+def count_where(condition: str) -> str:
+    """Count the rows that satisfy a condition.
+
+    Spark's ``count_if`` gives its condition an alias, and planning time doubles with each such
+    alias that also occurs in a filter. This form is safe to use dozens of times in one query.
+    """
+    return f"count(IF({condition}, 1, NULL))"
+
+
 def array_of(expressions: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(expressions)})"

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.metrics import rmse_sql
-from tallyfit.functions.sql_text import array_of, double_or_nan, literal, quoted, rows_of
+from tallyfit.functions.sql_text import (
+    array_of,
+    count_where,
+    double_or_nan,
+    literal,
+    quoted,
+    rows_of,
+)
 from tallyfit.models.additive import (
     AdditiveModel,
     effect_term,
@@ -58,7 +65,7 @@ class _Slot:
         for earlier in self.spec.keys[:n_earlier]:
             sign = "+" if earlier in stage.adds_back else "-"
             residual += f" {sign} {effect_term(self.effect(earlier), self.spec.strict)}"
-        rows = f"count_if({condition}) + {double_or_nan(stage.penalty)}"
+        rows = f"{count_where(condition)} + {double_or_nan(stage.penalty)}"
         return f"sum(IF({condition}, {residual}, NULL)) / ({rows})"
 
 
@@ -116,7 +123,7 @@ class Fit:
             {
                 "model": literal(label),
                 "n_train": f"{slot.n_train}L",
-                "n_test": f"count_if({slot.spec.test})",
+                "n_test": count_where(slot.spec.test),
                 "mu": f"double({literal(slot.mu)})",
                 "baseline_rmse": rmse_sql(self._target, slot.prediction(0), slot.spec.test),
                 "rmse": rmse_sql(self._target, slot.prediction(), slot.spec.test),
@@ -206,7 +213,7 @@ def _estimate(rows: DataFrame, key: str, target: str, slots: Sequence[_Slot]) ->
         slot.estimate(key, target, condition)
         for slot, condition in zip(slots, conditions, strict=True)
     )
-    counts = array_of(f"count_if({condition})" for condition in conditions)
+    counts = array_of(map(count_where, conditions))
     return rows.groupBy(quoted(key)).agg(
         F.expr(f"{effects} AS {_effects_column(key)}"), F.expr(f"{counts} AS counts")
     )
