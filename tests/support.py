@@ -1,11 +1,15 @@
 """Helpers for comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+from pyspark.sql import DataFrame
 
 from tallyfit.sources.tables import SCHEMAS
 
@@ -26,6 +30,19 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of :func:`run_sql` as a pandas DataFrame."""
+    columns, rows = run_sql(sql, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two collections of rows in any order, with floats equal to about nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
