@@ -26,6 +26,7 @@ from tallyfit.events import (
 from tallyfit.functions.sql_text import literal
 from tallyfit.models.fitting import Fit, fit_models
 from tallyfit.models.spec import ModelSpec, Stage
+from tallyfit.models.training_rows import ROW_NO, store_for_fitting
 from tallyfit.models.tuning import best_penalty, holdout_curve
 from tallyfit.operators.cleaning import drop_outliers
 from tallyfit.operators.splitting import stratified_split
@@ -120,10 +121,15 @@ def tuning_curve(split: DataFrame, strict: bool = True) -> DataFrame:
     return holdout_curve(split, "country", TARGET, PENALTY_GRID, strict)
 
 
+def store_split(split: DataFrame, keys: Sequence[str] = EFFECT_KEYS) -> DataFrame:
+    """Store what tuning and fitting on ``keys`` both need, so that the split is made only once."""
+    return store_for_fitting(split.selectExpr(*keys, TARGET, "is_test")).rows
+
+
 def fit_families(split: DataFrame, families: Mapping[str, ModelSpec]) -> Fit:
     """Fit the ``PLAIN`` family, the ``REGULARIZED`` one, or both in the same passes."""
-    keys = [key for key in EFFECT_KEYS if any(key in spec.keys for spec in families.values())]
-    return fit_models(split.selectExpr(*keys, TARGET, "is_test"), families, TARGET)
+    needed = {TARGET, "is_test", ROW_NO}.union(*(spec.keys for spec in families.values()))
+    return fit_models(split.drop(*set(split.columns) - needed), families, TARGET)
 
 
 def leaderboard(fit: Fit, lam: float | None, sides: Sequence[str] = ("test",)) -> DataFrame:
@@ -148,6 +154,7 @@ def classic_scores(fit: Fit, lam: float | None) -> DataFrame:
 
 def compare_models(split: DataFrame) -> Comparison:
     """Tune the penalty, then fit and score all ten models by the classic protocol."""
+    split = store_split(split)
     curve = checkpoint(tuning_curve(split)).rows
     lam = best_penalty(curve).lam
     fit = fit_families(split, {PLAIN: plain_models(), REGULARIZED: regularized_models(lam)})
@@ -156,6 +163,7 @@ def compare_models(split: DataFrame) -> Comparison:
 
 def compare_models_on_train(split: DataFrame) -> DataFrame:
     """The leaderboard of the train-only protocol, with ``train_rmse`` and ``test_rmse``."""
+    split = store_split(split)
     lam = best_penalty(tuning_curve(split, strict=False)).lam
     families = {PLAIN: train_only(plain_models()), REGULARIZED: train_only(regularized_models(lam))}
     return leaderboard(fit_families(split, families), lam, sides=("train", "test"))

@@ -99,7 +99,8 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 def complete_events(events: DataFrame, carried: Sequence[str]) -> DataFrame:
     """The ``carried`` and the cleaned modelling columns of the events that have all the latter."""
-    return clean_event_type(drop_incomplete(events, MODEL_COLUMNS).selectExpr(*carried, *MODEL_COLUMNS))
+    complete = drop_incomplete(events, MODEL_COLUMNS)
+    return clean_event_type(complete.selectExpr(*carried, *MODEL_COLUMNS))
 
 
 def model_frame(events: DataFrame, carried: Sequence[str], limit: int = OUTLIER_LIMIT) -> DataFrame:

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.events import INTEGER_COLUMNS, clean_records
+from tallyfit.events import COORDINATE_COLUMNS, INTEGER_COLUMNS, clean_records
+from tallyfit.functions.sql_text import count_where
 from tallyfit.sources.store import Store
 from tallyfit.sources.workspace import write_observed
 
@@ -15,20 +16,21 @@ log = logging.getLogger(__name__)
 def ingest_records(records: DataFrame, store: Store) -> dict[str, int]:
     """Replace the table ``events`` in ``store`` by the typed and cleaned records.
 
-    Returns how many values of each integer column were present but no integer. They are counted
-    during the write, logged, and kept in the store's note ``type_failures``.
+    Returns how many values of each integer or coordinate column were present but became null. They
+    are counted during the write, logged, and kept in the store's note ``type_failures``.
     """
-    given = {name: f"_given_{name}" for name in INTEGER_COLUMNS if name in records.columns}
+    typed = [name for name in (*INTEGER_COLUMNS, *COORDINATE_COLUMNS) if name in records.columns]
+    given = {name: f"_given_{name}" for name in typed}
     marked = records.drop("n_fields", "n_header_fields").withColumns(
         {flag: F.isnotnull(name) for name, flag in given.items()}
     )
     with store.change() as change:
         failures = write_observed(
             clean_records(marked),
-            {name: f"count(IF({flag} AND {name} IS NULL, 1, NULL))" for name, flag in given.items()},
+            {name: count_where(f"{flag} AND {name} IS NULL") for name, flag in given.items()},
             lambda events: change.replace("events", events.drop(*given.values())),
         ).metrics
         change.notes["type_failures"] = failures
     if any(failures.values()):
-        log.warning("Values that are no integer were stored as null: %s", failures)
+        log.warning("Values that failed their type were stored as null: %s", failures)
     return failures

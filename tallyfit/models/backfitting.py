@@ -1,163 +1,103 @@
-"""Fit all effects together by backfitting, so that no key gains from coming first.
+"""Passes that refit each key in turn on what the other keys' current effects leave over.
 
-A pass refits each key in turn on what the other keys leave over. Repeated passes converge to the
-effects that minimize the squared training error plus the penalty times the sum of squared effects.
-
-The passes never read the events. All they need is how often each two key values occur together,
-which is counted once. A step is then one lookup and one aggregation over integer ids, where the
-events would need a lookup by text for every other key.
+The first pass, starting from zero, is the ordinary fit in key order. Further passes make that order
+matter less and less. Passes run on :class:`Overlaps`, for any number of penalties at once.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.metrics import rmse_sql
-from tallyfit.functions.sql_text import array_of, double_or_nan, literal, quoted, rows_of
-from tallyfit.operators.lookup import LookupTable, size_in_bytes
-from tallyfit.operators.profiling import group_count, group_totals, stack_keys
-from tallyfit.sources.workspace import checkpoint, spool
-
-# Per key, a table of ``id`` and ``effect``. A key that is absent has all effects at 0.
-Effects = Mapping[str, DataFrame]
-
-_EFFECT_ROW_BYTES = 32
-
-
-class Backfitter:
-    """Prepares a split (rows with ``is_test``) for passes over ``keys``, in that order."""
-
-    def __init__(self, split: DataFrame, keys: Sequence[str], target: str, penalty: float):
-        self._keys = list(keys)
-        self._penalty = literal(float(penalty))
-        rows, metrics = spool(
-            split.selectExpr(
-                *(f"string({quoted(key)}) AS {quoted(key)}" for key in keys),
-                f"double({quoted(target)}) AS _target",
-                "is_test",
-                "monotonically_increasing_id() AS _row_no",
-            ),
-            mu="avg(IF(is_test, NULL, _target))",
-        )
-        values = group_count(stack_keys(rows.where("NOT is_test"), keys), "key_name", "key_value")
-        values = values.selectExpr("*", "monotonically_increasing_id() AS id")
-        of_key = [f"key_name = {literal(key)}" for key in keys]
-        self._values, sizes = checkpoint(
-            values,
-            counts=array_of(f"count(IF({condition}, 1, NULL))" for condition in of_key),
-            sizes=array_of(size_in_bytes(values, condition) for condition in of_key),
-        )
-        self._n_values = dict(zip(keys, sizes["counts"], strict=True))
-        for place, key in enumerate(keys):
-            ids = self._values.where(of_key[place]).selectExpr("key_value", f"id AS id_{place}")
-            rows = LookupTable(ids, ("key_value",), sizes["sizes"][place]).attach(rows, on=[key])
-        self._rows = spool(
-            rows.selectExpr(
-                *(f"id_{place}" for place in range(len(keys))),
-                f"_target - {double_or_nan(metrics['mu'])} AS residual",
-                "is_test",
-                "_row_no",
-            )
-        ).rows
-        self._overlaps = spool(self._count_overlaps(), partition_by=["place"]).rows
-
-    def trace(self, n_passes: int) -> DataFrame:
-        """``train_rmse``, ``test_rmse`` and the penalized ``loss`` after each ``pass_no``."""
-        passes: list[Effects] = []
-        for _ in range(n_passes):
-            passes.append(self._run_pass(passes[-1] if passes else {}))
-        return self._score(passes)
-
-    def settle(self, tolerance: float, max_passes: int = 1000) -> DataFrame:
-        """``key_name, key_value, n, effect``, once no refit would move any effect by ``tolerance``."""
-        effects: Effects = {}
-        for _ in range(max_passes):
-            effects = self._run_pass(effects)
-            moves = self._refit(self._overlaps, effects).selectExpr("max(abs(effect - current))")
-            if (moves.first()[0] or 0) < tolerance:
-                settled = reduce(DataFrame.union, effects.values())
-                return self._values.join(settled, "id").drop("id")
-        raise RuntimeError(f"the effects did not settle within {max_passes} passes")
-
-    def _count_overlaps(self) -> DataFrame:
-        """Per value ``id`` and ``partner``: their ``shared`` training rows.
-
-        A value is also its own partner; that row holds its ``n`` rows and their residual ``total``.
-        """
-        places = combinations_with_replacement(range(len(self._keys)), 2)
-        pairs = [f"{one}, id_{one}, {other}, id_{other}" for one, other in places]
-        ends = ["place", "id", "partner_place", "partner"]
-        stacked = self._rows.where("NOT is_test").selectExpr(
-            f"stack({len(pairs)}, {', '.join(pairs)}) AS ({', '.join(ends)})", "residual"
-        )
-        return (
-            group_totals(stacked, ends, "residual")
-            .selectExpr("*", "explode(IF(id = partner, array(false), array(false, true))) AS flip")
-            .selectExpr(
-                "IF(flip, partner, id) AS id",
-                "IF(flip, id, partner) AS partner",
-                "IF(id = partner, 0, n) AS shared",
-                "IF(id = partner, n, 0) AS n",
-                "IF(id = partner, total, 0) AS total",
-                "IF(flip, partner_place, place) AS place",
-            )
-        )
-
-    def _run_pass(self, effects: Effects) -> Effects:
-        effects = dict(effects)
-        for place, key in enumerate(self._keys):
-            others = {other: table for other, table in effects.items() if other != key}
-            refitted = self._refit(self._overlaps.where(f"place = {place}"), others)
-            effects[key] = checkpoint(refitted.drop("current")).rows
-        return effects
-
-    def _refit(self, overlaps: DataFrame, effects: Effects) -> DataFrame:
-        """Each value's best ``effect`` given its partners' effects, and its ``current`` one."""
-        if effects:
-            size = _EFFECT_ROW_BYTES * sum(self._n_values[key] for key in effects)
-            known = LookupTable(reduce(DataFrame.union, effects.values()), ("id",), size)
-            overlaps = known.attach(overlaps, on=["partner"])
+from tallyfit.functions.sql_text import array_of, literal
+from tallyfit.models.overlaps import Overlaps
+from tallyfit.sources.tables import small_table
+from tallyfit.sources.workspace import checkpoint
+
+# By the key's place, a table of ``id`` and ``effects``, an array with one number per variant.
+Effects = Mapping[int, DataFrame]
+
+
+def sweep_penalties(overlaps: Overlaps, grid: Sequence[float]) -> DataFrame:
+    """``lam`` and test ``rmse`` after one pass, for each penalty shared by all keys."""
+    effects = _run_pass(overlaps, {}, grid)
+    errors = _errors(overlaps, overlaps.rows.where("is_test"), effects, len(grid))
+    penalties = literal([float(lam) for lam in grid])
+    return errors.selectExpr(f"{penalties}[variant] AS lam", "test_rmse AS rmse")
+
+
+def trace_passes(overlaps: Overlaps, penalty: float, n_passes: int) -> DataFrame:
+    """``train_rmse``, ``test_rmse`` and ``loss`` after each ``pass_no``.
+
+    The loss is the squared training error plus ``penalty`` times the sum of squared effects. All
+    passes are scored in one scan of the events, as variants of one model.
+    """
+    effects: Effects = {}
+    steps = []
+    for variant in range(n_passes):
+        effects = _run_pass(overlaps, effects, [penalty])
+        steps += [
+            table.selectExpr("*", f"{place} AS place", f"{variant} AS variant")
+            for place, table in effects.items()
+        ]
+    by_pass = array_of(f"max(IF(variant = {no}, effects[0], NULL))" for no in range(n_passes))
+    history, metrics = checkpoint(
+        reduce(DataFrame.union, steps).groupBy("place", "id").agg(F.expr(f"{by_pass} AS effects")),
+        squares=array_of(f"sum(pow(effects[{no}], 2))" for no in range(n_passes)),
+    )
+    effects = {place: history.where(f"place = {place}").drop("place") for place in overlaps.places}
+    return _errors(overlaps, overlaps.rows, effects, n_passes).selectExpr(
+        "variant + 1 AS pass_no",
+        "train_rmse",
+        "test_rmse",
+        f"train_error + {literal(float(penalty))} * {literal(metrics['squares'])}[variant] AS loss",
+    )
+
+
+def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float]) -> Effects:
+    """Refit every key once. A key that ``effects`` lacks starts at zero."""
+    n_rows = "sum(IF(id = partner, shared, 0))"
+    refitted = array_of(
+        f"(sum(total) - coalesce(sum(shared * get(effects, {variant})), 0))"
+        f" / ({n_rows} + {literal(float(penalty))})"
+        for variant, penalty in enumerate(penalties)
+    )
+    effects = dict(effects)
+    for place in overlaps.places:
+        pairs = overlaps.pairs.where(f"place = {place}")
+        if others := [other for other in effects if other != place]:
+            known = reduce(DataFrame.union, (effects[other] for other in others))
+            pairs = overlaps.by_id(known, others, len(penalties)).attach(pairs, on=["partner"])
         else:
-            overlaps = overlaps.selectExpr("*", "0D AS effect")
-        best = f"sum(total - shared * coalesce(effect, 0)) / (sum(n) + {self._penalty})"
-        return overlaps.groupBy("id").agg(
-            F.expr(f"{best} AS effect"), F.expr("sum(IF(id = partner, effect, 0)) AS current")
+            pairs = pairs.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
+        relevant = pairs.where("effects IS NOT NULL OR id = partner")
+        table = relevant.groupBy("id").agg(F.expr(f"{refitted} AS effects"))
+        effects[place] = checkpoint(table).rows
+    return effects
+
+
+def _errors(overlaps: Overlaps, rows: DataFrame, effects: Effects, n_variants: int) -> DataFrame:
+    """Per ``variant``: ``train_rmse``, ``test_rmse`` and the summed squared ``train_error``."""
+    for place, table in effects.items():
+        lookup = overlaps.by_id(table, [place], n_variants).select(f"effects AS effects_{place}")
+        rows = lookup.attach(rows, on=[f"id_{place}"])
+    explained = " + ".join(f"coalesce(effects_{place}[variant], 0)" for place in effects)
+    errors = rows.selectExpr("*", f"explode(sequence(0, {n_variants - 1})) AS variant").selectExpr(
+        "variant", "is_test", f"pow(residual - ({explained}), 2) AS error"
+    )
+    # These keep a variant in the result when there are no rows.
+    placeholders = small_table(
+        rows.sparkSession,
+        [(variant, None, None) for variant in range(n_variants)],
+        "variant INT, is_test BOOLEAN, error DOUBLE",
+    )
+    return (
+        errors.union(placeholders)
+        .groupBy("variant")
+        .agg(
+            F.expr("sqrt(avg(IF(is_test, NULL, error))) AS train_rmse"),
+            F.expr("sqrt(avg(IF(is_test, error, NULL))) AS test_rmse"),
+            F.expr("sum(IF(is_test, NULL, error)) AS train_error"),
         )
-
-    def _score(self, passes: Sequence[Effects]) -> DataFrame:
-        """Score all passes in one scan, from an array per value with its effect after each."""
-        numbers = range(len(passes))
-        stacked = reduce(
-            DataFrame.union,
-            (
-                effects[key].selectExpr("*", f"{place} AS place", f"{number} AS number")
-                for number, effects in enumerate(passes)
-                for place, key in enumerate(self._keys)
-            ),
-        )
-        by_pass = array_of(f"max(IF(number = {number}, effect, NULL))" for number in numbers)
-        history, metrics = checkpoint(
-            stacked.groupBy("place", "id").agg(F.expr(f"{by_pass} AS effects")),
-            squares=array_of(f"sum(pow(effects[{number}], 2))" for number in numbers),
-        )
-        rows = self._rows
-        for place, key in enumerate(self._keys):
-            table = history.where(f"place = {place}").selectExpr("id", f"effects AS effects_{place}")
-            size = _EFFECT_ROW_BYTES * (1 + len(passes)) * self._n_values[key]
-            rows = LookupTable(table, ("id",), size).attach(rows, on=[f"id_{place}"])
-
-        def scores(number: int) -> dict[str, str]:
-            places = range(len(self._keys))
-            fitted = " + ".join(f"coalesce(effects_{place}[{number}], 0)" for place in places)
-            squared_error = f"sum(IF(is_test, NULL, pow(residual - ({fitted}), 2)))"
-            return {
-                "pass_no": str(number + 1),
-                "train_rmse": rmse_sql("residual", fitted, "NOT is_test"),
-                "test_rmse": rmse_sql("residual", fitted, "is_test"),
-                "loss": f"{squared_error} + {self._penalty} * {literal(metrics['squares'][number])}",
-            }
-
-        return rows.selectExpr(rows_of(map(scores, numbers)))
+    )

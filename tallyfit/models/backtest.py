@@ -14,7 +14,7 @@ MODELS_AT_ONCE = 32
 
 
 def backtest(rows: DataFrame, spec: ModelSpec, target: str, period: str) -> DataFrame:
-    """The scores of each value of the integer ``period`` but the first, trained on all earlier ones.
+    """Score each value of the integer ``period`` but the first, training on all earlier ones.
 
     Up to ``MODELS_AT_ONCE`` periods are fitted side by side; more take further batches.
     """

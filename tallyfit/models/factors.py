@@ -8,15 +8,25 @@ value's number of partners, so that rare values are not shrunk.
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import array_of, literal, quoted
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import spool
 
+# Gauss-Jordan elimination of ``equations``, whose rows end in their right-hand side. The penalty
+# makes the matrix positive definite, so no pivot is zero.
+_SOLUTION = """
+aggregate(
+    sequence(0, size(equations) - 1),
+    equations,
+    (matrix, p) -> transform(matrix, (line, i) -> IF(
+        i = p, line, zip_with(line, matrix[p], (own, pivot) -> own - pivot * line[p] / matrix[p][p])
+    )),
+    matrix -> transform(matrix, (line, i) -> element_at(line, -1) / line[i])
+)"""
+
 
 @dataclass(frozen=True)
 class PairFactors:
@@ -72,23 +82,12 @@ def _solve(pairs: DataFrame, key: str, rank: int, penalty: float) -> LookupTable
 
     The normal equations are plain sums, so a value with very many partners is no burden.
     """
-    places = range(rank)
-    matrix = array_of(
-        f"sum(n * vector[{min(i, j)}] * vector[{max(i, j)}]) + {literal(penalty * (i == j))}"
-        for i in places
-        for j in places
-    )
-    target = array_of(f"sum(total * vector[{i}])" for i in places)
-    equations = pairs.groupBy(key).agg(F.expr(f"{matrix} AS matrix"), F.expr(f"{target} AS target"))
-    return LookupTable.measure(equations.select(key, _solution(rank).alias("vector")), key)
-
 
-def _solution(rank: int) -> Column:
-    @F.pandas_udf("array<double>")
-    def solve(matrices: pd.Series, targets: pd.Series) -> pd.Series:
-        solved = np.linalg.solve(
-            np.stack(matrices).reshape(-1, rank, rank), np.stack(targets).reshape(-1, rank, 1)
-        )
-        return pd.Series(list(solved[..., 0]))
+    def equation(i: int) -> str:
+        coefficients = [f"sum(n * vector[{min(i, j)}] * vector[{max(i, j)}])" for j in range(rank)]
+        coefficients[i] += f" + {literal(penalty)}"
+        return array_of([*coefficients, f"sum(total * vector[{i}])"])
 
-    return solve("matrix", "target")
+    equations = array_of(map(equation, range(rank)))
+    system = pairs.groupBy(key).agg(F.expr(f"{equations} AS equations"))
+    return LookupTable.measure(system.selectExpr(quoted(key), f"{_SOLUTION} AS vector"), key)

@@ -2,7 +2,7 @@
 
 Models that differ in penalty, training rows or the keys they skip still group by the same columns.
 Each key therefore takes one aggregation and one lookup for all the models together: its table holds
-an array with one effect per model. Eighty-one penalties cost the same shuffles as one.
+an array with one effect per model. Twenty models cost the same scans and shuffles as one.
 """
 
 from collections.abc import Hashable, Mapping, Sequence
@@ -27,6 +27,7 @@ from tallyfit.models.additive import (
     prediction_sql,
 )
 from tallyfit.models.spec import ModelSpec
+from tallyfit.models.training_rows import ROW_NO, store_for_fitting
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import spool
 
@@ -54,7 +55,7 @@ class _Slot:
         if key not in self.spec.keys:
             return "false"
         stage = self.spec.stages[self.spec.keys.index(key)]
-        return f"({self.spec.test if stage.fit_on_test else self.spec.train})"
+        return self.spec.test if stage.fit_on_test else self.spec.train
 
     def estimate(self, key: str, target: str, condition: str) -> str:
         if key not in self.spec.keys:
@@ -70,7 +71,10 @@ class _Slot:
 
 
 class Fit:
-    """Fitted models, together with their input rows, to which all effects are attached."""
+    """Fitted models, together with their input rows, to which all effects are attached.
+
+    Where the last stages are all fitted on test rows, only the test rows are left.
+    """
 
     def __init__(
         self,
@@ -98,7 +102,7 @@ class Fit:
         return AdditiveModel(slot.spec, slot.mu, slot.n_train, effects)
 
     def predictions(self, label: Hashable = ONLY_MODEL) -> DataFrame:
-        """All input rows as :meth:`AdditiveModel.transform` would return them."""
+        """The rows as :meth:`AdditiveModel.transform` would return them."""
         slot = self._slots[label]
         effects = {key: slot.effect(key) for key in slot.spec.keys}
         added = prediction_columns(slot.mu, effects, slot.spec.strict)
@@ -106,7 +110,8 @@ class Fit:
 
     def held_out_effects(self) -> DataFrame:
         """Each model's test rows, with ``<key>_effect`` from the first model that tests on them."""
-        tests = " ".join(f"WHEN {slot.spec.test} THEN {slot.place}" for slot in self._slots.values())
+        slots = self._slots.values()
+        tests = " ".join(f"WHEN {slot.spec.test} THEN {slot.place}" for slot in slots)
         effects = (
             f"nanvl({_effects_column(key)}[_place], NULL) AS {quoted(f'{key}_effect')}"
             for key in self._tables
@@ -149,7 +154,8 @@ class Fit:
 
     def _rows_of_sides(self, sides: Sequence[str]) -> DataFrame:
         slots = self._slots.values()
-        return self._rows.where(_any([getattr(slot.spec, side) for slot in slots for side in sides]))
+        conditions = [getattr(slot.spec, side) for slot in slots for side in sides]
+        return self._rows.where(_any(conditions))
 
 
 def fit_model(rows: DataFrame, spec: ModelSpec, target: str) -> Fit:
@@ -164,18 +170,57 @@ def fit_models(rows: DataFrame, specs: Mapping[Hashable, ModelSpec], target: str
     ``rows`` is evaluated once and stored, so it should hold only the columns that are needed.
     """
     keys = _shared_key_order(list(specs.values()))
-    columns = rows.columns
+    columns = [name for name in rows.columns if name != ROW_NO]
     rows, slots = _store_and_average(rows, specs, target)
-    tables: dict[str, LookupTable] = {}
-    shuffled = False
-    for key in keys:
-        if shuffled:
-            # Repeating a broadcast lookup in every later pass is cheap; repeating a shuffle is not.
-            rows = spool(rows).rows
-        tables[key] = LookupTable.measure(_estimate(rows, key, target, list(slots.values())), key)
-        rows = tables[key].select(_effects_column(key)).attach(rows)
-        shuffled = not tables[key].broadcastable
-    return Fit(rows, columns, target, slots, tables)
+    models = list(slots.values())
+    attached = _AttachedRows(rows)
+    tables = {}
+    for done, key in enumerate(keys):
+        if done and (needed := _needed(models, keys[done:])) != _needed(models, keys[done - 1 :]):
+            attached.keep(needed)
+        tables[key] = LookupTable.measure(_estimate(attached.reusable(), key, target, models), key)
+        attached.add(tables[key].select(_effects_column(key)))
+    return Fit(attached.rows, columns, target, slots, tables)
+
+
+class _AttachedRows:
+    """Stored rows with a growing number of lookups attached, to be scanned after each addition.
+
+    Repeating a broadcast lookup in every scan is cheap, and repeating a shuffle is not. So shuffled
+    lookups are applied to the stored rows and stored in turn, and the broadcast ones go on top.
+    """
+
+    def __init__(self, stored: DataFrame):
+        self.rows = self._base = stored
+        self._base_is_stored = True
+        self._broadcast: list[LookupTable] = []
+
+    def keep(self, condition: str) -> None:
+        self.rows, self._base = self.rows.where(condition), self._base.where(condition)
+
+    def add(self, table: LookupTable) -> None:
+        if table.broadcastable:
+            self._broadcast.append(table)
+            self.rows = table.attach(self.rows)
+        else:
+            self._rebase(table.attach(self._base), is_stored=False)
+
+    def reusable(self) -> DataFrame:
+        if not self._base_is_stored:
+            self._rebase(spool(self._base).rows, is_stored=True)
+        return self.rows
+
+    def _rebase(self, base: DataFrame, is_stored: bool) -> None:
+        self.rows = self._base = base
+        self._base_is_stored = is_stored
+        for table in self._broadcast:
+            self.rows = table.attach(self.rows)
+
+
+def _needed(models: Sequence[_Slot], keys: Sequence[str]) -> str:
+    """The rows that are scored, or that any of ``keys`` is fitted on."""
+    fitted = (model.fitted_rows(key) for model in models for key in keys if key in model.spec.keys)
+    return _any([*(model.spec.test for model in models), *fitted])
 
 
 def _shared_key_order(specs: Sequence[ModelSpec]) -> tuple[str, ...]:
@@ -190,11 +235,10 @@ def _store_and_average(
     rows: DataFrame, specs: Mapping[Hashable, ModelSpec], target: str
 ) -> tuple[DataFrame, dict[Hashable, _Slot]]:
     trains = list(dict.fromkeys(spec.train for spec in specs.values()))
-    stored, metrics = spool(
-        # The stored number tells identical rows apart, should a lookup have to salt them.
-        rows.selectExpr("*", "monotonically_increasing_id() AS _row_no"),
+    stored, metrics = store_for_fitting(
+        rows,
         means=array_of(f"avg(IF({train}, double({quoted(target)}), NULL))" for train in trains),
-        counts=array_of(f"count(IF({train}, 1, NULL))" for train in trains),
+        counts=array_of(map(count_where, trains)),
     )
     slots = {}
     for place, (label, spec) in enumerate(specs.items()):

@@ -31,7 +31,8 @@ def forecast_last_year(totals: DataFrame, key: str) -> DataFrame:
     origin = metrics["last_month"] - YEAR
     outlooks = _outlooks(fill_quiet_months(totals, key, until=metrics["last_month"]), key)
     # A replayed forecast must end by the origin, or it would see the months to be forecast.
-    weights = _learn_weights(outlooks.where(f"{origin - YEAR} - month BETWEEN 0 AND {REPLAYED_MONTHS}"))
+    replayed = outlooks.where(f"{origin - YEAR} - month BETWEEN 0 AND {REPLAYED_MONTHS}")
+    weights = _learn_weights(replayed)
     corrections = (
         f"{literal(DAMPING * weight)} * ({signal})"
         for weight, signal in zip(weights, _SIGNALS, strict=True)
@@ -67,7 +68,7 @@ def _outlooks(series: DataFrame, key: str) -> DataFrame:
 
 
 def _learn_weights(replayed: DataFrame) -> list[float]:
-    """Least squares for the signals' weights. Errors grow with the level, so rows count inversely."""
+    """Least squares for the signals' weights. Errors grow with the level, so it divides them."""
 
     def total(one: str, other: str) -> str:
         return f"coalesce(sum(({one}) * ({other}) / (abs(level) + 1)), 0)"

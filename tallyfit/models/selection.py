@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import double_or_nan, literal, quoted
+from tallyfit.functions.sql_text import literal
+from tallyfit.models.training_rows import store_residuals
 from tallyfit.models.tuning import holdout_moments, penalty_curve
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import spool
@@ -33,21 +34,12 @@ def grow_model(
     reads the rows once, however many keys and penalties it tries.
     """
     all_keys = dict.fromkeys(key for keys in candidates for key in keys)
-    rows, metrics = spool(
-        split.selectExpr(
-            *(f"string({quoted(key)}) AS {quoted(key)}" for key in all_keys),
-            f"double({quoted(target)}) AS _residual",
-            "is_test",
-            "monotonically_increasing_id() AS _row_no",
-        ),
-        mu="avg(IF(is_test, NULL, _residual))",
-    )
-    rows = _subtract(rows, double_or_nan(metrics["mu"]))
+    rows = store_residuals(split, all_keys, target)
     chosen: list[ChosenStage] = []
     for stage, offered in enumerate(candidates, start=1):
         keys = [key for key in offered if all(key != used.key_name for used in chosen)]
         moments = LookupTable.measure(
-            holdout_moments(rows, keys, "_residual"), "key_name", "key_value"
+            holdout_moments(rows, keys, "residual"), "key_name", "key_value"
         )
         curve = penalty_curve(moments.rows, keys, grid)
         best = curve.orderBy(F.round("rmse", SCORE_DECIMALS), "key_name", "lam").first()
@@ -65,10 +57,7 @@ def _remove_effect(rows: DataFrame, moments: LookupTable, stage: ChosenStage) ->
     if not effects.broadcastable:
         # The bound covers all the candidates, and the chosen key alone may still be small.
         effects = LookupTable.measure(fitted, "key_value")
-    attached = effects.attach(rows, on=[stage.key_name])
-    rows = _subtract(attached, "coalesce(_effect, 0)").drop("_effect")
+    rows = effects.attach(rows, on=[stage.key_name]).selectExpr(
+        "* EXCEPT (residual, _effect)", "residual - coalesce(_effect, 0) AS residual"
+    )
     return rows if effects.broadcastable else spool(rows).rows
-
-
-def _subtract(rows: DataFrame, amount: str) -> DataFrame:
-    return rows.withColumn("_residual", F.expr(f"_residual - {amount}"))

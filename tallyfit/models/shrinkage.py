@@ -19,7 +19,7 @@ def with_overall_mean(totals: DataFrame) -> DataFrame:
 
 
 def shrunk_effect(penalty: float | str, name: str = "effect") -> Column:
-    """A group's summed deviation from ``mu``, divided by its rows plus ``penalty`` (or a column)."""
+    """A group's summed deviation from ``mu`` over its rows plus ``penalty``, a number or column."""
     return denoised(f"(total - n * mu) / (n + double({penalty}))", name)
 
 

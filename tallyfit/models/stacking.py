@@ -86,7 +86,7 @@ def _cross_fit(
     """The model of all rows, and the rows with effects from the other folds, fitted together."""
     fold = f"pmod(xxhash64({quoted(id_column)}), {N_FOLDS}) AS _fold"
     specs = {
-        f"without fold {no}": ModelSpec.of(keys, penalty, train=f"_fold <> {no}", test=f"_fold = {no}")
+        no: ModelSpec.of(keys, penalty, train=f"_fold <> {no}", test=f"_fold = {no}")
         for no in range(N_FOLDS)
     }
     specs["all"] = ModelSpec.of(keys, penalty, train="true", test="false")
@@ -103,7 +103,9 @@ def _learn(
 ) -> str:
     """The fitted learner as SQL: ``link`` of its linear score and the target's extremes."""
     examples, extremes = spool(
-        encoded.selectExpr(f"double({quoted(target)}) AS label", f"{array_of(features)} AS features"),
+        encoded.selectExpr(
+            f"double({quoted(target)}) AS label", f"{array_of(features)} AS features"
+        ),
         low="coalesce(min(label), 0)",
         high="coalesce(max(label), 0)",
     )

@@ -71,7 +71,7 @@ def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str]) -> Da
 
     ``rules`` has a unique ``rule_no``, which gives their order, ``column_name``, ``find_text`` and
     ``replace_text``. Rules for other columns and rules that lack a text are skipped. The rules
-    become part of the scan, ``RULES_PER_PASS`` at a time, so that any number of them can be applied.
+    become part of the scan, ``RULES_PER_PASS`` at a time, so there may be any number of them.
     """
     rows = rows.withColumns({name: strip_blanks(name) for name in columns})
     for pass_no, page in enumerate(_rule_pages(rules, columns)):

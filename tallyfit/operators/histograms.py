@@ -66,7 +66,8 @@ def _histogram(
     """
     series = [*by, "_series"]
     values = rows.selectExpr(*map(quoted, by), "0 AS _series", f"double({quoted(column)}) AS value")
-    tally = checkpoint(group_count(values.where("abs(value) < double('inf')"), *series, "value")).rows
+    finite = values.where("abs(value) < double('inf')")
+    tally = checkpoint(group_count(finite, *series, "value")).rows
     ranges = tally.groupBy(*series).agg(
         F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(n) AS n_values")
     )
@@ -77,7 +78,8 @@ def _histogram(
         return f"greatest(ceil({value} / width - first_edge - {EDGE_TOLERANCE}) - 1, 0)"
 
     filled = layouts.attach(tally).selectExpr("* EXCEPT (value)", f"{bin_of('value')} AS bin")
-    empty = layouts.rows.selectExpr("*", "0L AS n", f"explode(sequence(0, {bin_of('high')})) AS bin")
+    all_bins = f"explode(sequence(0, {bin_of('high')})) AS bin"
+    empty = layouts.rows.selectExpr("*", "0L AS n", all_bins)
     return (
         filled.unionByName(empty)
         .groupBy(*described, "bin")

@@ -27,11 +27,15 @@ _WORD_BYTES = 8
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A stored table that is unique on ``keys``, with an upper bound on its size."""
+    """A stored table that is unique on ``keys``, with an upper bound on its size.
+
+    Declaring that it has no ``null_keys`` lets Spark use a faster hash table for an integer key.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
+    null_keys: bool = True
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "LookupTable":
@@ -49,7 +53,7 @@ class LookupTable:
         return self.size_bytes <= int(limit)
 
     def select(self, *values: str) -> "LookupTable":
-        """The same keys with other value columns: SQL expressions no wider than the present ones."""
+        """The same keys with other value columns: SQL expressions that take no more room."""
         return replace(self, rows=self.rows.selectExpr(*map(quoted, self.keys), *values))
 
     def attach(self, events: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
@@ -61,7 +65,8 @@ class LookupTable:
         """
         pairs = {f"_key_{place}": name for place, name in enumerate(on or self.keys)}
         table = self.rows.withColumnsRenamed(dict(zip(self.keys, pairs, strict=True)))
-        matches = [f"{quoted(name)} <=> {key}" for key, name in pairs.items()]
+        equals = "<=>" if self.null_keys else "="
+        matches = [f"{quoted(name)} {equals} {key}" for key, name in pairs.items()]
         if self.broadcastable:
             table = F.broadcast(table)
         else:
@@ -103,15 +108,15 @@ def _salt_hot_keys(
     event_key = F.xxhash64(
         *(F.col(quoted(name)).try_cast(table.schema[key].dataType) for key, name in pairs.items())
     )
-    commonest, n_events = (
-        events.select(event_key.alias("key"))
-        .selectExpr(f"approx_top_k(key, {HOT_KEYS}, {10 * HOT_KEYS})", "count(*)")
-        .first()
-    )
-    hot = [key for key, n in commonest if n * HOT_KEYS >= n_events and n > SALTS]
-    salt = F.when(event_key.isin(hot), F.expr(f"pmod(hash(*), {SALTS})")).otherwise(0)
-    last_salt = F.when(table_key.isin(hot), SALTS - 1).otherwise(0)
+    events = events.withColumn("_hash", event_key)
+    commonest, n_events = events.selectExpr(
+        f"approx_top_k(_hash, {HOT_KEYS}, {10 * HOT_KEYS})", "count(*)"
+    ).first()
+    hot = [f"{key}L" for key, n in commonest if n * HOT_KEYS >= n_events and n > SALTS]
+    is_hot = f"_hash IN ({', '.join(hot)})" if hot else "false"
     return (
-        events.withColumn("_salt", salt),
-        table.withColumn("_key_salt", F.explode(F.sequence(F.lit(0), last_salt))),
+        events.selectExpr("* EXCEPT (_hash)", f"IF({is_hot}, pmod(hash(*), {SALTS}), 0) AS _salt"),
+        table.withColumn("_hash", table_key).selectExpr(
+            "* EXCEPT (_hash)", f"explode(sequence(0, IF({is_hot}, {SALTS - 1}, 0))) AS _key_salt"
+        ),
     )

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import literal, quoted
+from tallyfit.functions.text import BLANKS
+from tallyfit.operators.lookup import LookupTable
 from tallyfit.operators.ordering import ranked
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import checkpoint
@@ -103,6 +105,30 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that differ from a commoner one only in letter case or white space.
+
+    The columns are ``key_name``, ``key_value`` and ``n``, then ``usual_value`` and ``usual_n`` for
+    the commonest spelling; among equally common ones that is the first by code point.
+    """
+    counts = group_count(stack_keys(rows, keys), "key_name", "key_value")
+    folded = F.lower(F.regexp_replace("key_value", f"[{BLANKS}\N{NO-BREAK SPACE}]", ""))
+    spellings = checkpoint(counts.where("key_value IS NOT NULL").withColumn("folded", folded)).rows
+    usual = (
+        spellings.groupBy("key_name", "folded")
+        .agg(F.expr("min(struct(-n, key_value, n)) AS usual"), F.expr("count(*) AS n_spellings"))
+        .where("n_spellings > 1")
+    )
+    return (
+        LookupTable.measure(usual, "key_name", "folded")
+        .attach(spellings)
+        .where("key_value <> usual.key_value")
+        .selectExpr(
+            "key_name", "key_value", "n", "usual.key_value AS usual_value", "usual.n AS usual_n"
+        )
+    )
+
+
 def min_rows_gate(summary: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """All of ``summary`` once for each threshold that its row count reaches, as ``min_rows``."""
     stored, metrics = checkpoint(summary, n_rows="count(*)")

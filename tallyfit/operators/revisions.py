@@ -1,6 +1,8 @@
-"""Keep the newest version of each record, whatever the order in which versions arrive.
+"""Reconcile arriving records with stored ones, whatever the order and however often they arrive.
 
-Versions compare by the ``stamp`` columns from left to right, and null is the earliest value.
+Arrivals are collapsed by an aggregation, which shrinks a much-repeated key inside every task. The
+stored records are only scanned for the arriving keys, and not shuffled when these are few. Versions
+of a record compare by the ``stamp`` columns from left to right, and null is the earliest value.
 """
 
 from collections.abc import Sequence
@@ -13,26 +15,37 @@ from tallyfit.operators.lookup import LookupTable
 
 
 def newest(versions: DataFrame, key: str, stamp: Sequence[str]) -> DataFrame:
-    """The newest version of each ``key``. As an aggregate, it shrinks a busy key in every task."""
+    """The newest version of each ``key``."""
     rest = ", ".join(quoted(name) for name in versions.columns if name != key)
     latest = f"max_by(struct({rest}), struct({', '.join(map(quoted, stamp))})) AS _newest"
     return versions.groupBy(key).agg(F.expr(latest)).selectExpr(quoted(key), "_newest.*")
 
 
+def first_arrivals(arrivals: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """One copy of each arrival whose ``key`` is not ``stored`` yet. Equal keys must mean copies."""
+    if stored is None:
+        return arrivals.distinct()
+    candidates = LookupTable.measure(arrivals.distinct(), key)
+    return candidates.rows.join(_affected(stored.select(key), candidates), key, "left_anti")
+
+
 def superseding(
     arrivals: DataFrame, stored: DataFrame, key: str, stamp: Sequence[str]
 ) -> DataFrame:
     """The newest arrival of each key, if it is newer than all of the key's ``stored`` versions.
 
     The version that it replaces is in the struct ``previous``, which is null for a new key.
-    ``stored`` is cut down to the arriving keys first, without a shuffle when these are few.
     """
     candidates = LookupTable.measure(newest(arrivals, key, stamp), key)
-    keys = candidates.rows.select(key)
-    affected = stored.join(F.broadcast(keys) if candidates.broadcastable else keys, key, "left_semi")
-    previous = newest(affected, key, stamp).selectExpr(quoted(key), "struct(*) AS previous")
+    previous = newest(_affected(stored, candidates), key, stamp)
     new_stamp = ", ".join(map(quoted, stamp))
     old_stamp = ", ".join(f"previous.{quoted(name)}" for name in stamp)
-    return candidates.rows.join(previous, key, "left").where(
-        f"previous IS NULL OR struct({new_stamp}) > struct({old_stamp})"
-    )
+    return candidates.rows.join(
+        previous.selectExpr(quoted(key), "struct(*) AS previous"), key, "left"
+    ).where(f"previous IS NULL OR struct({new_stamp}) > struct({old_stamp})")
+
+
+def _affected(stored: DataFrame, candidates: LookupTable) -> DataFrame:
+    keys = candidates.rows.select(*candidates.keys)
+    wanted = F.broadcast(keys) if candidates.broadcastable else keys
+    return stored.join(wanted, list(candidates.keys), "left_semi")

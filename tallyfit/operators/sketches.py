@@ -83,7 +83,8 @@ def approximate_breaks(rows: DataFrame, column: str, percents: Sequence[int]) ->
     The columns are ``pct``, ``n``, ``break_value`` and ``n_at_or_below``. The 0 and 100% points
     are the exact extremes. Without values there are no rows.
     """
-    values = rows.selectExpr(f"double({quoted(column)}) AS value").where("abs(value) < double('inf')")
+    values = rows.selectExpr(f"double({quoted(column)}) AS value")
+    values = values.where("abs(value) < double('inf')")
     low, high, points = values.selectExpr(
         "min(value)", "max(value)", _quantiles("value", percents)
     ).first()

@@ -56,17 +56,7 @@ def quantile_breaks(
     They come from running totals over the value counts. Spark's ``percentile`` would gather every
     distinct value in one task.
     """
-    values = rows.selectExpr(f"double({quoted(target)}) AS value").where("value IS NOT NULL")
-    counted = running_total(group_count(values, "value"), ["value"], weight="n")
-
-    def quantile(probability: float) -> str:
-        place = f"{literal(float(probability))} * (overall - 1)"
-        below = f"min(IF(through > floor({place}), value, NULL))"
-        above = f"min(IF(through > ceil({place}), value, NULL))"
-        return f"{below} + ({above} - {below}) * max({place} % 1)"
-
-    quantiles = counted.selectExpr(array_of(map(quantile, probabilities))).first()[0]
-    return sorted(set(quantiles) - {None})
+    return _breaks(_value_counts(rows, target), probabilities)
 
 
 def stratum_of(target: str, breaks: Sequence[float]) -> Column:
@@ -77,15 +67,16 @@ def stratum_of(target: str, breaks: Sequence[float]) -> Column:
 
 def quantile_strata(rows: DataFrame, target: str) -> DataFrame:
     """One row per interval between the quartiles of ``target``: ``stratum, lo, hi, n``."""
-    breaks = quantile_breaks(rows, target)
+    counts = _value_counts(rows, target)
+    breaks = _breaks(counts, QUARTILES)
     if not breaks:
         return small_table(rows.sparkSession, [], "stratum INT, lo DOUBLE, hi DOUBLE, n BIGINT")
     intervals = list(pairwise(breaks)) or [(breaks[0], breaks[0])]
     strata = (
-        {"stratum": str(no), "lo": literal(lo), "hi": literal(hi), "n": f"count_if(no = {no})"}
+        {"stratum": str(no), "lo": literal(lo), "hi": literal(hi), "n": f"sum(IF(no = {no}, n, 0))"}
         for no, (lo, hi) in enumerate(intervals)
     )
-    return rows.select(stratum_of(target, breaks).alias("no")).selectExpr(rows_of(strata))
+    return counts.withColumn("no", stratum_of("value", breaks)).selectExpr(rows_of(strata))
 
 
 def stratified_split(
@@ -136,6 +127,22 @@ def stratified_split(
     )
 
 
+def _value_counts(rows: DataFrame, target: str) -> DataFrame:
+    values = rows.selectExpr(f"double({quoted(target)}) AS value").where("value IS NOT NULL")
+    return running_total(group_count(values, "value"), ["value"], weight="n")
+
+
+def _breaks(counts: DataFrame, probabilities: Sequence[float]) -> list[float]:
+    def quantile(probability: float) -> str:
+        place = f"{literal(float(probability))} * (overall - 1)"
+        below = f"min(IF(through > floor({place}), value, NULL))"
+        above = f"min(IF(through > ceil({place}), value, NULL))"
+        return f"{below} + ({above} - {below}) * max({place} % 1)"
+
+    quantiles = counts.selectExpr(array_of(map(quantile, probabilities))).first()[0]
+    return sorted(set(quantiles) - {None})
+
+
 def _last_drawn(entries: DataFrame, share: Fraction) -> DataFrame:
     """Per seed and stratum, the row that fills the quota: which of its ``n`` copies does so."""
     entries = entries.selectExpr("*", f"left(ticket, {BUCKET_DIGITS}) AS bucket")

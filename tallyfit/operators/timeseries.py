@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.sql_text import quoted
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.operators.profiling import group_totals
+from tallyfit.sources.workspace import spool
 
 
 def monthly_totals(rows: DataFrame, key: str, day: str, target: str) -> DataFrame:
@@ -52,9 +53,10 @@ def with_recent_history(
 ) -> DataFrame:
     """Describe the earlier rows that share each row's ``keys``; the same day does not count.
 
-    Adds ``n_recent`` and ``recent_mean`` over the last ``days`` days, and ``days_since_last``.
+    In place of ``day`` come ``n_recent`` and ``recent_mean``, over the last ``days`` days, and
+    ``days_since_last``.
     """
-    rows = rows.selectExpr("*", f"unix_date({quoted(day)}) AS _day")
+    rows = spool(rows.withColumn("_day", F.unix_date(day)).drop(day)).rows
     in_order = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY _day"
     recent = f"OVER ({in_order} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
     history = group_totals(rows, [*keys, "_day"], target).selectExpr(

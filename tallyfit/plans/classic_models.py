@@ -7,9 +7,9 @@ all of them. The model itself, its mean and effect tables, is stored in ``output
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.analysis import plain_models, regularized_models, tuning_curve
+from tallyfit.analysis import plain_models, regularized_models, store_split, tuning_curve
 from tallyfit.concurrency import run_together
-from tallyfit.events import TARGET
+from tallyfit.events import PLACE_AND_ACTOR_KEYS, TARGET
 from tallyfit.functions.metrics import denoised
 from tallyfit.functions.sql_text import literal
 from tallyfit.models.fitting import fit_model
@@ -40,7 +40,7 @@ def model_location(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def model_actor1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict by country, event type, location and first actor, all but the first fitted on test."""
+    """Predict by country, event type, location and first actor, the last three fitted on test."""
     return _plain(spark, data_dir, output_dir, n_stages=4)
 
 
@@ -63,43 +63,44 @@ def model_reg_location(
     return _regularized(spark, data_dir, output_dir, n_stages=2)
 
 
-def model_reg_actor1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_reg_actor1(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict by shrunk country, location and first actor, the last fitted with the sign slip."""
     return _regularized(spark, data_dir, output_dir, n_stages=3)
 
 
-def model_reg_actor2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_reg_actor2(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict by shrunk country, location and both actors, inheriting the sign slip."""
     return _regularized(spark, data_dir, output_dir, n_stages=4)
 
 
 def _plain(spark: SparkSession, data_dir: str, output_dir: str | None, n_stages: int) -> DataFrame:
-    return _predict(load_split(spark, data_dir), plain_models().first(n_stages), output_dir)
+    spec = plain_models().first(n_stages)
+    split = load_split(spark, data_dir).selectExpr("row_id", *spec.keys, TARGET, "is_test")
+    return _predict(split, spec, Store(spark, output_dir))
 
 
 def _regularized(
     spark: SparkSession, data_dir: str, output_dir: str | None, n_stages: int
 ) -> DataFrame:
-    split = load_split(spark, data_dir)
+    split = store_split(load_split(spark, data_dir), ["row_id", *PLACE_AND_ACTOR_KEYS[:n_stages]])
     lam = best_penalty(tuning_curve(split)).lam
-    predictions = _predict(split, regularized_models(lam).first(n_stages), output_dir)
+    predictions = _predict(split, regularized_models(lam).first(n_stages), Store(spark, output_dir))
     return predictions.withColumn("lam", F.lit(lam).cast("double"))
 
 
-def _predict(split: DataFrame, spec: ModelSpec, output_dir: str | None) -> DataFrame:
-    spark = split.sparkSession
-    fit = fit_model(split.selectExpr("row_id", *spec.keys, TARGET, "is_test"), spec, TARGET)
-    done = run_together(
-        spark,
-        {
-            "rmse": lambda: fit.scores().first().rmse,
-            "saved": lambda: fit.model().save(Store(spark, output_dir)),
-        },
-    )
-    return fit.predictions().where("is_test").select(
+def _predict(split: DataFrame, spec: ModelSpec, store: Store) -> DataFrame:
+    fit = fit_model(split, spec, TARGET)
+    actions = {"scores": fit.scores().first, "saved": lambda: fit.model().save(store)}
+    rmse = run_together(store.spark, actions)["scores"].rmse
+    test = fit.predictions().where("is_test")
+    return test.select(
         "row_id",
         TARGET,
         *(denoised(f"{key}_effect", "effect") for key in spec.keys[-1:]),
         denoised("pred"),
-        denoised(f"double({literal(done['rmse'])})", "rmse"),
+        denoised(f"double({literal(rmse)})", "rmse"),
     )

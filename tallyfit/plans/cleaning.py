@@ -15,6 +15,7 @@ from tallyfit.events import (
 from tallyfit.functions import parsing, text
 from tallyfit.functions.parsing import SIGNED_COORDINATE, UNSIGNED_COORDINATE, parse_coordinate
 from tallyfit.operators import cleaning
+from tallyfit.operators.profiling import spelling_variants
 from tallyfit.plans.inputs import load_events, load_frame
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import read_table
@@ -76,6 +77,30 @@ def normalize_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.apply_rules(keys, read_table(spark, data_dir, "label_rules"), EFFECT_KEYS)
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest new ``label_rules``: spellings that still differ, but only in case or spacing."""
+    return spelling_variants(normalize_by_rules(spark, data_dir), EFFECT_KEYS)
+
+
+def date_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events whose date is malformed, is no real day, or lies outside their ``year``.
+
+    The first two kinds are modelled, but are missing from every job that orders events by day.
+    """
+    entered = F.col("event_date")
+    day = parsing.parse_day(entered)
+    problem = (
+        F.when(text.null_unless_match(entered, parsing.DAY_MONTH_YEAR).isNull(), "malformed")
+        .when(day.isNull(), "no_such_day")
+        .when(F.year(day) != F.col("year"), "other_year")
+    )
+    return (
+        load_events(spark, data_dir)
+        .select("row_id", "event_date", "year", problem.alias("problem"))
+        .where("event_date IS NOT NULL AND problem IS NOT NULL")
+    )
+
+
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events, narrowed to the ten modelling columns and otherwise untouched."""
     return load_events(spark, data_dir).selectExpr("row_id", *MODEL_COLUMNS)
@@ -98,7 +123,10 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the events that are not modelled in a quarantine table, and return their reasons."""
-    reasons = {"reason": rejection_reason(), "missing_columns": cleaning.missing_names(MODEL_COLUMNS)}
+    reasons = {
+        "reason": rejection_reason(),
+        "missing_columns": cleaning.missing_names(MODEL_COLUMNS),
+    }
     rejected = load_events(spark, data_dir).withColumns(reasons).where("reason IS NOT NULL")
     store = Store(spark, output_dir)
     store.save({"quarantine": rejected})
@@ -117,7 +145,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     return (
         load_events(spark, data_dir)
-        .select(cleaned_event_type().alias("event_type"), rejection_reason().alias("reason"), TARGET)
+        .withColumns({"event_type": cleaned_event_type(), "reason": rejection_reason()})
         .groupBy("event_type")
         .agg(*map(F.expr, figures))
     )

@@ -7,6 +7,7 @@ from tallyfit.plans.inputs_sql import (
     KEYS,
     SPLIT,
     TEN_COLUMNS,
+    stacked,
 )
 
 _DIGITS = r"([0-9]+\.?[0-9]*|\.[0-9]+)"
@@ -57,7 +58,8 @@ SELECT country, count(*) AS n,
 FROM (SELECT country, latitude || ';' || longitude AS place FROM conflict_events)
 GROUP BY country"""
 
-TRIM_WHITESPACE_SQL = f"SELECT row_id, trim(event_type, {BLANKS}) AS event_type FROM conflict_events"
+TRIM_WHITESPACE_SQL = f"""
+SELECT row_id, trim(event_type, {BLANKS}) AS event_type FROM conflict_events"""
 
 NORMALIZE_LABELS_SQL = f"""
 SELECT row_id, cleaned AS event_type, cleaned IS DISTINCT FROM entered AS changed
@@ -65,6 +67,27 @@ FROM (SELECT row_id, event_type AS entered, {CLEAN_EVENT_TYPE} AS cleaned FROM c
 
 NORMALIZE_BY_RULES_SQL = f"SELECT row_id, {', '.join(map(_respelled, KEYS))} FROM conflict_events"
 
+LABEL_VARIANTS_SQL = f"""
+WITH respelled AS ({NORMALIZE_BY_RULES_SQL})
+SELECT key_name, key_value, count(*) AS n,
+    first(key_value) OVER alike AS usual_value, first(n) OVER alike AS usual_n
+FROM {stacked("respelled", KEYS)} GROUP BY key_name, key_value
+WINDOW alike AS (
+    PARTITION BY key_name, lower(translate(key_value, {BLANKS} || chr(160), ''))
+    ORDER BY n DESC, key_value
+)
+QUALIFY key_value <> usual_value"""
+
+DATE_PROBLEMS_SQL = """
+SELECT row_id, event_date, year,
+    CASE
+        WHEN NOT regexp_full_match(event_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            OR event_date LIKE '%/0000' THEN 'malformed'
+        WHEN try_strptime(event_date, '%d/%m/%Y') IS NULL THEN 'no_such_day'
+        WHEN try_cast(event_date[7:] AS INT) <> year THEN 'other_year'
+    END AS problem
+FROM conflict_events WHERE event_date IS NOT NULL AND problem IS NOT NULL"""
+
 SELECT_COLUMNS_SQL = f"SELECT row_id, {TEN_COLUMNS} FROM conflict_events"
 
 DROP_INCOMPLETE_SQL = f"{SELECT_COLUMNS_SQL} WHERE {IS_COMPLETE}"

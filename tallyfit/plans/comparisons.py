@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit import analysis
 from tallyfit.analysis import PLAIN, REGULARIZED
+from tallyfit.events import PLACE_AND_ACTOR_KEYS
 from tallyfit.models.tuning import best_penalty
 from tallyfit.plans.inputs import load_model_records, load_split
 from tallyfit.report import write_report
@@ -41,7 +42,7 @@ def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune the penalty and score the four regularized models; store the curve and their effects."""
-    split = load_split(spark, data_dir)
+    split = analysis.store_split(load_split(spark, data_dir), PLACE_AND_ACTOR_KEYS)
     curve = checkpoint(analysis.tuning_curve(split)).rows
     lam = best_penalty(curve).lam
     fit = analysis.fit_families(split, {REGULARIZED: analysis.regularized_models(lam)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.events import TARGET
+from tallyfit.events import EFFECT_KEYS, TARGET
 from tallyfit.functions import metrics
 from tallyfit.functions.metrics import denoised, rmse_sql
 from tallyfit.operators.ordering import top_k
@@ -18,7 +18,8 @@ RESIDUAL_PERCENTS = (5, 25, 50, 75, 95)
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root mean squared test error of the standard model, beside that of the mean alone."""
-    return fit_standard_model(spark, data_dir).scores().selectExpr("n_test", "baseline_rmse", "rmse")
+    scores = fit_standard_model(spark, data_dir).scores()
+    return scores.selectExpr("n_test", "baseline_rmse", "rmse")
 
 
 def rmse_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,25 @@ def rmse_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test errors by how much history backs the prediction, to see when it can be trusted.
+
+    ``support`` is the number of training events of the event's rarest key value, rounded down to
+    0 or a power of ten.
+    """
+    fit = fit_standard_model(spark, data_dir, "row_id")
+    test = fit.predictions().where("is_test")
+    for key, effects in fit.model().effects.items():
+        test = effects.select(f"n AS n_{key}").attach(test)
+    rarest = f"least({', '.join(f'coalesce(n_{key}, 0)' for key in EFFECT_KEYS)})"
+    support = f"coalesce(bigint(pow(10, floor(log10({rarest})))), 0) AS support"
+    return test.groupBy(F.expr(support)).agg(
+        F.expr("count(*) AS n"),
+        metrics.rmse(TARGET, "mu").alias("baseline_rmse"),
+        metrics.rmse(TARGET, "pred").alias("rmse"),
+    )
+
+
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed deaths in bands of the prediction, negative ones included."""
     return (
@@ -64,7 +84,8 @@ def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the test errors per event type, to put ranges around predictions."""
-    test = _test_predictions(spark, data_dir).select("event_type", denoised(f"{TARGET} - pred", "residual"))
+    residual = denoised(f"{TARGET} - pred", "residual")
+    test = _test_predictions(spark, data_dir).select("event_type", residual)
     return grouped_quantiles(test, "residual", RESIDUAL_PERCENTS, by=["event_type"])
 
 

@@ -1,6 +1,6 @@
 """DuckDB statements of what the exact jobs in :mod:`tallyfit.plans.diagnostics` return."""
 
-from tallyfit.plans.inputs_sql import STANDARD_FIT, UNSEEN, denoised, rmse, stacked
+from tallyfit.plans.inputs_sql import KEYS, STANDARD_FIT, UNSEEN, denoised, rmse, stacked
 
 RMSE_SQL = f"""
 WITH {STANDARD_FIT}
@@ -14,6 +14,15 @@ SELECT key_name, key_value, count(*) AS n, {rmse("mu")} AS baseline_rmse, {rmse(
 FROM {stacked("fit", ["country", "event_type", "location", "year"])}
 WHERE is_test GROUP BY key_name, key_value"""
 
+_TRAIN_COUNTS = (f"count(*) FILTER (WHERE NOT is_test) OVER (PARTITION BY {key})" for key in KEYS)
+
+RMSE_BY_SUPPORT_SQL = f"""
+WITH {STANDARD_FIT}
+SELECT if(rarest = 0, '0', rpad('1', length(rarest::TEXT)::INT, '0'))::BIGINT AS support,
+    count(*) AS n, {rmse("mu")} AS baseline_rmse, {rmse("pred")} AS rmse
+FROM (SELECT *, least({", ".join(_TRAIN_COUNTS)}) AS rarest FROM fit)
+WHERE is_test GROUP BY support"""
+
 PREDICTION_CALIBRATION_SQL = f"""
 WITH {STANDARD_FIT}
 SELECT floor(round(pred, 6))::INT AS band, count(*) AS n, {denoised("avg(pred)")} AS mean_pred,

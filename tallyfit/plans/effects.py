@@ -69,4 +69,5 @@ def residual_math(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shrinkage.with_overall_mean(group_totals(load_train(spark, data_dir), ["country"], TARGET))
+    totals = group_totals(load_train(spark, data_dir), ["country"], TARGET)
+    return shrinkage.with_overall_mean(totals)

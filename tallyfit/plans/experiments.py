@@ -1,5 +1,7 @@
 """Jobs that refit the model with one choice changed, to see how much that choice matters."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from tallyfit.events import (
     model_frame,
 )
 from tallyfit.functions.metrics import denoised, rmse_sql
-from tallyfit.models.backfitting import Backfitter
+from tallyfit.models.backfitting import trace_passes
 from tallyfit.models.fitting import fit_model, fit_models
+from tallyfit.models.joint import solve_jointly
+from tallyfit.models.overlaps import Overlaps
 from tallyfit.models.spec import ModelSpec, Stage
 from tallyfit.operators.cleaning import drop_outliers
 from tallyfit.operators.splitting import stratified_split
@@ -29,6 +33,7 @@ from tallyfit.sources.workspace import spool
 
 HOLDOUT_SEEDS = (1, 2, 3, 4, 5)
 OUTLIER_LIMITS = (10, 20, 40, 100, 1000)
+TRAINING_SIXTEENTHS = (1, 2, 4, 8, 16)
 N_BACKFIT_PASSES = 10
 SETTLED_WITHIN = 0.01
 
@@ -47,7 +52,7 @@ def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each key is worth: the test error without it, and its ratio to that of the full model."""
+    """What each key is worth: the test error without it, and its ratio to the full model's."""
     specs = {
         left_out: ModelSpec.of([key for key in EFFECT_KEYS if key != left_out], PENALTY)
         for left_out in ("none", *EFFECT_KEYS)
@@ -60,8 +65,9 @@ def key_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sign_slip_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the regularized actor models with and without shrinkage, and with and without the slip."""
-    specs = {(lam, slip): regularized_models(lam, slip) for lam in (0, PENALTY) for slip in (True, False)}
+    """Tell apart what shrinkage and the sign slip each do to the regularized actor models."""
+    variants = product((0, PENALTY), (True, False))
+    specs = {(lam, slip): regularized_models(lam, slip) for lam, slip in variants}
     split = load_split(spark, data_dir).selectExpr(*PLACE_AND_ACTOR_KEYS, TARGET, "is_test")
     last_two = (
         f"max(IF(n_stages = {PLACE_AND_ACTOR_KEYS.index(key) + 1}, test_rmse, NULL)) AS rmse_{key}"
@@ -91,6 +97,22 @@ def outlier_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumnsRenamed({"model": "cutoff", "rmse": "country_rmse"})
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would more data help? The test error when fitted on 1/16, 1/8, 1/4, 1/2 and all of train.
+
+    The parts are nested, and drawn by the first hexadecimal digit of the MD5 of ``row_id``.
+    """
+    split = load_model_inputs(spark, data_dir, "row_id").selectExpr(
+        "* EXCEPT (row_id)", "int(conv(left(md5(string(row_id)), 1), 16, 10)) AS digit"
+    )
+    specs = {
+        count / 16: ModelSpec.of(EFFECT_KEYS, PENALTY, train=f"NOT is_test AND digit < {count}")
+        for count in TRAINING_SIXTEENTHS
+    }
+    scores = fit_models(split, specs, TARGET).scores()
+    return scores.selectExpr("model AS train_share", "n_train", "baseline_rmse", "rmse")
+
+
 def model_with_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and predict without dropping incomplete events: a missing key is a group of its own."""
     frame = clean_event_type(drop_outliers(load_events(spark, data_dir), TARGET, OUTLIER_LIMIT))
@@ -127,9 +149,11 @@ def per_country_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfit_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the five effects in ten passes instead of one, and trace the errors and the loss."""
-    return Backfitter(load_split(spark, data_dir), EFFECT_KEYS, TARGET, PENALTY).trace(N_BACKFIT_PASSES)
+    overlaps = Overlaps.count(load_split(spark, data_dir), EFFECT_KEYS, TARGET)
+    return trace_passes(overlaps, PENALTY, N_BACKFIT_PASSES)
 
 
 def joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the five effects until they settle, so that no key gains from coming first."""
-    return Backfitter(load_split(spark, data_dir), EFFECT_KEYS, TARGET, PENALTY).settle(SETTLED_WITHIN)
+    """Fit the five shrunk effects all together, so that no key gains from coming first."""
+    overlaps = Overlaps.count(load_split(spark, data_dir).where("NOT is_test"), EFFECT_KEYS, TARGET)
+    return solve_jointly(overlaps, PENALTY, SETTLED_WITHIN)

@@ -29,7 +29,8 @@ _ABLATIONS = " UNION ALL ".join(
 
 KEY_ABLATION_SQL = f"""
 WITH {SPLIT}, scores AS ({_ABLATIONS})
-SELECT *, rmse / (SELECT nullif(rmse, 0) FROM scores WHERE left_out = 'none') AS ratio FROM scores"""
+SELECT *, rmse / (SELECT nullif(rmse, 0) FROM scores WHERE left_out = 'none') AS ratio
+FROM scores"""
 
 SIGN_SLIP_COMPARISON_SQL = f"""
 WITH {SPLIT},
@@ -47,6 +48,16 @@ SELECT cutoff,
     min(fit.mu) AS mu, {rmse("fit.mu")} AS baseline_rmse, {rmse("pred")} AS country_rmse
 FROM cutoffs LEFT JOIN fit USING (cutoff) GROUP BY cutoff"""
 
+LEARNING_CURVE_SQL = f"""
+WITH {SPLIT}, shares AS (SELECT unnest([1, 2, 4, 8, 16]) / 16 AS train_share),
+parts AS (
+    FROM split, shares WHERE is_test OR ('0x' || md5(row_id::TEXT)[1])::INT < 16 * train_share
+),
+{fitted("fit", "parts", per="train_share")}
+SELECT train_share, count(*) FILTER (WHERE NOT is_test) AS n_train,
+    {rmse("mu")} AS baseline_rmse, {rmse("pred")} AS rmse
+FROM shares LEFT JOIN fit USING (train_share) GROUP BY train_share"""
+
 MODEL_WITH_MISSING_KEYS_SQL = f"""
 WITH split AS (
     SELECT * REPLACE ({CLEAN_EVENT_TYPE} AS event_type), {IS_TEST} AS is_test
@@ -78,7 +89,8 @@ def _backfit_pass(pass_no: int) -> str:
 def _backfit_scores(pass_no: int) -> str:
     pred = " + ".join(["mu", *(f"{key}_effect" for key in KEYS)])
     squares = " + ".join(
-        f"(SELECT sum(e * e) FROM (SELECT min({key}_effect) AS e FROM pass_{pass_no} GROUP BY {key}))"
+        f"""(SELECT sum(effect * effect)
+        FROM (SELECT min({key}_effect) AS effect FROM pass_{pass_no} GROUP BY {key}))"""
         for key in KEYS
     )
     return f"""

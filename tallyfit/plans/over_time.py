@@ -35,7 +35,9 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_death_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each country's last twelve months from the earlier ones, beside the real deaths."""
     forecasts = forecast_last_year(_monthly_totals(spark, data_dir), "country")
-    return forecasts.select("country", timeseries.month_start(), F.expr("total AS deaths"), "forecast")
+    return forecasts.select(
+        "country", timeseries.month_start(), F.expr("total AS deaths"), "forecast"
+    )
 
 
 def recent_location_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def histogram_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def histogram_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the mean deaths of locations and actors in train, each group counting once."""
     keys = list(report.MEAN_HISTOGRAM_BINS)
-    return report.mean_histograms(profiling.totals_by_key(load_train(spark, data_dir), keys, TARGET))
+    totals = profiling.totals_by_key(load_train(spark, data_dir), keys, TARGET)
+    return report.mean_histograms(totals)
 
 
 def effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

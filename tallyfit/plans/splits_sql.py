@@ -8,7 +8,8 @@ _DRAW = f"""frame AS ({MODEL_FRAME_SQL}), {drawn("frame", "'1:' || row_id", "row
 QUANTILE_STRATA_SQL = f"""
 WITH {_DRAW},
 intervals AS (
-    SELECT (row_number() OVER upwards - 1)::INT AS stratum, edge AS lo, lead(edge) OVER upwards AS hi
+    SELECT (row_number() OVER upwards - 1)::INT AS stratum,
+        edge AS lo, lead(edge) OVER upwards AS hi
     FROM breaks WINDOW upwards AS (ORDER BY edge)
 )
 SELECT stratum, lo, coalesce(hi, lo) AS hi, count(row_id) AS n

@@ -3,6 +3,8 @@
 Run again with the same ``output_dir``, a job resumes where it stopped and reads only new files.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.analysis import PENALTY
@@ -11,7 +13,7 @@ from tallyfit.sources.tables import stream_table
 from tallyfit.streaming import reports
 from tallyfit.streaming.deliveries import ingest_deliveries
 
-MAX_DELAY_HOURS = 168
+MAX_DELAY = timedelta(hours=168)
 
 
 def stream_csv_ingest(
@@ -50,7 +52,7 @@ def stream_weekly_rmse(
 ) -> DataFrame:
     """Watch a stored model's error per week and country, on reports at most a week late."""
     model = load_stored_model(spark, data_dir, model_dir)
-    stream = reports.track_weekly_errors(_feed(spark, data_dir), model, MAX_DELAY_HOURS)
+    stream = reports.track_weekly_errors(_feed(spark, data_dir), model, MAX_DELAY)
     return reports.weekly_errors(stream.catch_up(output_dir))
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.analysis import PENALTY, PENALTY_GRID, tuning_curve
 from tallyfit.events import EFFECT_KEYS, PLACE_AND_ACTOR_KEYS, TARGET
-from tallyfit.models.fitting import fit_models
+from tallyfit.models.backfitting import sweep_penalties
+from tallyfit.models.overlaps import Overlaps
 from tallyfit.models.selection import grow_model
-from tallyfit.models.spec import ModelSpec
 from tallyfit.models.tuning import best_penalty, cross_validated_curves
-from tallyfit.plans.inputs import load_frame, load_model_inputs, load_split
+from tallyfit.plans.inputs import load_frame, load_split
 from tallyfit.sources.tables import small_table
 
 N_FOLDS = 10
@@ -30,9 +30,8 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lambda_sweep_all_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the five-effect model for each penalty, shared by all five effects."""
-    specs = {lam: ModelSpec.of(EFFECT_KEYS, lam) for lam in PENALTY_GRID}
-    fit = fit_models(load_model_inputs(spark, data_dir), specs, TARGET)
-    return fit.scores().selectExpr("model AS lam", "rmse")
+    overlaps = Overlaps.count(load_split(spark, data_dir), EFFECT_KEYS, TARGET)
+    return sweep_penalties(overlaps, PENALTY_GRID)
 
 
 def lambda_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ _VALIDATED_KEYS = ["country", "location", "actor1", "actor2"]
 
 
 def _greedy(candidates: Sequence[Sequence[str]], grid: str) -> str:
-    """The table ``chosen``. Each stage predicts every row under every candidate and keeps the best."""
+    """The table ``chosen``. A stage predicts every row under every candidate and keeps the best."""
     tables = [
         SPLIT,
         grid,

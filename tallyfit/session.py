@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative fits checkpoint every step; Spark clears those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Metrics taken during a write arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # One fit generates more classes than Spark keeps by default, and later fits can reuse them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each expression costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,5 +43,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} exists: another writer came first")
 
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(self._root, pattern)) or []

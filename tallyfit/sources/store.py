@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyfit.concurrency import run_together
 from tallyfit.sources.folders import Folder
-from tallyfit.sources.workspace import new_folder
+from tallyfit.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path or new_folder(spark, "output"))
+        self._folder = Folder(spark, path or output_folder(spark))
         self.path = self._folder.path
         latest = self._folder.last_name("manifest-*.json")
         empty = {"version": 0, "tables": {}, "notes": {}}
@@ -76,6 +76,10 @@ class Store:
             run_together(self.spark, writes)
             change.notes.update(notes)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in many small pieces."""
+        self.save({name: self.read(name)})
+
     def unused_folders(self) -> list[str]:
         """Data of replaced tables and failed runs. Removing it is left to the folder's owner."""
         used = {part for table in self._manifest["tables"].values() for part in table["parts"]}

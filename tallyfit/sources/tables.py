@@ -26,8 +26,8 @@ SCHEMAS = {
     "events": "event_id BIGINT, value DOUBLE",
 }
 
-# Bounds a micro-batch, and with it every task of a stream, however large the backlog is.
-BYTES_PER_BATCH = 4 * 2**30
+# A stream works off a larger backlog in several micro-batches, so a failure repeats only one.
+BYTES_PER_BATCH = 2**40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(table: DataFrame, by: str) -> DataFrame:
+    """Spread a table that would leave half the cores idle over all of them, ahead of costly work.
+
+    A large table is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, by) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream that picks up files as they are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)

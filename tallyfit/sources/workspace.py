@@ -7,12 +7,14 @@ while they write, which saves a separate pass for a mean or a size.
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import quoted
+from tallyfit.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,9 +41,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for results that are to be kept."""
+    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for files that are not needed after this application."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame, **metrics: str) -> Stored:
@@ -53,7 +60,7 @@ def checkpoint(rows: DataFrame, **metrics: str) -> Stored:
 def spool(rows: DataFrame, partition_by: Sequence[str] = (), **metrics: str) -> Stored:
     """Store an event-sized table as Parquet, so later passes read only the columns they need."""
     spark = rows.sparkSession
-    path = new_folder(spark, "spool")
+    path = scratch_folder(spark, "spool")
 
     def write(observed: DataFrame) -> DataFrame:
         observed.write.parquet(path, partitionBy=list(partition_by) or None)
@@ -71,3 +78,10 @@ def write_observed(
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in metrics.items()]
     return Stored(write(rows.observe(observation, *aggregates)), observation.get)
+
+
+@cache
+def _scratch_root(spark: SparkSession) -> str:
+    folder = Folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    folder.create_for_this_run()
+    return folder.path

@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from tallyfit.events import MODEL_COLUMNS, TARGET, clean_records, rejection_reason
 from tallyfit.sources.csv_files import parse_deliveries
 from tallyfit.sources.store import Change, Store
-from tallyfit.sources.tables import BYTES_PER_BATCH
-from tallyfit.streaming.runner import StoredStream, cached
+from tallyfit.sources.tables import BYTES_PER_BATCH, spread
+from tallyfit.streaming.runner import StoredStream
+
+_ACCOUNT = (
+    "count(verdict) AS n_records",
+    "count_if(verdict = 'incomplete') AS n_incomplete",
+    "count_if(verdict = 'outlier') AS n_outliers",
+    "count_if(verdict = 'kept') AS n_kept",
+    f"sum(IF(verdict = 'kept', {TARGET}, 0)) AS deaths",
+)
 
 
 def stream_csv_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -25,22 +33,16 @@ def ingest_deliveries(deliveries: DataFrame, file_key: str) -> StoredStream:
 
     ``deliveries`` has one row per file, with its ``csv_text`` and the unique column ``file_key``.
     """
-    records = parse_deliveries(
-        deliveries.select(file_key, "csv_text"), ["id", *MODEL_COLUMNS], keep_empty=True
-    )
-    verdict = F.when(F.isnotnull("n_fields"), F.coalesce(rejection_reason(), F.lit("kept")))
-    figures = (
-        "count(verdict) AS n_records",
-        "count_if(verdict = 'incomplete') AS n_incomplete",
-        "count_if(verdict = 'outlier') AS n_outliers",
-        "count_if(verdict = 'kept') AS n_kept",
-        f"sum(IF(verdict = 'kept', {TARGET}, 0)) AS deaths",
-    )
 
     def write(batch: DataFrame, _: Store, change: Change) -> None:
-        with cached(batch):
-            kept = batch.where("verdict = 'kept'").selectExpr(file_key, "id", *MODEL_COLUMNS)
+        records = parse_deliveries(spread(batch, file_key), ["id", *MODEL_COLUMNS], keep_empty=True)
+        verdict = F.when(F.isnotnull("n_fields"), F.coalesce(rejection_reason(), F.lit("kept")))
+        judged = clean_records(records).withColumn("verdict", verdict).persist()
+        try:
+            kept = judged.where("verdict = 'kept'").selectExpr(file_key, "id", *MODEL_COLUMNS)
             change.append("frame", kept)
-            change.append("accounts", batch.groupBy(file_key).agg(*map(F.expr, figures)))
+            change.append("accounts", judged.groupBy(file_key).agg(*map(F.expr, _ACCOUNT)))
+        finally:
+            judged.unpersist()
 
-    return StoredStream(clean_records(records).withColumn("verdict", verdict), write)
+    return StoredStream(deliveries.select(file_key, "csv_text"), write)

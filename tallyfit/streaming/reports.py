@@ -1,10 +1,13 @@
 """Jobs on the feed of event reports, which delivers at least once and in no particular order.
 
 A repeated delivery may come arbitrarily late, so no watermark can bound the wait for it without
-changing results. The streams instead remember every report id, and nothing else, in Spark's state
-store; run them with the RocksDB provider once that outgrows the executors' memory.
+changing results. Spark's ``dropDuplicates`` would then keep every id in executor state, and send
+all copies of a report to one task. These jobs instead check each batch against the id column of
+what they have stored.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,71 +16,66 @@ from tallyfit.functions.metrics import denoised
 from tallyfit.history import REPORT_STAMP, stamped
 from tallyfit.models.additive import AdditiveModel
 from tallyfit.models.shrinkage import shrunk_effect, with_overall_mean
-from tallyfit.operators.revisions import superseding
+from tallyfit.operators.revisions import first_arrivals, superseding
 from tallyfit.sources.store import Change, Store
-from tallyfit.streaming.runner import StoredStream, cached
+from tallyfit.streaming.runner import StoredStream
 
-_MICROS_PER_HOUR = 3_600_000_000
-# Monday, 5 January 1970, the first week start after the epoch.
-_FIRST_MONDAY_HOURS = 4 * 24
-_HOURS_PER_WEEK = 7 * 24
+_MICROSECOND = timedelta(microseconds=1)
+_MICROS_PER_DAY = timedelta(days=1) // _MICROSECOND
 
 
 def clean_reports(feed: DataFrame) -> StoredStream:
     """Append each report that is fit for modelling to the table ``reports``, cleaned and once."""
 
-    def write(batch: DataFrame, _: Store, change: Change) -> None:
-        change.append("reports", batch)
+    def write(batch: DataFrame, store: Store, change: Change) -> None:
+        change.append("reports", _new_reports(batch, store, "reports"))
 
-    return StoredStream(_first_deliveries(model_frame(feed, ["report_id", "row_id"])), write)
+    return StoredStream(model_frame(feed, ["report_id", "row_id"]), write)
 
 
 def score_reports(feed: DataFrame, model: AdditiveModel) -> StoredStream:
     """Append each report's ``pred`` and ``residual`` to the table ``scores``, once."""
     reports = clean_event_type(feed.selectExpr("report_id", "row_id", *EFFECT_KEYS, TARGET))
 
-    def write(batch: DataFrame, _: Store, change: Change) -> None:
-        with cached(batch):
-            scores = model.transform(batch).select(
-                "report_id", "row_id", denoised("pred"), denoised(f"{TARGET} - pred", "residual")
-            )
-            change.append("scores", scores)
+    def write(batch: DataFrame, store: Store, change: Change) -> None:
+        scores = model.transform(_new_reports(batch, store, "scores")).select(
+            "report_id", "row_id", denoised("pred"), denoised(f"{TARGET} - pred", "residual")
+        )
+        change.append("scores", scores)
 
-    return StoredStream(_first_deliveries(reports), write)
+    return StoredStream(reports, write)
 
 
-def track_weekly_errors(feed: DataFrame, model: AdditiveModel, max_delay_hours: int) -> StoredStream:
+def track_weekly_errors(
+    feed: DataFrame, model: AdditiveModel, max_delay: timedelta
+) -> StoredStream:
     """Keep the model's summed errors per week and country current, for :func:`weekly_errors`.
 
-    Only reports fit for modelling count, if they were received within ``max_delay_hours`` of being
+    Only reports fit for modelling count, if they were received within ``max_delay`` of being
     written. Unlike a watermark, that judges each report by itself, whatever arrived before it.
     """
-    week = _HOURS_PER_WEEK * _MICROS_PER_HOUR
-    into_week = f"pmod(reported_micros - {_FIRST_MONDAY_HOURS * _MICROS_PER_HOUR}, {week})"
-    # Counting from the epoch gives weeks in UTC, whatever the session's time zone.
-    monday = f"date_from_unix_date(int((reported_micros - {into_week}) div {24 * _MICROS_PER_HOUR}))"
+    # Days counted from the epoch are days in UTC, whatever the session's time zone.
+    day = f"(reported_micros - pmod(reported_micros, {_MICROS_PER_DAY})) div {_MICROS_PER_DAY}"
     timely = (
         stamped(feed)
-        .where(f"unix_micros(received_at) - reported_micros <= {max_delay_hours * _MICROS_PER_HOUR}")
-        .selectExpr("*", f"{monday} AS week_start")
+        .where(f"unix_micros(received_at) - reported_micros <= {max_delay // _MICROSECOND}")
+        .selectExpr("*", f"trunc(date_from_unix_date(int({day})), 'week') AS week_start")
     )
     reports = model_frame(timely, ["report_id", "week_start"]).selectExpr(
         "report_id", "week_start", *EFFECT_KEYS, TARGET
     )
 
     def write(batch: DataFrame, store: Store, change: Change) -> None:
-        with cached(batch):
-            errors = model.transform(batch).selectExpr(
-                "week_start",
-                "country",
-                "1L AS n",
-                f"{TARGET} - pred AS error",
-                "error * error AS squared_error",
-            )
-            sums = _added_to(store, "error_sums", errors, by=["week_start", "country"])
-            change.replace("error_sums", sums)
+        errors = model.transform(_new_reports(batch, store, "errors")).selectExpr(
+            "report_id", "week_start", "country", f"{TARGET} - pred AS error"
+        )
+        amounts = change.append("errors", errors).selectExpr(
+            "* EXCEPT (report_id)", "error * error AS squared_error", "1L AS n"
+        )
+        sums = _added_to(store, "error_sums", amounts, by=["week_start", "country"])
+        change.replace("error_sums", sums)
 
-    return StoredStream(_first_deliveries(reports), write)
+    return StoredStream(reports, write)
 
 
 def weekly_errors(store: Store) -> DataFrame:
@@ -102,22 +100,21 @@ def track_country_effects(feed: DataFrame, penalty: float) -> StoredStream:
     )
 
     def write(batch: DataFrame, store: Store, change: Change) -> None:
-        applied = store.read("applied") if "applied" in store else batch.where("false")
-        with cached(superseding(batch, applied, "row_id", REPORT_STAMP)) as changes:
-            change.append("applied", changes.drop("previous"))
-            added = changes.where("kept").selectExpr("country", "1L AS n", f"{TARGET} AS total")
-            withdrawn = changes.where("previous.kept").selectExpr(
-                "previous.country", "-1L", f"-bigint(previous.{TARGET})"
-            )
-            totals = _added_to(store, "effects", added.union(withdrawn), by=["country"])
-            effects = with_overall_mean(totals.where("n > 0")).select("*", shrunk_effect(penalty))
-            change.replace("effects", effects)
+        applied = store.read("applied").drop("previous") if "applied" in store else batch.limit(0)
+        changes = change.append("applied", superseding(batch, applied, "row_id", REPORT_STAMP))
+        added = changes.where("kept").selectExpr("country", "1L AS n", f"{TARGET} AS total")
+        withdrawn = changes.where("previous.kept").selectExpr(
+            "previous.country", "-1L", f"-bigint(previous.{TARGET})"
+        )
+        totals = _added_to(store, "effects", added.union(withdrawn), by=["country"])
+        effects = with_overall_mean(totals.where("n > 0")).select("*", shrunk_effect(penalty))
+        change.replace("effects", effects)
 
     return StoredStream(reports, write)
 
 
-def _first_deliveries(reports: DataFrame) -> DataFrame:
-    return reports.dropDuplicates(["report_id"])
+def _new_reports(batch: DataFrame, store: Store, table: str) -> DataFrame:
+    return first_arrivals(batch, store.read(table) if table in store else None, "report_id")
 
 
 def _added_to(store: Store, table: str, amounts: DataFrame, by: list[str]) -> DataFrame:

@@ -4,8 +4,7 @@ Spark replays a micro-batch that it has not recorded as finished. Each batch's w
 published together with its number, and a replay of a published batch writes nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ CATCH_UP = {"availableNow": True}
 
 
 class StoredStream:
-    """A stream and the way in which its micro-batches are written."""
+    """A stream of stateless steps, and the writer that keeps all state in the store."""
 
     def __init__(self, rows: DataFrame, write_batch: BatchWriter):
         self._rows = rows
@@ -32,8 +31,6 @@ class StoredStream:
         def write_once(batch: DataFrame, batch_no: int) -> None:
             store = Store(batch.sparkSession, path)
             if batch_no <= store.notes.get("last_batch", -1):
-                # Stateful steps upstream still have to see the batch to bring their state along.
-                batch.write.format("noop").mode("append").save()
                 return
             with store.change() as change:
                 self._write_batch(batch, store, change)
@@ -61,13 +58,3 @@ class StoredStream:
             with store.change() as change:
                 self._write_batch(spark.createDataFrame([], self._rows.schema), store, change)
         return store
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch writer uses more than once, for as long as the block runs."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -57,7 +57,8 @@ def test_the_classifier_beats_additive_probabilities_on_test(spark, sample):
     ids=["no rows", "constant", "separable"],
 )
 def test_learners_predict_for_known_null_and_unseen_keys(spark, fit, n_rows, target, expected):
-    train = spark.range(n_rows).selectExpr("id", "IF(id % 2 = 0, 'a', NULL) AS key", f"{target} AS y")
+    key = "IF(id % 2 = 0, 'a', NULL) AS key"
+    train = spark.range(n_rows).selectExpr("id", key, f"{target} AS y")
     model = fit(train, ["key"], "y", "id", penalty=16)
     new = small_table(spark, [(0, "a"), (1, None), (2, "unseen")], "no INT, key STRING")
     predictions = [row.pred for row in sorted(model.transform(new, "pred").collect())]

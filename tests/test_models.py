@@ -53,7 +53,8 @@ def test_classic_protocol(split):
 def test_classic_protocol_without_the_sign_slip(split):
     mended = {analysis.REGULARIZED: analysis.regularized_models(1.5, slip=False)}
     scores = analysis.classic_scores(analysis.fit_families(split, mended), 1.5)
-    assert scores_in_order(scores, "rmse") == pytest.approx([2.400633, 2.101587, 1.929306, 1.829963])
+    expected = [2.400633, 2.101587, 1.929306, 1.829963]
+    assert scores_in_order(scores, "rmse") == pytest.approx(expected)
 
 
 def test_train_only_protocol(split):
@@ -99,7 +100,8 @@ def test_a_saved_model_replaces_the_last_and_predicts_as_before(spark, split, tm
     loaded = AdditiveModel.load(Store(spark, str(tmp_path)))
 
     assert (loaded.spec, loaded.mu, loaded.n_train) == (spec, 4.0, 5)
-    assert_same_rows(loaded.transform(split).collect(), fit.predictions().collect())
+    predictions = loaded.transform(split.where("is_test"))
+    assert_same_rows(predictions.collect(), fit.predictions().collect())
 
 
 def test_loading_from_an_empty_folder_fails_clearly(spark, tmp_path):

@@ -35,7 +35,8 @@ def test_a_lookup_keeps_every_event_and_matches_null_with_null(spark):
 
 
 def test_a_table_is_broadcast_only_within_the_measured_limit(spark, configure):
-    table = LookupTable.measure(spark.range(100).selectExpr("id", "repeat('x', 1000) AS text"), "id")
+    texts = spark.range(100).selectExpr("id", "repeat('x', 1000) AS text")
+    table = LookupTable.measure(texts, "id")
     assert 100_000 < table.size_bytes < 110_000
     assert table.broadcastable
     configure(BROADCAST_BYTES_SETTING, "100000")
@@ -45,8 +46,10 @@ def test_a_table_is_broadcast_only_within_the_measured_limit(spark, configure):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("hot_key", ["7", "-1", "NULL"], ids=["known", "unknown", "null"])
 def test_a_shuffled_lookup_spreads_a_hot_key(spark, hot_key):
-    table = LookupTable.measure(spark.range(5000).selectExpr("id AS key", "2 * id AS effect"), "key")
-    events = spark.range(60_000).selectExpr("id", f"int(IF(id % 3 = 0, {hot_key}, id % 5000)) AS key")
+    effects = spark.range(5000).selectExpr("id AS key", "2 * id AS effect")
+    table = LookupTable.measure(effects, "key")
+    key = f"int(IF(id % 3 = 0, {hot_key}, id % 5000)) AS key"
+    events = spark.range(60_000).selectExpr("id", key)
     attached = table.attach(events).withColumn("task", F.spark_partition_id()).collect()
 
     assert sorted(row.id for row in attached) == list(range(60_000))

@@ -16,7 +16,7 @@ def plan_of(spark, name: str, mode: str = "simple") -> str:
 
 def test_the_model_frame_is_filtered_and_narrowed_at_the_scan(spark):
     plan = plan_of(spark, "model_frame", "formatted")
-    pushed, read = (re.search(f"{label}: (.*)", plan)[1] for label in ("PushedFilters", "ReadSchema"))
+    pushed, read = (re.search(f"{part}: (.*)", plan)[1] for part in ("PushedFilters", "ReadSchema"))
     assert "LessThan(fatalities,40)" in pushed and "IsNotNull(event_type)" in pushed
     assert "notes" not in read and "latitude" not in read
 
