@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfit.events import (
     EFFECT_KEYS,
@@ -23,7 +24,7 @@ from tallyfit.events import (
     clean_records,
     complete_events,
 )
-from tallyfit.functions.sql_text import literal
+from tallyfit.functions.sql_text import literal, quoted
 from tallyfit.models.fitting import Fit, fit_models
 from tallyfit.models.spec import ModelSpec, Stage
 from tallyfit.models.training_rows import ROW_NO, store_for_fitting
@@ -31,7 +32,7 @@ from tallyfit.models.tuning import best_penalty, holdout_curve
 from tallyfit.operators.cleaning import drop_outliers
 from tallyfit.operators.splitting import stratified_split
 from tallyfit.sources.store import Store
-from tallyfit.sources.workspace import checkpoint, spool
+from tallyfit.sources.workspace import checkpoint
 
 TEST_SHARE = Fraction(1, 10)
 SEED = 1
@@ -83,14 +84,6 @@ def train_only(spec: ModelSpec) -> ModelSpec:
     return ModelSpec(tuple(Stage(stage.key, stage.penalty) for stage in spec.stages))
 
 
-@dataclass(frozen=True)
-class Prepared:
-    """CSV records made ready: the ``complete`` ones, and their ``split`` without outliers."""
-
-    complete: DataFrame
-    split: DataFrame
-
-
 @dataclass(frozen=True)
 class Comparison:
     """The tuning ``curve``, the chosen ``lam``, both model families, and their ``leaderboard``."""
@@ -101,19 +94,20 @@ class Comparison:
     leaderboard: DataFrame
 
 
-def prepare(records: DataFrame, id_column: str | None = "id", seed: int = SEED) -> Prepared:
-    """Clean CSV records and hold out a stratified tenth. The files are parsed only once.
+def complete_records(records: DataFrame, id_column: str | None = "id") -> DataFrame:
+    """Clean CSV records, and keep the ``id`` and modelling columns of the complete ones.
 
-    The draw goes by ``id_column``. For files without one, pass ``None`` to draw by content.
+    For files without an ``id_column``, pass ``None`` to identify records by their content.
     """
-    complete = complete_events(clean_records(records), [id_column] if id_column else [])
-    if id_column is None:
-        id_column = "id"
-        complete = complete.selectExpr("md5(to_json(struct(*))) AS id", *MODEL_COLUMNS)
-    complete = spool(complete).rows
+    content = f"md5(to_json(struct({', '.join(MODEL_COLUMNS)})))"
+    record_id = F.expr(quoted(id_column) if id_column else content)
+    return complete_events(clean_records(records).withColumn("id", record_id), ["id"])
+
+
+def hold_out(complete: DataFrame, seed: int = SEED) -> DataFrame:
+    """Drop the outliers of :func:`complete_records`, and flag a stratified tenth ``is_test``."""
     frame = drop_outliers(complete, TARGET, OUTLIER_LIMIT)
-    split = stratified_split(frame, TARGET, id_column, TEST_SHARE, {"is_test": seed})
-    return Prepared(complete, split)
+    return stratified_split(frame, TARGET, "id", TEST_SHARE, {"is_test": seed})
 
 
 def tuning_curve(split: DataFrame, strict: bool = True) -> DataFrame:
@@ -123,13 +117,13 @@ def tuning_curve(split: DataFrame, strict: bool = True) -> DataFrame:
 
 def store_split(split: DataFrame, keys: Sequence[str] = EFFECT_KEYS) -> DataFrame:
     """Store what tuning and fitting on ``keys`` both need, so that the split is made only once."""
-    return store_for_fitting(split.selectExpr(*keys, TARGET, "is_test")).rows
+    return store_for_fitting(_narrowed(split, keys)).rows
 
 
 def fit_families(split: DataFrame, families: Mapping[str, ModelSpec]) -> Fit:
     """Fit the ``PLAIN`` family, the ``REGULARIZED`` one, or both in the same passes."""
-    needed = {TARGET, "is_test", ROW_NO}.union(*(spec.keys for spec in families.values()))
-    return fit_models(split.drop(*set(split.columns) - needed), families, TARGET)
+    keys = [key for spec in families.values() for key in spec.keys]
+    return fit_models(_narrowed(split, keys), families, TARGET)
 
 
 def leaderboard(fit: Fit, lam: float | None, sides: Sequence[str] = ("test",)) -> DataFrame:
@@ -191,7 +185,7 @@ def run_resumable(
         return scores(REGULARIZED, regularized_models(lam), lam)
 
     outputs = {
-        "split": lambda: prepare(read_records()).split,
+        "split": lambda: hold_out(complete_records(read_records())),
         "plain_models": lambda: scores(PLAIN, plain_models()),
         "tuning": lambda: tuning_curve(store.read("split")),
         "regularized_models": regularized_scores,
@@ -206,3 +200,7 @@ def run_resumable(
 def stored_leaderboard(store: Store) -> DataFrame:
     """The ten scores of a finished :func:`run_resumable`."""
     return store.read("plain_models").unionByName(store.read("regularized_models"))
+
+
+def _narrowed(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return split.drop(*set(split.columns) - {*keys, TARGET, "is_test", ROW_NO})

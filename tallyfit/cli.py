@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from tallyfit.analysis import SEED, prepare
+from tallyfit.analysis import SEED, complete_records
 from tallyfit.events import MODEL_COLUMNS
 from tallyfit.plans.catalog import jobs
 from tallyfit.report import write_report
@@ -51,7 +51,7 @@ def _analyze(options: argparse.Namespace) -> None:
     ids = [options.id_column] if options.id_column else []
     records = read_csv_folder(spark, options.csv_path, [*ids, *MODEL_COLUMNS])
     store = Store(spark, options.output_dir)
-    write_report(prepare(records, options.id_column, options.seed), store)
+    write_report(complete_records(records, options.id_column), store, options.seed)
     store.read("leaderboard").orderBy("step").show(truncate=False)
 
 

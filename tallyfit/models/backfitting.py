@@ -57,12 +57,15 @@ def trace_passes(overlaps: Overlaps, penalty: float, n_passes: int) -> DataFrame
 
 def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float]) -> Effects:
     """Refit every key once. A key that ``effects`` lacks starts at zero."""
-    n_rows = "sum(IF(id = partner, shared, 0))"
-    refitted = array_of(
-        f"(sum(total) - coalesce(sum(shared * get(effects, {variant})), 0))"
-        f" / ({n_rows} + {literal(float(penalty))})"
-        for variant, penalty in enumerate(penalties)
-    )
+    sums = [
+        F.expr("sum(total) AS total"),
+        F.expr("sum(IF(id = partner, shared, 0)) AS n"),
+        F.expr(
+            array_of(f"sum(shared * get(effects, {variant}))" for variant in range(len(penalties)))
+        ).alias("explained"),
+    ]
+    lams = literal([float(penalty) for penalty in penalties])
+    refitted = f"zip_with(explained, {lams}, (part, lam) -> (total - nvl(part, 0)) / (n + lam))"
     effects = dict(effects)
     for place in overlaps.places:
         pairs = overlaps.pairs.where(f"place = {place}")
@@ -72,7 +75,7 @@ def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float])
         else:
             pairs = pairs.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
         relevant = pairs.where("effects IS NOT NULL OR id = partner")
-        table = relevant.groupBy("id").agg(F.expr(f"{refitted} AS effects"))
+        table = relevant.groupBy("id").agg(*sums).selectExpr("id", f"{refitted} AS effects")
         effects[place] = checkpoint(table).rows
     return effects
 

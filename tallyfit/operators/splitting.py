@@ -2,19 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import array_of, literal, quoted, rows_of
+from tallyfit.functions.sql_text import quoted
 from tallyfit.operators.ordering import running_total
 from tallyfit.operators.profiling import group_count, stack_keys
-from tallyfit.sources.tables import small_table
+from tallyfit.operators.strata import store_with_strata
 from tallyfit.sources.workspace import checkpoint
 
-QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
-
 # Tickets are counted in 16 ** BUCKET_DIGITS buckets per stratum, and only one of these is sorted.
 BUCKET_DIGITS = 3
 COPIES_PER_TASK = 1_000_000
@@ -48,37 +45,6 @@ def side_shares(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.selectExpr("*", *shares)
 
 
-def quantile_breaks(
-    rows: DataFrame, target: str, probabilities: Sequence[float] = QUARTILES
-) -> list[float]:
-    """The distinct exact quantiles of ``target``, interpolated linearly; none without values.
-
-    They come from running totals over the value counts. Spark's ``percentile`` would gather every
-    distinct value in one task.
-    """
-    return _breaks(_value_counts(rows, target), probabilities)
-
-
-def stratum_of(target: str, breaks: Sequence[float]) -> Column:
-    """Number the intervals between ``breaks`` from 0. Each includes its upper break."""
-    passed = (f"IF({quoted(target)} > {literal(edge)}, 1, 0)" for edge in breaks[1:])
-    return F.expr(" + ".join(passed) or "0")
-
-
-def quantile_strata(rows: DataFrame, target: str) -> DataFrame:
-    """One row per interval between the quartiles of ``target``: ``stratum, lo, hi, n``."""
-    counts = _value_counts(rows, target)
-    breaks = _breaks(counts, QUARTILES)
-    if not breaks:
-        return small_table(rows.sparkSession, [], "stratum INT, lo DOUBLE, hi DOUBLE, n BIGINT")
-    intervals = list(pairwise(breaks)) or [(breaks[0], breaks[0])]
-    strata = (
-        {"stratum": str(no), "lo": literal(lo), "hi": literal(hi), "n": f"sum(IF(no = {no}, n, 0))"}
-        for no, (lo, hi) in enumerate(intervals)
-    )
-    return counts.withColumn("no", stratum_of("value", breaks)).selectExpr(rows_of(strata))
-
-
 def stratified_split(
     rows: DataFrame, target: str, id_column: str, share: Fraction, seeds: Mapping[str, int]
 ) -> DataFrame:
@@ -89,105 +55,93 @@ def stratified_split(
     from left to right, so the draw depends on neither the order nor the layout of the input. Ids
     may be null or repeated, and whole rows may be repeated too.
 
-    ``rows`` is scanned four times but never shuffled: the work is finding each stratum's last
-    drawn row, with which all others are then compared.
+    The rows are stored once and never shuffled: the work is finding each stratum's last drawn
+    row, with which all others are then compared.
     """
-    columns = rows.columns
-    content = f"struct({', '.join(map(quoted, columns))})"
-
-    def ticket(seed: int | str) -> str:
-        return f"md5(concat(string({seed}), ':', coalesce(string({quoted(id_column)}), '')))"
-
-    rows = rows.withColumn("stratum", stratum_of(target, quantile_breaks(rows, target)))
-    entries = rows.selectExpr("*", f"explode({literal(sorted(set(seeds.values())))}) AS _seed")
-    entries = entries.selectExpr(
-        "_seed AS seed", "stratum", f"{ticket('_seed')} AS ticket", f"{content} AS content"
+    if not 0 < share <= 1:
+        raise ValueError(f"the share {share} is not above 0 and at most 1")
+    columns = list(map(quoted, rows.columns))
+    content = f"struct({', '.join(columns)})"
+    tickets = {seed: _ticket(seed, quoted(id_column)) for seed in seeds.values()}
+    buckets = [
+        f"int(conv(left({ticket}, {BUCKET_DIGITS}), 16, 10)) AS {_bucket(seed)}"
+        for seed, ticket in tickets.items()
+    ]
+    rows = store_with_strata(rows.selectExpr("*", *buckets), target)
+
+    per_seed = ", ".join(f"{seed}L, {_bucket(seed)}" for seed in tickets)
+    entries = rows.selectExpr(
+        f"stack({len(tickets)}, {per_seed}) AS (_seed, _bucket)", "stratum", *columns
     )
     # One row per stratum, so at most four: safe to broadcast.
     cuts, metrics = checkpoint(
-        _last_drawn(entries, share)
-        .groupBy("stratum")
-        .agg(
-            F.expr("map_from_entries(collect_list((seed, (ticket, content, copy_no)))) AS _last"),
-            F.expr("collect_set(IF(copy_no < n, (content, n), NULL)) AS _divided"),
-        ),
-        n_divided="sum(size(_divided))",
+        _last_drawn(entries, share, content, quoted(id_column)), n_divided="sum(size(_divided))"
     )
+    rows = rows.selectExpr("*", "1L AS _copy_no")
     if metrics["n_divided"]:
-        rows = _number_copies(rows, content, cuts.selectExpr("stratum", "inline(_divided)"))
-    else:
-        rows = rows.selectExpr("*", "1L AS _copy_no")
-    flags = (
-        f"({ticket(seed)} AS ticket, {content} AS content, _copy_no AS copy_no) <= _last[{seed}]"
-        f" AS {quoted(name)}"
-        for name, seed in seeds.items()
-    )
-    return rows.join(F.broadcast(cuts), "stratum", "left").selectExpr(
-        *map(quoted, columns), "stratum", *flags
-    )
+        divided = cuts.selectExpr("stratum", "inline(_divided)")
+        is_divided = F.expr(f"{content} = _content")
+        others = rows.join(F.broadcast(divided.select("_content")), is_divided, "left_anti")
+        rows = others.unionByName(_numbered_copies(divided).selectExpr("*", *buckets))
 
+    def is_drawn(seed: int) -> str:
+        bucket, last = _bucket(seed), f"_last[{seed}]"
+        place = f"({tickets[seed]} AS ticket, {content} AS _content, _copy_no AS copy_no)"
+        return f"IF({bucket} = {last}._bucket, {place} <= {last}.place, {bucket} < {last}._bucket)"
 
-def _value_counts(rows: DataFrame, target: str) -> DataFrame:
-    values = rows.selectExpr(f"double({quoted(target)}) AS value").where("value IS NOT NULL")
-    return running_total(group_count(values, "value"), ["value"], weight="n")
+    flags = (f"{is_drawn(seed)} AS {quoted(name)}" for name, seed in seeds.items())
+    return rows.join(F.broadcast(cuts), "stratum", "left").selectExpr(*columns, "stratum", *flags)
 
 
-def _breaks(counts: DataFrame, probabilities: Sequence[float]) -> list[float]:
-    def quantile(probability: float) -> str:
-        place = f"{literal(float(probability))} * (overall - 1)"
-        below = f"min(IF(through > floor({place}), value, NULL))"
-        above = f"min(IF(through > ceil({place}), value, NULL))"
-        return f"{below} + ({above} - {below}) * max({place} % 1)"
+def _ticket(seed: int | str, row_id: str) -> str:
+    return f"md5(concat(string({seed}), ':', coalesce(string({row_id}), '')))"
 
-    quantiles = counts.selectExpr(array_of(map(quantile, probabilities))).first()[0]
-    return sorted(set(quantiles) - {None})
 
+def _bucket(seed: int) -> str:
+    return quoted(f"_bucket_{seed}")
 
-def _last_drawn(entries: DataFrame, share: Fraction) -> DataFrame:
-    """Per seed and stratum, the row that fills the quota: which of its ``n`` copies does so."""
-    entries = entries.selectExpr("*", f"left(ticket, {BUCKET_DIGITS}) AS bucket")
-    stratum = "PARTITION BY seed, stratum"
+
+def _last_buckets(entries: DataFrame, share: Fraction) -> DataFrame:
+    """Per seed and stratum, the bucket in which the quota ends, and the rows ``_wanted`` of it."""
+    stratum = "PARTITION BY _seed, stratum"
     rounded_up = f"* {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-    # One row per seed and stratum: safe to broadcast.
-    last_buckets = (
-        group_count(entries, "seed", "stratum", "bucket")
+    return (
+        group_count(entries, "_seed", "stratum", "_bucket")
         .selectExpr(
             "*",
             f"(sum(n) OVER ({stratum}) {rounded_up} AS quota",
-            f"sum(n) OVER ({stratum} ORDER BY bucket) - n AS earlier",
+            f"sum(n) OVER ({stratum} ORDER BY _bucket) - n AS earlier",
         )
         .where("quota - earlier BETWEEN 1 AND n")
-        .selectExpr("seed", "stratum", "bucket", "quota - earlier AS wanted")
+        .selectExpr("_seed", "stratum", "_bucket", "quota - earlier AS _wanted")
     )
-    contenders = group_count(
-        entries.join(F.broadcast(last_buckets), ["seed", "stratum", "bucket"]),
-        *("seed", "stratum", "wanted", "ticket", "content"),
+
+
+def _last_drawn(entries: DataFrame, share: Fraction, content: str, row_id: str) -> DataFrame:
+    """Per stratum: each seed's ``_last`` drawn row, and the rows whose copies are ``_divided``."""
+    bucket = ["_seed", "stratum", "_bucket"]
+    # One row per seed and stratum: safe to broadcast.
+    contenders = entries.join(F.broadcast(_last_buckets(entries, share)), bucket).selectExpr(
+        *bucket, "_wanted", f"{_ticket('_seed', row_id)} AS ticket", f"{content} AS _content"
     )
+    distinct = group_count(contenders, *contenders.columns)
     return (
-        running_total(contenders, ["ticket", "content"], weight="n", by=["seed", "stratum"])
-        .selectExpr("seed", "stratum", "ticket", "content", "n", "wanted - through + n AS copy_no")
+        running_total(distinct, ["ticket", "_content"], weight="n", by=["_seed", "stratum"])
+        .selectExpr("*", "_wanted - through + n AS copy_no", "(ticket, _content, copy_no) AS place")
         .where("copy_no BETWEEN 1 AND n")
+        .groupBy("stratum")
+        .agg(
+            F.expr("map_from_entries(collect_list((_seed, (_bucket, place)))) AS _last"),
+            F.expr("collect_set(IF(copy_no < n, (_content, n AS _n), NULL)) AS _divided"),
+        )
     )
 
 
-def _number_copies(rows: DataFrame, content: str, divided: DataFrame) -> DataFrame:
-    """Add ``_copy_no``, counting up among the identical rows that a quota divides; else 1.
-
-    Those copies are rebuilt from their count, in chunks, rather than numbered in one task.
-    ``divided`` has at most one row per seed and stratum.
-    """
-    others = rows.join(
-        F.broadcast(divided.selectExpr("content AS _content")),
-        F.expr(f"{content} = _content"),
-        "left_anti",
-    )
-    copies = (
-        divided.selectExpr("*", f"explode(sequence(1L, n, {COPIES_PER_TASK})) AS start")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "start")
-        .selectExpr(
-            "content.*",
-            "stratum",
-            f"explode(sequence(start, least(start + {COPIES_PER_TASK - 1}, n))) AS _copy_no",
-        )
+def _numbered_copies(divided: DataFrame) -> DataFrame:
+    """Rebuild identical rows from their count, each with a ``_copy_no``, in bounded chunks."""
+    chunk = f"sequence(start, least(start + {COPIES_PER_TASK - 1}, _n))"
+    return (
+        divided.selectExpr("*", f"explode(sequence(1L, _n, {COPIES_PER_TASK})) AS start")
+        .repartition(divided.sparkSession.sparkContext.defaultParallelism, "start")
+        .selectExpr("_content.*", "stratum", f"explode({chunk}) AS _copy_no")
     )
-    return others.selectExpr("*", "1L AS _copy_no").unionByName(copies)

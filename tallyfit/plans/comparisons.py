@@ -14,14 +14,14 @@ from tallyfit.sources.workspace import checkpoint
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: parse, clean and split the CSV deliveries, tune, and score ten models."""
-    split = analysis.prepare(load_model_records(spark, data_dir)).split
+    split = analysis.hold_out(analysis.complete_records(load_model_records(spark, data_dir)))
     return analysis.compare_models(split).leaderboard
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store everything that the report on the CSV deliveries shows, and return its figures."""
     store = Store(spark, output_dir)
-    write_report(analysis.prepare(load_model_records(spark, data_dir)), store)
+    write_report(analysis.complete_records(load_model_records(spark, data_dir)), store)
     return store.read("figures")
 
 

@@ -29,7 +29,6 @@ from tallyfit.plans.inputs import (
     load_split,
     mark_holdout,
 )
-from tallyfit.sources.workspace import spool
 
 HOLDOUT_SEEDS = (1, 2, 3, 4, 5)
 OUTLIER_LIMITS = (10, 20, 40, 100, 1000)
@@ -40,7 +39,7 @@ SETTLED_WITHIN = 0.01
 
 def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and score the standard model on five stratified splits, to see the luck of a draw."""
-    frame = spool(load_frame(spark, data_dir).selectExpr("row_id", *EFFECT_KEYS, TARGET)).rows
+    frame = load_frame(spark, data_dir).selectExpr("row_id", *EFFECT_KEYS, TARGET)
     seeds = {f"is_test_{seed}": seed for seed in HOLDOUT_SEEDS}
     splits = stratified_split(frame, TARGET, "row_id", TEST_SHARE, seeds).drop("row_id", "stratum")
     specs = {

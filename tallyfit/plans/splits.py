@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.analysis import SEED, TEST_SHARE
 from tallyfit.events import EFFECT_KEYS, TARGET
-from tallyfit.operators import splitting
+from tallyfit.operators import splitting, strata
 from tallyfit.plans.inputs import load_frame, load_split
-from tallyfit.sources.workspace import spool
 
 
 def quantile_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strata between the distinct quartiles of the deaths, and how many events each holds."""
-    return splitting.quantile_strata(load_frame(spark, data_dir), TARGET)
+    return strata.quantile_strata(load_frame(spark, data_dir), TARGET)
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw exactly a tenth of each stratum, rounded up; every run draws the same events."""
-    frame = spool(load_frame(spark, data_dir).selectExpr("row_id", TARGET)).rows
+    frame = load_frame(spark, data_dir).selectExpr("row_id", TARGET)
     drawn = splitting.stratified_split(frame, TARGET, "row_id", TEST_SHARE, {"drawn": SEED})
     return drawn.where("drawn").selectExpr("row_id", "stratum", TARGET)
 

@@ -5,17 +5,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.analysis import PLAIN, REGULARIZED, Comparison, Prepared, compare_models
+from tallyfit.analysis import (
+    PLAIN,
+    REGULARIZED,
+    SEED,
+    Comparison,
+    compare_models,
+    hold_out,
+    store_split,
+)
 from tallyfit.concurrency import run_together
 from tallyfit.events import EFFECT_KEYS, MODEL_COLUMNS, OUTLIER_LIMIT, PLACE_AND_ACTOR_KEYS, TARGET
 from tallyfit.functions.metrics import denoised
-from tallyfit.functions.sql_text import literal
+from tallyfit.functions.sql_text import count_where, literal
 from tallyfit.operators.histograms import centred_histogram, tidy_histogram
 from tallyfit.operators.ordering import ranked
 from tallyfit.operators.profiling import totals_by_key
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import small_table
-from tallyfit.sources.workspace import checkpoint
+from tallyfit.sources.workspace import checkpoint, spool
 
 # The numbers of bins in the charts of each key's group means, and of the country effects.
 MEAN_HISTOGRAM_BINS: Mapping[str, Sequence[int]] = {
@@ -44,23 +52,25 @@ def mean_histograms(totals: DataFrame) -> DataFrame:
     return centred_histogram(means, "mean", "bins", by=["key_name", "bins"])
 
 
-def write_report(prepared: Prepared, store: Store) -> None:
-    """Compute the whole report from one split and publish its tables together.
+def write_report(complete: DataFrame, store: Store, seed: int = SEED) -> None:
+    """Compute the whole report on complete CSV records, and publish its tables together.
 
     They are ``figures``, ``leaderboard``, ``tuning_curve``, ``country_ranking``,
     ``fatality_histograms``, ``mean_histograms`` and ``effect_histograms``.
     """
+    complete = spool(complete).rows
+    split = store_split(hold_out(complete, seed))
     totals, n_distinct = checkpoint(
-        totals_by_key(prepared.split.where("NOT is_test"), [TARGET, *EFFECT_KEYS], TARGET),
-        **{key: f"count(IF(key_name = '{key}', 1, NULL))" for key in PLACE_AND_ACTOR_KEYS},
+        totals_by_key(split.where("NOT is_test"), [TARGET, *EFFECT_KEYS], TARGET),
+        **{key: count_where(f"key_name = '{key}'") for key in PLACE_AND_ACTOR_KEYS},
     )
     countries = totals.where("key_name = 'country'").selectExpr("key_value AS country", "n")
     tables = run_together(
         store.spark,
         {
-            "comparison": lambda: compare_models(prepared.split),
+            "comparison": lambda: compare_models(split),
             "country_ranking": lambda: ranked(countries, [F.desc("n"), "country"]),
-            "fatality_histograms": lambda: fatality_histograms(prepared.complete),
+            "fatality_histograms": lambda: fatality_histograms(complete),
             "mean_histograms": lambda: mean_histograms(totals),
         },
     )

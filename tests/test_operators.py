@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfit.operators import splitting
+from tallyfit.operators import splitting, strata
 from tallyfit.operators.histograms import centred_histogram, tidy_histogram
 from tallyfit.operators.lookup import BROADCAST_BYTES_SETTING, LookupTable
 from tallyfit.operators.ordering import running_total, top_k
@@ -79,7 +79,7 @@ def test_top_k_is_cut_before_the_shuffle_or_ranked_in_slices(spark):
 
 def test_tied_quartiles_merge_strata(deaths):
     assert_same_rows(
-        splitting.quantile_strata(deaths, "y").collect(),
+        strata.quantile_strata(deaths, "y").collect(),
         [(0, 0.0, 1.0, 11), (1, 1.0, 4.25, 4), (2, 4.25, 39.0, 5)],
     )
 
@@ -90,11 +90,17 @@ def test_quantiles_of_a_continuous_target_are_exact(spark):
     rows = small_table(spark, [(value,) for value in [*values, None]], "y DOUBLE")
     probabilities = [0, 0.123, 0.5, 0.999, 1]
     expected = np.quantile(values, probabilities).tolist()
-    assert splitting.quantile_breaks(rows, "y", probabilities) == pytest.approx(expected)
+    assert strata.quantile_breaks(rows, "y", probabilities) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("scale", [1, 0.5, 1000], ids=["counts", "fractions", "large counts"])
+def test_strata_do_not_depend_on_the_targets_unit(deaths, scale):
+    stored = strata.store_with_strata(deaths.withColumn("y", F.col("y") * scale), "y")
+    assert Counter(row.stratum for row in stored.collect()) == {0: 11, 1: 4, 2: 5}
 
 
 def drawn_by_sorting(rows: list[tuple], share: Fraction, seed: int) -> Counter:
-    breaks = sorted(set(np.quantile([y for *_, y in rows], splitting.QUARTILES)))
+    breaks = sorted(set(np.quantile([y for *_, y in rows], strata.QUARTILES)))
 
     def stratum(row: tuple) -> int:
         return sum(edge < row[2] for edge in breaks[1:])
