@@ -87,7 +87,7 @@ def _errors(overlaps: Overlaps, rows: DataFrame, effects: Effects, n_variants: i
         rows = lookup.attach(rows, on=[f"id_{place}"])
     explained = " + ".join(f"coalesce(effects_{place}[variant], 0)" for place in effects)
     errors = rows.selectExpr("*", f"explode(sequence(0, {n_variants - 1})) AS variant").selectExpr(
-        "variant", "is_test", f"pow(residual - ({explained}), 2) AS error"
+        "variant", "is_test", f"nanvl(pow(residual - ({explained}), 2), NULL) AS error"
     )
     # These keep a variant in the result when there are no rows.
     placeholders = small_table(

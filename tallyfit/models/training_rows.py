@@ -20,7 +20,10 @@ def store_for_fitting(rows: DataFrame, **metrics: str) -> Stored:
 
 
 def store_residuals(split: DataFrame, keys: Iterable[str], target: str) -> DataFrame:
-    """Store ``keys`` as text, ``is_test``, and the ``residual`` that the training mean leaves."""
+    """Store ``keys`` as text, ``is_test``, and the ``residual`` that the training mean leaves.
+
+    Without training rows there is no mean, and every residual is NaN.
+    """
     texts = (f"string({quoted(key)}) AS {quoted(key)}" for key in keys)
     rows, metrics = store_for_fitting(
         split.selectExpr(*texts, "is_test", f"double({quoted(target)}) AS _target"),

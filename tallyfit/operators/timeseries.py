@@ -58,12 +58,20 @@ def with_recent_history(
     """
     rows = spool(rows.withColumn("_day", F.unix_date(day)).drop(day)).rows
     in_order = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY _day"
-    recent = f"OVER ({in_order} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+
+    def recent(amount: str) -> str:
+        """As a difference of running sums; Spark would add up a sliding frame anew for each row."""
+        frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND"
+        return " - ".join(
+            f"coalesce(sum({amount}) OVER ({in_order} {frame} {ago} PRECEDING), 0)"
+            for ago in (1, days + 1)
+        )
+
     history = group_totals(rows, [*keys, "_day"], target).selectExpr(
         *map(quoted, keys),
         "_day",
-        f"coalesce(sum(n) {recent}, 0) AS n_recent",
-        f"sum(total) {recent} / sum(n) {recent} AS recent_mean",
+        f"{recent('n')} AS n_recent",
+        f"try_divide({recent('total')}, {recent('n')}) AS recent_mean",
         f"_day - lag(_day) OVER ({in_order}) AS days_since_last",
     )
     return LookupTable.measure(history, *keys, "_day").attach(rows).drop("_day")

@@ -10,7 +10,7 @@ from tallyfit.models.fitting import Fit, fit_model
 from tallyfit.operators.splitting import split_by_ids
 from tallyfit.sources.csv_files import parse_deliveries
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import read_table, spread
+from tallyfit.sources.tables import read_table
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +65,4 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_model_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV records, parsed only as far as modelling needs."""
-    deliveries = spread(load_deliveries(spark, data_dir), "file_id")
-    return parse_deliveries(deliveries, ["id", *MODEL_COLUMNS])
+    return parse_deliveries(load_deliveries(spark, data_dir), ["id", *MODEL_COLUMNS], balance=True)

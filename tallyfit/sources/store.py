@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyfit.concurrency import run_together
 from tallyfit.sources.folders import Folder
-from tallyfit.sources.workspace import output_folder
+from tallyfit.sources.workspace import output_folder, write_observed
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +61,11 @@ class Store:
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
-        """Collect writes, and publish them together if the block ends without an error."""
+        """Collect writes, and publish them together unless the block fails or changes nothing."""
         manifest = deepcopy(self._manifest)
         yield Change(self.path, manifest["tables"], manifest["notes"])
+        if manifest == self._manifest:
+            return
         manifest["version"] += 1
         self._folder.publish_text(f"manifest-{manifest['version']:012}.json", json.dumps(manifest))
         self._manifest = manifest
@@ -96,14 +98,29 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(name, rows, kept_parts=[])
+        part = _new_part(name)
+        stored = self._write(rows, part)
+        self._tables[name] = {"schema": stored.schema.jsonValue(), "parts": [part]}
+        return stored
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just those rows as read back."""
-        return self._write(name, rows, kept_parts=self._tables.get(name, {}).get("parts", []))
-
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[str]) -> DataFrame:
-        part = f"data-{name}-{uuid.uuid4().hex}"
+        if name not in self._tables:
+            return self.replace(name, rows)
+        table = self._tables[name]
+        expected = StructType.fromJson(table["schema"]).simpleString()
+        if rows.schema.simpleString() != expected:
+            raise ValueError(f"cannot append {rows.schema.simpleString()} to {name!r}: {expected}")
+        part = _new_part(name)
+        stored, metrics = write_observed(rows, {"n": "count(*)"}, partial(self._write, part=part))
+        if metrics["n"]:
+            table["parts"].append(part)
+        return stored
+
+    def _write(self, rows: DataFrame, part: str) -> DataFrame:
         rows.write.parquet(f"{self._path}/{part}")
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._path}/{part}")
+
+
+def _new_part(table: str) -> str:
+    return f"data-{table}-{uuid.uuid4().hex}"

@@ -35,13 +35,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame, by: str) -> DataFrame:
-    """Spread a table that would leave half the cores idle over all of them, ahead of costly work.
+def is_single_wave(table: DataFrame) -> bool:
+    """Whether a scan has at most one task per core, so that its slowest task sets its duration."""
+    return table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
 
-    A large table is returned as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, by) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle ``rows`` into one partition per core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

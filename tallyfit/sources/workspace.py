@@ -7,7 +7,6 @@ while they write, which saves a separate pass for a mean or a size.
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +17,8 @@ from tallyfit.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: dict[str, str] = {}
+
 
 class Stored(NamedTuple):
     """A table as read back from storage, and the aggregates taken while writing it."""
@@ -48,7 +49,12 @@ def output_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for files that are not needed after this application."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        root = Folder(spark, f"{shared}/scratch-{uuid.uuid4().hex}")
+        root.create_for_this_run()
+        _scratch_roots[shared] = root.path
+    return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame, **metrics: str) -> Stored:
@@ -78,10 +84,3 @@ def write_observed(
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in metrics.items()]
     return Stored(write(rows.observe(observation, *aggregates)), observation.get)
-
-
-@cache
-def _scratch_root(spark: SparkSession) -> str:
-    folder = Folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
-    folder.create_for_this_run()
-    return folder.path

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfit.events import MODEL_COLUMNS, TARGET, clean_records, rejection_reason
 from tallyfit.sources.csv_files import parse_deliveries
 from tallyfit.sources.store import Change, Store
-from tallyfit.sources.tables import BYTES_PER_BATCH, spread
+from tallyfit.sources.tables import BYTES_PER_BATCH
 from tallyfit.streaming.runner import StoredStream
 
 _ACCOUNT = (
@@ -35,7 +35,7 @@ def ingest_deliveries(deliveries: DataFrame, file_key: str) -> StoredStream:
     """
 
     def write(batch: DataFrame, _: Store, change: Change) -> None:
-        records = parse_deliveries(spread(batch, file_key), ["id", *MODEL_COLUMNS], keep_empty=True)
+        records = parse_deliveries(batch, ["id", *MODEL_COLUMNS], keep_empty=True, balance=True)
         verdict = F.when(F.isnotnull("n_fields"), F.coalesce(rejection_reason(), F.lit("kept")))
         judged = clean_records(records).withColumn("verdict", verdict).persist()
         try:

@@ -28,7 +28,8 @@ EDGE_CASES = {
     "unseen_country": "model_leaderboard leaderboard_train_only group_effect model_reg_location"
     " lambda_sweep best_lambda per_country_models",
     "no_test_rows": "split_balance tune_and_refit outlier_limit_sweep",
-    "no_train_rows": "model_baseline score_pending_events train_profile effect_histogram",
+    "no_train_rows": "model_baseline score_pending_events train_profile effect_histogram"
+    " lambda_sweep_all_effects",
     "constant_deaths": "prepare_train_test quantile_strata histogram_auto best_lambda key_ablation",
     "no_rows": "analysis_report csv_scan column_profile quantile_strata lambda_cross_validation"
     " yearly_backtest refresh_effect_tables stream_country_effects",

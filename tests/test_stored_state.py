@@ -44,6 +44,19 @@ def test_saving_again_replaces_a_table_but_removes_no_file(spark, tmp_path):
     assert before <= set(tmp_path.rglob("*"))
 
 
+def test_appends_must_fit_the_table_and_can_be_compacted(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for start in (0, 2):
+        with store.change() as change:
+            change.append("numbers", spark.range(start, start + 2))
+    with pytest.raises(ValueError, match="cannot append"), store.change() as change:
+        change.append("numbers", spark.range(1).toDF("other"))
+
+    store.compact("numbers")
+
+    assert (ids(store.read("numbers")), len(store.unused_folders())) == ([0, 1, 2, 3], 2)
+
+
 def test_a_writer_with_a_stale_view_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.save({}, author="first")
@@ -95,10 +108,10 @@ def test_reports_can_be_merged_in_pieces_out_of_order_and_twice(spark, scenario_
     history.compact()
     history.merge(feed.where("reported_at >= TIMESTAMP '2022-01-12'"))
     history.merge(feed)
-    n_revisions = store.read("revisions").count()
+    n_revisions, version = store.read("revisions").count(), store.version
     history.merge(feed)
 
-    assert store.read("revisions").count() == n_revisions
+    assert (store.read("revisions").count(), store.version) == (n_revisions, version)
     _, expected = run_sql(serving_sql.UPSERT_EVENT_REVISIONS_SQL, data_dir)
     assert_same_rows(history.read().collect(), expected)
 
