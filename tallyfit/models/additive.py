@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit.functions.metrics import denoised
 from tallyfit.functions.sql_text import double_or_nan, literal, quoted
 from tallyfit.models.spec import ModelSpec, Stage
-from tallyfit.operators.lookup import LookupTable
+from tallyfit.operators.lookup import LookupTable, attach_all
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import small_table
 
@@ -27,11 +27,13 @@ class AdditiveModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``mu``, each ``<key>_effect``, the number of ``unseen`` values, and ``pred``."""
-        columns = list(map(quoted, rows.columns))
         found = {key: f"_found_{place}" for place, key in enumerate(self.effects)}
-        for key, table in self.effects.items():
-            rows = table.select(f"coalesce(effect, double('NaN')) AS {found[key]}").attach(rows)
-        return rows.selectExpr(*columns, *prediction_columns(self.mu, found, self.spec.strict))
+        lookups = (
+            table.select(f"coalesce(effect, double('NaN')) AS {found[key]}")
+            for key, table in self.effects.items()
+        )
+        added = prediction_columns(self.mu, found, self.spec.strict)
+        return attach_all(rows, lookups).selectExpr(*map(quoted, rows.columns), *added)
 
     def coefficients(self) -> DataFrame:
         """The whole model as one table. Stage 0 is the mean, under the name and value ``mu``."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import array_of, literal
 from tallyfit.models.overlaps import Overlaps
+from tallyfit.operators.lookup import attach_all
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import checkpoint
 
@@ -71,7 +72,7 @@ def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float])
         pairs = overlaps.pairs.where(f"place = {place}")
         if others := [other for other in effects if other != place]:
             known = reduce(DataFrame.union, (effects[other] for other in others))
-            pairs = overlaps.by_id(known, others, len(penalties)).attach(pairs, on=["partner"])
+            pairs = overlaps.by_id(known, others, len(penalties)).keyed_by("partner").attach(pairs)
         else:
             pairs = pairs.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
         relevant = pairs.where("effects IS NOT NULL OR id = partner")
@@ -82,9 +83,13 @@ def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float])
 
 def _errors(overlaps: Overlaps, rows: DataFrame, effects: Effects, n_variants: int) -> DataFrame:
     """Per ``variant``: ``train_rmse``, ``test_rmse`` and the summed squared ``train_error``."""
-    for place, table in effects.items():
-        lookup = overlaps.by_id(table, [place], n_variants).select(f"effects AS effects_{place}")
-        rows = lookup.attach(rows, on=[f"id_{place}"])
+    lookups = (
+        overlaps.by_id(table, [place], n_variants)
+        .select(f"effects AS effects_{place}")
+        .keyed_by(f"id_{place}")
+        for place, table in effects.items()
+    )
+    rows = attach_all(rows, lookups)
     explained = " + ".join(f"coalesce(effects_{place}[variant], 0)" for place in effects)
     errors = rows.selectExpr("*", f"explode(sequence(0, {n_variants - 1})) AS variant").selectExpr(
         "variant", "is_test", f"nanvl(pow(residual - ({explained}), 2), NULL) AS error"

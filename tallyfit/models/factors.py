@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import array_of, literal, quoted
-from tallyfit.operators.lookup import LookupTable
+from tallyfit.operators.lookup import LookupTable, attach_all
 from tallyfit.sources.workspace import spool
 
 # Gauss-Jordan elimination of ``equations``, whose rows end in their right-hand side. The penalty
@@ -38,8 +38,8 @@ class PairFactors:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``pair_term``, the dot product of the row's vectors; 0 if either value is unseen."""
-        rows = self.left.select("vector AS _left").attach(rows)
-        rows = self.right.select("vector AS _right").attach(rows)
+        vectors = [self.left.select("vector AS _left"), self.right.select("vector AS _right")]
+        rows = attach_all(rows, vectors)
         product = " + ".join(f"_left[{place}] * _right[{place}]" for place in range(self.rank))
         return rows.selectExpr("* EXCEPT (_left, _right)", f"coalesce({product}, 0) AS pair_term")
 

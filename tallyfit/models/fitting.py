@@ -27,7 +27,7 @@ from tallyfit.models.additive import (
     prediction_sql,
 )
 from tallyfit.models.spec import ModelSpec
-from tallyfit.models.training_rows import ROW_NO, store_for_fitting
+from tallyfit.models.training_rows import ROW_NO, require_known, store_for_fitting
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import spool
 
@@ -239,7 +239,9 @@ def _store_and_average(
         rows,
         means=array_of(f"avg(IF({train}, double({quoted(target)}), NULL))" for train in trains),
         counts=array_of(map(count_where, trains)),
+        n_unknown=count_where(f"{quoted(target)} IS NULL"),
     )
+    require_known(target, metrics["n_unknown"])
     slots = {}
     for place, (label, spec) in enumerate(specs.items()):
         train = trains.index(spec.train)

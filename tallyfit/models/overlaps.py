@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallyfit.functions.sql_text import array_of, count_where, literal
 from tallyfit.models.training_rows import store_residuals
-from tallyfit.operators.lookup import LookupTable, size_in_bytes
+from tallyfit.operators.lookup import LookupTable, attach_all, size_in_bytes
 from tallyfit.operators.profiling import group_count, group_totals, stack_keys
 from tallyfit.sources.workspace import checkpoint, spool
 
@@ -48,10 +48,13 @@ class Overlaps:
             n_values=array_of(map(count_where, of_key)),
             size_bytes=array_of(size_in_bytes(counts, condition) for condition in of_key),
         )
-        for place, (key, size_bytes) in enumerate(zip(keys, per_key["size_bytes"], strict=True)):
-            ids = values.where(of_key[place]).selectExpr("key_value", f"id AS id_{place}")
-            rows = LookupTable(ids, ("key_value",), size_bytes).attach(rows, on=[key]).drop(key)
-        rows = spool(rows).rows
+        ids = (
+            LookupTable(values.where(of_key[place]), ("key_value",), per_key["size_bytes"][place])
+            .select(f"id AS id_{place}")
+            .keyed_by(key)
+            for place, key in enumerate(keys)
+        )
+        rows = spool(attach_all(rows, ids).drop(*keys)).rows
         pairs = spool(_count_pairs(rows.where("NOT is_test"), len(keys)), partition_by=["place"])
         return cls(values, per_key["n_values"], pairs.rows, rows)
 

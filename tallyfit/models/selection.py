@@ -57,7 +57,8 @@ def _remove_effect(rows: DataFrame, moments: LookupTable, stage: ChosenStage) ->
     if not effects.broadcastable:
         # The bound covers all the candidates, and the chosen key alone may still be small.
         effects = LookupTable.measure(fitted, "key_value")
-    rows = effects.attach(rows, on=[stage.key_name]).selectExpr(
+    attached = effects.keyed_by(stage.key_name).attach(rows)
+    rows = attached.selectExpr(
         "* EXCEPT (residual, _effect)", "residual - coalesce(_effect, 0) AS residual"
     )
     return rows if effects.broadcastable else spool(rows).rows

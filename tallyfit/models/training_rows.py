@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyfit.functions.sql_text import double_or_nan, quoted
+from tallyfit.functions.sql_text import count_where, double_or_nan, quoted
 from tallyfit.sources.workspace import Stored, spool
 
 # Tells identical rows apart, should a lookup have to salt them, and marks rows as stored.
@@ -19,6 +19,12 @@ def store_for_fitting(rows: DataFrame, **metrics: str) -> Stored:
     return Stored(rows, dict(zip(metrics, values, strict=True)))
 
 
+def require_known(target: str, n_unknown: int) -> None:
+    """Refuse rows without a target: they would count towards a group's size but not its total."""
+    if n_unknown:
+        raise ValueError(f"{target!r} is null in {n_unknown} rows; drop them before fitting")
+
+
 def store_residuals(split: DataFrame, keys: Iterable[str], target: str) -> DataFrame:
     """Store ``keys`` as text, ``is_test``, and the ``residual`` that the training mean leaves.
 
@@ -28,6 +34,8 @@ def store_residuals(split: DataFrame, keys: Iterable[str], target: str) -> DataF
     rows, metrics = store_for_fitting(
         split.selectExpr(*texts, "is_test", f"double({quoted(target)}) AS _target"),
         mu="avg(IF(is_test, NULL, _target))",
+        n_unknown=count_where("_target IS NULL"),
     )
+    require_known(target, metrics["n_unknown"])
     residual = f"_target - {double_or_nan(metrics['mu'])} AS residual"
     return rows.selectExpr("* EXCEPT (_target)", residual)

@@ -5,7 +5,7 @@ small one is broadcast. A large one is shuffled, with the most frequent keys of
 because a single location or actor may hold a third of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -56,24 +56,40 @@ class LookupTable:
         """The same keys with other value columns: SQL expressions that take no more room."""
         return replace(self, rows=self.rows.selectExpr(*map(quoted, self.keys), *values))
 
-    def attach(self, events: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """Add the table's other columns to ``events``, null where it lacks the key.
-
-        No event is lost or multiplied, and a null key matches a null key. ``on`` names the key
-        columns of ``events`` where they differ from the table's. Events are salted by a hash of
-        their content, which a retried task reproduces, so they should carry an id.
-        """
-        pairs = {f"_key_{place}": name for place, name in enumerate(on or self.keys)}
-        table = self.rows.withColumnsRenamed(dict(zip(self.keys, pairs, strict=True)))
-        equals = "<=>" if self.null_keys else "="
-        matches = [f"{quoted(name)} {equals} {key}" for key, name in pairs.items()]
-        if self.broadcastable:
-            table = F.broadcast(table)
+    def keyed_by(self, *names: str) -> "LookupTable":
+        """The same table with its keys renamed, to match events that call them otherwise."""
+        renamed = self.rows.withColumnsRenamed(dict(zip(self.keys, names, strict=True)))
+        return replace(self, rows=renamed, keys=names)
+
+    def attach(self, events: DataFrame) -> DataFrame:
+        """:func:`attach_all` for this table alone."""
+        return attach_all(events, [self])
+
+
+def attach_all(events: DataFrame, tables: Iterable[LookupTable]) -> DataFrame:
+    """Add each table's value columns to ``events``, null where the table lacks the key.
+
+    No event is lost or multiplied, and a null key matches a null key. Events are salted by a hash
+    of their content, which a retried task reproduces, so they should carry an id.
+    """
+    attached = events
+    for table in tables:
+        own = table.keyed_by(*(f"_key_{place}" for place in range(len(table.keys))))
+        equals = "<=>" if table.null_keys else "="
+        matches = [f"{quoted(a)} {equals} {b}" for a, b in zip(table.keys, own.keys, strict=True)]
+        if table.broadcastable:
+            values = F.broadcast(own.rows)
         else:
-            events, table = _salt_hot_keys(events, table, pairs)
+            types = {key: table.rows.schema[key].dataType for key in table.keys}
+            event_key = F.xxhash64(*(F.col(quoted(key)).try_cast(types[key]) for key in types))
+            # Taken from the events as given, so that no earlier join runs just for this.
+            is_hot = _hot_key_test(events.withColumn("_hash", event_key))
+            attached = _with_salt(attached.withColumn("_hash", event_key), is_hot)
+            values = _for_each_salt(own.rows.withColumn("_hash", F.xxhash64(*own.keys)), is_hot)
             matches.append("_salt = _key_salt")
-        joined = events.join(table, F.expr(" AND ".join(matches)), "left")
-        return joined.drop(*pairs, "_salt", "_key_salt")
+        joined = attached.join(values, F.expr(" AND ".join(matches)), "left")
+        attached = joined.drop(*own.keys, "_salt", "_key_salt")
+    return attached
 
 
 def size_in_bytes(rows: DataFrame, where: str = "true") -> str:
@@ -100,23 +116,20 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return f"({2 * _WORD_BYTES} + coalesce({content}, 0))"
 
 
-def _salt_hot_keys(
-    events: DataFrame, table: DataFrame, pairs: dict[str, str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the events of each hot key over all salts, and repeat its table row for each."""
-    table_key = F.xxhash64(*pairs)
-    event_key = F.xxhash64(
-        *(F.col(quoted(name)).try_cast(table.schema[key].dataType) for key, name in pairs.items())
-    )
-    events = events.withColumn("_hash", event_key)
+def _hot_key_test(events: DataFrame) -> str:
+    """A SQL condition for the frequent values of ``_hash``, found by a sketch of fixed size."""
     commonest, n_events = events.selectExpr(
         f"approx_top_k(_hash, {HOT_KEYS}, {10 * HOT_KEYS})", "count(*)"
     ).first()
     hot = [f"{key}L" for key, n in commonest if n * HOT_KEYS >= n_events and n > SALTS]
-    is_hot = f"_hash IN ({', '.join(hot)})" if hot else "false"
-    return (
-        events.selectExpr("* EXCEPT (_hash)", f"IF({is_hot}, pmod(hash(*), {SALTS}), 0) AS _salt"),
-        table.withColumn("_hash", table_key).selectExpr(
-            "* EXCEPT (_hash)", f"explode(sequence(0, IF({is_hot}, {SALTS - 1}, 0))) AS _key_salt"
-        ),
-    )
+    return f"_hash IN ({', '.join(hot)})" if hot else "false"
+
+
+def _with_salt(events: DataFrame, is_hot: str) -> DataFrame:
+    salt = f"IF({is_hot}, pmod(hash(*), {SALTS}), 0)"
+    return events.selectExpr("* EXCEPT (_hash)", f"{salt} AS _salt")
+
+
+def _for_each_salt(table: DataFrame, is_hot: str) -> DataFrame:
+    salts = f"sequence(0, IF({is_hot}, {SALTS - 1}, 0))"
+    return table.selectExpr("* EXCEPT (_hash)", f"explode({salts}) AS _key_salt")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfit.events import EFFECT_KEYS, TARGET
 from tallyfit.functions import metrics
 from tallyfit.functions.metrics import denoised, rmse_sql
+from tallyfit.operators.lookup import attach_all
 from tallyfit.operators.ordering import top_k
 from tallyfit.operators.profiling import stack_keys
 from tallyfit.operators.resampling import rmse_intervals
@@ -48,9 +49,8 @@ def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     0 or a power of ten.
     """
     fit = fit_standard_model(spark, data_dir, "row_id")
-    test = fit.predictions().where("is_test")
-    for key, effects in fit.model().effects.items():
-        test = effects.select(f"n AS n_{key}").attach(test)
+    counts = (effects.select(f"n AS n_{key}") for key, effects in fit.model().effects.items())
+    test = attach_all(fit.predictions().where("is_test"), counts)
     rarest = f"least({', '.join(f'coalesce(n_{key}, 0)' for key in EFFECT_KEYS)})"
     support = f"coalesce(bigint(pow(10, floor(log10({rarest})))), 0) AS support"
     return test.groupBy(F.expr(support)).agg(

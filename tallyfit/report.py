@@ -1,5 +1,6 @@
 """The numbers behind the written report: its printed figures and the data of its charts."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from tallyfit.sources.store import Store
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import checkpoint, spool
 
+log = logging.getLogger(__name__)
+
 # The numbers of bins in the charts of each key's group means, and of the country effects.
 MEAN_HISTOGRAM_BINS: Mapping[str, Sequence[int]] = {
     "location": (10, 30),
@@ -58,7 +61,9 @@ def write_report(complete: DataFrame, store: Store, seed: int = SEED) -> None:
     They are ``figures``, ``leaderboard``, ``tuning_curve``, ``country_ranking``,
     ``fatality_histograms``, ``mean_histograms`` and ``effect_histograms``.
     """
-    complete = spool(complete).rows
+    complete, metrics = spool(complete, n="count(*)")
+    if not metrics["n"]:
+        log.warning("No record has all of %s: check the files' headers.", ", ".join(MODEL_COLUMNS))
     split = store_split(hold_out(complete, seed))
     totals, n_distinct = checkpoint(
         totals_by_key(split.where("NOT is_test"), [TARGET, *EFFECT_KEYS], TARGET),

@@ -128,6 +128,12 @@ def test_impossible_specs_are_refused(stages, complaint):
         ModelSpec(tuple(stages()))
 
 
+def test_rows_without_a_target_are_refused(spark):
+    split = small_table(spark, [*EVENTS, (False, "A", "riot", "a1", "p", "x", None)], SCHEMA)
+    with pytest.raises(ValueError, match="'fatalities' is null in 1 rows"):
+        fit_model(split, ModelSpec.of(["country"]), TARGET)
+
+
 def test_models_fitted_together_must_share_a_key_order(split):
     specs = {1: ModelSpec.of(["country", "actor1"]), 2: ModelSpec.of(["actor1", "country"])}
     with pytest.raises(ValueError, match="do not follow the order"):

@@ -30,7 +30,7 @@ def deaths(spark):
 def test_a_lookup_keeps_every_event_and_matches_null_with_null(spark):
     table = small_table(spark, [("a", 1), (None, 2), ("unused", 3)], "key STRING, effect INT")
     events = small_table(spark, [("a",), ("a",), (None,), ("",), ("A",)], "name STRING")
-    attached = LookupTable.measure(table, "key").attach(events, on=["name"])
+    attached = LookupTable.measure(table, "key").keyed_by("name").attach(events)
     assert_same_rows(attached.collect(), [("a", 1), ("a", 1), (None, 2), ("", None), ("A", None)])
 
 
