@@ -1,4 +1,4 @@
-"""The command line: analyze CSV files, run one job on a folder of tables, or list the jobs."""
+"""The command line: analyze or import CSV files, run a job on tables, or list the jobs."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from tallyfit.analysis import SEED, complete_records
 from tallyfit.events import MODEL_COLUMNS
+from tallyfit.ingest import import_history
 from tallyfit.plans.catalog import jobs
 from tallyfit.report import write_report
 from tallyfit.session import build_session
@@ -33,6 +34,12 @@ def _parser() -> argparse.ArgumentParser:
     analyze.add_argument("--seed", type=int, default=SEED, help="the seed of that draw")
     analyze.set_defaults(command=_analyze)
 
+    convert = commands.add_parser("import", help="make the jobs' input tables from CSV files")
+    convert.add_argument("csv_path", help="a CSV file, or a folder of them")
+    convert.add_argument("data_dir", help="where to write conflict_events and holdout_rows")
+    convert.add_argument("--seed", type=int, default=SEED, help="the seed of the holdout's draw")
+    convert.set_defaults(command=_import)
+
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=list(jobs()), metavar="job", help="see 'tallyfit list'")
     run.add_argument("data_dir", help="the folder with the input tables")
@@ -55,6 +62,10 @@ def _analyze(options: argparse.Namespace) -> None:
     store.read("leaderboard").orderBy("step").show(truncate=False)
 
 
+def _import(options: argparse.Namespace) -> None:
+    import_history(build_session(), options.csv_path, options.data_dir, options.seed)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     folders = {name: path for name in ("output_dir", "model_dir") if (path := vars(options)[name])}

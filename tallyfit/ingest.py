@@ -1,13 +1,18 @@
-"""Load CSV records into a stored event table."""
+"""Load CSV records into a stored event table, or make the jobs' input tables from them."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.events import COORDINATE_COLUMNS, INTEGER_COLUMNS, clean_records
+from tallyfit.analysis import SEED, TEST_SHARE
+from tallyfit.events import COORDINATE_COLUMNS, INTEGER_COLUMNS, TARGET, clean_records, model_frame
 from tallyfit.functions.sql_text import count_where
+from tallyfit.operators.cleaning import type_integers
+from tallyfit.operators.splitting import stratified_split
+from tallyfit.sources.csv_files import read_csv_folder
 from tallyfit.sources.store import Store
+from tallyfit.sources.tables import column_names, read_table, write_table
 from tallyfit.sources.workspace import write_observed
 
 log = logging.getLogger(__name__)
@@ -34,3 +39,21 @@ def ingest_records(records: DataFrame, store: Store) -> dict[str, int]:
     if any(failures.values()):
         log.warning("Values that failed their type were stored as null: %s", failures)
     return failures
+
+
+def import_history(spark: SparkSession, csv_path: str, data_dir: str, seed: int = SEED) -> None:
+    """Write CSV files as the new table ``conflict_events``, and draw its ``holdout_rows``.
+
+    The events are numbered and typed but not cleaned. A stratified tenth of those that are fit for
+    modelling is held out.
+    """
+    _, *columns = column_names("conflict_events")
+    events = type_integers(read_csv_folder(spark, csv_path, columns), INTEGER_COLUMNS)
+    numbered = events.selectExpr("monotonically_increasing_id() AS row_id", *columns)
+    write_table(numbered, data_dir, "conflict_events")
+
+    frame = model_frame(read_table(spark, data_dir, "conflict_events"), ["row_id"])
+    split = stratified_split(
+        frame.select("row_id", TARGET), TARGET, "row_id", TEST_SHARE, {"is_test": seed}
+    )
+    write_table(split.where("is_test").select("row_id"), data_dir, "holdout_rows")

@@ -30,19 +30,19 @@ SCHEMAS = {
 BYTES_PER_BATCH = 2**40
 
 
+def column_names(name: str) -> list[str]:
+    """The columns of an input table."""
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares a job that infers it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_single_wave(table: DataFrame) -> bool:
-    """Whether a scan has at most one task per core, so that its slowest task sets its duration."""
-    return table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
-
-
-def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Shuffle ``rows`` into one partition per core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new input table; an existing one is never replaced."""
+    rows.write.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,13 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     """A few labels or computed figures as a DataFrame, without starting Python workers."""
     typed = f"CAST({literal(list(rows))} AS ARRAY<STRUCT<{schema}>>)"
     return spark.range(1, numPartitions=1).selectExpr(f"inline({typed})")
+
+
+def is_single_wave(table: DataFrame) -> bool:
+    """Whether a scan has at most one task per core, so that its slowest task sets its duration."""
+    return table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle ``rows`` into one partition per core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -1,21 +1,37 @@
 """The command line, from arguments to stored results."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyfit.cli import main
 from tallyfit.plans.catalog import jobs
 from tallyfit.sources.store import Store
 
 
-def test_analyze_stores_a_whole_report_for_a_file_without_ids(spark, tmp_path, capsys):
+@pytest.fixture
+def csv_path(tmp_path) -> str:
+    """A file of 500 made-up events without ids, 100 of them outliers."""
     header = "ACTOR1,ACTOR2,ADMIN1,ADMIN2,COUNTRY,EVENT_DATE,EVENT_TYPE,LOCATION,YEAR,FATALITIES\n"
     records = (
         f"p{no % 7},x{no % 5},r,d,{'AB'[no % 2]},day {no},Riots,a{no % 11},2001,{no % 50}\n"
         for no in range(500)
     )
     (tmp_path / "events.csv").write_text(header + "".join(records))
+    return str(tmp_path / "events.csv")
 
-    main(["analyze", str(tmp_path / "events.csv"), str(tmp_path / "report")])
+
+def test_import_makes_tables_that_jobs_can_run_on(spark, csv_path, tmp_path):
+    tables = str(tmp_path / "tables")
+    main(["import", csv_path, tables])
+
+    assert jobs()["table_shape"](spark, tables).collect() == [(360, 10)]
+    assert jobs()["select_columns"](spark, tables).select("row_id").distinct().count() == 500
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["import", csv_path, tables])
+
+
+def test_analyze_stores_a_whole_report_for_a_file_without_ids(spark, csv_path, tmp_path, capsys):
+    main(["analyze", csv_path, str(tmp_path / "report")])
 
     assert "model_reg_actor2" in capsys.readouterr().out
     store = Store(spark, str(tmp_path / "report"))

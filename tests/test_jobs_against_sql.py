@@ -5,6 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from tallyfit.models import backtest
 from tallyfit.plans.catalog import jobs
 from tests.support import assert_same_rows, run_sql, sample_dir
 
@@ -84,6 +85,11 @@ def test_on_degenerate_input(spark, scenario_dir, scenario, name):
     assert_matches_sql(spark, name, scenario_dir(scenario))
 
 
+def test_a_backtest_of_more_years_than_are_fitted_at_once(spark, scenario_dir, monkeypatch):
+    monkeypatch.setattr(backtest, "MODELS_AT_ONCE", 3)
+    assert_matches_sql(spark, "yearly_backtest", scenario_dir("odd_tables"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
