@@ -56,13 +56,3 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     """A few labels or computed figures as a DataFrame, without starting Python workers."""
     typed = f"CAST({literal(list(rows))} AS ARRAY<STRUCT<{schema}>>)"
     return spark.range(1, numPartitions=1).selectExpr(f"inline({typed})")
-
-
-def is_single_wave(table: DataFrame) -> bool:
-    """Whether a scan has at most one task per core, so that its slowest task sets its duration."""
-    return table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
-
-
-def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Shuffle ``rows`` into one partition per core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
