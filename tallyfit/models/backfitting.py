@@ -16,7 +16,7 @@ from tallyfit.operators.lookup import attach_all
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import checkpoint
 
-# By the key's place, a table of ``id`` and ``effects``, an array with one number per variant.
+# By the key's place, a table of ``place``, ``id`` and ``effects``, with one number per variant.
 Effects = Mapping[int, DataFrame]
 
 
@@ -35,19 +35,17 @@ def trace_passes(overlaps: Overlaps, penalty: float, n_passes: int) -> DataFrame
     passes are scored in one scan of the events, as variants of one model.
     """
     effects: Effects = {}
-    steps = []
+    passes = []
     for variant in range(n_passes):
         effects = _run_pass(overlaps, effects, [penalty])
-        steps += [
-            table.selectExpr("*", f"{place} AS place", f"{variant} AS variant")
-            for place, table in effects.items()
-        ]
+        all_keys = reduce(DataFrame.union, effects.values())
+        passes.append(all_keys.selectExpr("*", f"{variant} AS variant"))
     by_pass = array_of(f"max(IF(variant = {no}, effects[0], NULL))" for no in range(n_passes))
     history, metrics = checkpoint(
-        reduce(DataFrame.union, steps).groupBy("place", "id").agg(F.expr(f"{by_pass} AS effects")),
+        reduce(DataFrame.union, passes).groupBy("place", "id").agg(F.expr(f"{by_pass} AS effects")),
         squares=array_of(f"sum(pow(effects[{no}], 2))" for no in range(n_passes)),
     )
-    effects = {place: history.where(f"place = {place}").drop("place") for place in overlaps.places}
+    effects = {place: history.where(f"place = {place}") for place in overlaps.places}
     return _errors(overlaps, overlaps.rows, effects, n_passes).selectExpr(
         "variant + 1 AS pass_no",
         "train_rmse",
@@ -71,13 +69,13 @@ def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float])
     for place in overlaps.places:
         pairs = overlaps.pairs.where(f"place = {place}")
         if others := [other for other in effects if other != place]:
-            known = reduce(DataFrame.union, (effects[other] for other in others))
+            known = reduce(DataFrame.union, (effects[other] for other in others)).drop("place")
             pairs = overlaps.by_id(known, others, len(penalties)).keyed_by("partner").attach(pairs)
         else:
             pairs = pairs.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
         relevant = pairs.where("effects IS NOT NULL OR id = partner")
-        table = relevant.groupBy("id").agg(*sums).selectExpr("id", f"{refitted} AS effects")
-        effects[place] = checkpoint(table).rows
+        summed = relevant.groupBy("place", "id").agg(*sums)
+        effects[place] = checkpoint(summed.selectExpr("place", "id", f"{refitted} AS effects")).rows
     return effects
 
 

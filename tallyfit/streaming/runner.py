@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfit.sources.folders import Folder
 from tallyfit.sources.store import Change, Store
 
 # Receives a micro-batch, the store as it was before that batch, and the change to write to.
@@ -27,6 +28,11 @@ class StoredStream:
 
     def start(self, path: str, trigger: Mapping[str, Any] = CATCH_UP) -> StreamingQuery:
         """Start the stream, or resume it if ``path`` holds the output of an earlier run."""
+        spark = self._rows.sparkSession
+        progress = Folder(spark, f"{path}/stream-checkpoint")
+        if "last_batch" in Store(spark, path).notes and not progress.names("offsets"):
+            # Spark would number its batches from 0 again, and they would pass for replays.
+            raise FileNotFoundError(f"{progress.path} is gone; start over in a new output folder")
 
         def write_once(batch: DataFrame, batch_no: int) -> None:
             store = Store(batch.sparkSession, path)
@@ -38,7 +44,7 @@ class StoredStream:
 
         return (
             self._rows.writeStream.foreachBatch(write_once)
-            .option("checkpointLocation", f"{path}/stream-checkpoint")
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .start()
         )

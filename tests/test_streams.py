@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyfit.plans import serving, streams, streams_sql
 from tallyfit.sources.folders import Folder
+from tallyfit.sources.store import Store
 from tallyfit.streaming.deliveries import ingest_deliveries, stream_csv_folder
 from tests import made_up
 from tests.support import assert_same_rows, run_sql
@@ -64,6 +65,12 @@ def test_restarts_neither_lose_nor_repeat_anything(
     assert_same_rows(job().collect(), expected)
 
 
+def test_output_without_its_checkpoint_is_not_resumed(spark, scenario_dir, tmp_path):
+    Store(spark, str(tmp_path)).save({}, last_batch=3)
+    with pytest.raises(FileNotFoundError, match="start over"):
+        streams.stream_clean_reports(spark, scenario_dir("odd_tables"), str(tmp_path))
+
+
 def test_csv_files_are_picked_up_as_they_land_in_a_folder(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
