@@ -14,6 +14,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for tools that do not know the default file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -32,12 +37,16 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """:meth:`publish` a small UTF-8 file."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all; never replace one."""
         target = self._hadoop_path(self._root, name)
         draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

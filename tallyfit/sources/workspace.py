@@ -63,13 +63,15 @@ def checkpoint(rows: DataFrame, **metrics: str) -> Stored:
     return write_observed(rows, metrics, lambda observed: observed.checkpoint())
 
 
-def spool(rows: DataFrame, partition_by: Sequence[str] = (), **metrics: str) -> Stored:
+def spool(
+    rows: DataFrame, partition_by: Sequence[str] = (), codec: str | None = None, **metrics: str
+) -> Stored:
     """Store an event-sized table as Parquet, so later passes read only the columns they need."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "spool")
 
     def write(observed: DataFrame) -> DataFrame:
-        observed.write.parquet(path, partitionBy=list(partition_by) or None)
+        observed.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
         return spark.read.schema(rows.schema).parquet(path)
 
     return write_observed(rows, metrics, write)
