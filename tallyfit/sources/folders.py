@@ -13,6 +13,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._is_own = False
 
     @property
     def uri(self) -> str:
@@ -52,12 +53,24 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} exists: another writer came first")
 
+    def create(self) -> "Folder":
+        """Create the folder unless it exists, and return it."""
+        self._files.mkdirs(self._root)
+        return self
+
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._root):
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._root)
+        self.create()
         self._files.deleteOnExit(self._root)
+        self._is_own = True
+
+    def remove(self, name: str) -> None:
+        """Remove an entry early, from a folder that this object created for this run."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not created for this run")
+        self._files.delete(self._hadoop_path(self._root, name), True)
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(self._root, pattern)) or []

@@ -5,9 +5,11 @@ while they write, which saves a separate pass for a mean or a size.
 """
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,11 @@ from tallyfit.functions.sql_text import quoted
 from tallyfit.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Observed metrics travel as a listener event, which a busy application may drop.
+METRICS_PATIENCE_SECONDS = 30
 
-_scratch_roots: dict[str, str] = {}
+_scratch_roots: dict[str, Folder] = {}
+_spools: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 
 
 class Stored(NamedTuple):
@@ -27,6 +32,20 @@ class Stored(NamedTuple):
     metrics: dict[str, Any]
 
 
+class Copies:
+    """Successive spools of a table that is rewritten step by step. Only the last takes room."""
+
+    def __init__(self):
+        self._last: list[DataFrame] = []
+
+    def spool(self, rows: DataFrame, **metrics: str) -> Stored:
+        """:func:`spool` the next copy, and then release the one before."""
+        stored = spool(rows, **metrics)
+        release(*self._last)
+        self._last = [stored.rows]
+        return stored
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
@@ -49,12 +68,7 @@ def output_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for files that are not needed after this application."""
-    shared = shared_folder(spark)
-    if shared not in _scratch_roots:
-        root = Folder(spark, f"{shared}/scratch-{uuid.uuid4().hex}")
-        root.create_for_this_run()
-        _scratch_roots[shared] = root.path
-    return f"{_scratch_roots[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame, **metrics: str) -> Stored:
@@ -68,15 +82,44 @@ def spool(
 ) -> Stored:
     """Store an event-sized table as Parquet, so later passes read only the columns they need."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "spool")
+    root, name = _scratch_root(spark), f"spool-{uuid.uuid4().hex}"
+    path = f"{root.path}/{name}"
 
     def write(observed: DataFrame) -> DataFrame:
         observed.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
-        return spark.read.schema(rows.schema).parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        _spools[stored] = root, name
+        return stored
 
     return write_observed(rows, metrics, write)
 
 
+def release(*spooled: DataFrame) -> None:
+    """Free the files of rows that :func:`spool` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, also one that is derived from a spool.
+    """
+    for rows in spooled:
+        if rows in _spools:
+            root, name = _spools.pop(rows)
+            root.remove(name)
+
+
+def bucket(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store ``rows`` in buckets, so that joins on ``keys`` shuffle only their other side.
+
+    Each bucket is sorted by ``order``, which lets a scan skip what a filter on it rules out.
+    """
+    spark, name = rows.sparkSession, f"tallyfit_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*order)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    # Only a catalog can tell Spark about buckets, but the DataFrame outlives the entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def write_observed(
     rows: DataFrame, metrics: Mapping[str, str], write: Callable[[DataFrame], DataFrame]
 ) -> Stored:
@@ -85,4 +128,27 @@ def write_observed(
         return Stored(write(rows), {})
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in metrics.items()]
-    return Stored(write(rows.observe(observation, *aggregates)), observation.get)
+    stored = write(rows.observe(observation, *aggregates))
+    if _arrives(observation):
+        return Stored(stored, observation.get)
+    measurable = stored if set(rows.columns) <= set(stored.columns) else rows
+    return Stored(stored, measurable.agg(*aggregates).first().asDict())
+
+
+def _arrives(observation: Observation) -> bool:
+    """Whether the metrics come in time; ``Observation.get`` alone would wait for ever."""
+    metrics, deadline = observation._jo.future(), time.monotonic() + METRICS_PATIENCE_SECONDS
+    while time.monotonic() < deadline:
+        if metrics.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        root = Folder(spark, f"{shared}/scratch-{uuid.uuid4().hex}")
+        root.create_for_this_run()
+        _scratch_roots[shared] = root
+    return _scratch_roots[shared]
