@@ -5,7 +5,7 @@ small one is broadcast. A large one is shuffled, with the most frequent keys of
 because a single location or actor may hold a third of them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.sources.workspace import checkpoint
+from tallyfit.operators.sketches import commonest_values
+from tallyfit.sources.workspace import bucket, checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.tallyfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -30,12 +31,14 @@ class LookupTable:
     """A stored table that is unique on ``keys``, with an upper bound on its size.
 
     Declaring that it has no ``null_keys`` lets Spark use a faster hash table for an integer key.
+    Declaring the ``hot_hashes``, the ``xxhash64`` of the events' frequent keys, spares a scan.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
     null_keys: bool = True
+    hot_hashes: Sequence[int] | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "LookupTable":
@@ -72,24 +75,40 @@ def attach_all(events: DataFrame, tables: Iterable[LookupTable]) -> DataFrame:
     No event is lost or multiplied, and a null key matches a null key. Events are salted by a hash
     of their content, which a retried task reproduces, so they should carry an id.
     """
-    attached = events
+    tables = list(tables)
+    shuffled = [table for table in tables if not table.broadcastable]
+    # Taken from the events as given, so that no earlier join runs just for this.
+    found = iter(_hot_hashes(events, [table for table in shuffled if table.hot_hashes is None]))
     for table in tables:
-        own = table.keyed_by(*(f"_key_{place}" for place in range(len(table.keys))))
-        equals = "<=>" if table.null_keys else "="
-        matches = [f"{quoted(a)} {equals} {b}" for a, b in zip(table.keys, own.keys, strict=True)]
         if table.broadcastable:
-            values = F.broadcast(own.rows)
+            events = _join(events, table, F.broadcast(_own_keys(table).rows))
         else:
-            types = {key: table.rows.schema[key].dataType for key in table.keys}
-            event_key = F.xxhash64(*(F.col(quoted(key)).try_cast(types[key]) for key in types))
-            # Taken from the events as given, so that no earlier join runs just for this.
-            is_hot = _hot_key_test(events.withColumn("_hash", event_key))
-            attached = _with_salt(attached.withColumn("_hash", event_key), is_hot)
-            values = _for_each_salt(own.rows.withColumn("_hash", F.xxhash64(*own.keys)), is_hot)
-            matches.append("_salt = _key_salt")
-        joined = attached.join(values, F.expr(" AND ".join(matches)), "left")
-        attached = joined.drop(*own.keys, "_salt", "_key_salt")
-    return attached
+            hot = next(found) if table.hot_hashes is None else table.hot_hashes
+            salted = _with_salt(events, _key_hash(table), hot)
+            events = _join(salted, table, _for_each_salt(table, hot), "_salt = _key_salt")
+    return events
+
+
+class BucketedEvents:
+    """Events that are salted and shuffled once, for a series of lookups in large tables.
+
+    The tables must have the one ``key``, of the same type, and be declared free of null keys.
+    """
+
+    def __init__(self, events: DataFrame, key: str, hot: Sequence[int], order: Sequence[str]):
+        self._hot = hot
+        salted = _with_salt(events, f"xxhash64({quoted(key)})", hot)
+        self._rows = bucket(salted, [key, "_salt"], order)
+
+    def attach(self, table: LookupTable, where: str) -> DataFrame:
+        """Add the table's values to the events that satisfy a condition; only the table moves."""
+        values = _for_each_salt(table, self._hot)
+        return _join(self._rows.where(where), table, values, "_salt = _key_salt")
+
+
+def is_hot(n: str, n_total: str) -> str:
+    """SQL for whether a key with ``n`` of ``n_total`` events needs salting."""
+    return f"{n} * {HOT_KEYS} >= {n_total} AND {n} > {SALTS}"
 
 
 def size_in_bytes(rows: DataFrame, where: str = "true") -> str:
@@ -116,20 +135,42 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return f"({2 * _WORD_BYTES} + coalesce({content}, 0))"
 
 
-def _hot_key_test(events: DataFrame) -> str:
-    """A SQL condition for the frequent values of ``_hash``, found by a sketch of fixed size."""
-    commonest, n_events = events.selectExpr(
-        f"approx_top_k(_hash, {HOT_KEYS}, {10 * HOT_KEYS})", "count(*)"
-    ).first()
-    hot = [f"{key}L" for key, n in commonest if n * HOT_KEYS >= n_events and n > SALTS]
-    return f"_hash IN ({', '.join(hot)})" if hot else "false"
+def _join(events: DataFrame, table: LookupTable, values: DataFrame, *conditions: str) -> DataFrame:
+    own_keys, equals = _own_keys(table).keys, "<=>" if table.null_keys else "="
+    matches = [f"{quoted(a)} {equals} {b}" for a, b in zip(table.keys, own_keys, strict=True)]
+    joined = events.join(values, F.expr(" AND ".join([*matches, *conditions])), "left")
+    return joined.drop(*own_keys, "_salt", "_key_salt")
+
+
+def _own_keys(table: LookupTable) -> LookupTable:
+    return table.keyed_by(*(f"_key_{place}" for place in range(len(table.keys))))
+
+
+def _key_hash(table: LookupTable) -> str:
+    """SQL for the hash of an event's key, which is that of the table's equal key."""
+    types = {key: table.rows.schema[key].dataType.simpleString() for key in table.keys}
+    return f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in types)})"
+
+
+def _hot_hashes(events: DataFrame, tables: Sequence[LookupTable]) -> list[list[int]]:
+    """The hashes of each table's frequent keys, from one scan with sketches of fixed size."""
+    if not tables:
+        return []
+    hot = f"transform(commonest, top -> filter(top, key -> {is_hot('key.count', 'n_total')}).item)"
+    found = commonest_values(events, list(map(_key_hash, tables)), HOT_KEYS).selectExpr(hot)
+    return next((row[0] for row in found.collect()), [[]] * len(tables))
+
+
+def _is_listed(key_hash: str, hashes: Sequence[int]) -> str:
+    return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
 
 
-def _with_salt(events: DataFrame, is_hot: str) -> DataFrame:
-    salt = f"IF({is_hot}, pmod(hash(*), {SALTS}), 0)"
-    return events.selectExpr("* EXCEPT (_hash)", f"{salt} AS _salt")
+def _with_salt(events: DataFrame, key_hash: str, hot: Sequence[int]) -> DataFrame:
+    salt = f"IF({_is_listed(key_hash, hot)}, pmod(hash(*), {SALTS}), 0)"
+    return events.selectExpr("*", f"{salt} AS _salt")
 
 
-def _for_each_salt(table: DataFrame, is_hot: str) -> DataFrame:
-    salts = f"sequence(0, IF({is_hot}, {SALTS - 1}, 0))"
-    return table.selectExpr("* EXCEPT (_hash)", f"explode({salts}) AS _key_salt")
+def _for_each_salt(table: LookupTable, hot: Sequence[int]) -> DataFrame:
+    own = _own_keys(table)
+    salts = f"sequence(0, IF({_is_listed(_key_hash(own), hot)}, {SALTS - 1}, 0))"
+    return own.rows.selectExpr("*", f"explode({salts}) AS _key_salt")

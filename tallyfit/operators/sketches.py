@@ -14,6 +14,8 @@ REGISTER_BITS = 14
 RANK_ACCURACY = 10_000
 # A frequent value's count is off by at most 3.5 in this many rows.
 TRACKED_VALUES = 10_000
+# These sketches are large, so those of the scan tasks are first merged in this many groups.
+MERGE_GROUPS = 512
 
 
 def distinct_over_time(rows: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
@@ -48,23 +50,35 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], min_share: float) -> D
 
     The columns are ``key_name``, ``key_value``, ``estimate`` and the exact row count ``n_total``.
     """
-    room = int(2 / min_share)
-    tracked = max(TRACKED_VALUES, 20 * room)
-    summaries = (
-        {
-            "key_name": literal(key),
-            "commonest": f"approx_top_k(string({quoted(key)}), {room}, {tracked})",
-            "n_total": "count(*)",
-        }
-        for key in keys
-    )
+    lists = commonest_values(rows, [f"string({quoted(key)})" for key in keys], int(2 / min_share))
     return (
-        rows.selectExpr(rows_of(summaries))
-        .selectExpr("key_name", "inline(commonest) AS (key_value, estimate)", "n_total")
+        lists.selectExpr("posexplode(commonest) AS (place, of_key)", "n_total")
+        .selectExpr(
+            f"{literal(list(keys))}[place] AS key_name",
+            "inline(of_key) AS (key_value, estimate)",
+            "n_total",
+        )
         .where(f"estimate >= {literal(min_share)} * n_total")
     )
 
 
+def commonest_values(rows: DataFrame, values: Sequence[str], n_values: int) -> DataFrame:
+    """For each SQL value its ``commonest`` items and counts, and ``n_total``; no row if it is 0."""
+    tracked = max(TRACKED_VALUES, 10 * n_values)
+    places = range(len(values))
+    sketches = (f"approx_top_k_accumulate({values[n]}, {tracked}) AS sketch_{n}" for n in places)
+    merged = (f"approx_top_k_combine(sketch_{n}, {tracked})" for n in places)
+    commonest = array_of(f"approx_top_k_estimate({sketch}, {n_values})" for sketch in merged)
+    return (
+        rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.expr("count(*) AS n"), *map(F.expr, sketches))
+        .groupBy(F.lit(0).alias("_all"))
+        .agg(F.expr(f"{commonest} AS commonest"), F.expr("sum(n) AS n_total"))
+        .drop("_all")
+    )
+
+
 def grouped_quantiles(
     rows: DataFrame, column: str, percents: Sequence[int], by: Sequence[str]
 ) -> DataFrame:
