@@ -11,7 +11,7 @@ from tallyfit.ingest import import_history
 from tallyfit.plans.catalog import jobs
 from tallyfit.report import write_report
 from tallyfit.session import build_session
-from tallyfit.sources.csv_files import read_csv_folder
+from tallyfit.sources.csv_folders import read_csv_folder
 from tallyfit.sources.store import Store
 
 
@@ -27,17 +27,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfit", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    analyze = commands.add_parser("analyze", help="run the whole analysis on CSV files")
-    analyze.add_argument("csv_path", help="a CSV file, or a folder of them")
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("csv_path", help="a CSV file, or a folder of them")
+    csv.add_argument(
+        "--single-line",
+        dest="multi_line",
+        action="store_false",
+        help="no field holds a line break, so many tasks may share a large file",
+    )
+
+    analyze = commands.add_parser("analyze", parents=[csv], help="run the whole analysis on CSV")
     analyze.add_argument("output_dir", help="where to store the report's tables")
     analyze.add_argument("--id-column", help="draw test rows by this column, not by their content")
     analyze.add_argument("--seed", type=int, default=SEED, help="the seed of that draw")
     analyze.set_defaults(command=_analyze)
 
-    convert = commands.add_parser("import", help="make the jobs' input tables from CSV files")
-    convert.add_argument("csv_path", help="a CSV file, or a folder of them")
+    convert = commands.add_parser("import", parents=[csv], help="make input tables from CSV")
     convert.add_argument("data_dir", help="where to write conflict_events and holdout_rows")
     convert.add_argument("--seed", type=int, default=SEED, help="the seed of the holdout's draw")
+    convert.add_argument("--keep-others", action="store_true", help="keep unknown columns as text")
     convert.set_defaults(command=_import)
 
     run = commands.add_parser("run", help="run one job on a folder of tables")
@@ -56,14 +64,16 @@ def _parser() -> argparse.ArgumentParser:
 def _analyze(options: argparse.Namespace) -> None:
     spark = build_session()
     ids = [options.id_column] if options.id_column else []
-    records = read_csv_folder(spark, options.csv_path, [*ids, *MODEL_COLUMNS])
+    columns = [*ids, *MODEL_COLUMNS]
+    records = read_csv_folder(spark, options.csv_path, columns, multi_line=options.multi_line)
     store = Store(spark, options.output_dir)
     write_report(complete_records(records, options.id_column), store, options.seed)
     store.read("leaderboard").orderBy("step").show(truncate=False)
 
 
 def _import(options: argparse.Namespace) -> None:
-    import_history(build_session(), options.csv_path, options.data_dir, options.seed)
+    csv_options = {"multi_line": options.multi_line, "keep_others": options.keep_others}
+    import_history(build_session(), options.csv_path, options.data_dir, options.seed, **csv_options)
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """Load CSV records into a stored event table, or make the jobs' input tables from them."""
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from tallyfit.events import COORDINATE_COLUMNS, INTEGER_COLUMNS, TARGET, clean_r
 from tallyfit.functions.sql_text import count_where
 from tallyfit.operators.cleaning import type_integers
 from tallyfit.operators.splitting import stratified_split
-from tallyfit.sources.csv_files import read_csv_folder
+from tallyfit.sources.csv_folders import read_csv_folder
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import column_names, read_table, write_table
 from tallyfit.sources.workspace import write_observed
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def ingest_records(records: DataFrame, store: Store) -> dict[str, int]:
     """Replace the table ``events`` in ``store`` by the typed and cleaned records.
@@ -25,35 +28,56 @@ def ingest_records(records: DataFrame, store: Store) -> dict[str, int]:
     are counted during the write, logged, and kept in the store's note ``type_failures``.
     """
     typed = [name for name in (*INTEGER_COLUMNS, *COORDINATE_COLUMNS) if name in records.columns]
-    given = {name: f"_given_{name}" for name in typed}
-    marked = records.drop("n_fields", "n_header_fields").withColumns(
-        {flag: F.isnotnull(name) for name, flag in given.items()}
-    )
     with store.change() as change:
-        failures = write_observed(
-            clean_records(marked),
-            {name: count_where(f"{flag} AND {name} IS NULL") for name, flag in given.items()},
-            lambda events: change.replace("events", events.drop(*given.values())),
-        ).metrics
+        failures = _write_typed(
+            records.drop("n_fields", "n_header_fields"),
+            typed,
+            clean_records,
+            lambda events: change.replace("events", events),
+        )
         change.notes["type_failures"] = failures
-    if any(failures.values()):
-        log.warning("Values that failed their type were stored as null: %s", failures)
     return failures
 
 
-def import_history(spark: SparkSession, csv_path: str, data_dir: str, seed: int = SEED) -> None:
+def import_history(
+    spark: SparkSession, csv_path: str, data_dir: str, seed: int = SEED, **csv_options: bool
+) -> dict[str, int]:
     """Write CSV files as the new table ``conflict_events``, and draw its ``holdout_rows``.
 
     The events are numbered and typed but not cleaned. A stratified tenth of those that are fit for
-    modelling is held out.
+    modelling is held out. ``csv_options`` are those of :func:`read_csv_folder`; a ``row_id`` among
+    the other columns is kept as ``given_row_id``. Returns and logs how many values of each integer
+    column were present but became null.
     """
     _, *columns = column_names("conflict_events")
-    events = type_integers(read_csv_folder(spark, csv_path, columns), INTEGER_COLUMNS)
-    numbered = events.selectExpr("monotonically_increasing_id() AS row_id", *columns)
-    write_table(numbered, data_dir, "conflict_events")
+    records = read_csv_folder(spark, csv_path, columns, **csv_options)
+    records = records.withColumnRenamed("row_id", "given_row_id")
+    failures = _write_typed(
+        records.selectExpr("monotonically_increasing_id() AS row_id", "* EXCEPT (file_path)"),
+        INTEGER_COLUMNS,
+        lambda events: type_integers(events, INTEGER_COLUMNS),
+        lambda events: write_table(events, data_dir, "conflict_events"),
+    )
 
     frame = model_frame(read_table(spark, data_dir, "conflict_events"), ["row_id"])
     split = stratified_split(
         frame.select("row_id", TARGET), TARGET, "row_id", TEST_SHARE, {"is_test": seed}
     )
     write_table(split.where("is_test").select("row_id"), data_dir, "holdout_rows")
+    return failures
+
+
+def _write_typed(
+    records: DataFrame, columns: Sequence[str], convert: Step, write: Step
+) -> dict[str, int]:
+    """Convert and write the records, counting per column the values that became null."""
+    given = {name: f"_given_{name}" for name in columns}
+    marked = records.withColumns({flag: F.isnotnull(name) for name, flag in given.items()})
+    failures = write_observed(
+        convert(marked),
+        {name: count_where(f"{flag} AND {name} IS NULL") for name, flag in given.items()},
+        lambda events: write(events.drop(*given.values())),
+    ).metrics
+    if any(failures.values()):
+        log.warning("Values that failed their type were stored as null: %s", failures)
+    return failures

@@ -1,6 +1,6 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +40,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Write a new input table; an existing one is never replaced."""
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The paths of an input table's files, by an id that changes when a file is rewritten."""
+    files = spark.read.load(f"{data_dir}/{name}.parquet", "binaryFile", recursiveFileLookup=True)
+    file_id = "concat_ws(' ', path, length, unix_millis(modificationTime))"
+    return dict(files.selectExpr(file_id, "_metadata.file_path").collect())
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, paths: Collection[str]) -> DataFrame:
+    """The rows in some of the :func:`table_files`; no other file is opened."""
+    return read_table(spark, data_dir, name).where(
+        f"_metadata.file_path IN ({', '.join(map(literal, paths or [None]))})"
+    )
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a new input table and return it as read back; an existing one is never replaced."""
     rows.write.parquet(f"{data_dir}/{name}.parquet")
+    return read_table(rows.sparkSession, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

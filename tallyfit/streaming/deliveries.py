@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyfit.events import MODEL_COLUMNS, TARGET, clean_records, rejection_reason
 from tallyfit.sources.csv_files import parse_deliveries
+from tallyfit.sources.csv_folders import literal_path, read_csv_folder
 from tallyfit.sources.store import Change, Store
-from tallyfit.sources.tables import BYTES_PER_BATCH
 from tallyfit.streaming.runner import StoredStream
 
+FILES_PER_BATCH = 10_000
+
+_COLUMNS = ("id", *MODEL_COLUMNS)
+_FILE_STATUS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _ACCOUNT = (
     "count(verdict) AS n_records",
     "count_if(verdict = 'incomplete') AS n_incomplete",
@@ -18,16 +22,6 @@ _ACCOUNT = (
 )
 
 
-def stream_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files that appear below ``path``, as a stream of ``file_path`` and ``csv_text``.
-
-    Each file is one row, so a backlog of very large files belongs to the batch reader instead.
-    """
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return texts.selectExpr("_metadata.file_path", "value AS csv_text")
-
-
 def ingest_deliveries(deliveries: DataFrame, file_key: str) -> StoredStream:
     """Append the records fit for modelling to ``frame``, and one row per file to ``accounts``.
 
@@ -35,14 +29,35 @@ def ingest_deliveries(deliveries: DataFrame, file_key: str) -> StoredStream:
     """
 
     def write(batch: DataFrame, _: Store, change: Change) -> None:
-        records = parse_deliveries(batch, ["id", *MODEL_COLUMNS], keep_empty=True, balance=True)
-        verdict = F.when(F.isnotnull("n_fields"), F.coalesce(rejection_reason(), F.lit("kept")))
-        judged = clean_records(records).withColumn("verdict", verdict).persist()
-        try:
-            kept = judged.where("verdict = 'kept'").selectExpr(file_key, "id", *MODEL_COLUMNS)
-            change.append("frame", kept)
-            change.append("accounts", judged.groupBy(file_key).agg(*map(F.expr, _ACCOUNT)))
-        finally:
-            judged.unpersist()
+        records = parse_deliveries(batch, _COLUMNS, keep_empty=True, balance=True)
+        _append(records.withColumn("is_record", F.isnotnull("n_fields")), file_key, change)
 
     return StoredStream(deliveries.select(file_key, "csv_text"), write)
+
+
+def ingest_csv_folder(spark: SparkSession, path: str, multi_line: bool = True) -> StoredStream:
+    """Like :func:`ingest_deliveries` for the files that appear below ``path``, by ``file_path``.
+
+    The stream carries only their names; :func:`read_csv_folder` reads them, whatever their size.
+    """
+
+    def write(files: DataFrame, _: Store, change: Change) -> None:
+        paths = [literal_path(file.path) for file in files.collect()]
+        records = read_csv_folder(files.sparkSession, paths, _COLUMNS, multi_line=multi_line)
+        records = records.withColumn("is_record", F.lit(True))
+        _append(records.unionByName(files, allowMissingColumns=True), "file_path", change)
+
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": FILES_PER_BATCH}
+    arrivals = spark.readStream.load(path, "binaryFile", _FILE_STATUS, **options)
+    return StoredStream(arrivals.select("path", "_metadata.file_path"), write)
+
+
+def _append(records: DataFrame, file_key: str, change: Change) -> None:
+    """A row that is not marked ``is_record`` only makes sure that its file has an account."""
+    verdict = F.when(F.col("is_record"), F.coalesce(rejection_reason(), F.lit("kept")))
+    judged = clean_records(records).withColumn("verdict", verdict).persist()
+    try:
+        change.append("frame", judged.where("verdict = 'kept'").selectExpr(file_key, *_COLUMNS))
+        change.append("accounts", judged.groupBy(file_key).agg(*map(F.expr, _ACCOUNT)))
+    finally:
+        judged.unpersist()

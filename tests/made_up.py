@@ -227,3 +227,11 @@ def _reports(rng: random.Random) -> list[dict]:
     reports += rng.sample(reports, 30)
     rng.shuffle(reports)
     return reports
+
+
+def csv_with_a_stray_quote(n_records: int) -> str:
+    """Complete events of over 100 bytes. All notes hold a line break, but one has an inch mark."""
+    header = "ACTOR1,ACTOR2,ADMIN1,ADMIN2,COUNTRY,EVENT_DATE,EVENT_TYPE,LOCATION,YEAR,FATALITIES"
+    notes = ['a 5" gun' if no == 3 else f'"one\ntwo {"." * 70}"' for no in range(n_records)]
+    records = (f"p,x,r,d,A,{no},Riots,a,2001,{no % 9},{note}\n" for no, note in enumerate(notes))
+    return f"{header},NOTES\n{''.join(records)}"

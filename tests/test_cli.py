@@ -1,11 +1,14 @@
 """The command line, from arguments to stored results."""
 
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallyfit.cli import main
 from tallyfit.plans.catalog import jobs
 from tallyfit.sources.store import Store
+from tests import made_up
 
 
 @pytest.fixture
@@ -51,6 +54,28 @@ def test_analyze_stores_a_whole_report_for_a_file_without_ids(spark, csv_path, t
     assert store.read("tuning_curve").where("rmse > 0").count() == 81
 
 
+@pytest.mark.parametrize(("n_records", "suffix"), [(1000, ""), (100_000, ""), (1000, ".gz")])
+def test_no_record_is_lost_at_any_size_or_compression(spark, tmp_path, n_records, suffix):
+    content, path = made_up.csv_with_a_stray_quote(n_records).encode(), tmp_path / f"e.csv{suffix}"
+    path.write_bytes(gzip.compress(content) if suffix else content)
+    main(["import", str(path), str(tmp_path / "tables")])
+    main(["analyze", str(path), str(tmp_path / "report")])
+
+    assert jobs()["select_columns"](spark, str(tmp_path / "tables")).count() == n_records
+    bins = Store(spark, str(tmp_path / "report")).read("fatality_histograms").collect()
+    assert sum(row.n for row in bins if row.series == "before") == n_records
+
+
+def test_import_keeps_other_columns_and_reports_blanked_integers(spark, tmp_path, caplog):
+    (tmp_path / "e.csv").write_text("FATALITIES,YEAR,ROW_ID,DESK\n3.7,2001,r1,north\nNA,2002,r2,\n")
+    main(["import", str(tmp_path / "e.csv"), str(tmp_path), "--keep-others", "--single-line"])
+
+    events = spark.read.parquet(str(tmp_path / "conflict_events.parquet")).orderBy("row_id")
+    rows = events.select("fatalities", "year", "given_row_id", "desk").collect()
+    assert rows == [(None, 2001, "r1", "north"), (None, 2002, "r2", None)]
+    assert "'fatalities': 1" in caplog.text and "'year': 0" in caplog.text
+
+
 def test_run_saves_the_result_and_keeps_rejected_rows_whole(spark, scenario_dir, tmp_path):
     folders = ["--output-dir", str(tmp_path / "kept"), "--save", str(tmp_path / "result")]
     main(["run", "rejected_events", scenario_dir("odd_tables"), *folders])

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallyfit.plans import serving, streams, streams_sql
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.store import Store
-from tallyfit.streaming.deliveries import ingest_deliveries, stream_csv_folder
+from tallyfit.streaming.deliveries import ingest_csv_folder
 from tests import made_up
 from tests.support import assert_same_rows, run_sql
 
@@ -74,12 +74,12 @@ def test_output_without_its_checkpoint_is_not_resumed(spark, scenario_dir, tmp_p
 def test_csv_files_are_picked_up_as_they_land_in_a_folder(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    stream = ingest_deliveries(stream_csv_folder(spark, str(landing)), "file_path")
+    stream = ingest_csv_folder(spark, str(landing))
     assert stream.catch_up(str(tmp_path / "out")).read("frame").isEmpty()
 
     header = "ACTOR1,ACTOR2,ADMIN1,ADMIN2,COUNTRY,EVENT_DATE,EVENT_TYPE,LOCATION,YEAR,FATALITIES\n"
     records = "".join(f"p,x,r,d,A,today,Riots,a1,2001,{deaths}\n" for deaths in (3, 4, 40, "NA"))
-    (landing / "first.csv").write_text(header + records)
+    (landing / "first [1].csv").write_text(header + records)
     (landing / "second.csv").write_text(header)
     store = stream.catch_up(str(tmp_path / "out"))
 
