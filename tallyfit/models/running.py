@@ -1,53 +1,56 @@
-"""Stored effect tables that take in new periods of events without rereading the old ones."""
+"""Stored effect tables that take in new batches of events without rereading the old ones."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import quoted
 from tallyfit.models.shrinkage import shrunk_effect, with_overall_mean
 from tallyfit.operators.profiling import totals_by_key
 from tallyfit.sources.store import Store
 
 
 class RunningEffects:
-    """One shrunk effect per value of each key, each key on its own, up to an integer ``period``.
+    """One shrunk effect per value of each key, each key on its own, over all batches so far.
 
     What is stored are counts and totals. A batch moves the overall mean and so every effect, also
     of values that it lacks; deriving effects when they are read keeps them equal to a fresh fit.
+
+    A batch is known by the names of its *sources*, such as its files, and not by its rows. It may
+    therefore hold events of any year, however late.
     """
 
-    def __init__(self, store: Store, keys: Sequence[str], target: str, period: str):
+    def __init__(self, store: Store, keys: Sequence[str], target: str):
         self._store = store
         self._keys = keys
         self._target = target
-        self._period = quoted(period)
 
-    @property
-    def last_period(self) -> int | None:
-        """The last period that the totals cover; ``None`` before the first batch."""
-        return self._store.notes.get("last_period")
+    def sources(self) -> set[str]:
+        """The sources of all batches that the totals cover."""
+        if "sources" not in self._store:
+            return set()
+        return {row.source for row in self._store.read("sources").collect()}
 
-    def advance(self, rows: DataFrame, until: int) -> None:
-        """Add the batch of ``rows`` after :attr:`last_period` and up to ``until``.
+    def start(self, rows: DataFrame) -> None:
+        """Replace whatever is stored by the totals of ``rows``, which come from no named source."""
+        self._save(self._summarize(rows), ())
 
-        Earlier rows are filtered out at the scan, so applying a batch again changes nothing.
-        """
-        last = self.last_period
-        if last is not None and until <= last:
+    def add(self, batch: DataFrame, sources: Collection[str]) -> None:
+        """Merge a batch into the totals, unless all of its ``sources`` are in them already."""
+        applied = self.sources()
+        if applied.issuperset(sources):
             return
-        batch = rows.where(f"{self._period} <= {until}")
-        if last is None:
-            totals = self._summarize(batch)
-        else:
+        if repeated := applied.intersection(sources):
+            raise ValueError(f"a part of this batch was added before: {min(repeated)}")
+        totals = self._summarize(batch)
+        if "totals" in self._store:
             totals = (
-                self._summarize(batch.where(f"{self._period} > {last}"))
-                .unionByName(self._store.read("totals").withColumn("n_new", F.lit(0)))
+                totals.unionByName(self._store.read("totals").withColumn("n_new", F.lit(0)))
                 .groupBy("key_name", "key_value")
                 .agg(*(F.sum(count).alias(count) for count in ("n", "total", "n_new")))
             )
-        self._store.save({"totals": totals}, last_period=until)
+        self._save(totals, applied.union(sources))
 
     def effects(self, penalty: float) -> DataFrame:
         """``key_name, key_value, n, n_new, effect``; ``n_new`` counts the latest batch's rows."""
@@ -57,3 +60,7 @@ class RunningEffects:
 
     def _summarize(self, batch: DataFrame) -> DataFrame:
         return totals_by_key(batch, self._keys, self._target).selectExpr("*", "n AS n_new")
+
+    def _save(self, totals: DataFrame, sources: Collection[str]) -> None:
+        names = pa.table({"source": pa.array(sorted(sources), pa.string())})
+        self._store.save({"totals": totals, "sources": self._store.spark.createDataFrame(names)})

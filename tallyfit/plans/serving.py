@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.analysis import PENALTY
-from tallyfit.events import EFFECT_KEYS, PLACE_AND_ACTOR_KEYS, TARGET, clean_event_type
+from tallyfit.events import EFFECT_KEYS, PLACE_AND_ACTOR_KEYS, TARGET, clean_event_type, model_frame
 from tallyfit.functions.metrics import denoised
 from tallyfit.history import EventHistory
 from tallyfit.models.additive import AdditiveModel
 from tallyfit.models.running import RunningEffects
-from tallyfit.plans.inputs import (
-    fit_standard_model,
-    load_events,
-    load_frame,
-    load_stored_model,
-)
+from tallyfit.plans.inputs import fit_standard_model, load_events, load_stored_model
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_files, read_table, table_files
 
 
 def fit_and_save_model(
@@ -61,14 +56,21 @@ def upsert_event_revisions(
 def refresh_effect_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring stored effect tables up to date with the latest year, without rereading earlier ones.
+    """Bring stored effect tables up to date with new events, without rereading earlier ones.
 
-    An empty ``output_dir`` is first filled from the years before the latest.
+    The batch is the files that were added to the history since the last run, whatever years they
+    hold. An empty ``output_dir`` is first filled from the years before the latest, which is then
+    the batch. So is one whose files have since been rewritten or removed: its totals are stale.
     """
-    frame = load_frame(spark, data_dir)
-    latest = frame.selectExpr("coalesce(max(year), 0)").first()[0]
-    effects = RunningEffects(Store(spark, output_dir), PLACE_AND_ACTOR_KEYS, TARGET, period="year")
-    if effects.last_period is None:
-        effects.advance(frame, until=latest - 1)
-    effects.advance(frame, until=latest)
+    files = table_files(spark, data_dir, "conflict_events")
+    effects = RunningEffects(Store(spark, output_dir), PLACE_AND_ACTOR_KEYS, TARGET)
+    applied = effects.sources()
+    is_current = bool(applied) and applied <= files.keys()
+    new = {name: path for name, path in files.items() if not (is_current and name in applied)}
+    batch = model_frame(read_files(spark, data_dir, "conflict_events", new.values()), [])
+    if not is_current:
+        latest = batch.selectExpr("coalesce(max(year), 0)").first()[0]
+        effects.start(batch.where(f"year < {latest}"))
+        batch = batch.where(f"year = {latest}")
+    effects.add(batch, new)
     return effects.effects(PENALTY)
