@@ -3,7 +3,7 @@
 A forecast starts from the series' level, its mean over the last twelve months, and corrects it by
 three signals: the last quarter, the year before, and the same month a year earlier. Most series are
 too sparse to weigh these themselves, so the weights are learned from all series together, by
-replaying forecasts from each month of the recent past.
+replaying forecasts from every month of the past.
 """
 
 import numpy as np
@@ -14,7 +14,6 @@ from tallyfit.operators.timeseries import fill_quiet_months
 from tallyfit.sources.workspace import checkpoint
 
 YEAR = 12
-REPLAYED_MONTHS = 5 * YEAR
 # Trends in conflict rarely last, so only this part of each learned correction is applied.
 DAMPING = 0.5
 
@@ -31,8 +30,7 @@ def forecast_last_year(totals: DataFrame, key: str) -> DataFrame:
     origin = metrics["last_month"] - YEAR
     outlooks = _outlooks(fill_quiet_months(totals, key, until=metrics["last_month"]), key)
     # A replayed forecast must end by the origin, or it would see the months to be forecast.
-    replayed = outlooks.where(f"{origin - YEAR} - month BETWEEN 0 AND {REPLAYED_MONTHS}")
-    weights = _learn_weights(replayed)
+    weights = _learn_weights(outlooks.where(f"month <= {origin - YEAR}"))
     corrections = (
         f"{literal(DAMPING * weight)} * ({signal})"
         for weight, signal in zip(weights, _SIGNALS, strict=True)

@@ -2,16 +2,13 @@
 
 import math
 from collections.abc import Mapping
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import literal, quoted, rows_of
 
-# The chance that a resample draws a row more often than this is below 1e-10.
-MOST_DRAWS = 12
-
 
 def rmse_intervals(
     rows: DataFrame,
@@ -59,10 +56,8 @@ def rmse_intervals(
 
 
 def _poisson(uniform: str) -> str:
-    """Turn a uniform number into a Poisson count with mean 1."""
-    chances = (math.exp(-1) / math.factorial(count) for count in range(MOST_DRAWS))
-    branches = (
-        f"WHEN {uniform} < {literal(bound)} THEN {count}"
-        for count, bound in enumerate(accumulate(chances))
-    )
-    return f"CASE {' '.join(branches)} ELSE {MOST_DRAWS} END"
+    """Turn a uniform number into a Poisson count with mean 1, to the precision of a double."""
+    chances = (math.exp(-1) / math.factorial(draws) for draws in count())
+    bounds = list(accumulate(takewhile(lambda chance: 1 - chance < 1, chances)))
+    cases = (f"WHEN {uniform} < {literal(bound)} THEN {n}" for n, bound in enumerate(bounds))
+    return f"CASE {' '.join(cases)} ELSE {len(bounds)} END"
