@@ -67,14 +67,14 @@ def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float])
     refitted = f"zip_with(explained, {lams}, (part, lam) -> (total - nvl(part, 0)) / (n + lam))"
     effects = dict(effects)
     for place in overlaps.places:
-        pairs = overlaps.pairs.where(f"place = {place}")
+        own = overlaps.pairs.where(f"place = {place} AND partner_place = {place}")
+        pairs = own.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
         if others := [other for other in effects if other != place]:
             known = reduce(DataFrame.union, (effects[other] for other in others)).drop("place")
-            pairs = overlaps.by_id(known, others, len(penalties)).keyed_by("partner").attach(pairs)
-        else:
-            pairs = pairs.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
-        relevant = pairs.where("effects IS NOT NULL OR id = partner")
-        summed = relevant.groupBy("place", "id").agg(*sums)
+            needed = f"place = {place} AND partner_place IN ({', '.join(map(str, others))})"
+            partners = overlaps.by_id(known, others, len(penalties))
+            pairs = pairs.unionByName(overlaps.with_partners(partners, needed))
+        summed = pairs.groupBy("place", "id").agg(*sums)
         effects[place] = checkpoint(summed.selectExpr("place", "id", f"{refitted} AS effects")).rows
     return effects
 

@@ -27,9 +27,9 @@ from tallyfit.models.additive import (
     prediction_sql,
 )
 from tallyfit.models.spec import ModelSpec
-from tallyfit.models.training_rows import ROW_NO, require_known, store_for_fitting
+from tallyfit.models.training_rows import ROW_NO, count_unknown, require_known, store_for_fitting
 from tallyfit.operators.lookup import LookupTable
-from tallyfit.sources.workspace import spool
+from tallyfit.sources.workspace import Copies
 
 ONLY_MODEL = "model"
 SCORES = "n_train BIGINT, n_test BIGINT, mu DOUBLE, baseline_rmse DOUBLE, rmse DOUBLE"
@@ -102,10 +102,15 @@ class Fit:
         return AdditiveModel(slot.spec, slot.mu, slot.n_train, effects)
 
     def predictions(self, label: Hashable = ONLY_MODEL) -> DataFrame:
-        """The rows as :meth:`AdditiveModel.transform` would return them."""
+        """The rows as :meth:`AdditiveModel.transform` would return them, and any ``<key>_n``."""
         slot = self._slots[label]
         effects = {key: slot.effect(key) for key in slot.spec.keys}
         added = prediction_columns(slot.mu, effects, slot.spec.strict)
+        added += [
+            f"nvl({_counts_column(key)}[{slot.place}], 0) AS {quoted(f'{key}_n')}"
+            for key in slot.spec.keys
+            if _counts_column(key) in map(quoted, self._rows.columns)
+        ]
         return self._rows.selectExpr(*self._columns, *added)
 
     def held_out_effects(self) -> DataFrame:
@@ -158,28 +163,33 @@ class Fit:
         return self._rows.where(_any(conditions))
 
 
-def fit_model(rows: DataFrame, spec: ModelSpec, target: str) -> Fit:
+def fit_model(rows: DataFrame, spec: ModelSpec, target: str, with_counts: bool = False) -> Fit:
     """Fit a single model; the methods of the result then need no label."""
-    return fit_models(rows, {ONLY_MODEL: spec}, target)
+    return fit_models(rows, {ONLY_MODEL: spec}, target, with_counts)
 
 
-def fit_models(rows: DataFrame, specs: Mapping[Hashable, ModelSpec], target: str) -> Fit:
-    """Fit the labelled models to ``target``, which must not be null, in one pass per key.
+def fit_models(
+    rows: DataFrame, specs: Mapping[Hashable, ModelSpec], target: str, with_counts: bool = False
+) -> Fit:
+    """Fit the labelled models to ``target``, which must be a number, in one pass per key.
 
     All models must take their keys in the order of the longest one, though they may skip some.
     ``rows`` is evaluated once and stored, so it should hold only the columns that are needed.
+    ``with_counts`` has the same lookups fetch ``<key>_n``, the number of rows behind each effect.
     """
     keys = _shared_key_order(list(specs.values()))
     columns = [name for name in rows.columns if name != ROW_NO]
-    rows, slots = _store_and_average(rows, specs, target)
+    copies = Copies()
+    rows, slots = _store_and_average(rows, specs, target, copies)
     models = list(slots.values())
-    attached = _AttachedRows(rows)
+    attached = _AttachedRows(rows, copies)
     tables = {}
     for done, key in enumerate(keys):
         if done and (needed := _needed(models, keys[done:])) != _needed(models, keys[done - 1 :]):
             attached.keep(needed)
         tables[key] = LookupTable.measure(_estimate(attached.reusable(), key, target, models), key)
-        attached.add(tables[key].select(_effects_column(key)))
+        counts = [f"counts AS {_counts_column(key)}"] if with_counts else []
+        attached.add(tables[key].select(_effects_column(key), *counts))
     return Fit(attached.rows, columns, target, slots, tables)
 
 
@@ -190,8 +200,9 @@ class _AttachedRows:
     lookups are applied to the stored rows and stored in turn, and the broadcast ones go on top.
     """
 
-    def __init__(self, stored: DataFrame):
+    def __init__(self, stored: DataFrame, copies: Copies):
         self.rows = self._base = stored
+        self._copies = copies
         self._base_is_stored = True
         self._broadcast: list[LookupTable] = []
 
@@ -207,7 +218,7 @@ class _AttachedRows:
 
     def reusable(self) -> DataFrame:
         if not self._base_is_stored:
-            self._rebase(spool(self._base).rows, is_stored=True)
+            self._rebase(self._copies.spool(self._base).rows, is_stored=True)
         return self.rows
 
     def _rebase(self, base: DataFrame, is_stored: bool) -> None:
@@ -232,14 +243,15 @@ def _shared_key_order(specs: Sequence[ModelSpec]) -> tuple[str, ...]:
 
 
 def _store_and_average(
-    rows: DataFrame, specs: Mapping[Hashable, ModelSpec], target: str
+    rows: DataFrame, specs: Mapping[Hashable, ModelSpec], target: str, copies: Copies
 ) -> tuple[DataFrame, dict[Hashable, _Slot]]:
     trains = list(dict.fromkeys(spec.train for spec in specs.values()))
     stored, metrics = store_for_fitting(
         rows,
+        copies,
         means=array_of(f"avg(IF({train}, double({quoted(target)}), NULL))" for train in trains),
         counts=array_of(map(count_where, trains)),
-        n_unknown=count_where(f"{quoted(target)} IS NULL"),
+        n_unknown=count_unknown(target),
     )
     require_known(target, metrics["n_unknown"])
     slots = {}
@@ -269,5 +281,9 @@ def _effects_column(key: str) -> str:
     return quoted(f"_effects_{key}")
 
 
+def _counts_column(key: str) -> str:
+    return quoted(f"_counts_{key}")
+
+
 def _any(conditions: Sequence[str]) -> str:
     return " OR ".join(f"({condition})" for condition in dict.fromkeys(conditions))

@@ -55,7 +55,7 @@ def solve_jointly(
 def _multiply(overlaps: Overlaps, state: DataFrame, penalty: float) -> Stored:
     """Add ``move_image``, the system's matrix times ``move``, and take the next step's sums."""
     moves = overlaps.by_id(state.selectExpr("id", "move"), overlaps.places, n_numbers=1)
-    pairs = moves.keyed_by("partner").attach(overlaps.pairs)
+    pairs = overlaps.with_partners(moves)
     from_partners = pairs.selectExpr("id", "shared * move AS move_image")
     own = state.selectExpr("*", f"{literal(float(penalty))} * move AS move_image")
     # Summing the union carries each value's state along without a second join.

@@ -7,16 +7,17 @@ with many steps or very many variants.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.sql_text import array_of, count_where, literal
 from tallyfit.models.training_rows import store_residuals
-from tallyfit.operators.lookup import LookupTable, attach_all, size_in_bytes
+from tallyfit.operators.lookup import BucketedEvents, LookupTable, attach_all, is_hot, size_in_bytes
 from tallyfit.operators.profiling import group_count, group_totals, stack_keys
-from tallyfit.sources.workspace import checkpoint, spool
+from tallyfit.sources.workspace import Copies, checkpoint, spool
 
 
 @dataclass(frozen=True)
@@ -26,26 +27,31 @@ class Overlaps:
     Attributes:
         values: ``key_name``, ``key_value``, ``n`` and ``id`` of each value that occurs in train.
         n_values: How many such values each key has.
-        pairs: For a value's ``place`` and ``id`` and each ``partner`` id, their ``shared`` training
-            rows. A value is its own partner too, and only that row holds its residual ``total``.
+        n_train: The number of training rows.
+        pairs: For a value's ``place`` and ``id`` and each ``partner_place`` and ``partner`` id,
+            their ``shared`` training rows. A value is its own partner too, and only that row holds
+            its residual ``total``.
         rows: The events as ``id_<place>``, null if unseen, ``is_test`` and the ``residual`` that
             the training mean leaves.
     """
 
     values: DataFrame
     n_values: Sequence[int]
+    n_train: int
     pairs: DataFrame
     rows: DataFrame
 
     @classmethod
     def count(cls, split: DataFrame, keys: Sequence[str], target: str) -> "Overlaps":
         """Number the values of ``keys`` in a split, and count their overlaps in train."""
-        rows = store_residuals(split, keys, target)
+        copies = Copies()
+        rows = store_residuals(split, keys, target, copies)
         counts = group_count(stack_keys(rows.where("NOT is_test"), keys), "key_name", "key_value")
         of_key = [f"key_name = {literal(key)}" for key in keys]
         values, per_key = checkpoint(
             counts.selectExpr("*", "monotonically_increasing_id() AS id"),
             n_values=array_of(map(count_where, of_key)),
+            n_train=f"coalesce(sum(n), 0) div {len(keys)}",
             size_bytes=array_of(size_in_bytes(counts, condition) for condition in of_key),
         )
         ids = (
@@ -54,9 +60,9 @@ class Overlaps:
             .keyed_by(key)
             for place, key in enumerate(keys)
         )
-        rows = spool(attach_all(rows, ids).drop(*keys)).rows
+        rows = copies.spool(attach_all(rows, ids).drop(*keys)).rows
         pairs = spool(_count_pairs(rows.where("NOT is_test"), len(keys)), partition_by=["place"])
-        return cls(values, per_key["n_values"], pairs.rows, rows)
+        return cls(values, per_key["n_values"], per_key["n_train"], pairs.rows, rows)
 
     @property
     def places(self) -> range:
@@ -66,7 +72,25 @@ class Overlaps:
     def by_id(self, table: DataFrame, places: Sequence[int], n_numbers: int) -> LookupTable:
         """A stored table of ``id`` and ``n_numbers`` doubles for the values of some keys."""
         n_rows = sum(self.n_values[place] for place in places)
-        return LookupTable(table, ("id",), n_rows * 8 * (5 + n_numbers), null_keys=False)
+        lookup = LookupTable(table, ("id",), n_rows * 8 * (5 + n_numbers), null_keys=False)
+        return lookup if lookup.broadcastable else replace(lookup, hot_hashes=self._hot_hashes)
+
+    def with_partners(self, table: LookupTable, where: str = "true") -> DataFrame:
+        """The pairs that satisfy a condition, with their partner's row of a :meth:`by_id` table."""
+        partners = table.keyed_by("partner")
+        if table.broadcastable:
+            return partners.attach(self.pairs.where(where))
+        return self._pairs_by_partner.attach(partners, where)
+
+    @cached_property
+    def _hot_hashes(self) -> list[int]:
+        """The values' counts are known, so no scan of events or pairs has to find the hot ones."""
+        hot = self.values.where(is_hot("n", str(self.n_train))).selectExpr("xxhash64(id)")
+        return [row[0] for row in hot.collect()]
+
+    @cached_property
+    def _pairs_by_partner(self) -> BucketedEvents:
+        return BucketedEvents(self.pairs, "partner", self._hot_hashes, ["place", "partner_place"])
 
 
 def _count_pairs(train: DataFrame, n_keys: int) -> DataFrame:
@@ -83,6 +107,7 @@ def _count_pairs(train: DataFrame, n_keys: int) -> DataFrame:
             "IF(mirrored, id, partner) AS partner",
             "n AS shared",
             "IF(id = partner, total, 0) AS total",
+            "IF(mirrored, place, partner_place) AS partner_place",
             "IF(mirrored, partner_place, place) AS place",
         )
     )

@@ -10,7 +10,7 @@ from tallyfit.functions.sql_text import literal
 from tallyfit.models.training_rows import store_residuals
 from tallyfit.models.tuning import holdout_moments, penalty_curve
 from tallyfit.operators.lookup import LookupTable
-from tallyfit.sources.workspace import spool
+from tallyfit.sources.workspace import Copies
 
 # Scores that agree to this many decimals tie; the first key by name and the smallest penalty win.
 SCORE_DECIMALS = 9
@@ -34,7 +34,8 @@ def grow_model(
     reads the rows once, however many keys and penalties it tries.
     """
     all_keys = dict.fromkeys(key for keys in candidates for key in keys)
-    rows = store_residuals(split, all_keys, target)
+    copies = Copies()
+    rows = store_residuals(split, all_keys, target, copies)
     chosen: list[ChosenStage] = []
     for stage, offered in enumerate(candidates, start=1):
         keys = [key for key in offered if all(key != used.key_name for used in chosen)]
@@ -45,11 +46,13 @@ def grow_model(
         best = curve.orderBy(F.round("rmse", SCORE_DECIMALS), "key_name", "lam").first()
         chosen.append(ChosenStage(stage, best.key_name, best.lam, best.rmse))
         if stage < len(candidates):
-            rows = _remove_effect(rows, moments, chosen[-1])
+            rows = _remove_effect(rows, moments, chosen[-1], copies)
     return chosen
 
 
-def _remove_effect(rows: DataFrame, moments: LookupTable, stage: ChosenStage) -> DataFrame:
+def _remove_effect(
+    rows: DataFrame, moments: LookupTable, stage: ChosenStage, copies: Copies
+) -> DataFrame:
     fitted = moments.rows.where(f"key_name = {literal(stage.key_name)} AND n_fit > 0").selectExpr(
         "key_value", f"fit_mean * n_fit / (n_fit + {literal(stage.lam)}) AS _effect"
     )
@@ -61,4 +64,4 @@ def _remove_effect(rows: DataFrame, moments: LookupTable, stage: ChosenStage) ->
     rows = attached.selectExpr(
         "* EXCEPT (residual, _effect)", "residual - coalesce(_effect, 0) AS residual"
     )
-    return rows if effects.broadcastable else spool(rows).rows
+    return rows if effects.broadcastable else copies.spool(rows).rows

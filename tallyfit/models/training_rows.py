@@ -5,27 +5,39 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.sql_text import count_where, double_or_nan, quoted
-from tallyfit.sources.workspace import Stored, spool
+from tallyfit.sources.workspace import Copies, Stored
 
 # Tells identical rows apart, should a lookup have to salt them, and marks rows as stored.
 ROW_NO = "_row_no"
 
 
-def store_for_fitting(rows: DataFrame, **metrics: str) -> Stored:
+def store_for_fitting(rows: DataFrame, copies: Copies | None = None, **metrics: str) -> Stored:
     """Number and store ``rows``, unless they come from here already, and take the ``metrics``."""
     if ROW_NO not in rows.columns:
-        return spool(rows.selectExpr("*", f"monotonically_increasing_id() AS {ROW_NO}"), **metrics)
+        return (copies or Copies()).spool(as_stored(rows), **metrics)
     values = rows.selectExpr(*metrics.values()).first() if metrics else ()
     return Stored(rows, dict(zip(metrics, values, strict=True)))
 
 
+def as_stored(rows: DataFrame) -> DataFrame:
+    """Number rows that are cheap to read again, in the same order, so that no fit copies them."""
+    return rows.selectExpr("*", f"monotonically_increasing_id() AS {ROW_NO}")
+
+
+def count_unknown(target: str) -> str:
+    """A SQL aggregate for :func:`require_known`."""
+    return count_where(f"nanvl(double({quoted(target)}), NULL) IS NULL")
+
+
 def require_known(target: str, n_unknown: int) -> None:
     """Refuse rows without a target: they would count towards a group's size but not its total."""
     if n_unknown:
-        raise ValueError(f"{target!r} is null in {n_unknown} rows; drop them before fitting")
+        raise ValueError(f"{target!r} is null or NaN in {n_unknown} rows; drop them first")
 
 
-def store_residuals(split: DataFrame, keys: Iterable[str], target: str) -> DataFrame:
+def store_residuals(
+    split: DataFrame, keys: Iterable[str], target: str, copies: Copies
+) -> DataFrame:
     """Store ``keys`` as text, ``is_test``, and the ``residual`` that the training mean leaves.
 
     Without training rows there is no mean, and every residual is NaN.
@@ -33,8 +45,9 @@ def store_residuals(split: DataFrame, keys: Iterable[str], target: str) -> DataF
     texts = (f"string({quoted(key)}) AS {quoted(key)}" for key in keys)
     rows, metrics = store_for_fitting(
         split.selectExpr(*texts, "is_test", f"double({quoted(target)}) AS _target"),
+        copies,
         mu="avg(IF(is_test, NULL, _target))",
-        n_unknown=count_where("_target IS NULL"),
+        n_unknown=count_unknown("_target"),
     )
     require_known(target, metrics["n_unknown"])
     residual = f"_target - {double_or_nan(metrics['mu'])} AS residual"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.parsing import parse_integer
 from tallyfit.functions.sql_text import literal, quoted, rows_of
 from tallyfit.functions.text import replace_in_order, strip_blanks
-from tallyfit.sources.workspace import spool
+from tallyfit.sources.workspace import Copies
 
 RULES_PER_PASS = 100
 
@@ -57,8 +57,10 @@ def missing_names(columns: Sequence[str]) -> Column:
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the rows without a null in ``columns``. Empty text is a value."""
-    return rows.where(is_complete(columns))
+    """Keep the rows without a null or NaN in ``columns``. Empty text is a value."""
+    types = rows.selectExpr(*map(quoted, columns)).dtypes
+    numbers = (f"NOT isnan({quoted(name)})" for name, kind in types if kind in ("float", "double"))
+    return rows.where(is_complete(columns)).where(" AND ".join(numbers) or "true")
 
 
 def drop_outliers(rows: DataFrame, column: str, limit: float) -> DataFrame:
@@ -74,9 +76,10 @@ def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str]) -> Da
     become part of the scan, ``RULES_PER_PASS`` at a time, so there may be any number of them.
     """
     rows = rows.withColumns({name: strip_blanks(name) for name in columns})
+    copies = Copies()
     for pass_no, page in enumerate(_rule_pages(rules, columns)):
         if pass_no:
-            rows = spool(rows).rows
+            rows = copies.spool(rows).rows
         replacements = {name: [] for name in columns}
         for rule in page:
             replacements[rule.column_name].append((rule.find_text, rule.replace_text))

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.analysis import STANDARD_MODEL
 from tallyfit.events import EFFECT_KEYS, TARGET
 from tallyfit.functions import metrics
 from tallyfit.functions.metrics import denoised, rmse_sql
-from tallyfit.operators.lookup import attach_all
+from tallyfit.models.fitting import fit_model
 from tallyfit.operators.ordering import top_k
 from tallyfit.operators.profiling import stack_keys
 from tallyfit.operators.resampling import rmse_intervals
 from tallyfit.operators.sketches import grouped_quantiles
-from tallyfit.plans.inputs import fit_standard_model
+from tallyfit.plans.inputs import fit_standard_model, load_model_inputs
 
 N_LARGEST_ERRORS = 10
 RESIDUAL_PERCENTS = (5, 25, 50, 75, 95)
@@ -48,10 +49,9 @@ def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     ``support`` is the number of training events of the event's rarest key value, rounded down to
     0 or a power of ten.
     """
-    fit = fit_standard_model(spark, data_dir, "row_id")
-    counts = (effects.select(f"n AS n_{key}") for key, effects in fit.model().effects.items())
-    test = attach_all(fit.predictions().where("is_test"), counts)
-    rarest = f"least({', '.join(f'coalesce(n_{key}, 0)' for key in EFFECT_KEYS)})"
+    fit = fit_model(load_model_inputs(spark, data_dir), STANDARD_MODEL, TARGET, with_counts=True)
+    test = fit.predictions().where("is_test")
+    rarest = f"least({', '.join(f'{key}_n' for key in EFFECT_KEYS)})"
     support = f"coalesce(bigint(pow(10, floor(log10({rarest})))), 0) AS support"
     return test.groupBy(F.expr(support)).agg(
         F.expr("count(*) AS n"),
