@@ -1,8 +1,8 @@
 """The stored event history, kept current by reports that add and correct events.
 
 A merge appends only the reports that change something, and a read lays them over the base table.
-Its cost in writes thus follows the reports, not the history. :meth:`EventHistory.compact` folds the
-revisions into the base once they have piled up.
+Both tables are sorted by id, so a merge reads only the ranges that its reports touch. Its cost thus
+follows the reports, not the history. :meth:`EventHistory.compact` folds revisions into the base.
 """
 
 from pyspark.sql import DataFrame
@@ -65,4 +65,6 @@ class EventHistory:
         return untouched.unionByName(newest(revisions, "row_id", REPORT_STAMP))
 
     def _rebase(self, events: DataFrame) -> None:
-        self._store.save({"base": events, "revisions": events.where("false")})
+        with self._store.change() as change:
+            change.replace("base", events, sorted_by="row_id")
+            change.replace("revisions", events.where("false"), sorted_by="row_id")

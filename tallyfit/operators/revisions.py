@@ -1,8 +1,9 @@
 """Reconcile arriving records with stored ones, whatever the order and however often they arrive.
 
-Arrivals are collapsed by an aggregation, which shrinks a much-repeated key inside every task. The
-stored records are only scanned for the arriving keys, and not shuffled when these are few. Versions
-of a record compare by the ``stamp`` columns from left to right, and null is the earliest value.
+Arrivals are collapsed by an aggregation, which shrinks a much-repeated key inside every task. Of
+the stored records, only the ranges around the arriving integer keys are asked for; if they are
+sorted by key, Parquet skips the rest. They are not shuffled when the arrivals are few. Versions of
+a record compare by the ``stamp`` columns from left to right, and null is the earliest value.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.sql_text import quoted
-from tallyfit.operators.lookup import LookupTable
+from tallyfit.functions.sql_text import array_of, quoted
+from tallyfit.operators.lookup import LookupTable, size_in_bytes
+from tallyfit.sources.workspace import checkpoint
+
+# Arriving keys are gathered into about this many ranges at most.
+MAX_RANGES = 128
+
+_RANGE_BITS = range(0, 64, 4)
 
 
 def newest(versions: DataFrame, key: str, stamp: Sequence[str]) -> DataFrame:
@@ -25,8 +32,8 @@ def first_arrivals(arrivals: DataFrame, stored: DataFrame | None, key: str) -> D
     """One copy of each arrival whose ``key`` is not ``stored`` yet. Equal keys must mean copies."""
     if stored is None:
         return arrivals.distinct()
-    candidates = LookupTable.measure(arrivals.distinct(), key)
-    return candidates.rows.join(_affected(stored.select(key), candidates), key, "left_anti")
+    candidates, known = with_affected(arrivals.distinct(), stored.select(key), key)
+    return candidates.join(known, key, "left_anti")
 
 
 def superseding(
@@ -36,16 +43,28 @@ def superseding(
 
     The version that it replaces is in the struct ``previous``, which is null for a new key.
     """
-    candidates = LookupTable.measure(newest(arrivals, key, stamp), key)
-    previous = newest(_affected(stored, candidates), key, stamp)
+    candidates, known = with_affected(newest(arrivals, key, stamp), stored, key)
+    previous = newest(known, key, stamp)
     new_stamp = ", ".join(map(quoted, stamp))
     old_stamp = ", ".join(f"previous.{quoted(name)}" for name in stamp)
-    return candidates.rows.join(
+    return candidates.join(
         previous.selectExpr(quoted(key), "struct(*) AS previous"), key, "left"
     ).where(f"previous IS NULL OR struct({new_stamp}) > struct({old_stamp})")
 
 
-def _affected(stored: DataFrame, candidates: LookupTable) -> DataFrame:
-    keys = candidates.rows.select(*candidates.keys)
-    wanted = F.broadcast(keys) if candidates.broadcastable else keys
-    return stored.join(wanted, list(candidates.keys), "left_semi")
+def with_affected(arrivals: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``arrivals``, checkpointed, and the ``stored`` records that have one of their keys."""
+    name = quoted(key)
+    blocks = [f"shiftright(bigint({name}), {bits})" for bits in _RANGE_BITS]
+    arrivals, metrics = checkpoint(
+        arrivals,
+        size_bytes=size_in_bytes(arrivals.selectExpr(name)),
+        n_blocks=array_of(f"approx_count_distinct({block}, 0.15D)" for block in blocks),
+    )
+    finest = next(block for block, n in zip(blocks, metrics["n_blocks"]) if n <= MAX_RANGES)
+    keys = LookupTable(arrivals.selectExpr(name).dropna(), (key,), metrics["size_bytes"])
+    ranges = keys.rows.groupBy(F.expr(finest)).agg(F.min(name), F.max(name)).collect()
+    inside = (f"{name} >= {low} AND {name} <= {high}" for _, low, high in ranges)
+    nearby = stored.where(" OR ".join(inside) or "false")
+    wanted = F.broadcast(keys.rows) if keys.broadcastable else keys.rows
+    return arrivals, nearby.join(wanted, key, "left_semi")

@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfit.concurrency import run_together
+from tallyfit.functions.sql_text import quoted
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.workspace import output_folder, write_observed
 
 log = logging.getLogger(__name__)
 
+# An append that takes a table beyond this many parts also merges the newest ones.
+MAX_PARTS = 16
+
 
 class Store:
     """The tables and notes in one output folder. It takes one writer at a time.
@@ -56,14 +60,13 @@ class Store:
         if name not in self:
             raise KeyError(f"{self.path} holds no table {name!r}")
         table = self._manifest["tables"][name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*(f"{self.path}/{part}" for part in table["parts"]))
+        return _read(self.spark, self.path, table, table["parts"])
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Collect writes, and publish them together unless the block fails or changes nothing."""
         manifest = deepcopy(self._manifest)
-        yield Change(self.path, manifest["tables"], manifest["notes"])
+        yield Change(self.spark, self.path, manifest["tables"], manifest["notes"])
         if manifest == self._manifest:
             return
         manifest["version"] += 1
@@ -79,8 +82,9 @@ class Store:
             change.notes.update(notes)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in many small pieces."""
-        self.save({name: self.read(name)})
+        """Rewrite a table as a single part."""
+        with self.change() as change:
+            change.replace(name, self.read(name), self._manifest["tables"][name].get("sorted_by"))
 
     def unused_folders(self) -> list[str]:
         """Data of replaced tables and failed runs. Removing it is left to the folder's owner."""
@@ -89,38 +93,63 @@ class Store:
 
 
 class Change:
-    """Writes to a :class:`Store` that readers do not see yet."""
+    """Writes to a :class:`Store` that readers do not see yet.
+
+    A table can be kept ``sorted_by`` a column. Each of its files then covers a range of its own
+    within its part, and a reader that asks for a few values skips nearly all of them.
+    """
 
-    def __init__(self, path: str, tables: dict[str, dict], notes: dict[str, Any]):
+    def __init__(self, spark: SparkSession, path: str, tables: dict, notes: dict[str, Any]):
+        self._spark = spark
         self._path = path
         self._tables = tables
         self.notes = notes
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        part = _new_part(name)
-        stored = self._write(rows, part)
-        self._tables[name] = {"schema": stored.schema.jsonValue(), "parts": [part]}
-        return stored
+        table = {"schema": rows.schema.jsonValue(), "sorted_by": sorted_by}
+        part, n_rows = self._write(name, table, rows)
+        self._tables[name] = table | {"parts": [part], "sizes": [n_rows]}
+        return _read(self._spark, self._path, table, [part])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return just those rows as read back."""
+    def append(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> DataFrame:
+        """Add ``rows`` by column name, and return just those rows as read back."""
         if name not in self._tables:
-            return self.replace(name, rows)
+            return self.replace(name, rows, sorted_by)
         table = self._tables[name]
-        expected = StructType.fromJson(table["schema"]).simpleString()
-        if rows.schema.simpleString() != expected:
-            raise ValueError(f"cannot append {rows.schema.simpleString()} to {name!r}: {expected}")
-        part = _new_part(name)
-        stored, metrics = write_observed(rows, {"n": "count(*)"}, partial(self._write, part=part))
-        if metrics["n"]:
+        schema = StructType.fromJson(table["schema"])
+        if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in schema):
+            given, expected = rows.schema.simpleString(), schema.simpleString()
+            raise ValueError(f"cannot append {given} to {name!r}: {expected}")
+        part, n_rows = self._write(name, table, rows.selectExpr(*map(quoted, schema.names)))
+        if n_rows:
+            table.setdefault("sizes", [0] * len(table["parts"])).append(n_rows)
             table["parts"].append(part)
-        return stored
+        if len(table["parts"]) > MAX_PARTS:
+            self._merge_newest(name)
+        return _read(self._spark, self._path, table, [part])
+
+    def _merge_newest(self, name: str) -> None:
+        """A part joins only once the newer ones match its size, so old rows are seldom moved."""
+        table = self._tables[name]
+        parts, sizes, first = table["parts"], table["sizes"], MAX_PARTS - 1
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        newest = _read(self._spark, self._path, table, parts[first:])
+        part, n_rows = self._write(name, table, newest)
+        parts[first:], sizes[first:] = [part], [n_rows]
+
+    def _write(self, name: str, table: dict, rows: DataFrame) -> tuple[str, int]:
+        part = f"data-{name}-{uuid.uuid4().hex}"
+
+        def write(observed: DataFrame) -> DataFrame:
+            observed.write.parquet(f"{self._path}/{part}")
+            return _read(self._spark, self._path, table, [part])
 
-    def _write(self, rows: DataFrame, part: str) -> DataFrame:
-        rows.write.parquet(f"{self._path}/{part}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._path}/{part}")
+        ordered = rows.orderBy(table["sorted_by"]) if table.get("sorted_by") else rows
+        return part, write_observed(ordered, {"n": "count(*)"}, write).metrics["n"]
 
 
-def _new_part(table: str) -> str:
-    return f"data-{table}-{uuid.uuid4().hex}"
+def _read(spark: SparkSession, path: str, table: dict, parts: list[str]) -> DataFrame:
+    reader = spark.read.schema(StructType.fromJson(table["schema"]))
+    return reader.parquet(*(f"{path}/{part}" for part in parts))

@@ -2,8 +2,8 @@
 
 A repeated delivery may come arbitrarily late, so no watermark can bound the wait for it without
 changing results. Spark's ``dropDuplicates`` would then keep every id in executor state, and send
-all copies of a report to one task. These jobs instead check each batch against the id column of
-what they have stored.
+all copies of a report to one task. These jobs instead check each batch against what they have
+stored, which is sorted by id so that only the ranges around the batch's ids are read.
 """
 
 from datetime import timedelta
@@ -28,7 +28,7 @@ def clean_reports(feed: DataFrame) -> StoredStream:
     """Append each report that is fit for modelling to the table ``reports``, cleaned and once."""
 
     def write(batch: DataFrame, store: Store, change: Change) -> None:
-        change.append("reports", _new_reports(batch, store, "reports"))
+        change.append("reports", _new_reports(batch, store, "reports"), sorted_by="report_id")
 
     return StoredStream(model_frame(feed, ["report_id", "row_id"]), write)
 
@@ -41,7 +41,7 @@ def score_reports(feed: DataFrame, model: AdditiveModel) -> StoredStream:
         scores = model.transform(_new_reports(batch, store, "scores")).select(
             "report_id", "row_id", denoised("pred"), denoised(f"{TARGET} - pred", "residual")
         )
-        change.append("scores", scores)
+        change.append("scores", scores, sorted_by="report_id")
 
     return StoredStream(reports, write)
 
@@ -69,7 +69,7 @@ def track_weekly_errors(
         errors = model.transform(_new_reports(batch, store, "errors")).selectExpr(
             "report_id", "week_start", "country", f"{TARGET} - pred AS error"
         )
-        amounts = change.append("errors", errors).selectExpr(
+        amounts = change.append("errors", errors, sorted_by="report_id").selectExpr(
             "* EXCEPT (report_id)", "error * error AS squared_error", "1L AS n"
         )
         sums = _added_to(store, "error_sums", amounts, by=["week_start", "country"])
@@ -101,7 +101,8 @@ def track_country_effects(feed: DataFrame, penalty: float) -> StoredStream:
 
     def write(batch: DataFrame, store: Store, change: Change) -> None:
         applied = store.read("applied").drop("previous") if "applied" in store else batch.limit(0)
-        changes = change.append("applied", superseding(batch, applied, "row_id", REPORT_STAMP))
+        changes = superseding(batch, applied, "row_id", REPORT_STAMP)
+        changes = change.append("applied", changes, sorted_by="row_id")
         added = changes.where("kept").selectExpr("country", "1L AS n", f"{TARGET} AS total")
         withdrawn = changes.where("previous.kept").selectExpr(
             "previous.country", "-1L", f"-bigint(previous.{TARGET})"

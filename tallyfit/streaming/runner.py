@@ -29,13 +29,12 @@ class StoredStream:
     def start(self, path: str, trigger: Mapping[str, Any] = CATCH_UP) -> StreamingQuery:
         """Start the stream, or resume it if ``path`` holds the output of an earlier run."""
         spark = self._rows.sparkSession
-        progress = Folder(spark, f"{path}/stream-checkpoint")
-        if "last_batch" in Store(spark, path).notes and not progress.names("offsets"):
+        store, progress = Store(spark, path), Folder(spark, f"{path}/stream-checkpoint")
+        if "last_batch" in store.notes and not progress.names("offsets"):
             # Spark would number its batches from 0 again, and they would pass for replays.
             raise FileNotFoundError(f"{progress.path} is gone; start over in a new output folder")
 
         def write_once(batch: DataFrame, batch_no: int) -> None:
-            store = Store(batch.sparkSession, path)
             if batch_no <= store.notes.get("last_batch", -1):
                 return
             with store.change() as change:
