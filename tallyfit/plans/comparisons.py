@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit import analysis
 from tallyfit.analysis import PLAIN, REGULARIZED
 from tallyfit.events import PLACE_AND_ACTOR_KEYS
+from tallyfit.models.training_rows import as_stored
 from tallyfit.models.tuning import best_penalty
+from tallyfit.operators.results import append_scores
 from tallyfit.plans.inputs import load_model_records, load_split
 from tallyfit.report import write_report
 from tallyfit.sources.store import Store
@@ -15,7 +17,7 @@ from tallyfit.sources.workspace import checkpoint
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: parse, clean and split the CSV deliveries, tune, and score ten models."""
     split = analysis.hold_out(analysis.complete_records(load_model_records(spark, data_dir)))
-    return analysis.compare_models(split).leaderboard
+    return analysis.compare_models(as_stored(split)).leaderboard
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,10 +36,11 @@ def analysis_resume(spark: SparkSession, data_dir: str, output_dir: str | None =
     return analysis.stored_leaderboard(store)
 
 
-def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results table of the six plain models on the event history, one score after another."""
+def append_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the six plain models' scores on the event history to a stored table of results."""
     fit = analysis.fit_families(load_split(spark, data_dir), {PLAIN: analysis.plain_models()})
-    return analysis.classic_scores(fit, lam=None).drop("lam")
+    scores = analysis.classic_scores(fit, lam=None).drop("lam")
+    return append_scores(Store(spark, output_dir), scores)
 
 
 def tune_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
