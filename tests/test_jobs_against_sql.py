@@ -99,6 +99,10 @@ def test_a_backtest_of_more_years_than_are_fitted_at_once(spark, scenario_dir, m
         "per_country_models",
         "stagewise_lambda_tuning",
         "frequency_table",
+        "backfit_passes",
+        "lambda_sweep_all_effects",
+        "rmse_by_support",
+        "csv_scan",
         "upsert_event_revisions",
         "stream_score_reports",
     ],

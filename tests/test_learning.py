@@ -13,6 +13,7 @@ from tallyfit.plans import experiments, learning, over_time
 from tallyfit.plans.inputs_sql import SPLIT, STANDARD_FIT, fitted
 from tallyfit.plans.over_time_sql import MONTHLY_SERIES_SQL
 from tallyfit.sources.tables import small_table
+from tests import made_up
 from tests.support import assert_same_rows, sample_dir, sql_frame
 
 
@@ -90,7 +91,7 @@ def test_pair_factors_recover_a_pure_interaction(spark):
     assert explained.selectExpr("max(abs(residual - pair_term))").first()[0] < 0.3
 
 
-def test_joint_effects_satisfy_the_normal_equations(spark, scenario_dir):
+def test_joint_effects_satisfy_the_normal_equations(spark, scenario_dir, at_any_size):
     data_dir = scenario_dir("odd_tables")
     train = sql_frame(f"WITH {SPLIT} FROM train", data_dir)
     result = experiments.joint_effects(spark, data_dir).toPandas()
@@ -117,6 +118,34 @@ def test_the_forecast_beats_last_years_mean(spark, sample):
     assert rms(horizon - result.forecast) < rms(horizon.sub(last_year.mean(axis=1), axis=0))
 
 
+@pytest.mark.parametrize(
+    ("job", "learned"),
+    [
+        (learning.learned_fatality_model, "pred"),
+        (learning.lethal_event_classifier, "probability"),
+        (learning.actor_pair_factors, "pair_term"),
+    ],
+)
+def test_the_deaths_of_test_events_play_no_part(spark, scenario_dir, tmp_path, job, learned):
+    tables = made_up.odd_tables()
+    held_out = {row["row_id"] for row in tables["holdout_rows"]}
+    for event in tables["conflict_events"]:
+        if event["row_id"] in held_out and event["fatalities"] in range(40):
+            event["fatalities"] = 0 if event["fatalities"] else 39
+    folders = (scenario_dir("odd_tables"), made_up.write_tables(tables, tmp_path))
+    before, after = (by_row_id(job(spark, folder)) for folder in folders)
+    assert not before.equals(after) and np.allclose(before[learned], after[learned], atol=1e-6)
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    def forecast(oldest: str) -> list[float]:
+        total = f"IF(id < 48, {oldest}, 10 + id * id % 7) AS total"
+        totals = spark.range(240).selectExpr("'A' AS country", "int(id) AS month", "1L AS n", total)
+        return [row.forecast for row in sorted(forecast_last_year(totals, "country").collect())]
+
+    assert not np.allclose(forecast("10"), forecast("10 * (id % 12)"))
+
+
 def test_the_forecast_never_sees_its_own_months(spark):
     rows = [("steady", month, 1, 10 + month % 7) for month in range(60)]
     rows += [("ended", 3, 1, 5), ("negative", 47, 1, -9), ("too new", 48, 1, 5)]

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyfit.events import clean_records, model_frame
+from tallyfit.models.overlaps import Overlaps
+from tallyfit.operators import lookup
 from tallyfit.plans.catalog import jobs
 from tallyfit.plans.inputs import load_model_records
 from tests.support import physical_plan, sample_dir
@@ -40,3 +43,40 @@ def test_filters_do_not_make_csv_records_be_split_again(spark, configure):
 @pytest.mark.parametrize("name", ["group_mean", "unseen_keys", "column_profile"])
 def test_several_keys_are_summarized_in_one_scan(spark, name):
     assert len(re.findall(r"Location: .*conflict_events", plan_of(spark, name, "formatted"))) == 1
+
+
+def test_support_counts_come_with_the_effects(spark):
+    assert plan_of(spark, "rmse_by_support").count("Join") == 5
+
+
+@pytest.mark.parametrize("name", ["model_leaderboard", "rmse"])
+def test_the_events_are_stored_once(spark, monkeypatch, name):
+    paths, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    jobs()[name](spark, sample_dir("sf0.001"))
+    assert len(paths) == 1
+
+
+def test_sketches_are_merged_in_groups_before_they_meet(spark):
+    exchanges = re.findall(r"Exchange (\w+)", plan_of(spark, "approx_frequent_keys"))
+    assert len(exchanges) == 2 and exchanges[-1] == "hashpartitioning"
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_iterative_fits_shuffle_only_their_effects(spark, monkeypatch):
+    keys = ("IF(id % 2 = 0, 0, id) AS a", "id % 1500 AS b")
+    split = spark.range(3000).selectExpr(*keys, "id % 5 AS y", "false AS is_test")
+    overlaps = Overlaps.count(split, ["a", "b"], "y")
+    monkeypatch.setattr(lookup, "commonest_values", lambda *_: pytest.fail("scanned for hot keys"))
+    sizes = overlaps.by_id(overlaps.values.select("id", "n"), overlaps.places, n_numbers=1)
+
+    pairs = overlaps.with_partners(sizes, "place = 1 AND partner_place = 0")
+
+    plan = physical_plan(pairs)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["_key_0"] and "511" in plan
+    assert dict(pairs.groupBy("n").sum("shared").collect()) == {1500: 1500, 1: 1500}

@@ -1,20 +1,26 @@
 """Jobs that keep state give the same result however they are interrupted, repeated or batched."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tallyfit import analysis
-from tallyfit.events import PLACE_AND_ACTOR_KEYS, TARGET
+from tallyfit.events import MODEL_COLUMNS, PLACE_AND_ACTOR_KEYS, TARGET
 from tallyfit.history import EventHistory
 from tallyfit.models.running import RunningEffects
-from tallyfit.plans import comparisons_sql, serving_sql
+from tallyfit.operators.results import append_scores
+from tallyfit.operators.revisions import with_affected
+from tallyfit.plans import comparisons_sql, serving, serving_sql
 from tallyfit.plans.inputs import load_events, load_frame, load_model_records
+from tallyfit.sources import store as stores
+from tallyfit.sources import workspace
 from tallyfit.sources.folders import Folder
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import read_table
-from tallyfit.sources.workspace import shared_folder
+from tallyfit.sources.tables import read_table, small_table
+from tallyfit.sources.workspace import Copies, release, shared_folder, spool
+from tests import made_up
 from tests.support import assert_same_rows, run_sql
 
 
@@ -120,8 +126,107 @@ def test_effects_advance_from_the_stored_state_and_the_batch_alone(spark, scenar
     data_dir = scenario_dir("odd_tables")
     frame = load_frame(spark, data_dir)
     for years in ("<= 2019", "= 2020", "= 2021", "= 2021", "= 2020"):
-        effects = RunningEffects(Store(spark, str(tmp_path)), PLACE_AND_ACTOR_KEYS, TARGET, "year")
-        effects.advance(frame.where(f"year {years}"), until=int(years[-4:]))
+        effects = RunningEffects(Store(spark, str(tmp_path)), PLACE_AND_ACTOR_KEYS, TARGET)
+        effects.add(frame.where(f"year {years}"), sources=[years])
+    with pytest.raises(ValueError, match="added before"):
+        effects.add(frame, sources=["= 2021", "new"])
 
     _, fresh_fit = run_sql(serving_sql.REFRESH_EFFECT_TABLES_SQL, data_dir)
     assert_same_rows(effects.effects(analysis.PENALTY).collect(), fresh_fit)
+
+
+def test_a_refresh_counts_every_new_row_and_reads_no_old_one(spark, tmp_path):
+    tables = made_up.odd_tables()
+    complete = [r for r in tables["conflict_events"] if None not in map(r.get, MODEL_COLUMNS)]
+    latest = [row for row in complete if row[TARGET] < 40 and row["year"] == 2021]
+    earlier = [row for row in complete if row[TARGET] < 40 and row["year"] < 2021]
+    batches = {
+        "a mistyped future year": [*earlier[1:], earlier[0] | {"year": 2201}],
+        "half a year": latest[::2],
+        "its other half": latest[1::2],
+        "a late row": earlier[:1],
+    }
+    delivered = []
+    for name, batch in batches.items():
+        path = tmp_path / "in" / "conflict_events.parquet" / f"{name}.parquet"
+        made_up.write_table("conflict_events", batch, path)
+        delivered += batch
+        everything = made_up.write_tables(tables | {"conflict_events": delivered}, tmp_path / name)
+        _, fresh_fit = run_sql(serving_sql.REFRESH_EFFECT_TABLES_SQL, everything)
+        for _ in range(2):
+            effects = serving.refresh_effect_tables(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+            rows = effects.collect()
+            assert_same_rows(*([(*row[:3], row[4]) for row in side] for side in (rows, fresh_fit)))
+            assert sum(row.n_new for row in rows) == 4 * (len(batch) if batch != delivered else 1)
+            # Corrupted on purpose, at the same size and time: reading it again would fail.
+            before = path.stat()
+            path.write_bytes(bytes(before.st_size))
+            os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_refresh_starts_over_when_the_history_was_rewritten(spark, scenario_dir, tmp_path):
+    half = made_up.odd_tables()["conflict_events"][::2]
+    made_up.write_table("conflict_events", half, tmp_path / "conflict_events.parquet")
+    serving.refresh_effect_tables(spark, str(tmp_path), f"{tmp_path}/out")
+    effects = serving.refresh_effect_tables(spark, scenario_dir("odd_tables"), f"{tmp_path}/out")
+    _, fresh_fit = run_sql(serving_sql.REFRESH_EFFECT_TABLES_SQL, scenario_dir("odd_tables"))
+    assert_same_rows(effects.collect(), fresh_fit)
+
+
+def test_the_stored_rows_read_for_a_batch_do_not_grow_with_the_history(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    n_read = []
+    for n_stored in (400_000, 4_000_000):
+        store = Store(spark, f"{tmp_path}/{n_stored}")
+        with store.change() as change:
+            change.append("seen", spark.range(n_stored).repartition(4, "id"), sorted_by="id")
+        batch = spark.range(n_stored - 500, n_stored + 500).union(spark.range(7, 300_000, 200_000))
+        _, known = with_affected(batch, store.read("seen"), "id")
+        assert len(known.collect()) == 502
+        scan = known._jdf.queryExecution().executedPlan().collectLeaves().head()
+        n_read.append(scan.metrics().apply("numOutputRows").value())
+    assert max(n_read) <= 60_000
+
+
+def test_many_appends_leave_few_parts_and_old_rows_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
+    store = Store(spark, str(tmp_path))
+    for start, end in [(0, 100), *((n, n + 1) for n in range(100, 108))]:
+        with store.change() as change:
+            added = change.append("numbers", spark.range(start, end), sorted_by="id")
+        if start == 0:
+            first_files = set(added.inputFiles())
+        files = store.read("numbers").inputFiles()
+        assert first_files <= set(files) and len({Path(file).parent for file in files}) <= 3
+    assert ids(store.read("numbers")) == list(range(108))
+
+
+def test_appends_match_columns_by_name(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for columns in ("a INT, b INT", "b INT, a INT"):
+        with store.change() as change:
+            change.append("pairs", small_table(spark, [(1, 2)], columns))
+    assert_same_rows(store.read("pairs").collect(), [(1, 2), (2, 1)])
+
+
+def test_scores_are_appended_by_name_and_duplicates_stay(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    append_scores(store, small_table(spark, [("mean", 5.0)], "method STRING, rmse DOUBLE"))
+    rows = [(5.0, None, "mean"), (4.5, 16, "shrunk")]
+    results = append_scores(store, small_table(spark, rows, "rmse DOUBLE, lam INT, method STRING"))
+    assert_same_rows(results.collect(), [("mean", 5.0, None)] * 2 + [("shrunk", 4.5, 16)])
+
+
+def test_only_spent_spools_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, copies = spark.read.parquet(f"{tmp_path}/given"), Copies()
+    first = copies.spool(given).rows
+    second = copies.spool(first.where("id > 0")).rows
+    release(given, second.where("true"))
+    assert not any(Path(file.removeprefix("file:")).exists() for file in first.inputFiles())
+    assert (ids(given), ids(second)) == ([0, 1, 2], [1, 2])
+
+
+def test_metrics_that_do_not_arrive_are_taken_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "METRICS_PATIENCE_SECONDS", 0)
+    assert spool(spark.range(5), total="sum(id)").metrics == {"total": 10}
