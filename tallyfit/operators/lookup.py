@@ -5,6 +5,7 @@ small one is broadcast. A large one is shuffled, with the most frequent keys of
 because a single location or actor may hold a third of them.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -166,7 +167,8 @@ def _is_listed(key_hash: str, hashes: Sequence[int]) -> str:
 
 
 def _with_salt(events: DataFrame, key_hash: str, hot: Sequence[int]) -> DataFrame:
-    salt = f"IF({_is_listed(key_hash, hot)}, pmod(hash(*), {SALTS}), 0)"
+    hashable = (quoted(name) for name, kind in events.dtypes if not re.search("map<|variant", kind))
+    salt = f"IF({_is_listed(key_hash, hot)}, pmod(hash({', '.join(hashable)}), {SALTS}), 0)"
     return events.selectExpr("*", f"{salt} AS _salt")
 
 
