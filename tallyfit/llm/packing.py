@@ -24,8 +24,7 @@ HASH_BITS = 10
 DIMENSIONS = 6
 BITS_PER_AXIS = 6
 # Copies have one place on the curve. These bits of their ids' hashes let ranges cut between them.
-# The whole key stays within the 53 bits that Spark's quantiles tell apart.
-TIE_BITS = 53 - DIMENSIONS * BITS_PER_AXIS
+TIE_BITS = 63 - DIMENSIONS * BITS_PER_AXIS
 
 _PROJECTION = np.random.RandomState(0).standard_normal((2**HASH_BITS, DIMENSIONS))
 # Knuth's multiplier for hashing 32-bit numbers.
@@ -121,7 +120,7 @@ def _placed_on_curve(docs: DataFrame, bpe: ByteBpe, separator_id: int) -> DataFr
 
 def _end_to_end(placed: DataFrame) -> DataFrame:
     """Range-sort the documents, and add as ``position`` the number of ids before each."""
-    ranges = Ranges.of(placed, "key")
+    ranges = Ranges.of(placed, "key", weight="doc_tokens")
     ranged = placed.withColumn("range", F.expr(ranges.number("key")))
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
     before = list(accumulate((totals.get(number, 0) for number in range(len(ranges))), initial=0))

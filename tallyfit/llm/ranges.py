@@ -6,9 +6,12 @@
 import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-MAX_RANGES = 2**17
+# Together these bound the keys that are drawn to place the bounds.
+MAX_RANGES = 2**16
+DRAWS_PER_RANGE = 100
 
 
 @dataclass(frozen=True)
@@ -18,13 +21,19 @@ class Ranges:
     starts: tuple[int, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "Ranges":
-        """About one range per shuffle partition, with about equally many of ``rows`` in each."""
+    def of(cls, rows: DataFrame, key: str, weight: str = "1") -> "Ranges":
+        """About one range per shuffle partition, each with about the same ``weight`` of rows."""
         wanted = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-        shares = constant([place / wanted for place in range(wanted)], "ARRAY<DOUBLE>")
-        quantiles = f"percentile_approx({key}, {shares}, {max(1000, 4 * wanted)})"
-        smallest, starts = rows.selectExpr(f"min({key})", quantiles).first()
-        return cls(tuple(sorted({smallest, *starts[1:]})) if starts else (0,))
+        smallest, total = rows.selectExpr(f"min({key})", f"sum({weight})").first()
+        if smallest is None:
+            return cls((0,))
+        # A row is drawn once per this much weight, and then stands for at least as much.
+        unit = f"{total / (wanted * DRAWS_PER_RANGE)}D"
+        drawn = rows.where(f"rand(0) * {unit} < {weight}")
+        drawn = drawn.selectExpr(f"{key} AS key", f"greatest({weight}, {unit}) AS weight")
+        keys, weights = map(np.array, drawn.toArrow().sort_by("key").columns)
+        places = np.searchsorted(np.cumsum(weights), np.arange(1, wanted) * weights.sum() / wanted)
+        return cls(tuple(sorted({smallest, *keys[places].tolist()})))
 
     def __len__(self) -> int:
         return len(self.starts)
