@@ -7,6 +7,7 @@ from tallyfit.llm import warc
 from tallyfit.llm.byte_bpe import ID, ByteBpe
 from tallyfit.llm.encoding import Codec
 from tallyfit.llm.licenses import scan_licenses
+from tallyfit.llm.merkle import fingerprint_documents
 from tallyfit.llm.packing import pack
 from tallyfit.llm.secret_scan import RANDOM, RULES, scan_secrets, span_list
 from tallyfit.llm.simhash import near_duplicates
@@ -62,6 +63,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle root and tree, to compare with those of a later version."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near duplicates."""
     docs = read_table(spark, data_dir, "documents")
@@ -90,8 +96,8 @@ def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages as WARC files, and list what reading those files back gives.
 
-    A response's size and digest are taken from the payload that was read. Without ``output_dir``,
-    the files last as long as the application.
+    A response's size and digest are taken from the payload that was read. ``output_dir`` must hold
+    no archives yet; without one, the files last as long as the application.
     """
     folder = output_dir or scratch_folder(spark, "warc")
     warc.write_warc(warc.page_records(read_table(spark, data_dir, "pages")), folder)

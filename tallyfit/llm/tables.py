@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, toxic INT",
+    "labels": "doc_id BIGINT, toxic BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 DOCUMENT_COLUMNS = tuple(column.split()[0] for column in SCHEMAS["documents"].split(","))
 
@@ -15,5 +14,9 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a corpus table with its declared schema, which spares a job that infers it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a corpus table with its declared schema, which spares a job that infers it.
+
+    ``embeddings`` has none: its ``vec_id``, ``embedding`` and ``label`` keep their own types.
+    """
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")

@@ -17,7 +17,7 @@ from tallyfit.llm.tables import TEXT
 from tallyfit.llm.tagger import STEM_LENGTHS, Tagger, Tokens, tokenize
 from tallyfit.llm.toxicity import ToxicityModel, aggregates
 from tallyfit.llm.workers import chunked_udf
-from tallyfit.sources.workspace import checkpoint, spool
+from tallyfit.sources.workspace import checkpoint, release, spool
 
 # The bounds of training: documents and token windows per class, and words under suspicion.
 DOCS_PER_CLASS = 10_000
@@ -53,9 +53,11 @@ def train_on_documents(
     joined = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     words = chunked_udf(docs.sparkSession, split_words, "ARRAY<STRING>")(F.expr(TEXT))
     sample = joined.select(F.monotonically_increasing_id(), "doc_id", "toxic", words)
-    sample = spool(sample.toDF("doc", "doc_id", "toxic", "words")).rows
-    sample = sample.join(F.broadcast(_originals(sample, 2 * docs_per_class)), "doc")
-    return _calibrate(train_on_tokens(label_tokens(sample), of_interest="suspect"), sample)
+    stored = spool(sample.toDF("doc", "doc_id", "toxic", "words")).rows
+    sample = stored.join(F.broadcast(_originals(stored, 2 * docs_per_class)), "doc")
+    model = _calibrate(train_on_tokens(label_tokens(sample), of_interest="suspect"), sample)
+    release(stored)
+    return model
 
 
 def train_on_tokens(

@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 
 from tallyfit.llm import merkle
+from tallyfit.llm.__main__ import main
 from tests.llm.support import assert_plan_lacks, documents, prose, table, with_odd_rows
 
 LONG = "\n".join(prose(n, 4) for n in range(30_000))
@@ -67,5 +68,13 @@ def test_likeness_of_empty_moved_and_unrelated_texts(spark):
     assert found == [(True, 1), (True, 1), (False, 0), (False, 1), (False, 0), (False, 0)]
 
 
+def test_trees_stored_by_the_command_line_are_compared_without_their_texts(spark, tmp_path):
+    documents(spark, [(1, "kept\ngone")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["fingerprints", str(tmp_path), f"{tmp_path}/trees"])
+    stored = spark.read.parquet(f"{tmp_path}/trees")
+    result = stored.selectExpr(merkle.compare("tree", merkle.tree("'kept'"))).first()[0]
+    assert (result.removed, result.added) == ([(5, 9)], [])
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert merkle.fingerprint_documents(documents(spark, [])).collect() == []
