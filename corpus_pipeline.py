@@ -1,8 +1,8 @@
 """From raw documents to training sequences: no toxic texts, near duplicates or credentials.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``; any others are dropped. A null text counts as empty,
-no stage cuts a long one short, and an empty table passes through as one.
+A stage takes the session, all ``docs`` that the stage before it kept, and the folder of input
+tables. All but the last return the columns of ``documents``; any others are dropped. A null text
+counts as empty, no stage cuts a long one short, and an empty table passes through as one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,33 +13,33 @@ from tallyfit.llm.secret_scan import redact_secrets
 from tallyfit.llm.simhash import drop_near_duplicates
 from tallyfit.llm.tables import DOCUMENT_COLUMNS, TEXT, read_table
 from tallyfit.llm.toxicity import toxicity
-from tallyfit.sources.workspace import spool
+from tallyfit.sources.workspace import Copies
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score below ``jobs.TOXIC_FROM``, among them all without words.
 
-    The model learns from the labelled documents in ``data_dir``, whatever ``docs`` holds.
+    The model learns from the labelled documents in ``sf_dir``, whatever ``docs`` holds.
     """
-    model = jobs.toxicity_model(spark, data_dir)
+    model = jobs.toxicity_model(spark, sf_dir)
     score = toxicity(spark, F.expr(TEXT), model).score
     return docs.select(*DOCUMENT_COLUMNS).where(score < jobs.TOXIC_FROM)
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates or repeated rows: that with the smallest id."""
     documents = docs.select(*DOCUMENT_COLUMNS)
     return drop_near_duplicates(documents, jobs.SHINGLE_WORDS, jobs.MAX_DIFFERING_BITS)
 
 
-def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a marker and correct ``n_chars``. Other rows stay as they are."""
     redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("before")))
     n_chars = F.expr("IF(text <=> before, n_chars, length(text))")
     return redacted.withColumn("n_chars", n_chars).drop("before")
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a training sequence, with its token ``ids`` and their checksum."""
     return jobs.packed_pieces(docs)
 
@@ -52,9 +52,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each reads the Parquet files of the one before."""
-    docs = read_table(spark, data_dir, "documents")
+    docs, copies = read_table(spark, sf_dir, "documents"), Copies()
     for _, stage in STAGES:
-        docs = spool(stage(spark, docs, data_dir)).rows
+        docs = copies.spool(stage(spark, docs, sf_dir)).rows
     return docs
