@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.workers import ship_package
+from tallyfit.llm.workers import prepare_workers
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import Stored, checkpoint
 
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, links_per_shard: int = LINKS_PER_SHAR
 
     ``links`` has the same two columns, in either direction and with any repeats.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     ends = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
     pending = checkpoint(ends.where("node != parent").distinct(), n="count(*)")
     # Until its first contraction, a node may have too many parents for one shard.

@@ -4,6 +4,8 @@ The corpus's frequent words are merged once and compiled into a transducer that
 memory. Other words are merged exactly where they are met, so the lexicon only decides the speed.
 """
 
+from typing import NamedTuple
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
@@ -17,6 +19,18 @@ from tallyfit.llm.lexicon import Lexicon, compile_lexicon
 from tallyfit.llm.workers import chunked_udf, ship_file
 
 
+class _Encoder(NamedTuple):
+    bpe: ByteBpe
+    lexicon_file: str
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words, places, offsets = self.bpe.split(texts)
+        ids = Lexicon(SparkFiles.get(self.lexicon_file)).look_up(words)
+        unseen = ids.is_null()
+        ids = pc.replace_with_mask(ids, unseen, self.bpe.encode_words(words.filter(unseen)))
+        return joined(ids.take(places), offsets)
+
+
 class Codec:
     """Column functions that encode and decode with one vocabulary and a lexicon of ``words``.
 
@@ -27,8 +41,8 @@ class Codec:
 
     def __init__(self, spark: SparkSession, bpe: ByteBpe, words: pa.Array):
         self._spark = spark
-        self._bpe = spark.sparkContext.broadcast(bpe)
-        self._lexicon_file = ship_file(spark, "lexicon", compile_lexicon(words, bpe.merge(words)))
+        lexicon_file = ship_file(spark, "lexicon", compile_lexicon(words, bpe.merge(words)))
+        self._encoder = spark.sparkContext.broadcast(_Encoder(bpe, lexicon_file))
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, bpe: ByteBpe, size: int = FREQUENT_WORDS) -> "Codec":
@@ -37,30 +51,37 @@ class Codec:
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of a text. No token is added; a special token's string gives its id."""
-        bpe, lexicon_file = self._bpe, self._lexicon_file
+        encoder = self._encoder
 
         def encode(texts: pa.Array) -> pa.Array:
-            words, places, offsets = bpe.value.split(texts)
-            ids = Lexicon(SparkFiles.get(lexicon_file)).look_up(words)
-            unseen = ids.is_null()
-            ids = pc.replace_with_mask(ids, unseen, bpe.value.encode_words(words.filter(unseen)))
-            return joined(ids.take(places), offsets)
+            return encoder.value.encode(texts)
 
-        whole = F.make_valid_utf8(F.coalesce(text, F.lit("")))
-        return chunked_udf(self._spark, encode, "BINARY")(whole)
+        return chunked_udf(self._spark, encode, "BINARY")(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of packed ids, special tokens included.
 
         Unknown ids are skipped, and ids that end inside a character give U+FFFD.
         """
-        bpe = self._bpe
+        encoder = self._encoder
 
         def decode(packed: pa.Array) -> pa.Array:
-            return bpe.value.decode(packed)
+            return encoder.value.bpe.decode(packed)
 
         return chunked_udf(self._spark, decode, "STRING")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from a single worker."""
+        encoder = self._encoder
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            decoded = encoder.value.bpe.decode(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        both = chunked_udf(self._spark, encode_and_decode, "ids BINARY, decoded STRING")
+        return both(F.make_valid_utf8(text))
+
 
 def unpack(spark: SparkSession, ids: Column | str) -> Column:
     """Packed ids as an array of integers; null gives an empty one."""

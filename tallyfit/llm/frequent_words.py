@@ -15,7 +15,7 @@ from tallyfit.llm import pretokens
 from tallyfit.llm.arrays import distinct, flat_bytes, list_array, slices
 from tallyfit.llm.byte_bpe import ByteBpe
 from tallyfit.llm.tables import TEXT
-from tallyfit.llm.workers import CHUNK_BYTES, CHUNK_ROWS, ship_package
+from tallyfit.llm.workers import CHUNK_BYTES, CHUNK_ROWS, prepare_workers
 
 # Together these bound the size of a summary, and of whatever is built from it.
 FREQUENT_WORDS = 2**16
@@ -31,7 +31,7 @@ def frequent_words(docs: DataFrame, bpe: ByteBpe, capacity: int = FREQUENT_WORDS
     They include every such word that makes up more than one in ``capacity`` of the pre-tokens.
     """
     spark, special_tokens = docs.sparkSession, bpe.special_tokens
-    ship_package(spark)
+    prepare_workers(spark)
 
     def count(texts: pa.Array) -> Iterator[Counts]:
         for chunk in slices(flat_bytes(texts)[1], CHUNK_BYTES, CHUNK_ROWS):

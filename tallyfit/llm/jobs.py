@@ -85,11 +85,11 @@ def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
     codec = Codec.for_corpus(docs, ByteBpe.load())
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.expr(f"length(ids) DIV {ID.itemsize} AS n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr(f"length(trip.ids) DIV {ID.itemsize} AS n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -23,7 +23,7 @@ from tallyfit.llm.components import LINK, Forest, component_ids
 from tallyfit.llm.golay import INDEX_BITS, nearby_codewords
 from tallyfit.llm.tables import TEXT
 from tallyfit.llm.tiles import tiles
-from tallyfit.llm.workers import chunked_udf, ship_package
+from tallyfit.llm.workers import chunked_udf, prepare_workers
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import spool
 
@@ -110,7 +110,7 @@ def fingerprint_links(
     are within ``max_distance`` bits of each other, and only those."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find every link only up to {MAX_DISTANCE} differing bits")
-    ship_package(nodes.sparkSession)
+    prepare_workers(nodes.sparkSession)
     n_cells = max(math.ceil(nodes.count() * _KEYS_PER_FINGERPRINT / cell_rows), 1)
     keyed = _keyed(nodes).withColumn("cell", F.expr(f"pmod(hash(key), {n_cells})"))
 

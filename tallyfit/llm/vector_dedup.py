@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.arrays import distinct, offsets_of
 from tallyfit.llm.components import LINK, Forest, component_ids
 from tallyfit.llm.tiles import tiles
-from tallyfit.llm.workers import ship_package
+from tallyfit.llm.workers import prepare_workers
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import spool
 
@@ -76,7 +76,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     digest = f"IF({_COMPARABLE}, sha2(to_json(struct(label, embedding)), 256), NULL) AS digest"
     rows = vectors.selectExpr("vec_id", "label", "embedding", digest)
     classes, totals = spool(_classes(rows), n="count(*)", width="max(size(embedding))")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.sql_text import literal
 from tallyfit.llm.sql_arrays import let
 from tallyfit.llm.warc_source import WarcSource
-from tallyfit.llm.workers import ship_package
+from tallyfit.llm.workers import prepare_workers
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.folders import Folder
 
@@ -113,6 +113,6 @@ def _record_id(page_id: str, date: str) -> str:
 
 def _register(spark: SparkSession) -> None:
     if spark not in _registered:
-        ship_package(spark)
+        prepare_workers(spark)
         spark.dataSource.register(WarcSource)
         _registered.add(spark)

@@ -17,6 +17,7 @@ from tallyfit.sources.workspace import scratch_folder
 # The working memory of a task is a small multiple of this, or of its longest text.
 CHUNK_BYTES = 2 * 2**20
 CHUNK_ROWS = 2048
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
@@ -29,7 +30,7 @@ def chunked_udf(
 
     Nulls reach it as empty values.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -40,8 +41,13 @@ def chunked_udf(
     return F.arrow_udf(apply, result_type)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``tallyfit`` importable on executors where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make ``tallyfit`` importable on the executors, and have them send it small batches.
+
+    Spark's default of 64 MiB a batch is held several times over. A size set by the user stays.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
     context = spark.sparkContext
     if _PACKAGE.is_dir() and context.applicationId not in _supplied_applications:
         content = io.BytesIO()
