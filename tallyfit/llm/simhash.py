@@ -9,10 +9,12 @@ missed, and a task reports only enough links to connect what it found.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -37,6 +39,8 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 CELL_ROWS = 8192
 _KEYS_PER_FINGERPRINT = 90
 _COMPARISONS_AT_ONCE = 2**20
+# An odd number that spreads keys over 64 bits.
+_SCATTER = 0x2545F4914F6CDD1D
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1).astype(np.float64)
 
 
@@ -106,8 +110,10 @@ def drop_near_duplicates(
 def fingerprint_links(
     nodes: DataFrame, max_distance: int = MAX_DISTANCE, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """Links (``node``, ``parent``) that connect all of the distinct fingerprints in ``node`` that
-    are within ``max_distance`` bits of each other, and only those."""
+    """Enough links to connect those distinct fingerprints in ``node`` that are close.
+
+    Each joins a ``node`` with a ``parent`` that it reaches in steps of at most ``max_distance``.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find every link only up to {MAX_DISTANCE} differing bits")
     prepare_workers(nodes.sparkSession)
@@ -161,18 +167,33 @@ def _keyed(nodes: DataFrame) -> DataFrame:
 
 
 def _connect(tile: pa.Table, max_distance: int) -> pa.Table:
-    """Compare a tile's anchors with the probes of their keys, a bounded number at a time."""
-    tile = tile.sort_by("key")
-    key, node = tile["key"].to_numpy(), tile["node"].to_numpy()
+    """Link each fingerprint of a tile to the smallest that it is connected with there.
+
+    In a large corpus, thousands of unrelated fingerprints share each key. So the bits are dealt
+    into one class more than may differ, and only rows that agree in a whole class are compared.
+    """
+    key, node = tile["key"].to_numpy().astype(np.int64), tile["node"].to_numpy()
     anchors, probes = np.flatnonzero(tile["anchor"]), np.flatnonzero(tile["probe"])
-    first, end = (np.searchsorted(key[probes], key[anchors], side) for side in ("left", "right"))
-    forest, counts = Forest(len(node)), end - first
-    for part in slices(offsets_of(counts), _COMPARISONS_AT_ONCE, len(anchors)):
-        left = np.repeat(anchors[part], counts[part])
-        right = probes[ranges(first[part], counts[part])]
-        close = np.bitwise_count((node[left] ^ node[right]).view(np.uint64)) <= max_distance
-        forest.link(left[close], right[close])
+    forest = Forest(len(node))
+    for first_bit in range(max_distance + 1):
+        bit_class = sum(1 << bit for bit in range(first_bit, 63, max_distance + 1))
+        for left, right in _equal_pairs(key * _SCATTER + (node & bit_class), anchors, probes):
+            close = np.bitwise_count((node[left] ^ node[right]).view(np.uint64)) <= max_distance
+            forest.link(left[close], right[close])
     smallest = node.copy()
     np.minimum.at(smallest, forest.roots, node)
     parent = smallest[forest.roots]
     return pa.table({"node": node, "parent": parent}).filter(node != parent)
+
+
+def _equal_pairs(
+    values: np.ndarray, anchors: np.ndarray, probes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a probe and an anchor with equal values, a bounded number at a time."""
+    anchors = anchors[np.argsort(values[anchors])]
+    known = values[anchors]
+    probes = probes[np.asarray(pc.is_in(values[probes], pa.array(known)))]
+    first, end = (np.searchsorted(known, values[probes], side) for side in ("left", "right"))
+    counts = end - first
+    for part in slices(offsets_of(counts), _COMPARISONS_AT_ONCE, len(probes)):
+        yield np.repeat(probes[part], counts[part]), anchors[ranges(first[part], counts[part])]
