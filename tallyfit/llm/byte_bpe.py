@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from tallyfit.llm import pretokens
 from tallyfit.llm.arrays import binary_array, distinct, flat_bytes, joined, offsets_of
@@ -21,10 +22,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # About 65 MB in each Python worker.
 CACHED_WORDS = 2**20
+# Merging in steps takes time quadratic in the length of a word, so longer ones go through a heap.
+LONG_WORD_BYTES = 256
 
 # The bytes that a vocabulary file spells as themselves. The others take U+0100 onwards, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
+_SPELLING_OF = {byte: point for point, byte in _BYTE_OF.items()}
 
 
 class ByteBpe:
@@ -36,6 +40,7 @@ class ByteBpe:
 
     def __init__(self, definition: dict):
         _require_byte_level(definition)
+        self._definition = json.dumps(definition)
         vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         self.special_tokens = {t["content"].encode(): t["id"] for t in definition["added_tokens"]}
         ids = {token.translate(_BYTE_OF).encode("latin-1"): n for token, n in vocabulary.items()}
@@ -78,7 +83,10 @@ class ByteBpe:
 
     def merge(self, words: pa.Array) -> pa.Array:
         """The packed ids of each pre-token."""
-        encoded = self._apply_rules(words)
+        is_long = pc.greater(pc.binary_length(words), LONG_WORD_BYTES)
+        of_long = [self._merge_by_heap(word) for word in _objects(words.filter(is_long))]
+        encoded = self._apply_rules(pc.if_else(is_long, b" ", words))
+        encoded = pc.replace_with_mask(encoded, is_long, pa.array(of_long, pa.large_binary()))
         for token, number in self.special_tokens.items():
             encoded = pc.if_else(pc.equal(words, token), np.array(number, ID).tobytes(), encoded)
         return encoded
@@ -96,8 +104,16 @@ class ByteBpe:
     def _cache(self) -> WordCache:
         return WordCache(CACHED_WORDS)
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_cache"}
+        return {name: vars(self)[name] for name in vars(self).keys() - {"_cache", "_library"}}
+
+    def _merge_by_heap(self, word: bytes) -> bytes:
+        tokens = self._library.model.tokenize(word.decode("latin-1").translate(_SPELLING_OF))
+        return np.array([token.id for token in tokens], ID).tobytes()
 
     def _apply_rules(self, words: pa.Array) -> pa.Array:
         """In each step, every unfinished word applies the first rule that fits anywhere in it."""

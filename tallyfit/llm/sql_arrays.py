@@ -42,7 +42,9 @@ def _running(numbers: str, combine: str) -> str:
         append = f"(_totals, _value) -> array_append(_totals, {step})"
         return f"aggregate({values}, array(0), {append})"
 
-    in_block = totals(f"slice(_numbers, _first + 1, {_BLOCK})")
+    # Inside a lambda, ``slice`` would copy the whole array for each block.
+    places = f"sequence(_first, least(_first + {_BLOCK - 1}, size(_numbers)))"
+    in_block = totals(f"transform({places}, _place -> coalesce(get(_numbers, _place), 0))")
     block = f"int(_n / {_BLOCK})"
     total = combine.format(f"_bases[{block}]", f"_blocks[{block}][_n % {_BLOCK}]")
     return let(

@@ -23,7 +23,8 @@ from tests.support import assert_same_rows, sample_dir
 
 FRAGMENTS = ["'", "s", "re", "ll", " ", "  ", "\n", "aaa", "é", "1", "!", "\u2003", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
-ROWS = with_odd_rows([prose(0, 50), prose(1, 500_000), "a" * 100_001, " " * 5000 + "x"])
+LONG_WORDS = ["a" * 255, "é" * 100_001, " " * 5000 + "x", prose(2, 20_000).replace(" ", "")]
+ROWS = with_odd_rows([prose(0, 50), prose(1, 500_000), *LONG_WORDS])
 
 
 def packed(ids) -> bytes:
