@@ -10,7 +10,9 @@ Functions of texts and trees take and return SQL, such as a column name.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyfit.functions.sql_text import quoted
 from tallyfit.llm.sql_arrays import let, running_sum
 from tallyfit.llm.tables import TEXT
 
@@ -28,6 +30,18 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return trees.selectExpr("doc_id", "tree.root AS fingerprint", "tree")
 
 
+def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
+    """Add the ``fingerprint`` of ``text``, and :func:`compare` it with other text columns.
+
+    Each of these ``versions`` gives the column ``<version>_comparison``. Columns that already have
+    such a name are replaced; in all else, rows are treated as in :func:`fingerprint_documents`.
+    """
+    trees = {name: tree(f"make_valid_utf8({quoted(name)})") for name in versions}
+    compared = {f"{name}_comparison": F.expr(compare("fingerprint", trees[name])) for name in trees}
+    with_tree = docs.withColumn("fingerprint", F.expr(tree(TEXT)))
+    return with_tree.withColumns(compared | {"fingerprint": F.col("fingerprint.root")})
+
+
 def tree(text: str) -> str:
     """A struct of the ``root`` hash, the paragraphs' ``n_chars``, and the ``sections``.
 
@@ -57,7 +71,7 @@ def tree(text: str) -> str:
 
 
 def compare(old_tree: str, new_tree: str) -> str:
-    """A struct of ``equal``, ``likeness`` and the paragraphs ``removed`` and ``added``.
+    """A struct of ``new_root``, ``equal``, ``likeness`` and paragraphs ``removed`` and ``added``.
 
     A paragraph that only moved or was repeated is no edit. The likeness is the share of both
     texts' characters that lies in unedited paragraphs, line feeds aside; it is 1 for equal texts,
@@ -67,7 +81,7 @@ def compare(old_tree: str, new_tree: str) -> str:
     unedited = f"nvl(1 - try_divide({edited}, was.n_chars + now.n_chars), 0)"
     compared = let(
         {"removed": _edits("was", "now"), "added": _edits("now", "was")},
-        f"""struct(was.root = now.root AS equal,
+        f"""struct(now.root AS new_root, was.root = now.root AS equal,
             IF(was.root = now.root, 1D, {unedited}) AS likeness,
             removed AS removed, added AS added)""",
     )

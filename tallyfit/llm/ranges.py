@@ -4,19 +4,20 @@
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-# Together these bound the keys that are drawn to place the bounds.
 MAX_RANGES = 2**16
-DRAWS_PER_RANGE = 100
+# The keys that are drawn to place the bounds; as many as Spark draws for its own ranges.
+DRAWS_PER_RANGE, MAX_DRAWS = 100, 10**6
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Consecutive ranges of an integer key, each given by its smallest value."""
+    """Consecutive ranges of an integer key that is never null, each given by its smallest value."""
 
     starts: tuple[int, ...]
 
@@ -28,18 +29,18 @@ class Ranges:
         if smallest is None:
             return cls((0,))
         # A row is drawn once per this much weight, and then stands for at least as much.
-        unit = f"{total / (wanted * DRAWS_PER_RANGE)}D"
+        unit = f"{total / min(wanted * DRAWS_PER_RANGE, MAX_DRAWS)}D"
         drawn = rows.where(f"rand(0) * {unit} < {weight}")
-        drawn = drawn.selectExpr(f"{key} AS key", f"greatest({weight}, {unit}) AS weight")
-        keys, weights = map(np.array, drawn.toArrow().sort_by("key").columns)
-        places = np.searchsorted(np.cumsum(weights), np.arange(1, wanted) * weights.sum() / wanted)
-        return cls(tuple(sorted({smallest, *keys[places].tolist()})))
+        keyed = sorted(drawn.selectExpr(key, f"greatest({weight}, {unit})").collect())
+        through = list(accumulate(share for _, share in keyed))
+        places = (bisect_left(through, through[-1] * n / wanted) for n in range(1, wanted))
+        return cls(tuple(sorted({smallest, *(keyed[place][0] for place in places)})))
 
     def __len__(self) -> int:
         return len(self.starts)
 
     def number(self, key: str) -> str:
-        """SQL for the number of the range that holds ``key``, by binary search; 0 for null."""
+        """SQL for the number of the range that holds ``key``, by binary search."""
         starts = constant(self.starts, "ARRAY<BIGINT>")
         steps = constant([2**n for n in reversed(range(len(self).bit_length()))], "ARRAY<INT>")
         advance = f"IF(get({starts}, place + step) <= {key}, place + step, place)"

@@ -33,9 +33,8 @@ def lacking(text: str, other: str) -> list[tuple[int, int]]:
 
 
 def compared(spark, pairs):
-    texts = table(spark, pairs, before="string", after="string")
-    trees = texts.selectExpr(*(f"{merkle.tree(name)} AS {name}" for name in ("before", "after")))
-    return [row[0] for row in trees.selectExpr(merkle.compare("before", "after")).collect()]
+    found = merkle.compare_versions(table(spark, pairs, text="string", new="string"), "new")
+    return [row[0] for row in found.select("new_comparison").collect()]
 
 
 def test_roots_equal_a_plain_tree_and_differ_whenever_texts_do(spark):
