@@ -6,14 +6,25 @@ value's number of partners, so that rare values are not shrunk.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.concurrency import run_together
 from tallyfit.functions.sql_text import array_of, literal, quoted
 from tallyfit.operators.lookup import LookupTable, attach_all
-from tallyfit.sources.workspace import spool
+from tallyfit.sources.workspace import release, spool
+
+# The settings that are tried, on one fold in FOLDS.
+STRENGTHS = (5.0, 10.0, 20.0)
+MAX_SWEEPS = 3
+FOLDS = 5
+# Vectors that explain less of their own rows' squared residuals have merely shrunk to nothing.
+MIN_EXPLAINED = 0.004
 
 # Gauss-Jordan elimination of ``equations``, whose rows end in their right-hand side. The penalty
 # makes the matrix positive definite, so no pivot is zero.
@@ -58,6 +69,41 @@ def fit_pair_factors(
     The ridge penalty is ``strength`` times the residuals' root mean square, which makes it
     independent of the target's unit. Each sweep solves for the left and then the right vectors.
     """
+    pairs, spread = _store_pairs(rows, left, right, residual)
+    factors = next(islice(_alternate(pairs, spread, rank, strength), sweeps - 1, None))
+    release(pairs)
+    return factors
+
+
+def choose_settings(
+    rows: DataFrame, left: str, right: str, residual: str, id_column: str, rank: int = 4
+) -> dict[str, float]:
+    """The ``strength`` and ``sweeps`` whose vectors best predict a fold of ``rows`` left out."""
+    is_held = F.pmod(F.xxhash64(id_column), FOLDS) == 0
+    fitted, spread = _store_pairs(rows.where(~is_held), left, right, residual)
+    held, _ = _store_pairs(rows.where(is_held), left, right, residual)
+    both = fitted.selectExpr("*", "false AS is_held").union(held.selectExpr("*", "true"))
+    explained = [
+        f"nvl(try_divide(sum(IF({side}, pair_term * (2 * total - n * pair_term), 0)),"
+        f" sum(IF({side}, squares, 0))), 0)"
+        for side in ("NOT is_held", "is_held")
+    ]
+
+    def best_with(strength: float) -> tuple[float, float, float, int]:
+        trials = []
+        for factors in islice(_alternate(fitted, spread, rank, strength), MAX_SWEEPS):
+            own, unseen = factors.transform(both).selectExpr(*explained).first()
+            trials.append((min(own, MIN_EXPLAINED), unseen, strength, len(trials) + 1))
+        return max(trials)
+
+    searches = {str(strength): partial(best_with, strength) for strength in STRENGTHS}
+    *_, strength, sweeps = max(run_together(rows.sparkSession, searches).values())
+    release(fitted, held)
+    return {"strength": strength, "sweeps": sweeps}
+
+
+def _store_pairs(rows: DataFrame, left: str, right: str, residual: str) -> tuple[DataFrame, float]:
+    """The two keys and the moments of each pair, and the residuals' root mean square."""
     pairs, metrics = spool(
         rows.groupBy(left, right).agg(
             F.expr("count(*) AS n"),
@@ -66,15 +112,22 @@ def fit_pair_factors(
         ),
         spread="sqrt(sum(squares) / sum(n))",
     )
-    spread = metrics["spread"] or 1.0
+    return pairs, metrics["spread"] or 1.0
+
+
+def _alternate(
+    pairs: DataFrame, spread: float, rank: int, strength: float
+) -> Iterator[PairFactors]:
+    """The vectors after each further sweep."""
+    left, right = pairs.columns[:2]
     scale = literal(math.sqrt(spread) / 2**32)
     start = array_of(f"hash({quoted(right)}, {place}) * {scale}" for place in range(rank))
-    lefts = _solve(pairs.selectExpr("*", f"{start} AS vector"), left, rank, strength * spread)
-    rights = _solve(lefts.attach(pairs), right, rank, strength * spread)
-    for _ in range(sweeps - 1):
-        lefts = _solve(rights.attach(pairs), left, rank, strength * spread)
+    with_rights = pairs.selectExpr("*", f"{start} AS vector")
+    while True:
+        lefts = _solve(with_rights, left, rank, strength * spread)
         rights = _solve(lefts.attach(pairs), right, rank, strength * spread)
-    return PairFactors(lefts, rights, rank)
+        yield PairFactors(lefts, rights, rank)
+        with_rights = rights.attach(pairs)
 
 
 def _solve(pairs: DataFrame, key: str, rank: int, penalty: float) -> LookupTable:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit.analysis import PENALTY
 from tallyfit.events import EFFECT_KEYS, TARGET
 from tallyfit.functions.metrics import denoised
-from tallyfit.models.factors import fit_pair_factors
+from tallyfit.models.factors import choose_settings, fit_pair_factors
 from tallyfit.models.stacking import fit_classifier, fit_regressor
 from tallyfit.plans.inputs import fit_standard_model, load_split
 
@@ -33,7 +33,8 @@ def actor_pair_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every modelled event, what its pair of actors adds to the standard model's prediction."""
     predictions = fit_standard_model(spark, data_dir, "row_id").predictions()
     train = predictions.where("NOT is_test").selectExpr("*", f"{TARGET} - pred AS residual")
-    factors = fit_pair_factors(train, "actor1", "actor2", "residual")
+    columns = ("actor1", "actor2", "residual")
+    factors = fit_pair_factors(train, *columns, **choose_settings(train, *columns, "row_id"))
     return factors.transform(predictions).select(
         "row_id", "is_test", TARGET, denoised("pred", "additive_pred"), "pair_term"
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.events import EFFECT_KEYS
-from tallyfit.models.factors import fit_pair_factors
+from tallyfit.models.factors import choose_settings, fit_pair_factors
 from tallyfit.models.forecast import forecast_last_year
 from tallyfit.models.stacking import fit_classifier, fit_regressor
 from tallyfit.plans import experiments, learning, over_time
@@ -91,6 +91,16 @@ def test_pair_factors_recover_a_pure_interaction(spark):
     assert explained.selectExpr("max(abs(residual - pair_term))").first()[0] < 0.3
 
 
+def test_pair_factors_of_noise_are_shrunk_harder_but_not_to_nothing(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 10 AS one", "id div 10 % 10 AS other")
+    residuals = ("IF(one % 2 = other % 2, 3D, -3D)", "hash(id, 1) / 1e9")
+    settings = [
+        choose_settings(rows.selectExpr("*", f"{residual} AS r"), "one", "other", "r", "id")
+        for residual in residuals
+    ]
+    assert [chosen["strength"] for chosen in settings] == [5, 10]
+
+
 def test_joint_effects_satisfy_the_normal_equations(spark, scenario_dir, at_any_size):
     data_dir = scenario_dir("odd_tables")
     train = sql_frame(f"WITH {SPLIT} FROM train", data_dir)
