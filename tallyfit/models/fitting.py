@@ -186,7 +186,7 @@ def fit_models(
     tables = {}
     for done, key in enumerate(keys):
         if done and (needed := _needed(models, keys[done:])) != _needed(models, keys[done - 1 :]):
-            attached.keep(needed)
+            attached.keep(needed, store=len(keys) - done > 2)
         tables[key] = LookupTable.measure(_estimate(attached.reusable(), key, target, models), key)
         counts = [f"counts AS {_counts_column(key)}"] if with_counts else []
         attached.add(tables[key].select(_effects_column(key), *counts))
@@ -206,8 +206,10 @@ class _AttachedRows:
         self._base_is_stored = True
         self._broadcast: list[LookupTable] = []
 
-    def keep(self, condition: str) -> None:
+    def keep(self, condition: str, store: bool) -> None:
+        """Go on with some of the rows. If many scans remain, it pays to ``store`` them apart."""
         self.rows, self._base = self.rows.where(condition), self._base.where(condition)
+        self._base_is_stored &= not store
 
     def add(self, table: LookupTable) -> None:
         if table.broadcastable:

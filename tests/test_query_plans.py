@@ -50,16 +50,16 @@ def test_support_counts_come_with_the_effects(spark):
 
 
 @pytest.mark.parametrize("name", ["model_leaderboard", "rmse"])
-def test_the_events_are_stored_once(spark, monkeypatch, name):
-    paths, write = [], DataFrameWriter.parquet
+def test_only_test_rows_are_stored_twice(spark, monkeypatch, name):
+    sizes, write = [], DataFrameWriter.parquet
 
     def watched(writer, path, **options):
-        paths.append(path)
         write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     jobs()[name](spark, sample_dir("sf0.001"))
-    assert len(paths) == 1
+    assert sum(sizes[1:]) < 0.11 * sizes[0]
 
 
 def test_sketches_are_merged_in_groups_before_they_meet(spark):
