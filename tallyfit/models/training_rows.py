@@ -32,7 +32,7 @@ def count_unknown(target: str) -> str:
 def require_known(target: str, n_unknown: int) -> None:
     """Refuse rows without a target: they would count towards a group's size but not its total."""
     if n_unknown:
-        raise ValueError(f"{target!r} is null or NaN in {n_unknown} rows; drop them first")
+        raise ValueError(f"{target!r} is null in {n_unknown} rows (NaN included); drop them first")
 
 
 def store_residuals(

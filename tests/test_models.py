@@ -138,3 +138,9 @@ def test_models_fitted_together_must_share_a_key_order(split):
     specs = {1: ModelSpec.of(["country", "actor1"]), 2: ModelSpec.of(["actor1", "country"])}
     with pytest.raises(ValueError, match="do not follow the order"):
         fit_models(split, specs, TARGET)
+
+
+def test_a_nan_target_is_refused_like_a_null_one(spark):
+    rows = spark.range(3).selectExpr("id", "IF(id = 0, double('NaN'), id) AS y", "false AS is_test")
+    with pytest.raises(ValueError, match="'y' is null in 1 rows"):
+        fit_model(rows, ModelSpec.of(["id"]), "y")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.operators import splitting, strata
+from tallyfit.operators.cleaning import drop_incomplete
 from tallyfit.operators.histograms import centred_histogram, tidy_histogram
 from tallyfit.operators.lookup import BROADCAST_BYTES_SETTING, LookupTable
 from tallyfit.operators.ordering import running_total, top_k
@@ -147,3 +148,9 @@ def test_centred_bins_straddle_multiples_of_the_width(deaths):
 def test_a_histogram_skips_values_that_are_not_finite(spark):
     rows = small_table(spark, [(2.0,), (2.0,), (None,), (math.nan,), (math.inf,)], "y DOUBLE")
     assert tidy_histogram(rows, "y").collect() == [(0, 2.0, 2.0, 2)]
+
+
+def test_nan_is_missing_but_its_spelling_and_infinity_are_not(spark):
+    rows = [(1, 0.5, "NaN"), (2, float("nan"), "a"), (3, None, "a"), (4, float("inf"), "")]
+    complete = drop_incomplete(small_table(spark, rows, "no INT, x DOUBLE, y STRING"), ["x", "y"])
+    assert [row.no for row in complete.collect()] == [1, 4]
