@@ -45,20 +45,28 @@ def pack(docs: DataFrame, bpe: ByteBpe, sequence_length: int, separator_id: int)
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    size = f"{sequence_length}L"
+    # While they are stored and shuffled, ids take no more bytes than the vocabulary needs.
+    compact = np.min_scalar_type(max(bpe.size - 1, separator_id))
+
+    def widen(ids: pa.Array) -> pa.Array:
+        content, bounds = flat_bytes(ids)
+        return binary_array(content.view(compact).astype(ID), bounds // compact.itemsize)
+
+    size, width = f"{sequence_length}L", compact.itemsize
     sequences = f"sequence(position DIV {size}, (position + doc_tokens - 1) DIV {size})"
     return (
-        _end_to_end(spool(_placed_on_curve(docs, bpe, separator_id), codec="zstd").rows)
+        _end_to_end(spool(_placed_on_curve(docs, bpe, separator_id, compact), codec="zstd").rows)
         .selectExpr("*", f"explode({sequences}) AS sequence_id")
         .selectExpr(
             "doc_id",
             f"greatest(sequence_id * {size} - position, 0) AS start",
             f"least((sequence_id + 1) * {size} - position, doc_tokens) - start AS length",
-            f"substring(ids, int(start * {ID.itemsize} + 1), int(length * {ID.itemsize})) AS ids",
+            f"substring(ids, int(start * {width} + 1), int(length * {width})) AS ids",
             "doc_tokens",
             "sequence_id",
             f"position + start - sequence_id * {size} AS offset",
         )
+        .withColumn("ids", chunked_udf(docs.sparkSession, widen, "BINARY")("ids"))
     )
 
 
@@ -98,14 +106,16 @@ def curve_places(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_index(cells, BITS_PER_AXIS)
 
 
-def _placed_on_curve(docs: DataFrame, bpe: ByteBpe, separator_id: int) -> DataFrame:
+def _placed_on_curve(
+    docs: DataFrame, bpe: ByteBpe, separator_id: int, compact: np.dtype
+) -> DataFrame:
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(bpe)
 
     def tokenize_and_place(texts: pa.Array) -> pa.Array:
         content, bounds = flat_bytes(encoder.value.encode(texts))
         ids, offsets = content.view(ID), bounds // ID.itemsize
-        separated = np.insert(ids, offsets[1:], separator_id)
+        separated = np.insert(ids.astype(compact), offsets[1:], separator_id)
         packed = binary_array(separated, offsets + np.arange(len(offsets)))
         return pa.StructArray.from_arrays([packed, curve_places(ids, offsets)], ["ids", "place"])
 
@@ -113,7 +123,7 @@ def _placed_on_curve(docs: DataFrame, bpe: ByteBpe, separator_id: int) -> DataFr
     return docs.select("doc_id", placed.alias("placed")).selectExpr(
         "doc_id",
         f"shiftleft(placed.place, {TIE_BITS}) + pmod(xxhash64(doc_id), {2**TIE_BITS}) AS key",
-        f"length(placed.ids) DIV {ID.itemsize} AS doc_tokens",
+        f"length(placed.ids) DIV {compact.itemsize} AS doc_tokens",
         "placed.ids",
     )
 
