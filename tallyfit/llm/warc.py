@@ -40,6 +40,10 @@ def read_warc(
     the reader, which skips the payloads of other records, or of all without ``payload``. For this,
     filter pushdown to Python sources is switched on in the session. A folder without archives gives
     no rows, and a damaged file an error.
+
+    A task reads whole files, which suits the usual ones of about 1 GB. With ``splitFiles=True``,
+    tasks share files in parts of up to ``maxPartitionBytes``. The rows are the same, unless a cut
+    falls into a payload that is itself an archive; then the read fails.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")

@@ -2,6 +2,7 @@
 
 import io
 import re
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -24,6 +25,9 @@ _FIELD = re.compile(r"^([^:\s]+):[ \t]*(.*?)[ \t]*\r?$", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+# What a gzip member starts with, and what lies around the border of two plain records.
+_GZIP_MAGIC, _RECORD_END, _VERSION = b"\x1f\x8b\x08", b"\r\n\r\n", b"WARC/1."
+_SEARCH_BYTES, _PROBE_BYTES = 2**16, 2**12
 
 Record = dict[str, Any]
 
@@ -69,6 +73,32 @@ def read_records(
             yield record
 
 
+def next_record_start(file: BinaryIO, start: int, end: int, gzipped: bool) -> int:
+    """The first place from ``start`` on that looks like the start of a record, or else ``end``.
+
+    An archive within a payload looks the same. Reading up to such a place cuts the outer record
+    off, so the mistake raises an error and never passes unseen.
+    """
+    if start == 0:
+        return 0
+    mark, lead = (_GZIP_MAGIC, 0) if gzipped else (_RECORD_END + _VERSION, len(_RECORD_END))
+    for offset in range(max(start - lead, 0), end, _SEARCH_BYTES):
+        file.seek(offset)
+        for match in re.finditer(re.escape(mark), file.read(_SEARCH_BYTES + len(mark) - 1)):
+            place = offset + match.start() + lead
+            if not gzipped or _inflates_to_record(file, place):
+                return min(place, end)
+    return end
+
+
+def _inflates_to_record(file: BinaryIO, place: int) -> bool:
+    file.seek(place)
+    try:
+        return zlib.decompressobj(31).decompress(file.read(_PROBE_BYTES), len(_VERSION)) == _VERSION
+    except zlib.error:
+        return False
+
+
 def _read_head(stream: BinaryIO, limit: int) -> bytes:
     """The lines up to and including the first blank one."""
     lines = []

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,7 +22,13 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfit.llm.warc_records import HEADER_COLUMNS, Record, format_record, read_records
+from tallyfit.llm.warc_records import (
+    HEADER_COLUMNS,
+    Record,
+    format_record,
+    next_record_start,
+    read_records,
+)
 
 # The columns that are known before a payload is touched, and so can be filtered on while reading.
 HEADER_TYPES = dict.fromkeys(HEADER_COLUMNS.values(), "STRING") | {
@@ -71,13 +78,52 @@ class WarcSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class Split(NamedTuple):
+    """The records of a file that begin from byte ``start`` on, and before ``end``."""
+
+    path: str
+    start: int
+    end: int
+
+
+@dataclass
+class Splits(api.InputPartition):
+    """What one task reads."""
+
+    splits: list[Split]
+
+
 @dataclass
-class Files(api.InputPartition, api.WriterCommitMessage):
-    """The files that one task reads or has written."""
+class Files(api.WriterCommitMessage):
+    """The files that one task has written."""
 
     paths: list[str]
 
 
+class _Stretch(io.RawIOBase):
+    """An open file, placed at ``start``, that seems to stop at ``end``."""
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        self._file, self._place, self._end = file, start, end
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._place = offset + (0, self._place, self._end)[whence]
+        return self._place
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._end - self._place)
+        content = self._file.read_at(wanted, self._place) if wanted > 0 else b""
+        buffer[: len(content)] = content
+        self._place += len(content)
+        return len(content)
+
+
 class _OnFileSystem:
     def __init__(self, options: dict[str, str]):
         self.options = options
@@ -101,23 +147,26 @@ class WarcReader(_OnFileSystem, api.DataSourceReader):
         self._filters = [test for test in filters if _column(test) in HEADER_TYPES]
         return [test for test in filters if _column(test) not in HEADER_TYPES]
 
-    def partitions(self) -> list[Files]:
-        """Deal whole files to tasks, largest first; a gzip stream cannot be entered half-way."""
+    def partitions(self) -> list[Splits]:
+        """Deal files to tasks, largest first: whole, or in parts with the option ``splitFiles``."""
         files = sorted(self._list(), key=lambda file: (-file.size, file.path))
-        even_share = sum(file.size for file in files) / int(self.options.get("minPartitions", 1))
+        even_share = sum(file.size for file in files) // int(self.options.get("minPartitions", 1))
         limit = min(int(self.options.get("maxPartitionBytes", PARTITION_BYTES)), even_share)
-        partitions, filled = [Files([])], 0
+        partitions, filled = [Splits([])], 0
         for file in files:
-            if filled and filled + file.size > limit:
-                partitions.append(Files([]))
-                filled = 0
-            partitions[-1].paths.append(file.path)
-            filled += file.size
+            step = max(limit if self._is_set("splitFiles", False) else file.size, 1)
+            for start in range(0, file.size, step):
+                size = min(step, file.size - start)
+                if filled and filled + size > limit:
+                    partitions.append(Splits([]))
+                    filled = 0
+                partitions[-1].splits.append(Split(file.path, start, start + size))
+                filled += size
         return partitions
 
-    def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Splits) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for record in chain.from_iterable(map(self._records, partition.paths)):
+        for record in chain.from_iterable(map(self._records, partition.splits)):
             records.append(record)
             size += _HEADER_BYTES + len(record.get("payload", b""))
             if size >= BATCH_BYTES:
@@ -132,15 +181,24 @@ class WarcReader(_OnFileSystem, api.DataSourceReader):
         found = system.get_file_info(fs.FileSelector(path, recursive=True))
         return [f for f in found if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
 
-    def _records(self, path: str) -> Iterator[Record]:
-        with_payload = self.options.get("payload", "true").lower() == "true"
-        with io.BufferedReader(self.location[0].open_input_file(path), 2**16) as file:
-            stream = gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(".gz") else file
+    def _records(self, split: Split) -> Iterator[Record]:
+        gzipped = split.path.endswith(".gz")
+        with self.location[0].open_input_file(split.path) as file:
+            start = next_record_start(file, split.start, split.end, gzipped)
+            if start == split.end:
+                return
+            end = next_record_start(file, split.end, file.size(), gzipped)
+            stored = io.BufferedReader(_Stretch(file, start, end), 2**16)
+            stream = gzip.GzipFile(fileobj=stored, mode="rb") if gzipped else stored
             try:
-                for record in read_records(stream, self._passes, with_payload):
-                    yield record | {"file": path}
+                for record in read_records(stream, self._passes, self._is_set("payload", True)):
+                    yield record | {"file": split.path}
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                raise ValueError(f"{path} is damaged: {error}") from error
+                advice = "; if it holds archives, turn splitFiles off" if end < file.size() else ""
+                raise ValueError(f"{split.path} is damaged: {error}{advice}") from error
+
+    def _is_set(self, option: str, default: bool) -> bool:
+        return self.options.get(option, str(default)).lower() == "true"
 
     def _passes(self, record: Record) -> bool:
         return all(_holds(test, record) for test in self._filters if _column(test) in record)

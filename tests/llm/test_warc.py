@@ -4,15 +4,17 @@ import gzip
 import io
 import re
 from base64 import b32encode
+from functools import partial
 from hashlib import sha1
+from itertools import pairwise
 
 import pytest
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from tallyfit.llm import jobs, warc
 from tallyfit.llm.jobs_sql import PAGE_ARCHIVE_SQL
 from tallyfit.llm.warc_records import format_record, read_records
-from tallyfit.llm.warc_source import WarcReader
+from tallyfit.llm.warc_source import Split, Splits, WarcReader
 from tests.llm.support import ODD_TEXTS, prose, sql_rows, table
 from tests.support import assert_same_rows, physical_plan
 
@@ -35,6 +37,12 @@ def pages(spark, rows):
     return table(spark, rows, page_id="int64", url="string", html="string")
 
 
+def payloads_in(path, *cuts: int) -> list[bytes]:
+    reader = WarcReader({"path": path.as_uri()}, StructType().add("payload", BinaryType()))
+    splits = [Split(str(path), *part) for part in pairwise([0, *cuts, path.stat().st_size])]
+    return [row["payload"] for batch in reader.read(Splits(splits)) for row in batch.to_pylist()]
+
+
 @pytest.fixture
 def foreign(tmp_path) -> str:
     (tmp_path / "crawl 1").mkdir()
@@ -106,7 +114,47 @@ def test_small_files_share_a_partition(tmp_path):
     for name, size in {"a": 900, "b": 300, "c": 100, "d": 90, "e": 80}.items():
         (tmp_path / f"{name}.warc").write_bytes(bytes(size))
     reader = WarcReader({"path": tmp_path.as_uri(), "maxPartitionBytes": "400"}, StructType())
-    assert ["".join(path[-6] for path in p.paths) for p in reader.partitions()] == ["a", "bc", "de"]
+    names = ["".join(split.path[-6] for split in task.splits) for task in reader.partitions()]
+    assert names == ["a", "bc", "de"]
+
+
+@pytest.mark.parametrize(
+    ("name", "per_record", "per_file"),
+    [
+        ("a.warc", bytes, bytes),
+        ("a.warc.gz", gzip.compress, bytes),
+        ("a.warc.gz", partial(gzip.compress, compresslevel=0), bytes),
+        ("a.warc.gz", bytes, gzip.compress),
+    ],
+)
+def test_a_cut_at_any_byte_gives_each_record_once(tmp_path, name, per_record, per_file):
+    payloads = [b"", b"\x1f\x8b\x08" + gzip.compress(b"other"), b"WARC\r\n\r\nWARC", b"last"]
+    records = (per_record(format_record({"payload": payload})) for payload in payloads)
+    size = (tmp_path / name).write_bytes(per_file(b"".join(records)))
+    for cut in range(1, size):
+        assert payloads_in(tmp_path / name, cut) == payloads
+    assert payloads_in(tmp_path / name, *range(1, size)) == payloads
+
+
+@pytest.mark.parametrize(
+    ("name", "stored"), [("a.warc", bytes), ("a.warc.gz", partial(gzip.compress, compresslevel=0))]
+)
+def test_a_cut_into_a_nested_archive_is_an_error(tmp_path, name, stored):
+    (tmp_path / name).write_bytes(stored(format_record({"payload": (inner := stored(FOREIGN))})))
+    assert payloads_in(tmp_path / name) == [inner]
+    with pytest.raises(ValueError, match="turn splitFiles off"):
+        payloads_in(tmp_path / name, 5)
+
+
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_tasks_share_one_large_file(spark, tmp_path, compression):
+    rows = [(n, "http://a.example/", prose(n, 100_000 if n == 9 else 300)) for n in range(400)]
+    records = warc.page_records(pages(spark, rows)).coalesce(1)
+    warc.write_warc(records, str(tmp_path), compression=compression)
+    read = warc.read_warc(spark, str(tmp_path), splitFiles=True, minPartitions=8)
+    found = read.selectExpr("string(payload)", "spark_partition_id()").collect()
+    assert sorted(html for html, _ in found) == sorted(html for *_, html in rows)
+    assert len({task for _, task in found}) >= 4
 
 
 # These archives are corrupted on purpose.
