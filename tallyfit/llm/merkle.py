@@ -1,12 +1,11 @@
 """Fingerprint documents by Merkle trees, in SQL expressions alone.
 
-A text is made of sections, these of paragraphs, and these of clauses; each node's hash is that of
-its children's hashes. A clause ends after punctuation, and a paragraph at a line feed. A section
-ends after a blank paragraph, and also after one whose hash starts with certain digits, so that a
-text without blank lines has sections too and an insertion moves no boundary but its own.
-
-Two texts are equal exactly if their roots are. Otherwise a comparison descends only into the
-branches that the other text lacks, down to the edited paragraphs and the edited clauses in them.
+The leaves are a text's paragraphs, which end at line feeds. A section ends after a blank paragraph,
+and also after one whose hash starts with certain digits, so that a text without blank lines has
+sections too and an insertion moves no boundary but its own. The root is the hash of the sections'
+hashes. Two texts are equal exactly if their roots are. Otherwise a comparison descends only into
+the sections that the other text lacks, and finds the edited paragraphs there. Each leaf also carries
+one number per clause, which tells how much of an edited paragraph has survived.
 
 Functions of texts and trees take and return SQL, such as a column name.
 """
@@ -20,9 +19,9 @@ from tallyfit.llm.tables import TEXT
 
 # Hashes below this end a section: one paragraph in eight.
 _SECTION_END_BELOW = "2"
-# The marks that end a clause in Latin, Chinese and Japanese, Arabic and Indic writing.
-PUNCTUATION = ".,;:!?。，、；：！？،؛؟।"
-_CLAUSE = rf"(?s)(?=.)[^\n{PUNCTUATION}]*+[{PUNCTUATION}]*+\n?"
+# A clause ends after punctuation of any script, or where its length would outgrow a byte.
+_CLAUSE = r"(?s)(?=.)\P{Po}{0,250}+\p{Po}{0,5}+"
+_LENGTH_MASK = 255
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -41,95 +40,81 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     Each of these ``versions`` gives the column ``<version>_comparison``. Columns that already have
     such a name are replaced; in all else, rows are treated as in :func:`fingerprint_documents`.
     """
-    trees = {f"{name}_comparison": tree(f"make_valid_utf8({quoted(name)})") for name in versions}
-    compared = {name: F.expr(compare("fingerprint", quoted(name))) for name in trees}
-    grown = {name: F.expr(sql) for name, sql in ({"fingerprint": tree(TEXT)} | trees).items()}
-    roots = {"fingerprint": F.col("fingerprint.root")}
-    return docs.withColumns(grown).withColumns(compared | roots)
+    trees = {name: tree(f"make_valid_utf8({quoted(name)})") for name in versions}
+    compared = {f"{name}_comparison": F.expr(compare("fingerprint", trees[name])) for name in trees}
+    with_tree = docs.withColumn("fingerprint", F.expr(tree(TEXT)))
+    return with_tree.withColumns(compared | {"fingerprint": F.col("fingerprint.root")})
 
 
 def tree(text: str) -> str:
     """A struct of the ``root`` hash, the paragraphs' ``n_chars``, and the ``sections``.
 
-    A section has ``paragraphs``, and a paragraph ``clauses``. Each of the three has its ``hash``,
-    ``start`` and exclusive ``end`` in code points. Hashes are SHA-256 in hex, prefixed by level so
-    that none passes for one of another level.
+    A section has its ``hash`` and ``paragraphs``; a paragraph its ``hash``, ``start`` and exclusive
+    ``end`` in code points. Hashes are SHA-256 in hex, prefixed by level so that none passes for
+    one of another level. A paragraph's ``clauses`` are integers: 56 bits of hash and 8 of length.
     """
-    clause = """struct(sha2(concat('clause:', trim(TRAILING '\\n' FROM piece)), 256) AS hash,
-        starts[i] AS start, starts[i + 1] - int(endswith(piece, '\\n')) AS end)"""
-    ends_paragraph = "endswith(pieces[i], '\\n')"
-    ends_section = f"""twigs[i].hash < '{_SECTION_END_BELOW}'
-        OR twigs[i].clauses[0].hash IN (sha2('clause:', 256), sha2('clause:\\r', 256))"""
+    clauses = f"""transform(regexp_extract_all(line, {literal(_CLAUSE)}, 0),
+        clause -> xxhash64(clause) & ~{_LENGTH_MASK} | length(clause))"""
+    leaf = f"""struct(sha2(concat('paragraph:', line), 256) AS hash,
+        starts[i] AS start, starts[i + 1] - 1 AS end, {clauses} AS clauses)"""
+    ends_section = f"""i = 0 OR i = size(leaves) OR lines[i - 1] IN ('', '\\r')
+        OR leaves[i - 1].hash < '{_SECTION_END_BELOW}'"""
+    section = let(
+        {"members": "transform(sequence(cuts[n - 1], cuts[n] - 1), i -> leaves[i])"},
+        f"struct({_hash('section', 'members')} AS hash, members AS paragraphs)",
+    )
     return let(
         {
-            "pieces": f"regexp_extract_all(concat(nvl({text}, ''), '\\n'), {literal(_CLAUSE)}, 0)",
-            "starts": running_sum("transform(pieces, piece -> length(piece))"),
-            "leaves": f"transform(pieces, (piece, i) -> {clause})",
-            "twigs": _parents("paragraph", "leaves", "clauses", ends_paragraph),
-            "branches": _parents("section", "twigs", "paragraphs", ends_section),
+            "lines": f"split(nvl({text}, ''), '\\n')",
+            "starts": running_sum("transform(lines, line -> length(line) + 1)"),
+            "leaves": f"transform(lines, (line, i) -> {leaf})",
+            "cuts": f"filter(sequence(0, size(leaves)), i -> {ends_section})",
+            "branches": f"transform(sequence(1, size(cuts) - 1), n -> {section})",
         },
         f"""struct({_hash("document", "branches")} AS root,
-            bigint(element_at(starts, -1) - size(twigs)) AS n_chars, branches AS sections)""",
+            bigint(element_at(starts, -1) - size(lines)) AS n_chars, branches AS sections)""",
     )
 
 
 def compare(old_tree: str, new_tree: str) -> str:
-    """A struct of ``new_root``, ``equal``, ``likeness`` and the spans of the edits.
+    """A struct of ``new_root``, ``equal``, ``likeness`` and paragraphs ``removed`` and ``added``.
 
-    ``removed`` and ``added`` are whole paragraphs; ``removed_clauses`` and ``added_clauses`` narrow
-    them down. What only moved or was repeated is no edit. The likeness is the share of both texts'
-    characters that lies in unedited clauses, line feeds aside; it is 1 for equal texts, empty ones
-    too. If either tree is null, so is the result.
+    A paragraph that only moved or was repeated is no edit. The likeness is the share of both
+    texts' characters, line feeds aside, that lies in unedited paragraphs or in the distinct clauses
+    that the removed and added paragraphs have in common. It is 1 for equal texts, empty ones too.
+    If either tree is null, so is the result.
     """
-    edited = "aggregate(concat(lost.clauses, gained.clauses), 0L, (n, c) -> n + c.end - c.start)"
-    unedited = f"nvl(1 - try_divide({edited}, was.n_chars + now.n_chars), 0)"
-    result = f"""struct(now.root AS new_root, was.root = now.root AS equal,
-        IF(was.root = now.root, 1D, {unedited}) AS likeness,
-        lost.paragraphs AS removed, gained.paragraphs AS added,
-        lost.clauses AS removed_clauses, gained.clauses AS added_clauses)"""
-    compared = _with_both(result, lost=_edits("was", "now"), gained=_edits("now", "was"))
-    known = f"IF(was IS NULL OR now IS NULL, NULL, {compared})"
-    return _with_both(known, was=old_tree, now=new_tree)
-
-
-def _parents(level: str, nodes: str, field: str, is_last: str) -> str:
-    """Group ``nodes`` under parents, each of which ends with a node ``i`` that ``is_last``."""
-    parent = let(
-        {"members": f"transform(sequence(nvl(get(lasts, n - 1), -1) + 1, to), i -> {nodes}[i])"},
-        f"""struct({_hash(level, "members")} AS hash,
-            members[0].start AS start, {nodes}[to].end AS end, members AS {field})""",
+    edited = "aggregate(concat(removed, added), 0L, (sum, p) -> sum + p.end - p.start)"
+    common = "array_intersect(flatten(removed.clauses), flatten(added.clauses))"
+    survived = f"aggregate({common}, 0L, (sum, clause) -> sum + (clause & {_LENGTH_MASK}))"
+    unedited = f"nvl(1 - try_divide({edited} - 2 * {survived}, was.n_chars + now.n_chars), 0)"
+    compared = let(
+        {"removed": _edits("was", "now"), "added": _edits("now", "was")},
+        f"""struct(now.root AS new_root, was.root = now.root AS equal,
+            IF(was.root = now.root, 1D, {unedited}) AS likeness,
+            {_spans("removed")} AS removed, {_spans("added")} AS added)""",
     )
-    final = f"size({nodes}) - 1"
-    lasts = f"filter(sequence(0, {final}), i -> i = {final} OR {is_last})"
-    return let({"lasts": lasts}, f"transform(lasts, (to, n) -> {parent})")
+    both = f"(was, now) -> IF(was IS NULL OR now IS NULL, NULL, {compared})"
+    return f"zip_with(array({old_tree}), array({new_tree}), {both})[0]"
 
 
 def _edits(own_tree: str, other_tree: str) -> str:
-    """The spans of the ``paragraphs`` and ``clauses`` of one tree that the other tree lacks."""
-    sections = _lacking(f"{own_tree}.sections", f"{other_tree}.sections")
-    differing = f"IF({own_tree}.root = {other_tree}.root, array(), flatten({sections}.paragraphs))"
-    others = f"flatten({other_tree}.sections.paragraphs)"
-    clauses = _lacking("flatten(edited.clauses)", f"flatten({others}.clauses)")
-    return let(
-        {"edited": _lacking(differing, others)},
-        f"struct({_spans('edited')} AS paragraphs, {_spans(clauses)} AS clauses)",
+    """The paragraphs of one tree that the other tree lacks."""
+    differing = _lacking(f"{own_tree}.sections", f"{other_tree}.sections")
+    paragraphs = _lacking(
+        f"flatten({differing}.paragraphs)", f"flatten({other_tree}.sections.paragraphs)"
     )
+    return f"IF({own_tree}.root = {other_tree}.root, array(), {paragraphs})"
 
 
-def _spans(nodes: str) -> str:
-    return f"transform({nodes}, span -> struct(span.start AS start, span.end AS end))"
+def _spans(paragraphs: str) -> str:
+    return f"transform({paragraphs}, p -> struct(p.start AS start, p.end AS end))"
 
 
 def _hash(level: str, children: str) -> str:
     return f"sha2(concat_ws(':', '{level}', {children}.hash), 256)"
 
 
-def _with_both(result: str, **values: str) -> str:
-    """Like ``let`` for two independent values, which Spark then resolves side by side."""
-    first, second = values.values()
-    return f"zip_with(array({first}), array({second}), ({', '.join(values)}) -> {result})[0]"
-
-
 def _lacking(nodes: str, others: str) -> str:
     """The nodes whose hash none of the others has, by binary search in their sorted hashes."""
     advance = "IF(get(known, place + step) <= node.hash, place + step, place)"

@@ -12,25 +12,19 @@ from tallyfit.llm.__main__ import main
 from tests.llm.support import assert_plan_lacks, documents, prose, table, with_odd_rows
 
 LONG = "\n".join(prose(n, 4) for n in range(30_000))
-ONE_PARAGRAPH = LONG.replace("\n", ". ")
 
 
 def digest(*parts: str) -> str:
     return sha256(":".join(parts).encode()).hexdigest()
 
 
-def clauses(line: str) -> list[str]:
-    return re.split(f"(?<=[{merkle.PUNCTUATION}])(?=[^{merkle.PUNCTUATION}])", line)
-
-
 def plain_root(text: str) -> str:
     sections = [[]]
     for line in text.split("\n"):
-        paragraph = digest("paragraph", *(digest("clause", part) for part in clauses(line)))
-        sections[-1].append(paragraph)
-        if line in ("", "\r") or paragraph[0] in "01":
+        sections[-1].append(leaf := digest("paragraph", line))
+        if line in ("", "\r") or leaf[0] in "01":
             sections.append([])
-    return digest("document", *(digest("section", *parts) for parts in sections if parts))
+    return digest("document", *(digest("section", *leaves) for leaves in sections if leaves))
 
 
 def lacking(text: str, other: str) -> list[tuple[int, int]]:
@@ -39,9 +33,13 @@ def lacking(text: str, other: str) -> list[tuple[int, int]]:
     return [(at, at + len(line)) for at, line in zip(starts, lines) if line not in known]
 
 
-def lacking_clauses(text: str, other: str) -> list[str]:
-    known = {part for line in other.split("\n") for part in clauses(line)}
-    return [part for line in text.split("\n") for part in clauses(line) if part not in known]
+def plain_likeness(old: str, new: str) -> float:
+    sides = [[a[start:end] for start, end in lacking(a, b)] for a, b in ((old, new), (new, old))]
+    cut = re.compile("[^.,。]{0,250}[.,。]{0,5}").findall
+    removed, added = ({clause for line in side for clause in cut(line)} for side in sides)
+    edited = sum(map(len, sides[0] + sides[1])) - 2 * sum(map(len, removed & added))
+    total = len((old + new).replace("\n", ""))
+    return 1 - edited / total if total else float(old == new)
 
 
 def compared(spark, pairs):
@@ -50,9 +48,7 @@ def compared(spark, pairs):
 
 
 def test_roots_equal_a_plain_tree_and_differ_whenever_texts_do(spark):
-    texts = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "a\r\nb", "ab", LONG, LONG + "."]
-    texts += ["a.b", "a.\nb", "a\n.b", "a. b", "...", "a\r\n\r\nb?!\r\n", "一。二", ONE_PARAGRAPH]
-    rows = with_odd_rows(texts)
+    rows = with_odd_rows(["a\nb", "b\na", "a\nb\n", "a\n\nb", "a\r\nb", "ab", LONG, LONG + "."])
     found = merkle.fingerprint_documents(documents(spark, rows)).select("doc_id", "fingerprint")
     roots = found.collect()
     assert roots == [(n, plain_root(text or "")) for n, text in rows]
@@ -74,21 +70,19 @@ def test_comparisons_equal_a_plain_search_for_missing_paragraphs(spark):
     assert found == [(lacking(old, new), lacking(new, old)) for old, new in pairs]
 
 
-def test_an_edit_within_a_paragraph_is_narrowed_to_its_clause(spark):
+def test_the_unedited_clauses_of_an_edited_paragraph_still_count(spark):
     (result,) = compared(spark, [("One, two. End.", "One, three. End.")])
     assert (result.removed, result.added) == ([(0, 14)], [(0, 16)])
-    assert (result.removed_clauses, result.added_clauses) == ([(4, 9)], [(4, 11)])
     assert result.likeness == pytest.approx(18 / 30)
 
 
-def test_comparisons_equal_a_plain_search_for_missing_clauses(spark):
-    chance, parts = random.Random(1), ["a", "é😀", " ", ".", ", ", "。", "\n", "\r\n"]
+def test_likeness_equals_a_plain_count_of_what_survived(spark):
+    chance, parts = random.Random(1), ["a", "é😀", " ", ".", ", ", "。", "\n", "\r\n", "😀" * 200]
     texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(200)]
-    changed = ONE_PARAGRAPH[:200_000] + "x" + ONE_PARAGRAPH[200_000:]
-    pairs = [*zip(texts, texts[1:]), (ONE_PARAGRAPH, changed)]
-    for (old, new), result in zip(pairs, compared(spark, pairs), strict=True):
-        assert [old[slice(*span)] for span in result.removed_clauses] == lacking_clauses(old, new)
-        assert [new[slice(*span)] for span in result.added_clauses] == lacking_clauses(new, old)
+    line = LONG.replace("\n", ". ")
+    pairs = [*zip(texts, texts[1:]), (line, line[:200_000] + "x" + line[200_000:])]
+    found = [result.likeness for result in compared(spark, pairs)]
+    assert found == pytest.approx([plain_likeness(old, new) for old, new in pairs])
 
 
 def test_likeness_of_empty_moved_and_unrelated_texts(spark):
