@@ -28,7 +28,7 @@ from tallyfit.functions.sql_text import literal, quoted
 from tallyfit.models.fitting import Fit, fit_models
 from tallyfit.models.spec import ModelSpec, Stage
 from tallyfit.models.training_rows import ROW_NO, store_for_fitting
-from tallyfit.models.tuning import best_penalty, holdout_curve
+from tallyfit.models.tuning import KeyMoments, best_penalty, holdout_curve
 from tallyfit.operators.cleaning import drop_outliers
 from tallyfit.operators.splitting import stratified_split
 from tallyfit.sources.store import Store
@@ -110,6 +110,11 @@ def hold_out(complete: DataFrame, seed: int = SEED) -> DataFrame:
     return stratified_split(frame, TARGET, "id", TEST_SHARE, {"is_test": seed})
 
 
+def country_moments(split: DataFrame) -> KeyMoments:
+    """The one aggregation that the tuning curve, the mean and the country effects follow from."""
+    return KeyMoments.measure(split, "country", TARGET)
+
+
 def tuning_curve(split: DataFrame, strict: bool = True) -> DataFrame:
     """The test ``rmse`` of the shrunk country model for each ``lam`` of the grid."""
     return holdout_curve(split, "country", TARGET, PENALTY_GRID, strict)
@@ -120,10 +125,12 @@ def store_split(split: DataFrame, keys: Sequence[str] = EFFECT_KEYS) -> DataFram
     return store_for_fitting(_narrowed(split, keys)).rows
 
 
-def fit_families(split: DataFrame, families: Mapping[str, ModelSpec]) -> Fit:
+def fit_families(
+    split: DataFrame, families: Mapping[str, ModelSpec], moments: KeyMoments | None = None
+) -> Fit:
     """Fit the ``PLAIN`` family, the ``REGULARIZED`` one, or both in the same passes."""
     keys = [key for spec in families.values() for key in spec.keys]
-    return fit_models(_narrowed(split, keys), families, TARGET)
+    return fit_models(_narrowed(split, keys), families, TARGET, moments=moments)
 
 
 def leaderboard(fit: Fit, lam: float | None, sides: Sequence[str] = ("test",)) -> DataFrame:
@@ -149,18 +156,21 @@ def classic_scores(fit: Fit, lam: float | None) -> DataFrame:
 def compare_models(split: DataFrame) -> Comparison:
     """Tune the penalty, then fit and score all ten models by the classic protocol."""
     split = store_split(split)
-    curve = checkpoint(tuning_curve(split)).rows
+    moments = country_moments(split)
+    curve = checkpoint(moments.curve(PENALTY_GRID, strict=True)).rows
     lam = best_penalty(curve).lam
-    fit = fit_families(split, {PLAIN: plain_models(), REGULARIZED: regularized_models(lam)})
+    families = {PLAIN: plain_models(), REGULARIZED: regularized_models(lam)}
+    fit = fit_families(split, families, moments)
     return Comparison(curve, lam, fit, classic_scores(fit, lam))
 
 
 def compare_models_on_train(split: DataFrame) -> DataFrame:
     """The leaderboard of the train-only protocol, with ``train_rmse`` and ``test_rmse``."""
     split = store_split(split)
-    lam = best_penalty(tuning_curve(split, strict=False)).lam
+    moments = country_moments(split)
+    lam = best_penalty(moments.curve(PENALTY_GRID)).lam
     families = {PLAIN: train_only(plain_models()), REGULARIZED: train_only(regularized_models(lam))}
-    return leaderboard(fit_families(split, families), lam, sides=("train", "test"))
+    return leaderboard(fit_families(split, families, moments), lam, sides=("train", "test"))
 
 
 def run_resumable(

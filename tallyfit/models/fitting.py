@@ -28,6 +28,7 @@ from tallyfit.models.additive import (
 )
 from tallyfit.models.spec import ModelSpec
 from tallyfit.models.training_rows import ROW_NO, count_unknown, require_known, store_for_fitting
+from tallyfit.models.tuning import KeyMoments
 from tallyfit.operators.lookup import LookupTable
 from tallyfit.sources.workspace import Copies
 
@@ -163,31 +164,52 @@ class Fit:
         return self._rows.where(_any(conditions))
 
 
-def fit_model(rows: DataFrame, spec: ModelSpec, target: str, with_counts: bool = False) -> Fit:
+def fit_model(
+    rows: DataFrame,
+    spec: ModelSpec,
+    target: str,
+    with_counts: bool = False,
+    moments: KeyMoments | None = None,
+) -> Fit:
     """Fit a single model; the methods of the result then need no label."""
-    return fit_models(rows, {ONLY_MODEL: spec}, target, with_counts)
+    return fit_models(rows, {ONLY_MODEL: spec}, target, with_counts, moments)
 
 
 def fit_models(
-    rows: DataFrame, specs: Mapping[Hashable, ModelSpec], target: str, with_counts: bool = False
+    rows: DataFrame,
+    specs: Mapping[Hashable, ModelSpec],
+    target: str,
+    with_counts: bool = False,
+    moments: KeyMoments | None = None,
 ) -> Fit:
     """Fit the labelled models to ``target``, which must be a number, in one pass per key.
 
     All models must take their keys in the order of the longest one, though they may skip some.
     ``rows`` is evaluated once and stored, so it should hold only the columns that are needed.
     ``with_counts`` has the same lookups fetch ``<key>_n``, the number of rows behind each effect.
+
+    If tuning has taken the ``moments`` of these rows by their first key, a text column, then the
+    mean and that key's effects follow from them, which spares two scans of the rows.
     """
     keys = _shared_key_order(list(specs.values()))
     columns = [name for name in rows.columns if name != ROW_NO]
     copies = Copies()
-    rows, slots = _store_and_average(rows, specs, target, copies)
+    if moments:
+        require_known(target, moments.n_unknown)
+        slots, rows = _slots_from(moments, specs), store_for_fitting(rows, copies).rows
+    else:
+        rows, slots = _store_and_average(rows, specs, target, copies)
     models = list(slots.values())
     attached = _AttachedRows(rows, copies)
     tables = {}
     for done, key in enumerate(keys):
         if done and (needed := _needed(models, keys[done:])) != _needed(models, keys[done - 1 :]):
             attached.keep(needed, store=len(keys) - done > 2)
-        tables[key] = LookupTable.measure(_estimate(attached.reusable(), key, target, models), key)
+        if moments and key == moments.key:
+            estimates = _estimate_from(moments, models)
+        else:
+            estimates = _estimate(attached.reusable(), key, target, models)
+        tables[key] = LookupTable.measure(estimates, key)
         counts = [f"counts AS {_counts_column(key)}"] if with_counts else []
         attached.add(tables[key].select(_effects_column(key), *counts))
     return Fit(attached.rows, columns, target, slots, tables)
@@ -263,6 +285,27 @@ def _store_and_average(
     return stored, slots
 
 
+def _slots_from(moments: KeyMoments, specs: Mapping[Hashable, ModelSpec]) -> dict[Hashable, _Slot]:
+    slots = {}
+    for place, (label, spec) in enumerate(specs.items()):
+        slots[label] = slot = _Slot(place, spec, moments.mu, moments.n_train)
+        if spec.keys[:1] != (moments.key,) or slot.fitted_rows(moments.key) != ModelSpec.train:
+            raise ValueError(f"model {label!r} does not start with {moments.key!r} fitted on train")
+    return slots
+
+
+def _estimate_from(moments: KeyMoments, slots: Sequence[_Slot]) -> DataFrame:
+    """What :func:`_estimate` gives for the first key, without a scan of the rows."""
+    total = f"n_fit * (fit_mean - {double_or_nan(moments.mu)})"
+    penalties = (double_or_nan(slot.spec.stages[0].penalty) for slot in slots)
+    effects = array_of(f"{total} / (n_fit + {penalty})" for penalty in penalties)
+    return moments.rows.where("n_fit > 0").selectExpr(
+        f"key_value AS {quoted(moments.key)}",
+        f"{effects} AS {_effects_column(moments.key)}",
+        f"array_repeat(n_fit, {len(slots)}) AS counts",
+    )
+
+
 def _estimate(rows: DataFrame, key: str, target: str, slots: Sequence[_Slot]) -> DataFrame:
     """Per value of ``key``: every model's effect, null where it has no rows, and their counts."""
     conditions = [slot.fitted_rows(key) for slot in slots]

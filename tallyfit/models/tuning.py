@@ -8,12 +8,14 @@ One aggregation of the events yields them, and the grid only ever meets their su
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import array_of, double_or_nan, literal, quoted
+from tallyfit.models.training_rows import count_unknown
 from tallyfit.operators.profiling import stack_keys
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import checkpoint
@@ -31,8 +33,11 @@ class Choice(NamedTuple):
     rmse: float | None
 
 
-def holdout_moments(split: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The moments of ``column`` per ``key_name`` and ``key_value``, split by ``is_test``."""
+def holdout_moments(split: DataFrame, keys: Sequence[str], column: str, *more: str) -> DataFrame:
+    """The moments of ``column`` per ``key_name`` and ``key_value``, split by ``is_test``.
+
+    ``more`` are named SQL aggregates of that column, to be taken in the same pass.
+    """
     value = f"double({quoted(column)})"
     moments = (
         "count_if(NOT is_test) AS n_fit",
@@ -42,7 +47,7 @@ def holdout_moments(split: DataFrame, keys: Sequence[str], column: str) -> DataF
         f"var_pop(IF(is_test, {value}, NULL)) * count_if(is_test) AS test_scatter",
     )
     stacked = stack_keys(split, keys, column, "is_test")
-    return stacked.groupBy("key_name", "key_value").agg(*map(F.expr, moments))
+    return stacked.groupBy("key_name", "key_value").agg(*map(F.expr, moments + more))
 
 
 def penalty_curve(
@@ -89,6 +94,36 @@ def penalty_curve(
     )
 
 
+@dataclass(frozen=True)
+class KeyMoments:
+    """The stored :func:`holdout_moments` of one ``key``, and what they add up to.
+
+    ``mu`` is the mean of the ``n_train`` training rows; ``n_unknown`` rows have no target.
+    """
+
+    key: str
+    rows: DataFrame
+    mu: float | None
+    n_train: int
+    n_unknown: int
+
+    @classmethod
+    def measure(cls, split: DataFrame, key: str, target: str) -> "KeyMoments":
+        """Aggregate ``split`` once."""
+        rows, totals = checkpoint(
+            holdout_moments(split, [key], target, f"{count_unknown(target)} AS n_unknown"),
+            mu="sum(n_fit * fit_mean) / sum(n_fit)",
+            n_train="nvl(sum(n_fit), 0)",
+            n_unknown="nvl(sum(n_unknown), 0)",
+        )
+        return cls(key, rows, **totals)
+
+    def curve(self, grid: Sequence[float], strict: bool = False) -> DataFrame:
+        """The :func:`holdout_curve` of these moments."""
+        curve = penalty_curve(self.rows, [self.key], grid, double_or_nan(self.mu), strict)
+        return curve.drop("key_name")
+
+
 def holdout_curve(
     split: DataFrame, key: str, target: str, grid: Sequence[float], strict: bool = False
 ) -> DataFrame:
@@ -96,11 +131,7 @@ def holdout_curve(
 
     Every score is null if either side is empty or, if ``strict``, train lacks a test value.
     """
-    moments, metrics = checkpoint(
-        holdout_moments(split, [key], target), mu="sum(n_fit * fit_mean) / sum(n_fit)"
-    )
-    curve = penalty_curve(moments, [key], grid, double_or_nan(metrics["mu"]), strict)
-    return curve.drop("key_name")
+    return KeyMoments.measure(split, key, target).curve(grid, strict)
 
 
 def cross_validated_curves(

@@ -7,12 +7,18 @@ all of them. The model itself, its mean and effect tables, is stored in ``output
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.analysis import plain_models, regularized_models, store_split, tuning_curve
+from tallyfit.analysis import (
+    PENALTY_GRID,
+    country_moments,
+    plain_models,
+    regularized_models,
+    store_split,
+)
 from tallyfit.concurrency import run_together
 from tallyfit.events import PLACE_AND_ACTOR_KEYS, TARGET
 from tallyfit.functions.metrics import denoised
 from tallyfit.functions.sql_text import literal
-from tallyfit.models.fitting import fit_model
+from tallyfit.models.fitting import Fit, fit_model
 from tallyfit.models.spec import ModelSpec
 from tallyfit.models.tuning import best_penalty
 from tallyfit.plans.inputs import load_split
@@ -80,20 +86,22 @@ def model_reg_actor2(
 def _plain(spark: SparkSession, data_dir: str, output_dir: str | None, n_stages: int) -> DataFrame:
     spec = plain_models().first(n_stages)
     split = load_split(spark, data_dir).selectExpr("row_id", *spec.keys, TARGET, "is_test")
-    return _predict(split, spec, Store(spark, output_dir))
+    return _predict(fit_model(split, spec, TARGET), spec, Store(spark, output_dir))
 
 
 def _regularized(
     spark: SparkSession, data_dir: str, output_dir: str | None, n_stages: int
 ) -> DataFrame:
     split = store_split(load_split(spark, data_dir), ["row_id", *PLACE_AND_ACTOR_KEYS[:n_stages]])
-    lam = best_penalty(tuning_curve(split)).lam
-    predictions = _predict(split, regularized_models(lam).first(n_stages), Store(spark, output_dir))
+    moments = country_moments(split)
+    lam = best_penalty(moments.curve(PENALTY_GRID, strict=True)).lam
+    spec = regularized_models(lam).first(n_stages)
+    fit = fit_model(split, spec, TARGET, moments=moments)
+    predictions = _predict(fit, spec, Store(spark, output_dir))
     return predictions.withColumn("lam", F.lit(lam).cast("double"))
 
 
-def _predict(split: DataFrame, spec: ModelSpec, store: Store) -> DataFrame:
-    fit = fit_model(split, spec, TARGET)
+def _predict(fit: Fit, spec: ModelSpec, store: Store) -> DataFrame:
     actions = {"scores": fit.scores().first, "saved": lambda: fit.model().save(store)}
     rmse = run_together(store.spark, actions)["scores"].rmse
     test = fit.predictions().where("is_test")

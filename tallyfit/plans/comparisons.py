@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit import analysis
-from tallyfit.analysis import PLAIN, REGULARIZED
+from tallyfit.analysis import PENALTY_GRID, PLAIN, REGULARIZED
 from tallyfit.events import PLACE_AND_ACTOR_KEYS
 from tallyfit.models.training_rows import as_stored
 from tallyfit.models.tuning import best_penalty
@@ -46,9 +46,10 @@ def append_results(spark: SparkSession, data_dir: str, output_dir: str | None =
 def tune_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune the penalty and score the four regularized models; store the curve and their effects."""
     split = analysis.store_split(load_split(spark, data_dir), PLACE_AND_ACTOR_KEYS)
-    curve = checkpoint(analysis.tuning_curve(split)).rows
+    moments = analysis.country_moments(split)
+    curve = checkpoint(moments.curve(PENALTY_GRID, strict=True)).rows
     lam = best_penalty(curve).lam
-    fit = analysis.fit_families(split, {REGULARIZED: analysis.regularized_models(lam)})
+    fit = analysis.fit_families(split, {REGULARIZED: analysis.regularized_models(lam)}, moments)
     store = Store(spark, output_dir)
     fit.model(REGULARIZED).save(store, tuning_curve=curve, scores=analysis.classic_scores(fit, lam))
     return store.read("scores")

@@ -79,6 +79,24 @@ def test_the_tuning_curve_equals_a_refit_for_each_penalty(split):
     assert_same_rows(analysis.tuning_curve(split).collect(), refitted.collect())
 
 
+def test_a_fit_from_the_tuning_moments_equals_one_from_the_rows(spark):
+    split = small_table(spark, [*EVENTS, (False, None, "riot", "a1", "p", "x", 3)], SCHEMA)
+    spec = analysis.STANDARD_MODEL.first(2)
+    scanned, derived = (
+        fit_model(split, spec, TARGET, moments=moments).model()
+        for moments in (None, analysis.country_moments(split))
+    )
+    assert (derived.mu, derived.n_train) == (pytest.approx(23 / 6), 6)
+    assert_same_rows(derived.coefficients().collect(), scanned.coefficients().collect())
+
+
+def test_moments_of_another_key_or_side_are_refused(split):
+    moments = analysis.country_moments(split)
+    for first in (Stage("actor1"), Stage("country", fit_on_test=True)):
+        with pytest.raises(ValueError, match="does not start with 'country' fitted on train"):
+            fit_model(split, ModelSpec((first,)), TARGET, moments=moments)
+
+
 def test_the_smallest_of_the_best_penalties_wins(spark):
     curve = small_table(spark, [(2.0, 2.0), (0.0, None), (1.0, 2.0)], "lam DOUBLE, rmse DOUBLE")
     assert best_penalty(curve) == (1.0, 2.0)
@@ -132,6 +150,8 @@ def test_rows_without_a_target_are_refused(spark):
     split = small_table(spark, [*EVENTS, (False, "A", "riot", "a1", "p", "x", None)], SCHEMA)
     with pytest.raises(ValueError, match="'fatalities' is null in 1 rows"):
         fit_model(split, ModelSpec.of(["country"]), TARGET)
+    with pytest.raises(ValueError, match="'fatalities' is null in 1 rows"):
+        analysis.compare_models(split)
 
 
 def test_models_fitted_together_must_share_a_key_order(split):
