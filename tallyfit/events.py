@@ -94,7 +94,8 @@ def clean_records(records: DataFrame) -> DataFrame:
     coordinates = {
         name: parse_coordinate(typed[name]) for name in COORDINATE_COLUMNS if name in present
     }
-    return typed.withColumns({"event_type": cleaned_event_type(), **coordinates})
+    labels = {"event_type": cleaned_event_type()} if "event_type" in present else {}
+    return typed.withColumns(labels | coordinates)
 
 
 def complete_events(events: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Load CSV records into a stored event table, or make the jobs' input tables from them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfit.analysis import SEED, TEST_SHARE
 from tallyfit.events import COORDINATE_COLUMNS, INTEGER_COLUMNS, TARGET, clean_records, model_frame
 from tallyfit.functions.sql_text import count_where
-from tallyfit.operators.cleaning import type_integers
+from tallyfit.operators.cleaning import fails_integer, names_where, type_integers
 from tallyfit.operators.splitting import stratified_split
 from tallyfit.sources.csv_folders import read_csv_folder
 from tallyfit.sources.store import Store
@@ -39,6 +39,27 @@ def ingest_records(records: DataFrame, store: Store) -> dict[str, int]:
     return failures
 
 
+def ingest_all_columns(records: DataFrame, store: Store) -> dict[str, int]:
+    """:func:`ingest_records` for columns of any name, with a trace of each blanked integer.
+
+    Undeclared columns stay text. One more column lists the integer columns whose value was present
+    but became null; the note ``blanked_column`` names it. It is ``blanked``, after as many
+    underscores as make that name new. The counts returned and noted are those of these lists.
+    """
+    integers = sorted(set(INTEGER_COLUMNS) & set(records.columns))
+    blanked = "blanked"
+    while blanked in records.columns:
+        blanked = f"_{blanked}"
+    with store.change() as change:
+        failures = _write_counting(
+            clean_records(records.withColumn(blanked, names_where(fails_integer, integers))),
+            {name: f"array_contains({blanked}, '{name}')" for name in integers},
+            lambda events: change.replace("events", events),
+        )
+        change.notes.update(type_failures=failures, blanked_column=blanked)
+    return failures
+
+
 def import_history(
     spark: SparkSession, csv_path: str, data_dir: str, seed: int = SEED, **csv_options: bool
 ) -> dict[str, int]:
@@ -50,10 +71,10 @@ def import_history(
     column were present but became null.
     """
     _, *columns = column_names("conflict_events")
-    records = read_csv_folder(spark, csv_path, columns, **csv_options)
+    records = read_csv_folder(spark, csv_path, columns, path_column=None, **csv_options)
     records = records.withColumnRenamed("row_id", "given_row_id")
     failures = _write_typed(
-        records.selectExpr("monotonically_increasing_id() AS row_id", "* EXCEPT (file_path)"),
+        records.selectExpr("monotonically_increasing_id() AS row_id", "*"),
         INTEGER_COLUMNS,
         lambda events: type_integers(events, INTEGER_COLUMNS),
         lambda events: write_table(events, data_dir, "conflict_events"),
@@ -73,11 +94,17 @@ def _write_typed(
     """Convert and write the records, counting per column the values that became null."""
     given = {name: f"_given_{name}" for name in columns}
     marked = records.withColumns({flag: F.isnotnull(name) for name, flag in given.items()})
-    failures = write_observed(
+    return _write_counting(
         convert(marked),
-        {name: count_where(f"{flag} AND {name} IS NULL") for name, flag in given.items()},
+        {name: f"{flag} AND {name} IS NULL" for name, flag in given.items()},
         lambda events: write(events.drop(*given.values())),
-    ).metrics
+    )
+
+
+def _write_counting(events: DataFrame, failed: Mapping[str, str], write: Step) -> dict[str, int]:
+    """Write the events, counting and logging per column those for which it has ``failed``."""
+    counts = {name: count_where(condition) for name, condition in failed.items()}
+    failures = write_observed(events, counts, write).metrics
     if any(failures.values()):
         log.warning("Values that failed their type were stored as null: %s", failures)
     return failures

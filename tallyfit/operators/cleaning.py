@@ -1,6 +1,6 @@
 """Typing, validating, respelling and filtering of raw rows. None of it shuffles the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,6 +23,16 @@ def fails_integer(text: Column) -> Column:
     return text.isNotNull() & parse_integer(text).isNull()
 
 
+def present_texts(texts: Iterable[Column]) -> Column:
+    """An array of those ``texts`` that are not null. It may be empty, but is never null."""
+    return F.array_compact(F.array(*texts).cast("array<string>"))
+
+
+def names_where(condition: Callable[[Column], Column], columns: Iterable[str]) -> Column:
+    """An array with the names of those ``columns`` whose value satisfies ``condition``."""
+    return present_texts(F.when(condition(F.col(quoted(name))), name) for name in columns)
+
+
 def parse_problems(
     records: DataFrame, ids: Sequence[str], integer_columns: Sequence[str]
 ) -> DataFrame:

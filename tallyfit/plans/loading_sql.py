@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in :mod:`tallyfit.plans.loading` return."""
 
-from tallyfit.events import CSV_COLUMNS, INTEGER_COLUMNS
+from tallyfit.events import COORDINATE_COLUMNS, CSV_COLUMNS, INTEGER_COLUMNS
 from tallyfit.plans.cleaning_sql import coordinate
 from tallyfit.plans.inputs_sql import CLEAN_EVENT_TYPE, IS_COMPLETE, TEN_COLUMNS, drawn
 
@@ -30,7 +30,8 @@ files AS (
     FROM event_files
 ),
 records AS (
-    SELECT file_id, {_BY_NAME}, len(fields) AS n_fields, len(header) AS n_header_fields
+    SELECT file_id, {_BY_NAME}, len(fields) AS n_fields, len(header) AS n_header_fields,
+        header, fields
     FROM (SELECT file_id, lines[1] AS header, unnest(lines[2:]) AS fields FROM files)
 ),
 typed AS (
@@ -67,4 +68,26 @@ FROM records WHERE n_fields <> n_header_fields"""
 
 INGEST_EVENTS_SQL = f"WITH {RECORDS} SELECT file_id, {_COLUMNS} FROM cleaned"
 
+_DECLARED = sorted([*INTEGER_COLUMNS, *COORDINATE_COLUMNS])
+
+IMPORT_OPEN_SCHEMA_SQL = f"""
+WITH {RECORDS},
+named AS (
+    SELECT *,
+        list_sort([
+            [lower(header[place]), fields[place]]
+            FOR place IN generate_series(1, len(header)) IF fields[place] NOT IN ('', 'NA')
+        ]) AS present,
+        [pair FOR pair IN present IF NOT list_contains({_DECLARED}, pair[1])] AS texts
+    FROM cleaned
+)
+SELECT file_id, {", ".join(_DECLARED)},
+    [pair[1] FOR pair IN texts] AS text_names,
+    [if(pair[1] = 'event_type', event_type, pair[2]) FOR pair IN texts] AS text_values,
+    [
+        pair[1] FOR pair IN present
+        IF list_contains({list(INTEGER_COLUMNS)}, pair[1]) AND {_integer("pair[2]")} IS NULL
+    ] AS blanked
+FROM named"""
+
 PREPARE_TRAIN_TEST_SQL = f"WITH {CSV_SPLIT} FROM split"
