@@ -19,6 +19,11 @@ def coordinate(text: str, shape: str = _DIGITS) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS DOUBLE) END"
 
 
+def signed_coordinate(text: str) -> str:
+    """:func:`coordinate` with one leading minus allowed."""
+    return coordinate(text, f"-?{_DIGITS}")
+
+
 def _respelled(column: str) -> str:
     return f"""list_reduce(
         list_prepend([trim({column}, {BLANKS})], (

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.analysis import PENALTY
-from tallyfit.events import EFFECT_KEYS, TARGET
+from tallyfit.analysis import PENALTY, STANDARD_MODEL
+from tallyfit.events import COORDINATE_COLUMNS, EFFECT_KEYS, TARGET
 from tallyfit.functions.metrics import denoised
+from tallyfit.functions.parsing import SIGNED_COORDINATE, parse_coordinate
 from tallyfit.models.factors import choose_settings, fit_pair_factors
+from tallyfit.models.fitting import fit_model
 from tallyfit.models.stacking import fit_classifier, fit_regressor
+from tallyfit.models.training_rows import store_for_fitting
+from tallyfit.operators.nearest import with_nearest
 from tallyfit.plans.inputs import fit_standard_model, load_split
+from tallyfit.sources.workspace import spool
 
 REGRESSION_KEYS = (*EFFECT_KEYS, "year", "inter1", "inter2", "admin1", "admin2")
 
@@ -38,3 +43,31 @@ def actor_pair_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.transform(predictions).select(
         "row_id", "is_test", TARGET, denoised("pred", "additive_pred"), "pair_term"
     )
+
+
+def nearest_known_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each test event borrow the effect of the nearest other place that train knows.
+
+    Its own place has ``n`` training events, and shrinkage took ``PENALTY / (n + PENALTY)`` of that
+    place's effect away. ``borrowed_pred`` fills this share with the neighbour's effect.
+    """
+    split = load_split(spark, data_dir, *COORDINATE_COLUMNS)
+    degrees = (parse_coordinate(split[c], SIGNED_COORDINATE).alias(c) for c in COORDINATE_COLUMNS)
+    inputs = split.select("row_id", *EFFECT_KEYS, TARGET, "is_test", *degrees)
+    inputs = store_for_fitting(inputs).rows
+    fit = fit_model(inputs, STANDARD_MODEL, TARGET, with_counts=True)
+    test = spool(
+        fit.predictions()
+        .where("is_test")
+        .selectExpr("row_id", "location", *COORDINATE_COLUMNS, "location_n AS n", "pred")
+    ).rows
+    located = with_nearest(test, inputs.where("NOT is_test"), "location")
+    effects = fit.model().effects["location"].keyed_by("nearest_location").select("effect")
+    return effects.attach(located).select(
+        "row_id",
+        "n",
+        denoised("pred"),
+        "nearest_location",
+        denoised("distance_km"),
+        denoised(f"pred + nvl(effect, 0) * {PENALTY} / (n + {PENALTY})", "borrowed_pred"),
+    )
