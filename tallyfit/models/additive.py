@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from tallyfit.sources.store import Store
 from tallyfit.sources.tables import small_table
 
 COEFFICIENTS = "stage INT, key_name STRING, key_value STRING, effect DOUBLE, n BIGINT"
+# What a store calls a model that was saved without a name.
+UNNAMED = "model"
 
 
 @dataclass(frozen=True)
@@ -53,28 +56,35 @@ class AdditiveModel:
 
     def save(self, store: Store, **other_tables: DataFrame) -> None:
         """Replace the model in ``store``, and any other tables given, in one change."""
+        self.save_as(UNNAMED, store, other_tables, in_use=UNNAMED)
+
+    def save_as(
+        self, name: str, store: Store, tables: Mapping[str, DataFrame], in_use: str, **notes: Any
+    ) -> None:
+        """Store the model beside others, and in the same change say which one is ``in_use``."""
         description = {
             "spec": asdict(self.spec),
             "mu": self.mu,
             "n_train": self.n_train,
             "size_bytes": {key: table.size_bytes for key, table in self.effects.items()},
         }
-        tables = {f"{key}_effects": table.rows for key, table in self.effects.items()}
-        store.save(tables | other_tables, model=description)
+        effects = {_table_name(name, key): table.rows for key, table in self.effects.items()}
+        store.save({**effects, **tables}, in_use=in_use, **{name: description}, **notes)
 
     @classmethod
-    def load(cls, store: Store) -> "AdditiveModel":
-        """The model that was last saved in ``store``."""
-        if "model" not in store.notes:
-            raise FileNotFoundError(f"{store.path} holds no model")
-        saved = store.notes["model"]
+    def load(cls, store: Store, name: str | None = None) -> "AdditiveModel":
+        """The model of that ``name`` in ``store``, or else the one in use."""
+        name = name or store.notes.get("in_use", UNNAMED)
+        if name not in store.notes:
+            raise FileNotFoundError(f"{store.path} holds no model under the name {name!r}")
+        saved = store.notes[name]
         stages = tuple(
             Stage(**stage | {"adds_back": tuple(stage["adds_back"])})
             for stage in saved["spec"]["stages"]
         )
         spec = ModelSpec(**saved["spec"] | {"stages": stages})
         effects = {
-            key: LookupTable(store.read(f"{key}_effects"), (key,), saved["size_bytes"][key])
+            key: LookupTable(store.read(_table_name(name, key)), (key,), saved["size_bytes"][key])
             for key in spec.keys
         }
         return cls(spec, saved["mu"], saved["n_train"], effects)
@@ -103,3 +113,7 @@ def prediction_columns(mu: float | None, effects: Mapping[str, str], strict: boo
         f"{unseen or 0} AS unseen",
         f"nanvl({prediction_sql(mu, effects.values(), strict)}, NULL) AS pred",
     ]
+
+
+def _table_name(model: str, key: str) -> str:
+    return f"{key}_effects" if model == UNNAMED else f"{model}_{key}_effects"

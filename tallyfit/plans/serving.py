@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.analysis import PENALTY
+from tallyfit.analysis import PENALTY, STANDARD_MODEL
 from tallyfit.events import EFFECT_KEYS, PLACE_AND_ACTOR_KEYS, TARGET, clean_event_type, model_frame
 from tallyfit.functions.metrics import denoised
 from tallyfit.history import EventHistory
+from tallyfit.models import promotion
 from tallyfit.models.additive import AdditiveModel
 from tallyfit.models.running import RunningEffects
-from tallyfit.plans.inputs import fit_standard_model, load_events, load_stored_model
+from tallyfit.plans.inputs import (
+    fit_standard_model,
+    load_events,
+    load_model_inputs,
+    load_stored_model,
+    mark_holdout,
+)
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import read_files, read_table, table_files
 
@@ -46,11 +53,23 @@ def upsert_event_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed's new and corrected events into the stored history, and return it."""
-    history = EventHistory(Store(spark, output_dir))
-    if not history.exists():
-        history.start(load_events(spark, data_dir))
-    history.merge(read_table(spark, data_dir, "event_feed"))
-    return history.read()
+    return _revised_history(Store(spark, output_dir), data_dir)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the feed, refit, and put the new model to use only if it scores better.
+
+    ``current`` is the standard model of the history without reports, ``candidate`` that of the
+    revised one, and both are tested on the revised test rows. Jobs that are given ``output_dir``
+    as their ``model_dir`` score with the one that is ``in_use``.
+    """
+    store = Store(spark, output_dir)
+    original = load_model_inputs(spark, data_dir)
+    promotion.adopt(store, original, STANDARD_MODEL, TARGET)
+    revised = mark_holdout(model_frame(_revised_history(store, data_dir), ["row_id"]), data_dir)
+    return promotion.challenge(store, revised.select(original.columns), STANDARD_MODEL, TARGET)
 
 
 def refresh_effect_tables(
@@ -74,3 +93,11 @@ def refresh_effect_tables(
         batch = batch.where(f"year = {latest}")
     effects.add(batch, new)
     return effects.effects(PENALTY)
+
+
+def _revised_history(store: Store, data_dir: str) -> DataFrame:
+    history = EventHistory(store)
+    if not history.exists():
+        history.start(load_events(store.spark, data_dir))
+    history.merge(read_table(store.spark, data_dir, "event_feed"))
+    return history.read()

@@ -2,11 +2,16 @@
 
 from tallyfit.plans.effects_sql import effect_tables
 from tallyfit.plans.inputs_sql import (
+    CLEAN_EVENT_TYPE,
+    IS_COMPLETE,
+    IS_TEST,
     SPLIT,
     STANDARD_FIT,
     TEN_COLUMNS,
     UNSEEN,
     denoised,
+    fitted,
+    rmse,
     scored,
     stacked,
 )
@@ -38,6 +43,26 @@ FROM newest
 UNION ALL
 SELECT row_id, {TEN_COLUMNS}, NULL, 'kept' FROM conflict_events ANTI JOIN newest USING (row_id)"""
 
+RETRAIN_AND_PROMOTE_SQL = f"""
+WITH {STANDARD_FIT},
+revised AS (
+    SELECT *, {IS_TEST} AS is_test
+    FROM ({UPSERT_EVENT_REVISIONS_SQL}) WHERE {IS_COMPLETE} AND fatalities < 40
+),
+{scored("revised")},
+{fitted("refit", f"(SELECT * REPLACE ({CLEAN_EVENT_TYPE} AS event_type) FROM revised)")},
+scores AS (
+    SELECT 'current' AS model, count(*) AS n_train, avg(fatalities) AS mu,
+        (SELECT {rmse("pred")} FROM scored) AS rmse
+    FROM train
+    UNION ALL
+    SELECT 'candidate', count(*), avg(fatalities), (SELECT {rmse("pred")} FROM refit)
+    FROM revised WHERE NOT is_test
+)
+SELECT model, n_train, (SELECT count(*) FROM revised WHERE is_test) AS n_test, mu, rmse,
+    row_number() OVER (ORDER BY round(rmse, 9) NULLS LAST, model = 'candidate') = 1 AS in_use
+FROM scores"""
+
 REFRESH_EFFECT_TABLES_SQL = f"""
 WITH {SPLIT}, overall AS (SELECT avg(fatalities) AS mu, max(year) AS latest FROM split)
 SELECT key_name, key_value, count(*) AS n, count(*) FILTER (WHERE year = latest) AS n_new,
