@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyfit.functions.sql_text import quoted
 from tallyfit.sources.store import Store
 
 
@@ -9,9 +10,25 @@ def append_scores(store: Store, scores: DataFrame, table: str = "results") -> Da
     """Add labelled ``scores`` to a results table, and return the whole table.
 
     Columns are matched by name, and one that either side lacks is null there. Duplicates stay, so
-    every run of a model is on record.
+    every run of a model is on record. Earlier rows are neither read nor written again.
     """
-    if table in store:
-        scores = store.read(table).unionByName(scores, allowMissingColumns=True)
-    store.save({table: scores})
+    with store.change() as change:
+        change.extend(table, scores)
+    return store.read(table)
+
+
+def log_run(store: Store, scores: DataFrame, order: str, table: str = "log") -> DataFrame:
+    """:func:`append_scores` under the next ``run_no``, with an ``entry_no`` that counts on from 1.
+
+    ``scores`` has one row per model. Its column ``order`` says which comes first, and is not kept.
+    """
+    run_no = store.notes.get(f"{table}_runs", 0) + 1
+    entries = scores.selectExpr(
+        f"{store.n_rows(table)}L + row_number() OVER (ORDER BY {quoted(order)}) AS entry_no",
+        f"{run_no} AS run_no",
+        f"* EXCEPT ({quoted(order)})",
+    )
+    with store.change() as change:
+        change.extend(table, entries)
+        change.notes[f"{table}_runs"] = run_no
     return store.read(table)

@@ -15,6 +15,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.concurrency import run_together
@@ -62,6 +63,10 @@ class Store:
         table = self._manifest["tables"][name]
         return _read(self.spark, self.path, table, table["parts"])
 
+    def n_rows(self, name: str) -> int:
+        """The number of rows in a table, without reading it; 0 if there is no such table."""
+        return sum(self._manifest["tables"][name]["sizes"]) if name in self else 0
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Collect writes, and publish them together unless the block fails or changes nothing."""
@@ -129,6 +134,20 @@ class Change:
             self._merge_newest(name)
         return _read(self._spark, self._path, table, [part])
 
+    def extend(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`append` rows with other columns; one that either side lacks is null there."""
+        if name in self._tables:
+            schema = StructType.fromJson(self._tables[name]["schema"])
+            given = {field.name.lower(): field for field in rows.schema}
+            columns = []
+            for field in schema:
+                known = given.pop(field.name.lower(), None)
+                value = F.col(quoted(known.name)) if known else F.lit(None).cast(field.dataType)
+                columns.append(value.alias(field.name))
+            rows = rows.select(*columns, *(quoted(field.name) for field in given.values()))
+            self._tables[name]["schema"] = StructType([*schema, *given.values()]).jsonValue()
+        return self.append(name, rows)
+
     def _merge_newest(self, name: str) -> None:
         """A part joins only once the newer ones match its size, so old rows are seldom moved."""
         table = self._tables[name]
