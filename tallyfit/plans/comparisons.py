@@ -1,13 +1,16 @@
-"""Jobs that run the ten-model comparison, or a part of it, from end to end."""
+"""Jobs that run a comparison of models, or a part of it, from end to end."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit import analysis
-from tallyfit.analysis import PENALTY_GRID, PLAIN, REGULARIZED
+from tallyfit.analysis import PENALTY, PENALTY_GRID, PLAIN, REGULARIZED, SEED, TEST_SHARE
 from tallyfit.events import PLACE_AND_ACTOR_KEYS
+from tallyfit.models.predictability import compare_keys
 from tallyfit.models.training_rows import as_stored
 from tallyfit.models.tuning import best_penalty
-from tallyfit.operators.results import append_scores
+from tallyfit.operators.results import append_scores, log_run
 from tallyfit.plans.inputs import load_model_records, load_split
 from tallyfit.report import write_report
 from tallyfit.sources.store import Store
@@ -43,6 +46,23 @@ def append_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     return append_scores(Store(spark, output_dir), scores)
 
 
+def results_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Log three runs in one table of scores: the plain models, the tuned ones, and the mean again.
+
+    Only the second run brings ``lam``. A log that is already in ``output_dir`` is continued.
+    """
+    scores = checkpoint(analysis.compare_models(load_split(spark, data_dir)).leaderboard).rows
+    is_plain = scores.method.isin(*analysis.PLAIN_METHODS)
+    store = Store(spark, output_dir)
+    for run in (
+        scores.where(is_plain).select("step", "method", "rmse"),
+        scores.where(~is_plain).select("step", "rmse", "lam", "method"),
+        scores.where("step = 1").select("step", "rmse", "method"),
+    ):
+        log = log_run(store, run, order="step")
+    return log.select("entry_no", "run_no", "method", "lam", "rmse")
+
+
 def tune_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune the penalty and score the four regularized models; store the curve and their effects."""
     split = analysis.store_split(load_split(spark, data_dir), PLACE_AND_ACTOR_KEYS)
@@ -58,3 +78,18 @@ def tune_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None =
 def leaderboard_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten models fitted on train alone and without the sign slip, scored on both sides."""
     return analysis.compare_models_on_train(load_split(spark, data_dir))
+
+
+def continuous_target_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "events",
+    target: str = "value",
+    keys: Sequence[str] = ("event_type", "user_id"),
+    id_column: str = "event_id",
+) -> DataFrame:
+    """Clean, split, fit and compare on any table with a numeric target; NaN counts as missing."""
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return compare_keys(
+        rows, target, keys, id_column, penalty=PENALTY, test_share=TEST_SHARE, seed=SEED
+    )

@@ -1,7 +1,7 @@
 """DuckDB statements of what the jobs in :mod:`tallyfit.plans.comparisons` return."""
 
 from tallyfit.plans.classic_models_sql import plain_fit, regularized_fit
-from tallyfit.plans.inputs_sql import SPLIT, rmse, stacked
+from tallyfit.plans.inputs_sql import SPLIT, drawn, fitted, rmse, stacked
 from tallyfit.plans.loading_sql import CSV_SPLIT
 
 # Each step's method, the table that holds its fit, and its number of effects.
@@ -54,7 +54,31 @@ ANALYSIS_RESUME_SQL = f"SELECT *, if(step <= 6, 1, 2) AS run_no FROM ({MODEL_LEA
 APPEND_RESULTS_SQL = f"""
 WITH {SPLIT}, {_board()} SELECT step, method, test_rmse AS rmse FROM board WHERE step <= 6"""
 
+RESULTS_LOG_SQL = f"""
+WITH {SPLIT}, {_board()}
+SELECT step::BIGINT AS entry_no, if(step <= 6, 1, 2) AS run_no, method, lam, test_rmse AS rmse
+FROM board
+UNION ALL SELECT 11, 3, method, lam, test_rmse FROM board WHERE step = 1"""
+
 TUNE_AND_REFIT_SQL = f"""
 WITH {SPLIT}, {_board()} SELECT step, method, lam, test_rmse AS rmse FROM board WHERE step >= 7"""
 
 LEADERBOARD_TRAIN_ONLY_SQL = f"WITH {SPLIT}, {_board(classic=False)} FROM board"
+
+_CONTINUOUS_STEPS = " UNION ALL ".join(
+    f"""SELECT {done + 1} AS step, '{name}' AS key_name,
+        (SELECT count(*) FROM events) - count(*) AS n_dropped,
+        count(*) FILTER (WHERE NOT is_test) AS n_train, count(*) FILTER (WHERE is_test) AS n_test,
+        {rmse(f"pred_{done}")} AS rmse
+    FROM fit"""
+    for done, name in enumerate(["mu", "event_type", "user_id"])
+)
+
+CONTINUOUS_TARGET_ANALYSIS_SQL = f"""
+WITH frame AS (
+    SELECT event_id, user_id, event_type, value AS fatalities
+    FROM events WHERE isfinite(value) AND user_id IS NOT NULL AND event_type IS NOT NULL
+),
+{drawn("frame", "'1:' || event_id", "event_id, fatalities, user_id, event_type")},
+{fitted("fit", keys=["event_type", "user_id"])}
+{_CONTINUOUS_STEPS}"""

@@ -8,11 +8,12 @@ from tallyfit.events import EFFECT_KEYS, TARGET
 from tallyfit.functions import metrics
 from tallyfit.functions.metrics import denoised, rmse_sql
 from tallyfit.models.fitting import fit_model
+from tallyfit.models.predictability import error_floors
 from tallyfit.operators.ordering import top_k
 from tallyfit.operators.profiling import stack_keys
 from tallyfit.operators.resampling import rmse_intervals
 from tallyfit.operators.sketches import grouped_quantiles
-from tallyfit.plans.inputs import fit_standard_model, load_model_inputs
+from tallyfit.plans.inputs import fit_standard_model, load_frame, load_model_inputs
 
 N_LARGEST_ERRORS = 10
 RESIDUAL_PERCENTS = (5, 25, 50, 75, 95)
@@ -95,5 +96,10 @@ def rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse_intervals(test, TARGET, {"baseline": "mu", "model": "pred"}, "row_id")
 
 
+def error_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest error that any model on the first keys could reach: do they say too little?"""
+    return error_floors(load_frame(spark, data_dir), TARGET, EFFECT_KEYS)
+
+
 def _test_predictions(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
     return fit_standard_model(spark, data_dir, *carried).predictions().where("is_test")

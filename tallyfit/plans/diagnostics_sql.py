@@ -1,6 +1,6 @@
 """DuckDB statements of what the exact jobs in :mod:`tallyfit.plans.diagnostics` return."""
 
-from tallyfit.plans.inputs_sql import KEYS, STANDARD_FIT, UNSEEN, denoised, rmse, stacked
+from tallyfit.plans.inputs_sql import KEYS, SPLIT, STANDARD_FIT, UNSEEN, denoised, rmse, stacked
 
 RMSE_SQL = f"""
 WITH {STANDARD_FIT}
@@ -37,3 +37,20 @@ SELECT country,
     ))::INT AS rank,
     row_id, fatalities, {denoised("fit.pred")} AS pred
 FROM fit WHERE is_test QUALIFY rank <= 10"""
+
+_FLOORS = " UNION ALL ".join(
+    f"""SELECT {n_keys} AS n_keys, count(*) AS n, count(*) FILTER (WHERE place = 1) AS n_cells,
+        count(*) FILTER (WHERE size = 1) AS n_single, sum(pow(fatalities - mean, 2)) AS spread
+    FROM (
+        SELECT fatalities, avg(fatalities) OVER cell AS mean, count(*) OVER cell AS size,
+            row_number() OVER cell AS place
+        FROM split WINDOW cell AS (PARTITION BY {", ".join(["NULL", *KEYS[:n_keys]])})
+    )"""
+    for n_keys in range(len(KEYS) + 1)
+)
+
+ERROR_FLOOR_SQL = f"""
+WITH {SPLIT}
+SELECT * EXCLUDE (spread), {denoised("sqrt(spread / nullif(n, 0))")} AS floor_rmse,
+    {denoised("sqrt(spread / nullif(n - n_cells, 0))")} AS noise_sd
+FROM ({_FLOORS})"""

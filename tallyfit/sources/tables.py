@@ -23,7 +23,7 @@ SCHEMAS = {
         pending_id BIGINT, actor1 STRING, actor2 STRING, admin1 STRING, admin2 STRING,
         country STRING, event_date STRING, event_type STRING, location STRING, year INT""",
     "label_rules": "rule_no BIGINT, column_name STRING, find_text STRING, replace_text STRING",
-    "events": "event_id BIGINT, value DOUBLE",
+    "events": "event_id BIGINT, user_id BIGINT, event_type STRING, value DOUBLE",
 }
 
 # A stream works off a larger backlog in several micro-batches, so a failure repeats only one.

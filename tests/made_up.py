@@ -79,7 +79,12 @@ def odd_tables() -> Tables:
             ]
         ],
         "events": [
-            {"event_id": no, "value": value}
+            {
+                "event_id": no % 40,
+                "user_id": no % 23 or None,
+                "event_type": ["click", "Click", "", "view", "view", "view", None][no % 7],
+                "value": value,
+            }
             for no, value in enumerate(
                 [None, float("nan"), float("inf"), -float("inf"), *[2.5] * 50]
                 + [rng.expovariate(0.1) for _ in range(300)]

@@ -27,13 +27,15 @@ EXACT_JOBS = [name for name in jobs() if name not in INEXACT_JOBS]
 # For each degenerate input, the jobs whose result it decides.
 EDGE_CASES = {
     "unseen_country": "model_leaderboard leaderboard_train_only group_effect model_reg_location"
-    " lambda_sweep best_lambda per_country_models",
-    "no_test_rows": "split_balance tune_and_refit outlier_limit_sweep",
+    " lambda_sweep best_lambda per_country_models results_log",
+    "no_test_rows": "split_balance tune_and_refit outlier_limit_sweep results_log",
     "no_train_rows": "model_baseline score_pending_events train_profile effect_histogram"
-    " lambda_sweep_all_effects",
-    "constant_deaths": "prepare_train_test quantile_strata histogram_auto best_lambda key_ablation",
+    " lambda_sweep_all_effects retrain_and_promote nearest_known_location",
+    "constant_deaths": "prepare_train_test quantile_strata histogram_auto best_lambda key_ablation"
+    " error_floor",
     "no_rows": "analysis_report csv_scan column_profile quantile_strata lambda_cross_validation"
-    " yearly_backtest refresh_effect_tables stream_country_effects",
+    " yearly_backtest refresh_effect_tables stream_country_effects error_floor import_open_schema"
+    " continuous_target_analysis retrain_and_promote",
 }
 
 
@@ -71,6 +73,7 @@ def test_on_odd_rows(spark, scenario_dir, configure, name):
         "recent_location_history",
         "upsert_event_revisions",
         "stream_weekly_rmse",
+        "nearest_known_location",
     ],
 )
 def test_on_sample_tables(spark, name):
