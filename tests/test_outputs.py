@@ -8,6 +8,7 @@ from tallyfit.models.additive import AdditiveModel
 from tallyfit.plans.catalog import jobs
 from tallyfit.plans.inputs import load_split
 from tallyfit.sources.store import Store
+from tests import made_up
 from tests.support import assert_same_rows
 
 
@@ -54,3 +55,25 @@ def test_a_second_run_replaces_the_first(spark, data_dir, tmp_path, name, tables
 def test_a_second_run_adds_to_the_table_of_results(spark, data_dir, tmp_path):
     first, second = (jobs()["append_results"](spark, data_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(second.collect(), 2 * first.collect())
+
+
+def test_an_open_import_stores_columns_of_any_name_and_only_once(spark, tmp_path):
+    # Made-up deliveries, with names that the import might also use for its own columns.
+    texts = [
+        'YEAR,FILE_PATH,BLANKED,"A.B, `C`",GWNO\n20x1,a 5" gun,no,v,3.0,surplus\n',
+        "FATALITIES,FIELDS,N_FIELDS,LATITUDE\r\n+3,f,NA,-1\r\n",
+        "UNUSED\n",
+    ]
+    files = [{"file_id": no, "csv_text": text} for no, text in enumerate(texts)]
+    tables, output_dir = made_up.write_tables({"event_files": files}, tmp_path), f"{tmp_path}/out"
+    for _ in range(2):
+        rows = jobs()["import_open_schema"](spark, tables, output_dir)
+    expected = [
+        (None, ["a.b, `c`", "blanked", "file_path"], ["v", "no", 'a 5" gun'], ["gwno", "year"]),
+        (3, ["fields"], ["f"], []),
+    ]
+    folded = rows.select("fatalities", "text_names", "text_values", "blanked")
+    assert_same_rows(folded.collect(), expected)
+    store = Store(spark, output_dir)
+    assert {"unused", "n_fields"} < set(store.read("events").columns)
+    assert {name for name, n in store.notes["type_failures"].items() if n == 1} == {"gwno", "year"}

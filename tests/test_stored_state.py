@@ -10,7 +10,7 @@ from tallyfit import analysis
 from tallyfit.events import MODEL_COLUMNS, PLACE_AND_ACTOR_KEYS, TARGET
 from tallyfit.history import EventHistory
 from tallyfit.models.running import RunningEffects
-from tallyfit.operators.results import append_scores
+from tallyfit.operators.results import append_scores, log_run
 from tallyfit.operators.revisions import with_affected
 from tallyfit.plans import comparisons_sql, serving, serving_sql
 from tallyfit.plans.inputs import load_events, load_frame, load_model_records
@@ -217,6 +217,19 @@ def test_scores_are_appended_by_name_and_duplicates_stay(spark, tmp_path):
     assert_same_rows(results.collect(), [("mean", 5.0, None)] * 2 + [("shrunk", 4.5, 16)])
 
 
+def test_a_logged_run_counts_on_and_leaves_earlier_files_alone(spark, tmp_path):
+    def run(rows, schema):
+        return log_run(Store(spark, str(tmp_path)), small_table(spark, rows, schema), "step")
+
+    first = run([(9, "b", None), (3, "a", 5.0)], "step INT, method STRING, rmse DOUBLE")
+    with pytest.raises(ValueError, match="cannot append"):
+        run([(1, "high")], "step INT, rmse STRING")
+    second = run([(16.0, "a", 1)], "lam DOUBLE, METHOD STRING, step INT")
+    expected = [(1, 1, "a", 5.0, None), (2, 1, "b", None, None), (3, 2, "a", None, 16.0)]
+    assert_same_rows(second.collect(), expected)
+    assert set(first.inputFiles()) < set(second.inputFiles())
+
+
 def test_only_spent_spools_are_released(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/given")
     given, copies = spark.read.parquet(f"{tmp_path}/given"), Copies()
