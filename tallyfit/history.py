@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyfit.events import MODEL_COLUMNS
 from tallyfit.operators.revisions import newest, superseding
 from tallyfit.sources.store import Store
+from tallyfit.sources.workspace import checkpoint
 
 # The later report is the one written later or, at the same instant, the one with the greater id.
 REPORT_STAMP = ("reported_micros", "report_id")
@@ -44,8 +45,10 @@ class EventHistory:
             "* EXCEPT (previous)",
             "IF(previous.outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome",
         )
-        with self._store.change() as change:
-            change.append("revisions", changes)
+        changes, metrics = checkpoint(changes, n="count(*)")
+        if metrics["n"]:
+            with self._store.change() as change:
+                change.append("revisions", changes)
 
     def read(self) -> DataFrame:
         """The current events, each with the ``report_id`` applied to it and the ``outcome``.

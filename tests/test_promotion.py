@@ -48,9 +48,9 @@ def test_a_stop_before_the_promotion_leaves_the_old_model_in_use(spark, tmp_path
     assert AdditiveModel.load(Store(spark, path)).transform(revised).first().pred == 5
 
 
-def test_a_second_run_on_the_same_input_publishes_nothing(spark, scenario_dir, tmp_path):
+def test_a_second_run_on_the_same_input_writes_nothing(spark, scenario_dir, tmp_path):
     data_dir, path = scenario_dir("odd_tables"), str(tmp_path)
     first = retrain_and_promote(spark, data_dir, path).collect()
-    version = Store(spark, path).version
+    files = set(tmp_path.rglob("*"))
     assert retrain_and_promote(spark, data_dir, path).collect() == first
-    assert Store(spark, path).version == version
+    assert set(tmp_path.rglob("*")) == files
