@@ -1,13 +1,14 @@
-"""The command line: analyze or import CSV files, run a job on tables, or list the jobs."""
+"""The command line: analyze or import CSV files, compare keys of any table, run or list jobs."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from tallyfit.analysis import SEED, complete_records
+from tallyfit.analysis import PENALTY, SEED, TEST_SHARE, complete_records
 from tallyfit.events import MODEL_COLUMNS
 from tallyfit.ingest import import_history
+from tallyfit.models.predictability import compare_keys
 from tallyfit.plans.catalog import jobs
 from tallyfit.report import write_report
 from tallyfit.session import build_session
@@ -48,6 +49,15 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("--keep-others", action="store_true", help="keep unknown columns as text")
     convert.set_defaults(command=_import)
 
+    compare = commands.add_parser("compare", help="score key effects on any Parquet table")
+    compare.add_argument("table", help="a Parquet file or folder")
+    compare.add_argument("--target", required=True, help="the numeric column to predict")
+    compare.add_argument("--keys", required=True, nargs="+", help="the columns that get effects")
+    compare.add_argument("--id-column", required=True, help="draw test rows by this column")
+    compare.add_argument("--seed", type=int, default=SEED, help="the seed of that draw")
+    compare.add_argument("--penalty", type=float, default=PENALTY, help="how much effects shrink")
+    compare.set_defaults(command=_compare)
+
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=list(jobs()), metavar="job", help="see 'tallyfit list'")
     run.add_argument("data_dir", help="the folder with the input tables")
@@ -76,6 +86,13 @@ def _import(options: argparse.Namespace) -> None:
     import_history(build_session(), options.csv_path, options.data_dir, options.seed, **csv_options)
 
 
+def _compare(options: argparse.Namespace) -> None:
+    rows = build_session().read.parquet(options.table)
+    settings = {"penalty": options.penalty, "test_share": TEST_SHARE, "seed": options.seed}
+    scores = compare_keys(rows, options.target, options.keys, options.id_column, **settings)
+    scores.show(len(options.keys) + 1, truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     folders = {name: path for name in ("output_dir", "model_dir") if (path := vars(options)[name])}

@@ -24,7 +24,9 @@ nearest AS (
     JOIN (SELECT DISTINCT location, north, east FROM positions WHERE NOT is_test) AS other
         ON own.location <> other.location
     WHERE own.is_test
-    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY round(km * 1000), other.location, km) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY row_id ORDER BY round(km * 1000), other.location, km
+    ) = 1
 ),
 known AS (
     SELECT location, count(*) AS n, min(location_effect) AS effect

@@ -93,3 +93,10 @@ def test_run_refuses_a_folder_that_the_job_would_ignore():
 def test_list_describes_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
+
+
+def test_compare_scores_the_keys_of_any_table(spark, scenario_dir, capsys):
+    table = f"{scenario_dir('odd_tables')}/pending_events.parquet"
+    main(["compare", table, "--target", "year", "--keys", "admin1", "--id-column", "pending_id"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|1|mu|" in printed and "|2|admin1|" in printed
