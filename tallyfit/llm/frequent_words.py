@@ -1,7 +1,8 @@
 """Find the frequent pre-tokens of a corpus without shuffling its pre-tokens.
 
 Each task boils its texts down to one Misra-Gries summary of fixed size, and the summaries are
-merged in a tree (Agarwal et al., "Mergeable Summaries", 2012).
+merged in a tree (Agarwal et al., "Mergeable Summaries", 2012). The tree grows with the number of
+tasks, so that no merging task has more to do for a larger corpus.
 """
 
 import math
@@ -20,6 +21,8 @@ from tallyfit.llm.workers import CHUNK_BYTES, CHUNK_ROWS, prepare_workers
 # Together these bound the size of a summary, and of whatever is built from it.
 FREQUENT_WORDS = 2**16
 MAX_WORD_BYTES = 64
+# A task merges this many summaries on average.
+FAN_IN = 8
 
 _SUMMARY = "words ARRAY<BINARY>, counts ARRAY<BIGINT>"
 Counts = tuple[pa.Array, np.ndarray]
@@ -46,12 +49,20 @@ def frequent_words(docs: DataFrame, bpe: ByteBpe, capacity: int = FREQUENT_WORDS
         rows = (row for batch in batches for row in zip(batch["words"], batch["counts"]))
         yield _summary(((words.values, n.values.to_numpy()) for words, n in rows), capacity)
 
-    summaries = docs.selectExpr(f"{TEXT} AS text").mapInArrow(summarize_texts, _SUMMARY)
-    for mergers in (math.isqrt(int(spark.conf.get("spark.sql.shuffle.partitions"))), 1):
+    texts = docs.selectExpr(f"{TEXT} AS text")
+    summaries = texts.mapInArrow(summarize_texts, _SUMMARY)
+    for mergers in merge_levels(texts.rdd.getNumPartitions()):
         summaries = summaries.repartition(mergers).mapInArrow(merge_summaries, _SUMMARY)
     return pa.array(summaries.select("words").first().words, pa.large_binary())
 
 
+def merge_levels(n_summaries: int) -> Iterator[int]:
+    """The number of tasks on each level of the tree, down to its single root."""
+    while (n_summaries := math.ceil(n_summaries / FAN_IN)) > 1:
+        yield n_summaries
+    yield 1
+
+
 def _summary(parts: Iterable[Counts], capacity: int) -> pa.RecordBatch:
     held = [(pa.array([], pa.large_binary()), np.zeros(0, np.int64))]
     for part in parts:

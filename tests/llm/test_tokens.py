@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tallyfit.llm import jobs
 from tallyfit.llm.byte_bpe import ID, ByteBpe
 from tallyfit.llm.encoding import Codec, unpack
-from tallyfit.llm.frequent_words import frequent_words
+from tallyfit.llm.frequent_words import FAN_IN, frequent_words, merge_levels
 from tallyfit.llm.lexicon import Lexicon, compile_lexicon
 from tallyfit.llm.tables import read_table
 from tallyfit.llm.token_counts import LengthTable, count_tokens
@@ -94,6 +95,19 @@ def test_frequent_words_include_every_heavy_hitter(spark, bpe):
     assert heavy and heavy <= set(found) and len(found) <= 50
 
 
+def test_a_word_that_is_frequent_only_overall_survives_several_merges(spark, bpe):
+    docs = spark.range(FAN_IN + 1, numPartitions=FAN_IN + 1)
+    docs = docs.selectExpr("concat(repeat(concat(' ', id), 3), ' all all') AS text")
+    assert b" all" in frequent_words(docs, bpe, 3).to_pylist()
+
+
+@pytest.mark.parametrize("n_tasks", [0, 1, FAN_IN, FAN_IN + 1, 800_000])
+def test_no_merging_task_has_more_to_do_for_a_larger_corpus(n_tasks):
+    levels = [n_tasks, *merge_levels(n_tasks)]
+    assert levels[-1] == 1
+    assert all(below <= FAN_IN * above for below, above in pairwise(levels))
+
+
 @pytest.mark.parametrize("table_size", [0, 100, 10_000])
 def test_counts_do_not_depend_on_the_table(spark, bpe, library, table_size):
     docs = documents(spark, ROWS)
