@@ -6,6 +6,7 @@ matter less and less. Passes run on :class:`Overlaps`, for any number of penalti
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ from tallyfit.operators.lookup import attach_all
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import checkpoint
 
-# By the key's place, a table of ``place``, ``id`` and ``effects``, with one number per variant.
+# By the key's place, a table of ``place``, ``id``, ``n`` and ``effects``, one number per variant.
 Effects = Mapping[int, DataFrame]
 
 
 def sweep_penalties(overlaps: Overlaps, grid: Sequence[float]) -> DataFrame:
     """``lam`` and test ``rmse`` after one pass, for each penalty shared by all keys."""
-    effects = _run_pass(overlaps, {}, grid)
-    errors = _errors(overlaps, overlaps.rows.where("is_test"), effects, len(grid))
+    effects = _run_pass(overlaps, {}, grid, n_lookups=1)
+    errors = _test_errors(overlaps, effects, len(grid), n_lookups=1)
     penalties = literal([float(lam) for lam in grid])
     return errors.selectExpr(f"{penalties}[variant] AS lam", "test_rmse AS rmse")
 
@@ -31,30 +32,43 @@ def sweep_penalties(overlaps: Overlaps, grid: Sequence[float]) -> DataFrame:
 def trace_passes(overlaps: Overlaps, penalty: float, n_passes: int) -> DataFrame:
     """``train_rmse``, ``test_rmse`` and ``loss`` after each ``pass_no``.
 
-    The loss is the squared training error plus ``penalty`` times the sum of squared effects. All
-    passes are scored in one scan of the events, as variants of one model.
+    The loss is the squared training error plus ``penalty`` times the sum of squared effects.
+    Refitting an effect lowers it by exactly ``n + penalty`` times the squared change, so only the
+    test rows need a lookup. They are scored for all passes in one scan, as variants of one model.
     """
+    lam, n_lookups = literal(float(penalty)), (n_passes + 1) * len(overlaps.places)
     effects: Effects = {}
     passes = []
     for variant in range(n_passes):
-        effects = _run_pass(overlaps, effects, [penalty])
+        effects = _run_pass(overlaps, effects, [penalty], n_lookups)
         all_keys = reduce(DataFrame.union, effects.values())
         passes.append(all_keys.selectExpr("*", f"{variant} AS variant"))
     by_pass = array_of(f"max(IF(variant = {no}, effects[0], NULL))" for no in range(n_passes))
+    changes = (f"effects[{no}] - nvl(get(effects, {no - 1}), 0)" for no in range(n_passes))
     history, metrics = checkpoint(
-        reduce(DataFrame.union, passes).groupBy("place", "id").agg(F.expr(f"{by_pass} AS effects")),
+        reduce(DataFrame.union, passes)
+        .groupBy("place", "id", "n")
+        .agg(F.expr(f"{by_pass} AS effects")),
         squares=array_of(f"sum(pow(effects[{no}], 2))" for no in range(n_passes)),
+        gains=array_of(f"nvl(sum((n + {lam}) * pow({change}, 2)), 0)" for change in changes),
     )
+    at_start = overlaps.rows.where("NOT is_test").selectExpr("sum(pow(residual, 2))").first()[0]
+    gained = literal(list(accumulate(metrics["gains"])))
+    loss = f"double({literal(at_start)}) - {gained}[variant]"
+    train_error = f"{loss} - {lam} * {literal(metrics['squares'])}[variant]"
     effects = {place: history.where(f"place = {place}") for place in overlaps.places}
-    return _errors(overlaps, overlaps.rows, effects, n_passes).selectExpr(
+    # Rounding may take the error of a perfect fit just below zero.
+    return _test_errors(overlaps, effects, n_passes, n_lookups).selectExpr(
         "variant + 1 AS pass_no",
-        "train_rmse",
+        f"sqrt(try_divide(abs({train_error}), {overlaps.n_train})) AS train_rmse",
         "test_rmse",
-        f"train_error + {literal(float(penalty))} * {literal(metrics['squares'])}[variant] AS loss",
+        f"abs({loss}) AS loss",
     )
 
 
-def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float]) -> Effects:
+def _run_pass(
+    overlaps: Overlaps, effects: Effects, penalties: Sequence[float], n_lookups: int
+) -> Effects:
     """Refit every key once. A key that ``effects`` lacks starts at zero."""
     sums = [
         F.expr("sum(total) AS total"),
@@ -70,40 +84,37 @@ def _run_pass(overlaps: Overlaps, effects: Effects, penalties: Sequence[float])
         own = overlaps.pairs.where(f"place = {place} AND partner_place = {place}")
         pairs = own.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
         if others := [other for other in effects if other != place]:
-            known = reduce(DataFrame.union, (effects[other] for other in others)).drop("place")
+            known = reduce(DataFrame.union, (effects[other] for other in others)).drop("place", "n")
             needed = f"place = {place} AND partner_place IN ({', '.join(map(str, others))})"
-            partners = overlaps.by_id(known, others, len(penalties))
+            partners = overlaps.by_id(known, others, len(penalties), n_lookups)
             pairs = pairs.unionByName(overlaps.with_partners(partners, needed))
         summed = pairs.groupBy("place", "id").agg(*sums)
-        effects[place] = checkpoint(summed.selectExpr("place", "id", f"{refitted} AS effects")).rows
+        table = summed.selectExpr("place", "id", "n", f"{refitted} AS effects")
+        effects[place] = checkpoint(table).rows
     return effects
 
 
-def _errors(overlaps: Overlaps, rows: DataFrame, effects: Effects, n_variants: int) -> DataFrame:
-    """Per ``variant``: ``train_rmse``, ``test_rmse`` and the summed squared ``train_error``."""
+def _test_errors(
+    overlaps: Overlaps, effects: Effects, n_variants: int, n_lookups: int
+) -> DataFrame:
+    """The ``test_rmse`` of each ``variant``."""
     lookups = (
-        overlaps.by_id(table, [place], n_variants)
+        overlaps.by_id(table, [place], n_variants, n_lookups)
         .select(f"effects AS effects_{place}")
         .keyed_by(f"id_{place}")
         for place, table in effects.items()
     )
-    rows = attach_all(rows, lookups)
+    shuffled_first = sorted(lookups, key=lambda table: table.broadcastable)
+    rows = attach_all(overlaps.rows.where("is_test"), shuffled_first)
     explained = " + ".join(f"coalesce(effects_{place}[variant], 0)" for place in effects)
     errors = rows.selectExpr("*", f"explode(sequence(0, {n_variants - 1})) AS variant").selectExpr(
-        "variant", "is_test", f"nanvl(pow(residual - ({explained}), 2), NULL) AS error"
+        "variant", f"nanvl(pow(residual - ({explained}), 2), NULL) AS error"
     )
     # These keep a variant in the result when there are no rows.
     placeholders = small_table(
         rows.sparkSession,
-        [(variant, None, None) for variant in range(n_variants)],
-        "variant INT, is_test BOOLEAN, error DOUBLE",
-    )
-    return (
-        errors.union(placeholders)
-        .groupBy("variant")
-        .agg(
-            F.expr("sqrt(avg(IF(is_test, NULL, error))) AS train_rmse"),
-            F.expr("sqrt(avg(IF(is_test, error, NULL))) AS test_rmse"),
-            F.expr("sum(IF(is_test, NULL, error)) AS train_error"),
-        )
+        [(variant, None) for variant in range(n_variants)],
+        "variant INT, error DOUBLE",
     )
+    by_variant = errors.union(placeholders).groupBy("variant")
+    return by_variant.agg(F.expr("sqrt(avg(error)) AS test_rmse"))

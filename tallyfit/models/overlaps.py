@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 
 from tallyfit.functions.sql_text import array_of, count_where, literal
 from tallyfit.models.training_rows import store_residuals
-from tallyfit.operators.lookup import BucketedEvents, LookupTable, attach_all, is_hot, size_in_bytes
+from tallyfit.operators.lookup import (
+    BucketedEvents,
+    LookupTable,
+    attach_all,
+    count_parts,
+    is_hot,
+    size_in_bytes,
+)
 from tallyfit.operators.profiling import group_count, group_totals, stack_keys
 from tallyfit.sources.workspace import Copies, checkpoint, spool
 
@@ -69,10 +76,12 @@ class Overlaps:
         """The places of all keys."""
         return range(len(self.n_values))
 
-    def by_id(self, table: DataFrame, places: Sequence[int], n_numbers: int) -> LookupTable:
+    def by_id(
+        self, table: DataFrame, places: Sequence[int], n_numbers: int, n_lookups: int = 1
+    ) -> LookupTable:
         """A stored table of ``id`` and ``n_numbers`` doubles for the values of some keys."""
-        n_rows = sum(self.n_values[place] for place in places)
-        lookup = LookupTable(table, ("id",), n_rows * 8 * (5 + n_numbers), null_keys=False)
+        size_bytes = sum(self.n_values[place] for place in places) * 8 * (5 + n_numbers)
+        lookup = LookupTable(table, ("id",), size_bytes, null_keys=False, n_lookups=n_lookups)
         return lookup if lookup.broadcastable else replace(lookup, hot_hashes=self._hot_hashes)
 
     def with_partners(self, table: LookupTable, where: str = "true") -> DataFrame:
@@ -90,7 +99,8 @@ class Overlaps:
 
     @cached_property
     def _pairs_by_partner(self) -> BucketedEvents:
-        return BucketedEvents(self.pairs, "partner", self._hot_hashes, ["place", "partner_place"])
+        order, n_parts = ["place", "partner_place"], count_parts(self.rows, self.n_train)
+        return BucketedEvents(self.pairs, "partner", self._hot_hashes, order, n_parts)
 
 
 def _count_pairs(train: DataFrame, n_keys: int) -> DataFrame:
