@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyfit.concurrency import run_together
 from tallyfit.functions.sql_text import array_of, literal, quoted
-from tallyfit.operators.lookup import LookupTable, attach_all
-from tallyfit.sources.workspace import release, spool
+from tallyfit.operators.lookup import LookupTable, RepeatedLookups, attach_all, size_in_bytes
+from tallyfit.sources.workspace import checkpoint, release, spool
 
 # The settings that are tried, on one fold in FOLDS.
 STRENGTHS = (5.0, 10.0, 20.0)
@@ -25,6 +25,8 @@ MAX_SWEEPS = 3
 FOLDS = 5
 # Vectors that explain less of their own rows' squared residuals have merely shrunk to nothing.
 MIN_EXPLAINED = 0.004
+# In the search for settings, a sweep looks up either side once to fit and once to score.
+_SEARCH_LOOKUPS = 4 * MAX_SWEEPS * len(STRENGTHS)
 
 # Gauss-Jordan elimination of ``equations``, whose rows end in their right-hand side. The penalty
 # makes the matrix positive definite, so no pivot is zero.
@@ -49,12 +51,46 @@ class PairFactors:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``pair_term``, the dot product of the row's vectors; 0 if either value is unseen."""
-        vectors = [self.left.select("vector AS _left"), self.right.select("vector AS _right")]
-        rows = attach_all(rows, vectors)
+        return self._multiply(attach_all(rows, self._vectors()))
+
+    def transform_stored(self, by_left: RepeatedLookups) -> DataFrame:
+        """:meth:`transform` for rows that are scored again and again."""
+        lefts, rights = self._vectors()
+        return self._multiply(rights.attach(by_left.attach(lefts)))
+
+    def _vectors(self) -> list[LookupTable]:
+        return [self.left.select("vector AS _left"), self.right.select("vector AS _right")]
+
+    def _multiply(self, rows: DataFrame) -> DataFrame:
         product = " + ".join(f"_left[{place}] * _right[{place}]" for place in range(self.rank))
         return rows.selectExpr("* EXCEPT (_left, _right)", f"coalesce({product}, 0) AS pair_term")
 
 
+class _Pairs:
+    """The stored moments of each pair, the residuals' summed ``squares`` and their ``spread``."""
+
+    def __init__(self, rows: DataFrame, left: str, right: str, residual: str):
+        self.rows, metrics = spool(
+            rows.groupBy(left, right).agg(
+                F.expr("count(*) AS n"),
+                F.expr(f"sum({quoted(residual)}) AS total"),
+                F.expr(f"sum(pow({quoted(residual)}, 2)) AS squares"),
+            ),
+            spread="sqrt(sum(squares) / sum(n))",
+            all_squares="sum(squares)",
+            n_pairs="count(*)",
+        )
+        self.spread, self.squares = metrics["spread"] or 1.0, metrics["all_squares"]
+        self.by_left, self.by_right = (
+            RepeatedLookups(self.rows.drop("squares"), key, metrics["n_pairs"])
+            for key in (left, right)
+        )
+
+    def share(self, explained: float | None) -> float:
+        """A reduction of the squared residuals, as a part of their sum."""
+        return explained / self.squares if explained and self.squares else 0.0
+
+
 def fit_pair_factors(
     rows: DataFrame,
     left: str,
@@ -69,9 +105,10 @@ def fit_pair_factors(
     The ridge penalty is ``strength`` times the residuals' root mean square, which makes it
     independent of the target's unit. Each sweep solves for the left and then the right vectors.
     """
-    pairs, spread = _store_pairs(rows, left, right, residual)
-    factors = next(islice(_alternate(pairs, spread, rank, strength), sweeps - 1, None))
-    release(pairs)
+    pairs = _Pairs(rows, left, right, residual)
+    fits = _alternate(pairs, rank, strength, n_lookups=max(_SEARCH_LOOKUPS, 2 * sweeps))
+    factors, _ = next(islice(fits, sweeps - 1, None))
+    release(pairs.rows)
     return factors
 
 
@@ -80,60 +117,47 @@ def choose_settings(
 ) -> dict[str, float]:
     """The ``strength`` and ``sweeps`` whose vectors best predict a fold of ``rows`` left out."""
     is_held = F.pmod(F.xxhash64(id_column), FOLDS) == 0
-    fitted, spread = _store_pairs(rows.where(~is_held), left, right, residual)
-    held, _ = _store_pairs(rows.where(is_held), left, right, residual)
-    both = fitted.selectExpr("*", "false AS is_held").union(held.selectExpr("*", "true"))
-    explained = [
-        f"nvl(try_divide(sum(IF({side}, pair_term * (2 * total - n * pair_term), 0)),"
-        f" sum(IF({side}, squares, 0))), 0)"
-        for side in ("NOT is_held", "is_held")
-    ]
+    fitted = _Pairs(rows.where(~is_held), left, right, residual)
+    held = _Pairs(rows.where(is_held), left, right, residual)
+    explained = "sum(pair_term * (2 * total - n * pair_term))"
 
     def best_with(strength: float) -> tuple[float, float, float, int]:
         trials = []
-        for factors in islice(_alternate(fitted, spread, rank, strength), MAX_SWEEPS):
-            own, unseen = factors.transform(both).selectExpr(*explained).first()
+        for factors, own in islice(_alternate(fitted, rank, strength, _SEARCH_LOOKUPS), MAX_SWEEPS):
+            scored = factors.transform_stored(held.by_left)
+            unseen = held.share(scored.selectExpr(explained).first()[0])
             trials.append((min(own, MIN_EXPLAINED), unseen, strength, len(trials) + 1))
         return max(trials)
 
     searches = {str(strength): partial(best_with, strength) for strength in STRENGTHS}
     *_, strength, sweeps = max(run_together(rows.sparkSession, searches).values())
-    release(fitted, held)
+    release(fitted.rows, held.rows)
     return {"strength": strength, "sweeps": sweeps}
 
 
-def _store_pairs(rows: DataFrame, left: str, right: str, residual: str) -> tuple[DataFrame, float]:
-    """The two keys and the moments of each pair, and the residuals' root mean square."""
-    pairs, metrics = spool(
-        rows.groupBy(left, right).agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"sum({quoted(residual)}) AS total"),
-            F.expr(f"sum(pow({quoted(residual)}, 2)) AS squares"),
-        ),
-        spread="sqrt(sum(squares) / sum(n))",
-    )
-    return pairs, metrics["spread"] or 1.0
-
-
 def _alternate(
-    pairs: DataFrame, spread: float, rank: int, strength: float
-) -> Iterator[PairFactors]:
-    """The vectors after each further sweep."""
-    left, right = pairs.columns[:2]
-    scale = literal(math.sqrt(spread) / 2**32)
+    pairs: _Pairs, rank: int, strength: float, n_lookups: int
+) -> Iterator[tuple[PairFactors, float]]:
+    """The vectors after each further sweep, and the share of the squares that they explain."""
+    left, right = pairs.rows.columns[:2]
+    scale = literal(math.sqrt(pairs.spread) / 2**32)
     start = array_of(f"hash({quoted(right)}, {place}) * {scale}" for place in range(rank))
-    with_rights = pairs.selectExpr("*", f"{start} AS vector")
+    solve = partial(_solve, rank=rank, penalty=strength * pairs.spread, n_lookups=n_lookups)
+    with_rights = pairs.rows.selectExpr("*", f"{start} AS vector")
     while True:
-        lefts = _solve(with_rights, left, rank, strength * spread)
-        rights = _solve(lefts.attach(pairs), right, rank, strength * spread)
-        yield PairFactors(lefts, rights, rank)
-        with_rights = rights.attach(pairs)
+        lefts, _ = solve(with_rights, left)
+        rights, explained = solve(pairs.by_left.attach(lefts), right)
+        yield PairFactors(lefts, rights, rank), pairs.share(explained)
+        with_rights = pairs.by_right.attach(rights)
 
 
-def _solve(pairs: DataFrame, key: str, rank: int, penalty: float) -> LookupTable:
+def _solve(
+    pairs: DataFrame, key: str, rank: int, penalty: float, n_lookups: int
+) -> tuple[LookupTable, float | None]:
     """The best vector for each value of ``key``, given the partner's ``vector`` on each pair.
 
-    The normal equations are plain sums, so a value with very many partners is no burden.
+    The normal equations are plain sums, so a value with very many partners is no burden. They also
+    give the second result: by how much the vectors lower the pairs' squared residuals.
     """
 
     def equation(i: int) -> str:
@@ -143,4 +167,14 @@ def _solve(pairs: DataFrame, key: str, rank: int, penalty: float) -> LookupTable
 
     equations = array_of(map(equation, range(rank)))
     system = pairs.groupBy(key).agg(F.expr(f"{equations} AS equations"))
-    return LookupTable.measure(system.selectExpr(quoted(key), f"{_SOLUTION} AS vector"), key)
+    solved = system.selectExpr("*", f"{_SOLUTION} AS vector")
+    gains = (
+        f"vector[{i}] * (equations[{i}][{rank}] + {literal(penalty)} * vector[{i}])"
+        for i in range(rank)
+    )
+    solved = solved.selectExpr(quoted(key), "vector", f"{' + '.join(gains)} AS _gain")
+    stored, metrics = checkpoint(
+        solved, size_bytes=size_in_bytes(solved.drop("_gain")), explained="sum(_gain)"
+    )
+    vectors = LookupTable(stored.drop("_gain"), (key,), metrics["size_bytes"], n_lookups=n_lookups)
+    return vectors, metrics["explained"]

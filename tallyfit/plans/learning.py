@@ -36,7 +36,11 @@ def lethal_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_pair_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every modelled event, what its pair of actors adds to the standard model's prediction."""
-    predictions = fit_standard_model(spark, data_dir, "row_id").predictions()
+    fit = fit_standard_model(spark, data_dir, "row_id")
+    # Stored, since each of the scans that follow would look up all five effects again.
+    predictions = spool(
+        fit.predictions().select("row_id", "actor1", "actor2", "is_test", TARGET, "pred")
+    ).rows
     train = predictions.where("NOT is_test").selectExpr("*", f"{TARGET} - pred AS residual")
     columns = ("actor1", "actor2", "residual")
     factors = fit_pair_factors(train, *columns, **choose_settings(train, *columns, "row_id"))

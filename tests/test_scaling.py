@@ -3,6 +3,7 @@
 import pytest
 
 from tallyfit.models.backfitting import trace_passes
+from tallyfit.models.factors import fit_pair_factors
 from tallyfit.models.overlaps import Overlaps
 from tallyfit.operators import lookup
 from tests.support import assert_same_rows
@@ -42,3 +43,14 @@ def test_all_backfitting_passes_share_one_broadcast_limit(split, limit_broadcast
     sizes = limit_broadcasts()
     assert_same_rows(trace_passes(overlaps, 16, n_passes=2).collect(), expected)
     assert sizes and sum(sizes) <= BROADCAST_LIMIT
+
+
+def test_all_sweeps_of_pair_factors_share_one_broadcast_limit(split, limit_broadcasts):
+    def pair_terms():
+        return fit_pair_factors(split, "a", "b", "y", 2, 2, strength=0.5).transform(split).collect()
+
+    expected = pair_terms()
+    sizes = limit_broadcasts()
+    assert_same_rows(pair_terms(), expected)
+    assert any(row.a is None and abs(row.pair_term) > 0.01 for row in expected)
+    assert sizes and sum(sizes) <= BROADCAST_LIMIT
