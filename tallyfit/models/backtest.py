@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallyfit.functions.sql_text import quoted
-from tallyfit.models.fitting import SCORES, fit_models
+from tallyfit.models.fitting import SCORES
+from tallyfit.models.scoring import score_models
 from tallyfit.models.spec import ModelSpec
 from tallyfit.sources.tables import small_table
 
@@ -27,7 +28,7 @@ def backtest(rows: DataFrame, spec: ModelSpec, target: str, period: str) -> Data
             tested: replace(spec, train=f"{column} < {tested}", test=f"{column} = {tested}")
             for tested in batch
         }
-        scores.append(fit_models(rows.where(f"{column} <= {batch[-1]}"), specs, target).scores())
+        scores.append(score_models(rows.where(f"{column} <= {batch[-1]}"), specs, target, [period]))
         if len(batch) < MODELS_AT_ONCE:
             break
         remaining = periods.where(f"{column} >= {batch[-1]}").orderBy(period)

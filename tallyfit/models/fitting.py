@@ -161,7 +161,7 @@ class Fit:
     def _rows_of_sides(self, sides: Sequence[str]) -> DataFrame:
         slots = self._slots.values()
         conditions = [getattr(slot.spec, side) for slot in slots for side in sides]
-        return self._rows.where(_any(conditions))
+        return self._rows.where(any_of(conditions))
 
 
 def fit_model(
@@ -191,7 +191,7 @@ def fit_models(
     If tuning has taken the ``moments`` of these rows by their first key, a text column, then the
     mean and that key's effects follow from them, which spares two scans of the rows.
     """
-    keys = _shared_key_order(list(specs.values()))
+    keys = shared_key_order(list(specs.values()))
     columns = [name for name in rows.columns if name != ROW_NO]
     copies = Copies()
     if moments:
@@ -255,10 +255,11 @@ class _AttachedRows:
 def _needed(models: Sequence[_Slot], keys: Sequence[str]) -> str:
     """The rows that are scored, or that any of ``keys`` is fitted on."""
     fitted = (model.fitted_rows(key) for model in models for key in keys if key in model.spec.keys)
-    return _any([*(model.spec.test for model in models), *fitted])
+    return any_of([*(model.spec.test for model in models), *fitted])
 
 
-def _shared_key_order(specs: Sequence[ModelSpec]) -> tuple[str, ...]:
+def shared_key_order(specs: Sequence[ModelSpec]) -> tuple[str, ...]:
+    """The keys of the longest model, whose order all the others must follow."""
     order = max((spec.keys for spec in specs), key=len)
     for spec in specs:
         if spec.keys != tuple(key for key in order if key in spec.keys):
@@ -309,7 +310,7 @@ def _estimate_from(moments: KeyMoments, slots: Sequence[_Slot]) -> DataFrame:
 def _estimate(rows: DataFrame, key: str, target: str, slots: Sequence[_Slot]) -> DataFrame:
     """Per value of ``key``: every model's effect, null where it has no rows, and their counts."""
     conditions = [slot.fitted_rows(key) for slot in slots]
-    rows = rows.where(_any(conditions))
+    rows = rows.where(any_of(conditions))
     if len(set(conditions)) == 1:
         conditions = ["true"] * len(slots)
     effects = array_of(
@@ -330,5 +331,6 @@ def _counts_column(key: str) -> str:
     return quoted(f"_counts_{key}")
 
 
-def _any(conditions: Sequence[str]) -> str:
+def any_of(conditions: Sequence[str]) -> str:
+    """SQL for whether at least one of the conditions holds."""
     return " OR ".join(f"({condition})" for condition in dict.fromkeys(conditions))

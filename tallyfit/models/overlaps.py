@@ -7,82 +7,35 @@ with many steps or very many variants.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from tallyfit.functions.sql_text import array_of, count_where, literal
+from tallyfit.models.numbering import NumberedRows
 from tallyfit.models.training_rows import store_residuals
-from tallyfit.operators.lookup import (
-    BucketedEvents,
-    LookupTable,
-    attach_all,
-    count_parts,
-    is_hot,
-    size_in_bytes,
-)
-from tallyfit.operators.profiling import group_count, group_totals, stack_keys
-from tallyfit.sources.workspace import Copies, checkpoint, spool
+from tallyfit.operators.lookup import BucketedEvents, LookupTable, count_parts
+from tallyfit.operators.profiling import group_totals
+from tallyfit.sources.workspace import Copies, spool
 
 
-@dataclass(frozen=True)
-class Overlaps:
-    """A split in terms of value ids. Keys are referred to by their ``place`` in fitting order.
-
-    Attributes:
-        values: ``key_name``, ``key_value``, ``n`` and ``id`` of each value that occurs in train.
-        n_values: How many such values each key has.
-        n_train: The number of training rows.
-        pairs: For a value's ``place`` and ``id`` and each ``partner_place`` and ``partner`` id,
-            their ``shared`` training rows. A value is its own partner too, and only that row holds
-            its residual ``total``.
-        rows: The events as ``id_<place>``, null if unseen, ``is_test`` and the ``residual`` that
-            the training mean leaves.
-    """
-
-    values: DataFrame
-    n_values: Sequence[int]
-    n_train: int
-    pairs: DataFrame
-    rows: DataFrame
+class Overlaps(NumberedRows):
+    """A numbered split, whose ``rows`` hold ``is_test`` and the ``residual`` of train's mean."""
 
     @classmethod
     def count(cls, split: DataFrame, keys: Sequence[str], target: str) -> "Overlaps":
-        """Number the values of ``keys`` in a split, and count their overlaps in train."""
+        """Number the values of ``keys`` in a split. Their overlaps are counted on first use."""
         copies = Copies()
-        rows = store_residuals(split, keys, target, copies)
-        counts = group_count(stack_keys(rows.where("NOT is_test"), keys), "key_name", "key_value")
-        of_key = [f"key_name = {literal(key)}" for key in keys]
-        values, per_key = checkpoint(
-            counts.selectExpr("*", "monotonically_increasing_id() AS id"),
-            n_values=array_of(map(count_where, of_key)),
-            n_train=f"coalesce(sum(n), 0) div {len(keys)}",
-            size_bytes=array_of(size_in_bytes(counts, condition) for condition in of_key),
-        )
-        ids = (
-            LookupTable(values.where(of_key[place]), ("key_value",), per_key["size_bytes"][place])
-            .select(f"id AS id_{place}")
-            .keyed_by(key)
-            for place, key in enumerate(keys)
-        )
-        rows = copies.spool(attach_all(rows, ids).drop(*keys)).rows
-        pairs = spool(_count_pairs(rows.where("NOT is_test"), len(keys)), partition_by=["place"])
-        return cls(values, per_key["n_values"], per_key["n_train"], pairs.rows, rows)
+        return cls.number(store_residuals(split, keys, target, copies), keys, "NOT is_test", copies)
 
-    @property
-    def places(self) -> range:
-        """The places of all keys."""
-        return range(len(self.n_values))
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The ``shared`` training rows per ``place``, ``id``, ``partner_place`` and ``partner``.
 
-    def by_id(
-        self, table: DataFrame, places: Sequence[int], n_numbers: int, n_lookups: int = 1
-    ) -> LookupTable:
-        """A stored table of ``id`` and ``n_numbers`` doubles for the values of some keys."""
-        size_bytes = sum(self.n_values[place] for place in places) * 8 * (5 + n_numbers)
-        lookup = LookupTable(table, ("id",), size_bytes, null_keys=False, n_lookups=n_lookups)
-        return lookup if lookup.broadcastable else replace(lookup, hot_hashes=self._hot_hashes)
+        A value is its own partner too, and only that row holds its residual ``total``.
+        """
+        counted = _count_pairs(self.rows.where("NOT is_test"), len(self.keys))
+        return spool(counted, partition_by=["place"]).rows
 
     def with_partners(self, table: LookupTable, where: str = "true") -> DataFrame:
         """The pairs that satisfy a condition, with their partner's row of a :meth:`by_id` table."""
@@ -91,12 +44,6 @@ class Overlaps:
             return partners.attach(self.pairs.where(where))
         return self._pairs_by_partner.attach(partners, where)
 
-    @cached_property
-    def _hot_hashes(self) -> list[int]:
-        """The values' counts are known, so no scan of events or pairs has to find the hot ones."""
-        hot = self.values.where(is_hot("n", str(self.n_train))).selectExpr("xxhash64(id)")
-        return [row[0] for row in hot.collect()]
-
     @cached_property
     def _pairs_by_partner(self) -> BucketedEvents:
         order, n_parts = ["place", "partner_place"], count_parts(self.rows, self.n_train)

@@ -19,6 +19,7 @@ from tallyfit.models.backfitting import trace_passes
 from tallyfit.models.fitting import fit_model, fit_models
 from tallyfit.models.joint import solve_jointly
 from tallyfit.models.overlaps import Overlaps
+from tallyfit.models.scoring import score_models
 from tallyfit.models.spec import ModelSpec, Stage
 from tallyfit.operators.cleaning import drop_outliers
 from tallyfit.operators.splitting import stratified_split
@@ -46,7 +47,7 @@ def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
         seed: ModelSpec.of(EFFECT_KEYS, PENALTY, train=f"NOT {is_test}", test=is_test)
         for is_test, seed in seeds.items()
     }
-    scores = fit_models(splits, specs, TARGET).scores()
+    scores = score_models(splits, specs, TARGET, split_by=list(seeds))
     return scores.selectExpr("model AS seed", "n_test", "mu", "baseline_rmse", "rmse")
 
 
@@ -56,7 +57,7 @@ def key_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         left_out: ModelSpec.of([key for key in EFFECT_KEYS if key != left_out], PENALTY)
         for left_out in ("none", *EFFECT_KEYS)
     }
-    scores = fit_models(load_model_inputs(spark, data_dir), specs, TARGET).scores()
+    scores = score_models(load_model_inputs(spark, data_dir), specs, TARGET, split_by=["is_test"])
     return scores.selectExpr(
         "max(IF(model = 'none', rmse, NULL)) AS full_rmse",
         "inline(collect_list((model AS left_out, rmse)))",
@@ -108,7 +109,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         count / 16: ModelSpec.of(EFFECT_KEYS, PENALTY, train=f"NOT is_test AND digit < {count}")
         for count in TRAINING_SIXTEENTHS
     }
-    scores = fit_models(split, specs, TARGET).scores()
+    scores = score_models(split, specs, TARGET, split_by=["is_test", "digit"])
     return scores.selectExpr("model AS train_share", "n_train", "baseline_rmse", "rmse")
 
 

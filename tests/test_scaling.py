@@ -3,8 +3,11 @@
 import pytest
 
 from tallyfit.models.backfitting import trace_passes
+from tallyfit.models.backtest import backtest
 from tallyfit.models.factors import fit_pair_factors
+from tallyfit.models.fitting import fit_models
 from tallyfit.models.overlaps import Overlaps
+from tallyfit.models.spec import ModelSpec
 from tallyfit.operators import lookup
 from tests.support import assert_same_rows
 
@@ -54,3 +57,35 @@ def test_all_sweeps_of_pair_factors_share_one_broadcast_limit(split, limit_broad
     assert_same_rows(pair_terms(), expected)
     assert any(row.a is None and abs(row.pair_term) > 0.01 for row in expected)
     assert sizes and sum(sizes) <= BROADCAST_LIMIT
+
+
+@pytest.fixture
+def shuffled_types(as_if_large, monkeypatch) -> set[str]:
+    """The column types of the events that lookups have shuffled."""
+    kinds, with_salt = set(), lookup._with_salt
+
+    def watched(events, *others):
+        kinds.update(kind for _, kind in events.dtypes)
+        return with_salt(events, *others)
+
+    monkeypatch.setattr(lookup, "_with_salt", watched)
+    return kinds
+
+
+def test_a_backtest_shuffles_events_without_their_effects(split, shuffled_types):
+    scores = backtest(split, ModelSpec.of(["a", "b"], 2), "y", "year").collect()
+    assert shuffled_types and "array<double>" not in shuffled_types
+    specs = {
+        year: ModelSpec.of(["a", "b"], 2, train=f"year < {year}", test=f"year = {year}")
+        for year in (1, 2, 3)
+    }
+    assert_same_rows(scores, fit_models(split, specs, "y").scores().collect())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_in_parts_runs_in_that_many_tasks(spark):
+    effects = spark.range(50).selectExpr("id AS key", "2 * id AS effect")
+    table = lookup.LookupTable(effects, ("key",), 1600, null_keys=False, hot_hashes=[])
+    attached = lookup.attach_in_parts(spark.range(60).selectExpr("id AS key"), table, n_parts=3)
+    assert attached.rdd.getNumPartitions() == 3
+    assert dict(attached.collect()) == {key: 2 * key if key < 50 else None for key in range(60)}
