@@ -1,7 +1,7 @@
 """Passes that refit each key in turn on what the other keys' current effects leave over.
 
 The first pass, starting from zero, is the ordinary fit in key order. Further passes make that order
-matter less and less. Passes run on :class:`Overlaps`, for any number of penalties at once.
+matter less and less. Passes run on :class:`Overlaps`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import array_of, literal
 from tallyfit.models.overlaps import Overlaps
+from tallyfit.models.scoring import score_numbered
+from tallyfit.models.spec import ModelSpec
 from tallyfit.operators.lookup import attach_all
 from tallyfit.sources.tables import small_table
 from tallyfit.sources.workspace import checkpoint
 
-# By the key's place, a table of ``place``, ``id``, ``n`` and ``effects``, one number per variant.
+# By the key's place, a table of ``place``, ``id``, ``n`` and the value's effect or effects.
 Effects = Mapping[int, DataFrame]
 
 
 def sweep_penalties(overlaps: Overlaps, grid: Sequence[float]) -> DataFrame:
     """``lam`` and test ``rmse`` after one pass, for each penalty shared by all keys."""
-    effects = _run_pass(overlaps, {}, grid, n_lookups=1)
-    errors = _test_errors(overlaps, effects, len(grid), n_lookups=1)
-    penalties = literal([float(lam) for lam in grid])
-    return errors.selectExpr(f"{penalties}[variant] AS lam", "test_rmse AS rmse")
+    specs = [ModelSpec.of(overlaps.keys, float(lam)) for lam in grid]
+    scores = score_numbered(overlaps, specs, "residual", split_by=["is_test"])
+    curve = [(float(lam), score.rmse) for lam, score in zip(grid, scores, strict=True)]
+    return small_table(overlaps.rows.sparkSession, curve, "lam DOUBLE, rmse DOUBLE")
 
 
 def trace_passes(overlaps: Overlaps, penalty: float, n_passes: int) -> DataFrame:
@@ -40,10 +42,10 @@ def trace_passes(overlaps: Overlaps, penalty: float, n_passes: int) -> DataFrame
     effects: Effects = {}
     passes = []
     for variant in range(n_passes):
-        effects = _run_pass(overlaps, effects, [penalty], n_lookups)
+        effects = _run_pass(overlaps, effects, penalty, n_lookups)
         all_keys = reduce(DataFrame.union, effects.values())
         passes.append(all_keys.selectExpr("*", f"{variant} AS variant"))
-    by_pass = array_of(f"max(IF(variant = {no}, effects[0], NULL))" for no in range(n_passes))
+    by_pass = array_of(f"max(IF(variant = {no}, effect, NULL))" for no in range(n_passes))
     changes = (f"effects[{no}] - nvl(get(effects, {no - 1}), 0)" for no in range(n_passes))
     history, metrics = checkpoint(
         reduce(DataFrame.union, passes)
@@ -66,30 +68,24 @@ def trace_passes(overlaps: Overlaps, penalty: float, n_passes: int) -> DataFrame
     )
 
 
-def _run_pass(
-    overlaps: Overlaps, effects: Effects, penalties: Sequence[float], n_lookups: int
-) -> Effects:
-    """Refit every key once. A key that ``effects`` lacks starts at zero."""
+def _run_pass(overlaps: Overlaps, effects: Effects, penalty: float, n_lookups: int) -> Effects:
+    """Refit every key's ``effect`` once. A key that ``effects`` lacks starts at zero."""
     sums = [
-        F.expr("sum(total) AS total"),
+        F.expr("sum(total - shared * nvl(effect, 0)) AS left_over"),
         F.expr("sum(IF(id = partner, shared, 0)) AS n"),
-        F.expr(
-            array_of(f"sum(shared * get(effects, {variant}))" for variant in range(len(penalties)))
-        ).alias("explained"),
     ]
-    lams = literal([float(penalty) for penalty in penalties])
-    refitted = f"zip_with(explained, {lams}, (part, lam) -> (total - nvl(part, 0)) / (n + lam))"
+    refitted = f"left_over / (n + {literal(float(penalty))})"
     effects = dict(effects)
     for place in overlaps.places:
         own = overlaps.pairs.where(f"place = {place} AND partner_place = {place}")
-        pairs = own.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS effects")
+        pairs = own.selectExpr("*", "0D AS effect")
         if others := [other for other in effects if other != place]:
             known = reduce(DataFrame.union, (effects[other] for other in others)).drop("place", "n")
             needed = f"place = {place} AND partner_place IN ({', '.join(map(str, others))})"
-            partners = overlaps.by_id(known, others, len(penalties), n_lookups)
+            partners = overlaps.by_id(known, others, n_numbers=1, n_lookups=n_lookups)
             pairs = pairs.unionByName(overlaps.with_partners(partners, needed))
-        summed = pairs.groupBy("place", "id").agg(*sums)
-        table = summed.selectExpr("place", "id", "n", f"{refitted} AS effects")
+        summed = pairs.groupBy("id").agg(*sums)
+        table = summed.selectExpr(f"{place} AS place", "id", "n", f"{refitted} AS effect")
         effects[place] = checkpoint(table).rows
     return effects
 
@@ -97,7 +93,7 @@ def _run_pass(
 def _test_errors(
     overlaps: Overlaps, effects: Effects, n_variants: int, n_lookups: int
 ) -> DataFrame:
-    """The ``test_rmse`` of each ``variant``."""
+    """The ``test_rmse`` of each ``variant``, given ``effects`` with one number per variant."""
     lookups = (
         overlaps.by_id(table, [place], n_variants, n_lookups)
         .select(f"effects AS effects_{place}")

@@ -3,7 +3,7 @@
 These counts are the sparse normal equations of an additive model: with them, no fit needs the
 events again. What the effects of other keys explain of a value's rows is one lookup and one sum
 over integer ids, where the events would need a lookup by text for every key. That pays off for fits
-with many steps or very many variants.
+with many steps.
 """
 
 from collections.abc import Sequence

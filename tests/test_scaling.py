@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyfit.models.backfitting import trace_passes
+from tallyfit.models.backfitting import sweep_penalties, trace_passes
 from tallyfit.models.backtest import backtest
 from tallyfit.models.factors import fit_pair_factors
 from tallyfit.models.fitting import fit_models
@@ -89,3 +89,11 @@ def test_a_lookup_in_parts_runs_in_that_many_tasks(spark):
     attached = lookup.attach_in_parts(spark.range(60).selectExpr("id AS key"), table, n_parts=3)
     assert attached.rdd.getNumPartitions() == 3
     assert dict(attached.collect()) == {key: 2 * key if key < 50 else None for key in range(60)}
+
+
+def test_a_penalty_sweep_shuffles_events_without_their_effects(split, shuffled_types):
+    grid = (0.0, 0.5, 16.0)
+    curve = sweep_penalties(Overlaps.count(split, ["a", "b"], "y"), grid).collect()
+    assert shuffled_types and "array<double>" not in shuffled_types
+    refitted = fit_models(split, {lam: ModelSpec.of(["a", "b"], lam) for lam in grid}, "y")
+    assert_same_rows(curve, refitted.scores().select("model", "rmse").collect())
