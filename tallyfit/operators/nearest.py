@@ -6,6 +6,7 @@ better than the best place it has seen. Its work thus follows the depth of the g
 of places, be they crowded into one town or half a world away.
 """
 
+from dataclasses import replace
 from functools import reduce
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.sql_text import count_where, literal, quoted, struct_of
-from tallyfit.operators.lookup import LookupTable
+from tallyfit.operators.lookup import LookupTable, count_parts
 from tallyfit.operators.ordering import top_k
 from tallyfit.sources.workspace import checkpoint
 
@@ -23,8 +24,18 @@ _AXES = ("x", "y", "z")
 # Coordinates are whole numbers from 0 to twice this radius: as fine as a double, a few nanometres.
 _RADIUS = 2**51
 # The low bits that the cubes of each level ignore. The first level is one cube, the last are
-# single points, and in between each cube is cut in eight along every axis.
-_SHIFTS = (53, *range(49, 0, -3), 0)
+# single points, and in between each cube is cut in four along every axis, or in eight below some
+# fifty metres, where few places share a cube.
+_SHIFTS = (53, *range(50, 34, -2), *range(34, 0, -3), 0)
+# Only a few levels are large, and so share the broadcast limit: above them the cubes are few, and
+# below them the sites that are still needed.
+_LARGE_LEVELS = 4
+_UNITS_PER_KM = _RADIUS / EARTH_RADIUS_KM
+# A site that is this much farther than another cannot tie with it in whole metres.
+_TIE_MARGIN = 0.002 * _UNITS_PER_KM
+# Fewer sites are summarized in less time than it takes to drop those that no search needs.
+_MIN_SITES_TO_PRUNE = 10_000
+_NOTHING_FOUND = "CAST(NULL AS STRUCT<metres: BIGINT, name: {name_type}, km: DOUBLE>)"
 
 
 def with_nearest(
@@ -49,7 +60,8 @@ def with_nearest(
 
     # A search rules out one name at most, so no third name at a position can ever win.
     sites = top_k(positions(places).where("name IS NOT NULL"), ["name"], by=["_point"], k=2)
-    nearest = _search(positions(rows), checkpoint(sites.drop("rank")).rows).selectExpr(
+    searches = checkpoint(positions(rows)).rows
+    nearest = _search(searches, checkpoint(sites.drop("rank")).rows).selectExpr(
         f"name AS {quoted(name)}",
         "_point",
         f"best.name AS {quoted(f'nearest_{name}')}",
@@ -61,20 +73,36 @@ def with_nearest(
 
 def _search(searches: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``best`` site for each ``name`` and ``_point`` of the ``searches`` that has one."""
-    pending = searches.selectExpr("*", f"{_cube('_point', _SHIFTS[0])} AS cube", "NULL AS best")
+    nothing = _NOTHING_FOUND.format(name_type=sites.schema["name"].dataType.simpleString())
+    whole_globe = _cube("_point", _SHIFTS[0])
+    pending = searches.selectExpr("*", f"{whole_globe} AS cube", f"{nothing} AS best")
+    n_open, n_sites = searches.count(), sites.count()
     is_open = "is_divisible AND bound < best"
     finds = []
     for outer, inner in pairwise(_SHIFTS):
-        visited, metrics = checkpoint(
-            _descend(pending, _level(sites, outer, inner)), n_open=count_where(is_open)
-        )
+        level = _level(sites, outer, inner)
+        if level.broadcastable:
+            # Searches are small rows with much work each, which Spark would pack into few tasks.
+            pending = pending.repartition(count_parts(pending, n_open), "name", "_point")
+        visited, metrics = checkpoint(_descend(pending, level), n_open=count_where(is_open))
         finds.append(visited.select("name", "_point", "best"))
-        if not metrics["n_open"]:
+        if not (n_open := metrics["n_open"]):
             break
         pending = visited.where(is_open).select("name", "_point", "cube", "best")
+        if n_sites > max(_MIN_SITES_TO_PRUNE, 4 * n_open):
+            sites = checkpoint(_within(sites, pending, inner)).rows
+            n_sites = sites.count()
     return reduce(DataFrame.union, finds).groupBy("name", "_point").agg(F.min("best").alias("best"))
 
 
+def _within(sites: DataFrame, pending: DataFrame, shift: int) -> DataFrame:
+    """The sites in the cubes that any search has yet to descend into."""
+    cubes = pending.select("cube").distinct().withColumn("is_wanted", F.lit(True))
+    located = sites.selectExpr("*", f"{_cube('_point', shift)} AS cube")
+    wanted = LookupTable.measure(cubes, "cube").attach(located).where("is_wanted")
+    return wanted.select(*sites.columns)
+
+
 def _level(sites: DataFrame, outer: int, inner: int) -> LookupTable:
     """Per outer ``cube``, its few hundred ``parts`` at most: a box and two of the sites in each."""
     corners = (
@@ -88,7 +116,8 @@ def _level(sites: DataFrame, outer: int, inner: int) -> LookupTable:
     )
     if outer != _SHIFTS[0]:
         cubes = cubes.where("size(parts) > 1 OR parts[0].low <> parts[0].high")
-    return LookupTable.measure(cubes.withColumn("shift", F.lit(inner)), "cube")
+    level = LookupTable.measure(cubes.withColumn("shift", F.lit(inner)), "cube")
+    return replace(level, n_lookups=_LARGE_LEVELS)
 
 
 def _descend(pending: DataFrame, level: LookupTable) -> DataFrame:
@@ -96,30 +125,43 @@ def _descend(pending: DataFrame, level: LookupTable) -> DataFrame:
     other = "IF(part.first.name <=> name, part.last, part.first)"
     to_site = [f"_point.{axis} - {other}._point.{axis}" for axis in _AXES]
     to_box = [f"greatest(part.low.{a} - _point.{a}, _point.{a} - part.high.{a}, 0)" for a in _AXES]
-    option = {
-        "cube": _cube("part.low", "shift"),
-        "is_divisible": "part.low <> part.high",
-        "bound": _rank(to_box, "part.first.name"),
-        "found": _rank(to_site, f"{other}.name"),
-    }
-    eligible = "filter(parts, part -> NOT (part.first.name <=> name AND part.last.name <=> name))"
-    options = f"transform({eligible}, part -> {struct_of(option)}) AS options"
-    # Most parts lose to a sibling, and so are dropped before the shuffle.
-    hopeful = "inline(filter(options, option -> option.bound <= best))"
+    is_eligible = "NOT (part.first.name <=> name AND part.last.name <=> name)"
     overall = "min(best) OVER (PARTITION BY name, _point) AS best"
+    # Most parts lose to a sibling by plain distance, and so are neither ranked nor shuffled.
     return (
         level.attach(pending)
-        .selectExpr("name", "_point", "best", options)
-        .withColumn("best", F.expr("least(best, array_min(options.found))"))
-        .selectExpr("name", "_point", "best", hopeful)
-        .selectExpr("* EXCEPT (best, found)", overall)
+        .selectExpr("name", "_point", "best", "shift", "parts", f"{_reach()} AS reach")
+        .selectExpr("* EXCEPT (parts)", "explode(parts) AS part")
+        .where(f"{_chord(to_box)} <= reach AND {is_eligible}")
+        .selectExpr(
+            "name",
+            "_point",
+            f"{_cube('part.low', 'shift')} AS cube",
+            "part.low <> part.high AS is_divisible",
+            f"{_rank(to_box, 'part.first.name')} AS bound",
+            f"least(best, {_rank(to_site, f'{other}.name')}) AS best",
+        )
+        .where("bound <= best")
+        .selectExpr("* EXCEPT (best)", overall)
         .where("bound <= best")
     )
 
 
+def _reach() -> str:
+    """The chord beyond which nothing can match the ``best`` or the first sites of the ``parts``."""
+    to_first = _chord([f"_point.{axis} - site._point.{axis}" for axis in _AXES])
+    closest = f"array_min(transform(parts.first, site -> IF(site.name <=> name, NULL, {to_first})))"
+    so_far = f"best.km * {literal(_UNITS_PER_KM)}"
+    return f"least({closest}, {so_far}, double('inf')) + {literal(_TIE_MARGIN)}"
+
+
+def _chord(differences: list[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({difference}, 2)' for difference in differences)})"
+
+
 def _rank(differences: list[str], name: str) -> str:
     """What sites are ordered by, given the ``differences`` between two points along each axis."""
-    chord = f"sqrt({' + '.join(f'pow({difference}, 2)' for difference in differences)})"
+    chord = _chord(differences)
     km = f"{literal(2 * EARTH_RADIUS_KM)} * asin(least({chord} / {2 * _RADIUS}, 1D))"
     return struct_of({"metres": f"floor({km} * 1000 + 0.5D)", "name": name, "km": km})
 

@@ -8,7 +8,7 @@ from tallyfit.models.factors import fit_pair_factors
 from tallyfit.models.fitting import fit_models
 from tallyfit.models.overlaps import Overlaps
 from tallyfit.models.spec import ModelSpec
-from tallyfit.operators import lookup
+from tallyfit.operators import lookup, nearest
 from tests.support import assert_same_rows
 
 # Any one table of these tests fits, but no series of them does.
@@ -97,3 +97,20 @@ def test_a_penalty_sweep_shuffles_events_without_their_effects(split, shuffled_t
     assert shuffled_types and "array<double>" not in shuffled_types
     refitted = fit_models(split, {lam: ModelSpec.of(["a", "b"], lam) for lam in grid}, "y")
     assert_same_rows(curve, refitted.scores().select("model", "rmse").collect())
+
+
+def test_nearest_searches_use_all_cores_at_every_level(spark, monkeypatch):
+    n_tasks, checkpoint = [], nearest.checkpoint
+
+    def watched(rows, **metrics):
+        stored = checkpoint(rows, **metrics)
+        if "n_open" in metrics:
+            n_tasks.append(stored.rows.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(nearest, "checkpoint", watched)
+    places = spark.range(300).selectExpr(
+        "string(id) AS town", "50 * rand(1) AS latitude", "50 * rand(2) AS longitude"
+    )
+    assert nearest.with_nearest(places, places, "town").where("distance_km > 0").count() == 300
+    assert min(n_tasks) >= spark.sparkContext.defaultParallelism
