@@ -14,6 +14,9 @@ from tallyfit.functions.sql_text import literal
 from tallyfit.models.overlaps import Overlaps
 from tallyfit.sources.workspace import Stored, checkpoint
 
+# The broadcast limit is shared by this many iterations, or by all so far once there are more.
+EXPECTED_ITERATIONS = 32
+
 
 def solve_jointly(
     overlaps: Overlaps, penalty: float, tolerance: float, max_iterations: int = 500
@@ -33,8 +36,8 @@ def solve_jointly(
         )
     ).rows
     last_energy = None
-    for _ in range(max_iterations):
-        state, sums = _multiply(overlaps, state, penalty)
+    for iteration in range(1, max_iterations + 1):
+        state, sums = _multiply(overlaps, state, penalty, max(iteration, EXPECTED_ITERATIONS))
         if sums["largest_move"] < tolerance:
             return overlaps.values.join(state.select("id", "effect"), "id").drop("id")
         turn = sums["energy"] / last_energy if last_energy else 0.0
@@ -52,9 +55,11 @@ def solve_jointly(
     raise RuntimeError(f"the effects did not settle within {max_iterations} iterations")
 
 
-def _multiply(overlaps: Overlaps, state: DataFrame, penalty: float) -> Stored:
+def _multiply(overlaps: Overlaps, state: DataFrame, penalty: float, n_lookups: int) -> Stored:
     """Add ``move_image``, the system's matrix times ``move``, and take the next step's sums."""
-    moves = overlaps.by_id(state.selectExpr("id", "move"), overlaps.places, n_numbers=1)
+    moves = overlaps.by_id(
+        state.selectExpr("id", "move"), overlaps.places, n_numbers=1, n_lookups=n_lookups
+    )
     pairs = overlaps.with_partners(moves)
     from_partners = pairs.selectExpr("id", "shared * move AS move_image")
     own = state.selectExpr("*", f"{literal(float(penalty))} * move AS move_image")

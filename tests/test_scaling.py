@@ -6,6 +6,7 @@ from tallyfit.models.backfitting import sweep_penalties, trace_passes
 from tallyfit.models.backtest import backtest
 from tallyfit.models.factors import fit_pair_factors
 from tallyfit.models.fitting import fit_models
+from tallyfit.models.joint import solve_jointly
 from tallyfit.models.overlaps import Overlaps
 from tallyfit.models.spec import ModelSpec
 from tallyfit.operators import lookup, nearest
@@ -114,3 +115,11 @@ def test_nearest_searches_use_all_cores_at_every_level(spark, monkeypatch):
     )
     assert nearest.with_nearest(places, places, "town").where("distance_km > 0").count() == 300
     assert min(n_tasks) >= spark.sparkContext.defaultParallelism
+
+
+def test_all_iterations_of_a_joint_fit_share_one_broadcast_limit(split, limit_broadcasts):
+    overlaps = Overlaps.count(split, ["a", "b"], "y")
+    expected = solve_jointly(overlaps, 16, tolerance=0.01).collect()
+    sizes = limit_broadcasts()
+    assert_same_rows(solve_jointly(overlaps, 16, tolerance=0.01).collect(), expected)
+    assert sizes and sum(sizes) <= BROADCAST_LIMIT
